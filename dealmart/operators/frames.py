@@ -1,0 +1,59 @@
+"""Small building blocks that several operators share."""
+
+import json
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from dealmart.errors import InvalidRequestError
+
+BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+_BYTES_PER_BROADCAST_ROW = 96
+MAX_TOP_ROWS = 100_000
+
+
+def constant_rows(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
+    """A few fixed rows with the given DDL columns, made without starting a Python worker."""
+    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames; a column that a frame lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def count_by(rows: DataFrame, *keys: str | Column, name: str) -> DataFrame:
+    """The number of rows per key, in a column called `name`."""
+    return rows.groupBy(*keys).agg(F.expr(f"count(*) AS {name}"))
+
+
+def with_share(counts: DataFrame, column: str) -> DataFrame:
+    """Add each row's `share` of the column's total, without gathering the rows in one task."""
+    overall = counts.agg(F.sum(column)).scalar()
+    return counts.withColumn("share", F.col(column) / overall)
+
+
+def top(rows: DataFrame, n: int, *order: Column) -> DataFrame:
+    """The first `n` rows with their `place`. Each task passes on only its own best `n`."""
+    if not 0 <= n <= MAX_TOP_ROWS:
+        raise InvalidRequestError(f"A ranking holds 0 to {MAX_TOP_ROWS} rows, not {n}.")
+    place = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(n).select(place.alias("place"), "*")
+
+
+def broadcast_bytes(key: str) -> Column:
+    """An aggregate: the most memory that broadcasting the rows' text key could take."""
+    return F.expr(f"coalesce(sum(octet_length({key}) + {_BYTES_PER_BROADCAST_ROW}), 0)")
+
+
+def fits_broadcast(measured_bytes: int | None) -> bool:
+    """Whether keys measured by `broadcast_bytes` may be sent to every executor."""
+    return measured_bytes is not None and measured_bytes <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(keys: DataFrame, measured_bytes: int | None) -> DataFrame:
+    """Broadcast keys that were measured and found small; all others join by shuffle."""
+    return F.broadcast(keys) if fits_broadcast(measured_bytes) else keys

@@ -1,0 +1,66 @@
+"""Ordered computations over groups that may be too large for one task.
+
+A plain window sorts a whole group in one task. Here the rows are range-partitioned by group and
+order, which cuts a large group into slices of even size. A window runs inside each slice, and
+only the rows at the edges of the slices meet to carry results across.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
+
+_SLICE = "_slice"
+
+
+def _sliced(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(group, *order).withColumn(_SLICE, F.spark_partition_id())
+
+
+def _across_slices(group: str, order: Sequence[str], at_edge: Column) -> WindowSpec:
+    """One window over a group's edge rows. All other rows stay apart, slice by slice."""
+    return Window.partitionBy(group, F.when(~at_edge, F.col(_SLICE))).orderBy(*order)
+
+
+def with_previous(
+    rows: DataFrame, group: str, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add `previous`: a struct of `columns` from the row before; null in a group's first row.
+
+    `order` must tell the rows of a group apart.
+    """
+    current = F.struct(*columns)
+    inside = Window.partitionBy(group, _SLICE).orderBy(*order)
+    linked = _sliced(rows, group, order).withColumns(
+        {"_before": F.lag(current).over(inside), "_last": F.lead(_SLICE).over(inside).isNull()}
+    )
+    edges = _across_slices(group, order, F.col("_before").isNull() | F.col("_last"))
+    previous = F.coalesce("_before", F.lag(current).over(edges))
+    return linked.select(*rows.columns, previous.alias("previous"))
+
+
+def with_running_total(rows: DataFrame, group: str, order: Sequence[str], count: str) -> DataFrame:
+    """Add `running_total`, the sum of `count` up to and including the row, and `group_total`.
+
+    `order` must tell the rows of a group apart.
+    """
+    whole_slice = Window.partitionBy(group, _SLICE)
+    inside = whole_slice.orderBy(*order)
+    summed = _sliced(rows, group, order).withColumns(
+        {"_in_slice": F.sum(count).over(inside), "_last": F.lead(_SLICE).over(inside).isNull()}
+    )
+    last_rows = _across_slices(group, order, F.col("_last"))
+    all_last_rows = last_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = F.struct(
+        (F.sum("_in_slice").over(last_rows) - F.col("_in_slice")).alias("before"),
+        F.sum("_in_slice").over(all_last_rows).alias("overall"),
+    )
+    spread = summed.withColumn("_totals", F.when(F.col("_last"), totals)).withColumn(
+        "_totals", F.max("_totals").over(whole_slice)
+    )
+    return spread.selectExpr(
+        *rows.columns,
+        "_totals.before + _in_slice AS running_total",
+        "_totals.overall AS group_total",
+    )

@@ -1,0 +1,89 @@
+"""Small files and scratch space on whatever file system Spark is set up for."""
+
+import tempfile
+import uuid
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dealmart.errors import DealmartError
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark.sparkContext._jvm, name)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder is missing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def read_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 file, without its line end."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        characters = _java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
+        return _java_class(spark, "java.io.BufferedReader")(characters).readLine()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; raise `FileExistsError` rather than replace anything."""
+    file_system, destination = _locate(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_locate(spark, source)[1], destination):
+        error = FileExistsError if file_system.exists(destination) else OSError
+        raise error(f"Could not move {source} to {target}.")
+
+
+def publish_line(spark: SparkSession, path: str, line: str) -> None:
+    """Create a one-line file that readers see whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(f"{line}\n".encode())
+    move(spark, draft, path)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the folder that the cluster shares, `spark.checkpoint.dir`."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise DealmartError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="dealmart-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/dealmart-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into shared scratch space and read them from there.
+
+    This cuts the lineage, survives the loss of executors, and gives the planner a true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,0 +1,40 @@
+"""What the streaming jobs share: file sources, and starting a query from its saved progress."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+
+def file_stream(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that land anywhere below a folder, as a stream."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(str(folder))
+
+
+def start(
+    rows: DataFrame,
+    output_mode: str,
+    on_batch: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Hand `rows` to `on_batch`, going on from the progress saved in `folder`.
+
+    With an interval such as "5 minutes" the query keeps running; without one it works off what
+    has landed and ends. After a failure Spark repeats the last batch, so `on_batch` must be safe
+    to run twice.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        rows.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", f"{folder}/progress")
+        .foreachBatch(on_batch)
+        .trigger(**trigger)
+        .start()
+    )
