@@ -1,8 +1,10 @@
 """A monthly bookings forecast from steady growth and a fixed seasonal shape.
 
-Yearly growth is the slope of log revenue, comparing each month only with the same month of other
-years. Every past month is then carried forward at that growth, and a month's forecast is the mean
-of its carried values without the highest and lowest, so that one giant deal does not recur.
+Growth is measured apart for the number of deals and for their size, as each is far less noisy
+than revenue, and a month is only ever compared with the same month of other years. Every past
+month is then carried forward at that growth. A month's forecast is mostly the mean of its carried
+values without the highest and lowest, so that one giant deal does not recur, and partly last
+year's, so that a lasting change shows at once.
 
 After the first aggregation there are twelve rows per year, whatever the number of deals.
 """
@@ -17,8 +19,12 @@ from dealmart.errors import InvalidRequestError
 from dealmart.functions import calendar, money
 from dealmart.operators import bookings, frames
 
+# The columns of the deals view that this module reads.
+DEAL_COLUMNS = ("is_won", "closing_date", "amount_inr")
+
 HISTORY_YEARS = 7
 _YEARS_TO_TRIM = 5
+_LAST_YEAR_WEIGHT = 0.25
 # Growth beyond doubling or halving in a year is taken for noise and not projected.
 _MAX_YEARLY_FACTOR = 2.0
 
@@ -30,8 +36,11 @@ def _first_month_number(fiscal_year: str) -> int:
     return int(label[1]) * 12 + FISCAL_YEAR_FIRST_MONTH - 1
 
 
-def _monthly_revenue(deals: DataFrame, first_month: int) -> DataFrame:
-    """Revenue per `year` (0 is the one to forecast) and `month` in it, empty months included."""
+def _months(deals: DataFrame, first_month: int) -> DataFrame:
+    """Bookings per `year` (0 is the one to forecast) and `month` in it, empty months included.
+
+    Months before the first booking are not `known`: they were not bad, the business had not begun.
+    """
     start, end = -12 * HISTORY_YEARS, 12
     booked = deals.where(bookings.IS_BOOKED).selectExpr(
         f"{calendar.month_number('closing_date')} - {first_month} AS offset", "amount_inr"
@@ -42,40 +51,58 @@ def _monthly_revenue(deals: DataFrame, first_month: int) -> DataFrame:
     return (
         frames.stack(booked.where(F.col("offset").between(start, end - 1)), every_month)
         .groupBy("offset")
-        .agg(money.total("amount_inr").alias("revenue"))
-        .selectExpr("*", "floor(offset / 12) AS year", "pmod(offset, 12) AS month")
+        .agg(
+            money.total("amount_inr").alias("revenue"),
+            F.expr("count_if(amount_inr > 0) AS deals"),
+            F.expr("avg(ln(amount_inr)) AS log_size"),
+        )
+        .selectExpr(
+            "*",
+            "floor(offset / 12) AS year",
+            "pmod(offset, 12) AS month",
+            "offset < 0 AND max(deals) OVER (ORDER BY offset) > 0 AS known",
+        )
     )
 
 
-def fiscal_year_forecast(deals: DataFrame, fiscal_year: str) -> DataFrame:
-    """A fiscal year's twelve months: actual bookings, and a forecast from the years before."""
-    first_month = _first_month_number(fiscal_year)
+def _with_slope(months: DataFrame, name: str, value: str, weight: str) -> DataFrame:
+    """Add the weighted least-squares slope of `value` per year, within months of the same name."""
     all_months, same_month = Window.partitionBy(), Window.partitionBy("month")
-    # Months before the first booking are not bad months; the business had not begun.
-    has_begun = F.max(F.col("revenue") > 0).over(Window.orderBy("offset"))
-    months = _monthly_revenue(deals, first_month).withColumn(
-        "past", F.when((F.col("year") < 0) & has_begun, F.greatest("revenue", F.lit(0.0)))
+    weighted = months.withColumn("weight", F.expr(f"IF(known, {weight}, 0)"))
+    mean_year = F.try_divide(
+        F.sum(F.expr("weight * year")).over(same_month), F.sum("weight").over(same_month)
     )
-
-    log_revenue = F.log("past")
-    year = F.when(log_revenue.isNotNull(), F.col("year"))
-    centred = months.withColumn("distance", year - F.avg(year).over(same_month))
     slope = F.try_divide(
-        F.sum(F.col("distance") * log_revenue).over(all_months),
-        F.sum(F.col("distance") ** 2).over(all_months),
+        F.sum(F.expr(f"weight * distance * {value}")).over(all_months),
+        F.sum(F.expr("weight * distance * distance")).over(all_months),
     )
-    growth = F.exp(F.coalesce(slope, F.lit(0.0)))
+    centred = weighted.withColumn("distance", F.col("year") - mean_year)
+    return centred.select(*months.columns, F.coalesce(slope, F.lit(0.0)).alias(name))
+
+
+def fiscal_year_forecast(deals: DataFrame, fiscal_year: str) -> DataFrame:
+    """A fiscal year's twelve months: actual bookings, and a forecast from the years before."""
+    first_month = _first_month_number(fiscal_year)
+    deals_of_such_months = "sum(IF(known, deals, 0)) OVER (PARTITION BY month)"
+    months = _months(deals, first_month)
+    months = _with_slope(months, "more_deals", "ln(deals + 0.5)", deals_of_such_months)
+    months = _with_slope(months, "larger_deals", "log_size", "deals")
+
+    growth = F.exp(F.col("more_deals") + F.col("larger_deals"))
     growth = F.least(F.greatest(growth, F.lit(1 / _MAX_YEARLY_FACTOR)), F.lit(_MAX_YEARLY_FACTOR))
-    carried = centred.withColumn("carried", F.col("past") * F.pow(growth, -F.col("year")))
+    past_revenue = F.expr("IF(known, greatest(revenue, 0), NULL)")
+    carried = months.withColumn("carried", past_revenue * F.pow(growth, -F.col("year")))
 
     trimmed_mean = "(sum(carried) - max(carried) - min(carried)) / (count(carried) - 2)"
-    typical = f"IF(count(carried) >= {_YEARS_TO_TRIM}, {trimmed_mean}, avg(carried))"
+    typical = F.expr(f"IF(count(carried) >= {_YEARS_TO_TRIM}, {trimmed_mean}, avg(carried))")
+    last_year = F.expr("max(IF(year = -1, carried, NULL))")
+    expected = (1 - _LAST_YEAR_WEIGHT) * typical + _LAST_YEAR_WEIGHT * last_year
     first_day = f"make_date(({first_month} + month) DIV 12, pmod({first_month} + month, 12) + 1, 1)"
     return (
         carried.groupBy(F.expr(f"{calendar.month_label(first_day)} AS closing_month"))
         .agg(
             F.expr("max(IF(year = 0, revenue, NULL)) AS actual_inr"),
-            F.expr(f"round(greatest({typical}, 0D), 2) AS forecast_inr"),
+            F.round(F.greatest(expected, F.lit(0.0)), 2).alias("forecast_inr"),
         )
         .orderBy("closing_month")
     )

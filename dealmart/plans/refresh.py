@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dealmart.operators import snapshots
 from dealmart.plans.extract import extract, last_merged_runs
 from dealmart.plans.snapshot import snapshot_date, take_snapshot
-from dealmart.plans.views import build_views
+from dealmart.plans.views import build_views, register
 from dealmart.sources import files
 from dealmart.sources.feeds import Feeds
 from dealmart.sources.store import Store
@@ -58,6 +58,7 @@ def daily_refresh(store: Store, feeds: Feeds, as_of: date | str | None = None) -
             refresh_log.append("failed", {"stage": name, "error": str(error)})
             raise
         refresh_log.append(name, reports[name])
+    register(store, ["v_pipeline_snapshot"])
     refresh_log.append("end", {"as_of": day})
     return reports
 

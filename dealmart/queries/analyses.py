@@ -17,8 +17,6 @@ from dealmart.operators import (
 )
 from dealmart.queries import inputs
 
-_BOOKING_COLUMNS = ("is_won", "closing_date", "amount_inr")
-
 
 def bookings_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per fiscal year in crore, with year-on-year growth."""
@@ -106,7 +104,7 @@ def deal_win_model(spark: SparkSession, data_dir: str, train_before: str = "2025
 
 def bookings_forecast(spark: SparkSession, data_dir: str, fiscal_year: str = "FY2025-26") -> DataFrame:
     """A fiscal year's bookings per month as forecast from earlier years, beside the actual ones."""
-    deals = inputs.deals(spark, data_dir, *_BOOKING_COLUMNS)
+    deals = inputs.deals(spark, data_dir, *forecast.DEAL_COLUMNS)
     return forecast.fiscal_year_forecast(deals, fiscal_year)
 
 

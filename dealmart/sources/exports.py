@@ -5,9 +5,10 @@ the place of the one before as soon as Spark marks it complete. A reader thus ne
 half-written export, and nothing in a folder that the caller chose is ever deleted.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealmart.errors import MissingTableError
@@ -32,12 +33,21 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Unless told otherwise, the reader takes a NUL before a quote for an escape and drops it.
+_CSV_READING = {**_CSV_DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 _JSON_DIALECT = {**_TIME_FORMATS, "encoding": "UTF-8", "ignoreNullFields": False}
 
 # The data set that a row was read from.
 DATASET_OF_ROW = "element_at(split(_metadata.file_path, '/'), -3)"
 
 
+def json_lines(rows: DataFrame) -> Iterator[str]:
+    """The rows as JSON text for a terminal or a pipe, fetched one partition at a time."""
+    options = {name: str(value) for name, value in _JSON_DIALECT.items()}
+    lines = rows.select(F.to_json(F.struct("*"), options))
+    return (line for (line,) in lines.toLocalIterator())
+
+
 class ExportFolder:
     """The named data sets in one folder. A data set has as many files as Spark had tasks."""
 
@@ -62,7 +72,7 @@ class ExportFolder:
 
     def read_csv(self, names: Iterable[str], schema: StructType | str) -> DataFrame:
         """Read CSV data sets back. Empty text returns as null, as both are an empty cell."""
-        reader = self.spark.read.options(**_CSV_DIALECT, multiLine=True).schema(schema)
+        reader = self.spark.read.options(**_CSV_READING).schema(schema)
         return reader.csv([self.current(name) for name in names])
 
     def read_lines(self, names: Iterable[str]) -> DataFrame:
