@@ -1,6 +1,7 @@
 """Expressions that read JSON documents more strictly than Spark does by itself."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping
 
 from dealmart.functions.sql import identifier, literal
 
@@ -9,11 +10,9 @@ ALL_MEMBERS = "map<string, string>"
 _END_MARK = "__end_of_document__"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FLAT = rf'[^"\[\]{{}}]++|{_STRING}'
-_DEEPEST_KEPT_SPELLING = 4
-# What Spark makes of a fraction, a negative zero, an array or an object that is read as text.
-_RESPELLED = r'^(?:[\[{"]|-?\d++\.\d|0\z)'
+# How a line begins if Spark has made text of a fraction, a zero, an array or an object.
+_RESPELLED = r'\n(?:[\[{"]|-?\d++\.\d|0\n)'
+_DEEPEST_KEPT_SPELLING = 8
 
 
 def members_schema(members: Mapping[str, str]) -> str:
@@ -22,8 +21,13 @@ def members_schema(members: Mapping[str, str]) -> str:
     return f"struct<{', '.join(f'{identifier(name)}: {kind}' for name, kind in fields.items())}>"
 
 
+def member(document: str, path: str) -> str:
+    """The member at a dotted path, such as `Owner.name`."""
+    return ".".join([document, *map(identifier, path.split("."))])
+
+
 def parse_marked(source: str, schema: str) -> str:
-    """Parse a document together with a mark placed behind it.
+    """Parse a document together with a mark placed behind it, as an array of the two.
 
     `from_json` ignores text after the first value, and hands back the front part of a document
     that is cut off. In both cases it never reaches the mark.
@@ -32,45 +36,39 @@ def parse_marked(source: str, schema: str) -> str:
     return f"from_json(concat('[', {source}, {tail}), {literal(f'array<{schema}>')}, {_STRICT})"
 
 
-def whole_document(marked: str) -> str:
-    """The document out of `parse_marked`, or null unless all of it is one valid object."""
-    reached_end = f"size({marked}) = 2 AND get({marked}, 1)['{_END_MARK}'] IS NOT NULL"
-    return f"IF({reached_end}, get({marked}, 0), NULL)"
+def is_whole(marked: str) -> str:
+    """Whether `parse_marked` got through exactly one value to the mark."""
+    return f"size({marked}) = 2 AND get({marked}, 1)['{_END_MARK}'] IS NOT NULL"
 
 
 def _container(depth: int) -> str:
     inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf"[\[{{](?:{_FLAT}{inner})*+[\]}}]"
+    return rf'[\[{{](?:[^"\[\]{{}}]++|"(?:[^"\\]++|\\.)*+"{inner})*+[\]}}]'
 
 
-def written_member(source: str, name: str) -> str:
-    """The characters of a top-level number, array or object; empty for any other member."""
-    container = _container(_DEEPEST_KEPT_SPELLING)
-    pattern = (
-        literal(r'^\s*\{(?:(?!"\Q'),
-        name,
-        literal(rf'\E"\s*:)(?:{_FLAT}|{container}))*+{_STRING}\s*:\s*'),
-        literal(rf"({container}|[-\d][^\s,}}]*)"),
-    )
-    return f"regexp_extract({source}, concat({', '.join(pattern)}), 1)"
+def _quote_members(source: str, names: Collection[str]) -> str:
+    """Valid JSON text, with the named members' numbers, arrays and objects made into strings.
 
-
-def member(document: str, path: str) -> str:
-    """The member at a dotted path, such as `Owner.name`, as Spark parsed it."""
-    return ".".join([document, *map(identifier, path.split("."))])
+    The values are bracketed by two control characters, which JSON text cannot contain. Quotes
+    and backslashes between them are escaped, and then the brackets become quotes.
+    """
+    key = rf'"(?:{"|".join(sorted(map(re.escape, names)))})"\s*:\s*'
+    value = literal(rf"({key})([-\d][^\s,}}]*|{_container(_DEEPEST_KEPT_SPELLING)})")
+    bracketed = rf"regexp_replace({source}, {value}, '$1\u0001$2\u0002')"
+    special = literal(r'((?:\x01|\G(?<=["\\]))[^"\\\x02]*+)(["\\])')
+    escaped = rf"regexp_replace({bracketed}, {special}, '$1\\\\$2')"
+    return rf"""translate({escaped}, '\u0001\u0002', '""')"""
 
 
-def member_text(document: str, source: str, path: str) -> str:
-    """A member as text: a string unescaped, any other value as it was written.
+def as_written(document: str, source: str, schema: str, text_paths: Collection[str]) -> str:
+    """A parsed document in which the text members that are no strings read as they were written.
 
-    Spark respells some values (`12345678.90` becomes `1.23456789E7`). The rare values that look
-    respelled are looked up in the source text again.
+    Spark respells such values (`12345678.90` becomes `1.23456789E7`). The rare document in which
+    some text looks respelled is parsed a second time, with those values quoted.
     """
-    parsed = member(document, path)
-    written = source
-    for name in path.split("."):
-        written = written_member(written, literal(name))
-    return (
-        f"IF({parsed} RLIKE {literal(_RESPELLED)}, "
-        f"coalesce(nullif({written}, ''), {parsed}), {parsed})"
-    )
+    if not text_paths:
+        return document
+    texts = ", ".join(member(document, path) for path in text_paths)
+    quoted = _quote_members(source, {path.rpartition(".")[2] for path in text_paths})
+    again = f"from_json({quoted}, {literal(schema)}, map('allowUnquotedControlChars', 'true'))"
+    return rf"IF(concat_ws('\n', '', {texts}, '') RLIKE {literal(_RESPELLED)}, {again}, {document})"

@@ -7,7 +7,6 @@ of pages; such pulls are walked by pointer doubling, in a logarithmic number of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.functions import documents
 from dealmart.operators import frames, pages
 from dealmart.sources.files import materialize
 
@@ -23,12 +22,11 @@ def _tokens(responses: DataFrame) -> DataFrame:
     delivered = (status == pages.STATUS_OK) & F.col("document").isNotNull()
     answered = (delivered | status.isin(*pages.STATUSES_NOTHING_NEW)) & ~F.expr("page_token <=> ''")
     records = F.when(delivered, F.expr("greatest(size(document.data), 0)")).otherwise(0)
-    named = documents.member_text("document", "body", "info.next_page_token")
     goes_on = (records > 0) & F.expr("document.info.more_records = 'true'")
     page = F.struct(
         "response_id",
         records.alias("records"),
-        F.when(goes_on, F.expr(f"nullif({named}, '')")).alias("next_token"),
+        F.when(goes_on, F.expr("nullif(document.info.next_page_token, '')")).alias("next_token"),
     )
     # Unusable answers count for the first token, so that a pull of nothing else is still seen.
     token = F.coalesce(F.when(answered, F.col("page_token")), F.lit(_FIRST_TOKEN))

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from dealmart.errors import InvalidRequestError
 
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
-_BYTES_PER_BROADCAST_ROW = 96
 MAX_TOP_ROWS = 100_000
 
 
@@ -42,18 +40,3 @@ def top(rows: DataFrame, n: int, *order: Column) -> DataFrame:
         raise InvalidRequestError(f"A ranking holds 0 to {MAX_TOP_ROWS} rows, not {n}.")
     place = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(n).select(place.alias("place"), "*")
-
-
-def broadcast_bytes(key: str) -> Column:
-    """An aggregate: the most memory that broadcasting the rows' text key could take."""
-    return F.expr(f"coalesce(sum(octet_length({key}) + {_BYTES_PER_BROADCAST_ROW}), 0)")
-
-
-def fits_broadcast(measured_bytes: int | None) -> bool:
-    """Whether keys measured by `broadcast_bytes` may be sent to every executor."""
-    return measured_bytes is not None and measured_bytes <= BROADCAST_LIMIT_BYTES
-
-
-def broadcast_if_small(keys: DataFrame, measured_bytes: int | None) -> DataFrame:
-    """Broadcast keys that were measured and found small; all others join by shuffle."""
-    return F.broadcast(keys) if fits_broadcast(measured_bytes) else keys

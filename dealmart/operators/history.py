@@ -24,9 +24,9 @@ def _durations_of_moved_deals(history: DataFrame) -> DataFrame:
         F.col("stage_duration_days").alias("days"),
         name="stays",
     )
-    moved = stays.groupBy("deal_id").agg(F.sum("stays").alias("stays")).where("stays > 1")
+    moved = stays.groupBy("deal_id").agg(F.sum("stays").alias("depth")).where("depth > 1")
     return (
-        stays.join(moved, "deal_id", "left_semi")
+        stays.join(moved, "deal_id")
         .groupBy("stage_raw", "days")
         .agg(F.sum("stays").alias("stays"))
     )

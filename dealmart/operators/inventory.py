@@ -7,25 +7,19 @@ from pyspark.sql import functions as F
 
 from dealmart.config import FIELDS_PER_REQUEST, MODULES
 from dealmart.functions import documents, values
-from dealmart.operators import frames, payloads
+from dealmart.operators import frames, joins, payloads
 
 _FIELD = ["module", "field"]
 
 # 2^14 registers estimate a number of distinct values with a standard error of 0.8%.
 _SKETCH_REGISTER_BITS = 14
 
-# An object and a string that spells one parse alike. The payload tells them apart, and needs
-# to be asked only if some string in it opens with a brace.
-_IS_OBJECT = (
-    "startswith(value, '{') AND "
-    f"(NOT quotes_a_brace OR {documents.written_member('payload', 'field')} != '')"
-)
 _IS_READABLE = {
     "number": f"{values.as_number('value')} IS NOT NULL",
     "flag": f"{values.as_flag('value')} IS NOT NULL",
     "date": f"{values.as_instant('value')} IS NOT NULL",
     "time": f"{values.as_instant('value')} IS NOT NULL",
-    "lookup": _IS_OBJECT,
+    "lookup": "is_object",
 }
 
 
@@ -61,20 +55,25 @@ def malformed_payloads(records: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _members(records: DataFrame) -> DataFrame:
-    """One row per live record and top-level member. Of a repeated name the last one counts."""
+    """One row per live record and top-level member. Of a repeated name the last one counts.
+
+    An object and a string that spells one parse alike. If some string in a payload opens with a
+    brace, the payload is parsed again with types, to tell the two apart.
+    """
     parsed = payloads.with_document(payloads.live(records), "payload", documents.ALL_MEMBERS)
     named = parsed.selectExpr(
         "module",
-        "payload",
         "document",
-        "contains(payload, '\"{') AS quotes_a_brace",
         "size(array_distinct(map_keys(document))) < size(document) AS repeats_a_name",
+        """IF(contains(payload, '"{'), from_json(payload, 'map<string, variant>'), NULL) AS typed""",
     )
     named_again = "array_contains(slice(map_keys(document), place + 2, size(document)), field)"
     return (
         named.selectExpr("*", "posexplode_outer(document) AS (place, field, value)")
         .where(f"field IS NOT NULL AND NOT (repeats_a_name AND {named_again})")
-        .select("module", "field", "value", "payload", "quotes_a_brace")
+        .selectExpr(
+            *_FIELD, "value", "startswith(coalesce(to_json(typed[field]), value), '{') AS is_object"
+        )
     )
 
 
@@ -83,6 +82,12 @@ def _declared(catalog: DataFrame, data_types: Iterable[str]) -> DataFrame:
     return of_type.selectExpr("module", "api_name AS field", "data_type")
 
 
+def _values_of(records: DataFrame, declared: DataFrame) -> DataFrame:
+    """The values that live records hold for the declared fields."""
+    filled = _members(records).where("value IS NOT NULL")
+    return filled.join(joins.broadcast_if_small(declared), _FIELD)
+
+
 def field_inventory(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Declared and observed fields with their fill rates, and whether a request includes them."""
     observed = (
@@ -112,9 +117,7 @@ def field_types(records: DataFrame, catalog: DataFrame) -> DataFrame:
     declared = _declared(catalog, _IS_READABLE)
     tests = " ".join(f"WHEN '{kind}' THEN {test}" for kind, test in _IS_READABLE.items())
     counts = (
-        _members(records)
-        .where("value IS NOT NULL")
-        .join(declared, _FIELD)
+        _values_of(records, declared)
         .groupBy(*_FIELD)
         .agg(
             F.expr("count(*) AS filled"),
@@ -133,9 +136,7 @@ def field_cardinality(records: DataFrame, catalog: DataFrame) -> DataFrame:
     declared = _declared(catalog, ["text"]).drop("data_type")
     sketch = F.hll_sketch_agg(F.xxhash64("value"), _SKETCH_REGISTER_BITS)
     counts = (
-        _members(records)
-        .where("value IS NOT NULL")
-        .join(declared, _FIELD, "left_semi")
+        _values_of(records, declared)
         .groupBy(*_FIELD)
         .agg(F.expr("count(*) AS filled"), F.hll_sketch_estimate(sketch).alias("estimate"))
         .selectExpr(*_FIELD, "filled", "least(estimate, filled) AS distinct_values")

@@ -1,0 +1,37 @@
+"""Joins that hold up whether the other side is small or not, and however popular one key is."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealmart.sources.files import materialize
+
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# What a row costs in a broadcast hash table, apart from its text.
+_BYTES_PER_ROW = 64
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure rows, in one small job, against the limit for a broadcast."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    size = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_ROW
+    return (rows.agg(F.sum(size)).collect()[0][0] or 0) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Broadcast rows that prove to be small; others join by shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join to a table that has one row per key.
+
+    A small table is broadcast. Otherwise the rows are salted by `spread_by`, and each table row
+    is copied only for the salts with which its key occurs. A popular key is then spread over all
+    tasks, while a rare one costs no more than in a plain join.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left")
+    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = materialize(rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts))))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")

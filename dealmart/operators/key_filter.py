@@ -1,0 +1,35 @@
+"""Telling which rows of a large table a set of keys may concern, without shuffling the table.
+
+The keys are hashed into a bit set, a Bloom filter with one hash function. However many keys there
+are, the set has at most `MAX_WORDS` words, so it can always be broadcast.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_WORDS = 2**23
+_WORD_BITS = 64
+# With this many bits per key, one in thirty of the other rows is taken for a candidate.
+_BITS_PER_KEY = 32
+
+
+def split(
+    rows: DataFrame, keys: DataFrame, key: Sequence[str], key_count: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """Divide rows into those that `keys` surely does not name, and the candidates.
+
+    `key_count` only sizes the filter. If it is unknown, or so large that a filter would let most
+    rows through, all rows are candidates.
+    """
+    if key_count is None or key_count > MAX_WORDS * _WORD_BITS:
+        return rows.limit(0), rows
+    words = min(key_count * _BITS_PER_KEY // _WORD_BITS + 1, MAX_WORDS)
+    digest = f"xxhash64({', '.join(key)})"
+    word = f"pmod(shiftright({digest}, 6), {words}) AS _word"
+    bit = f"shiftleft(1L, int({digest} & {_WORD_BITS - 1}))"
+    bit_set = keys.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    tested = rows.selectExpr("*", word).join(F.broadcast(bit_set), "_word", "left")
+    is_set = f"coalesce(_bits, 0) & {bit} != 0"
+    return tuple(tested.where(test).selectExpr(*rows.columns) for test in (f"NOT ({is_set})", is_set))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.operators import frames, payloads
+from dealmart.operators import frames, joins, payloads
 
 USERS = "<users>"
 
@@ -21,16 +21,21 @@ LINKS = (
 )
 
 
-def _links_of(records: DataFrame, module: str) -> DataFrame:
-    """One row per live record of a module and link of that module, from a single parse."""
-    targets = {field: target for source, field, target in LINKS if source == module}
+def _links(records: DataFrame) -> DataFrame:
+    """One row per live record and link of its module, from one scan and one parse."""
     ids = payloads.project(
-        payloads.live(records, module), {field: payloads.text(f"{field}.id") for field in targets}
+        payloads.live(records, *dict.fromkeys(module for module, _, _ in LINKS)),
+        {field: payloads.text(f"{field}.id") for _, field, _ in LINKS},
+        keep=["module AS source"],
     )
     cells = ", ".join(
-        f"'{module}.{field}', '{target}', {field}" for field, target in targets.items()
+        f"'{module}', '{module}.{field}', '{target}', {field}" for module, field, target in LINKS
+    )
+    return (
+        ids.selectExpr("source", f"stack({len(LINKS)}, {cells}) AS (linking, link, module, id)")
+        .where("linking = source")
+        .selectExpr("link", "module", "id", "1L AS records")
     )
-    return ids.selectExpr(f"stack({len(targets)}, {cells}) AS (link, module, id)", "1L AS records")
 
 
 def broken_links(records: DataFrame, users: DataFrame) -> DataFrame:
@@ -43,9 +48,8 @@ def broken_links(records: DataFrame, users: DataFrame) -> DataFrame:
         [{"link": f"{module}.{field}", "records": 0} for module, field, _ in LINKS],
         "link string, records bigint",
     )
-    linking_modules = dict.fromkeys(module for module, _, _ in LINKS)
     named = (
-        frames.stack(*(_links_of(records, module) for module in linking_modules), every_link)
+        frames.stack(_links(records), every_link)
         .groupBy("link", "module", "id")
         .agg(F.sum("records").alias("named"))
     )
@@ -66,11 +70,7 @@ def broken_links(records: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def orphan_history(history: DataFrame, records: DataFrame) -> DataFrame:
-    """History rows that name no deal, a flagged one or an absent one.
-
-    Both sides enter the join straight from a shuffle, the shape in which adaptive execution
-    splits the rows of a deal with a very long history over several tasks.
-    """
+    """History rows that name no deal, a flagged one or an absent one."""
     deals = records.where("module = 'Deals'").selectExpr("id AS deal_id", "is_deleted")
     reason = (
         F.when(F.col("deal_id").isNull(), "no_reference")
@@ -78,7 +78,7 @@ def orphan_history(history: DataFrame, records: DataFrame) -> DataFrame:
         .otherwise("deleted")
     )
     return (
-        history.join(deals, "deal_id", "left")
+        joins.look_up(history, deals, "deal_id", spread_by="id")
         .where("is_deleted IS DISTINCT FROM 0")
         .select("id", "deal_id", reason.alias("reason"))
     )

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from dealmart.config import MODULES, MODULES_WITHOUT_RECYCLE_BIN
 from dealmart.functions import values
-from dealmart.operators import frames, payloads
-from dealmart.sources.schemas import RECORDS
+from dealmart.operators import frames, key_filter, payloads
 
 KEY = ["module", "id"]
 ARRIVAL = ["run_id", "page_no", "pos"]
+_CONTENT = ["payload", "modified_time", "extracted_at"]
 
 # History rows may carry their time only in the change log field.
 MODIFICATION_STAMP = payloads.derived(
@@ -62,76 +62,81 @@ def events(changes: DataFrame, deletions: DataFrame) -> DataFrame:
     )
 
 
-def ends_deleted() -> Column:
-    """Given a record's last `arrival` and `deleted_run`: 1 if the deletion came last, else 0."""
-    return F.expr("IF(deleted_run >= coalesce(arrival.run_id, deleted_run), 1, 0)")
-
-
-def apply_verdicts(records: DataFrame, changes: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Carry out one verdict per touched record.
-
-    A verdict says whether the record is `replaced` by its last row in `changes`, and whether it
-    `ends_deleted`. Stored payloads are not shuffled if the verdicts are broadcast.
-    """
-    kept = (
-        records.join(verdicts, KEY, "left")
-        .where("replaced IS NOT TRUE")
-        .withColumn("is_deleted", F.coalesce("ends_deleted", "is_deleted"))
-    )
-    landed = (
-        with_stamp(latest(changes, KEY, ARRIVAL))
-        .join(verdicts.where("replaced"), KEY)
-        .withColumnRenamed("ends_deleted", "is_deleted")
+def last_events(events: DataFrame) -> DataFrame:
+    """Each record's latest `arrival` and `deleted_run`."""
+    return events.groupBy(*KEY).agg(
+        F.max("arrival").alias("arrival"), F.max("deleted_run").alias("deleted_run")
     )
-    return kept.selectExpr(*RECORDS.names).union(landed.selectExpr(*RECORDS.names))
 
 
 def merge_by_arrival(
-    records: DataFrame, changes: DataFrame, deletions: DataFrame, key_bytes: int | None = None
+    records: DataFrame,
+    changes: DataFrame,
+    deletions: DataFrame,
+    feed_rows: int | None = None,
+    merged_before: DataFrame | None = None,
 ) -> DataFrame:
     """The records after usable changes and deletions; the last arrival wins, even if older.
 
-    `key_bytes` is the measured size of the feeds' keys, if known. Small keys are broadcast.
+    Given the number of `feed_rows`, stored records that the feeds do not name pass by the
+    shuffle. If feed rows can come late, `merged_before` holds the `last_events` that the records
+    already reflect, and a row from before them has no effect.
     """
-    verdicts = (
-        events(changes, deletions)
-        .groupBy(*KEY)
-        .agg(F.max("arrival").alias("arrival"), F.max("deleted_run").alias("deleted_run"))
-        .select(*KEY, F.isnotnull("arrival").alias("replaced"), ends_deleted().alias("ends_deleted"))
+    pulled = events(changes, deletions)
+    untouched, stored = key_filter.split(records, pulled, KEY, feed_rows)
+    if merged_before is None:
+        earlier = pulled.limit(0)
+    else:
+        _, earlier = key_filter.split(merged_before, pulled, KEY, feed_rows)
+    arrival, content = ", ".join(ARRIVAL), ", ".join(_CONTENT)
+    facts = frames.stack(
+        stored.selectExpr(*KEY, f"struct({content}, is_deleted) AS held"),
+        with_stamp(changes).selectExpr(
+            *KEY, f"struct(struct({arrival}) AS arrival, {content}) AS change"
+        ),
+        deletions.selectExpr(*KEY, "run_id AS deleted_run"),
+        earlier.selectExpr(*KEY, "struct(arrival, deleted_run) AS earlier"),
+    )
+    last = facts.groupBy(*KEY).agg(
+        *(F.expr(f"max({name}) AS {name}") for name in ("held", "change", "deleted_run", "earlier"))
     )
-    return apply_verdicts(records, changes, frames.broadcast_if_small(verdicts, key_bytes))
+
+    lands = "change.arrival >= coalesce(earlier.arrival, change.arrival)"
+    is_deleted = f"""CASE
+        WHEN {lands}
+            THEN IF(greatest(deleted_run, earlier.deleted_run) >= change.arrival.run_id, 1, 0)
+        WHEN deleted_run >= coalesce(earlier.arrival.run_id, deleted_run) THEN 1
+        ELSE held.is_deleted
+    END AS is_deleted"""
+    kept = (f"IF({lands}, change.{name}, held.{name}) AS {name}" for name in _CONTENT)
+    merged = last.where(f"held IS NOT NULL OR {lands}").selectExpr(*KEY, *kept, is_deleted)
+    return untouched.unionByName(merged)
 
 
 def merge_by_modification(
-    records: DataFrame, changes: DataFrame, key_bytes: int | None = None
+    records: DataFrame, changes: DataFrame, feed_rows: int | None = None
 ) -> DataFrame:
     """The records after usable changes, where a late but older version never wins.
 
     An unreadable stamp ranks lowest. Ties go to the last arrival, the stored row being first.
     """
-
-    def newest(stored: DataFrame) -> DataFrame:
-        versions = frames.stack(stored, with_stamp(changes).withColumn("is_deleted", F.lit(0)))
-        order = ["modified_at", *ARRIVAL]
-        return latest(with_modified_at(versions), KEY, order).selectExpr(*RECORDS.names)
-
-    if not frames.fits_broadcast(key_bytes):
-        return newest(records)
-    changed = F.broadcast(changes.select(*KEY))
-    contested = newest(records.join(changed, KEY, "left_semi"))
-    return records.join(changed, KEY, "left_anti").unionByName(contested)
+    untouched, stored = key_filter.split(records, changes, KEY, feed_rows)
+    versions = frames.stack(stored, with_stamp(changes).selectExpr("*", "0 AS is_deleted"))
+    newest = latest(with_modified_at(versions), KEY, ["modified_at", *ARRIVAL])
+    return untouched.unionByName(newest.selectExpr(*records.columns))
 
 
 def flag_deleted(
-    records: DataFrame, deletions: DataFrame, key_bytes: int | None = None
+    records: DataFrame, deletions: DataFrame, feed_rows: int | None = None
 ) -> DataFrame:
     """The same records, with those flagged that the usable deletions list."""
-    listed = deletions.selectExpr(*KEY, "true AS listed").distinct()
-    return (
-        records.join(frames.broadcast_if_small(listed, key_bytes), KEY, "left")
+    untouched, stored = key_filter.split(records, deletions, KEY, feed_rows)
+    flagged = (
+        stored.join(deletions.selectExpr(*KEY, "true AS listed").distinct(), KEY, "left")
         .withColumn("is_deleted", F.expr("IF(listed AND is_deleted = 0, 1, is_deleted)"))
         .drop("listed")
     )
+    return untouched.unionByName(flagged)
 
 
 def tombstone_outcomes(records: DataFrame, deleted_feed: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ _TYPED_ELEMENTS = (
 
 def with_envelope(responses: DataFrame) -> DataFrame:
     """Add `document` with the page's `data` and `info`; null if the body is malformed."""
-    return payloads.with_document(responses, "body", _ENVELOPE)
+    return payloads.with_document(responses, "body", _ENVELOPE, ["info.next_page_token"])
 
 
 def with_defects(responses: DataFrame) -> DataFrame:

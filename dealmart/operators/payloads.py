@@ -1,6 +1,6 @@
 """Schema-on-read: declare typed columns over a JSON payload, and parse only what is asked for."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,26 +18,46 @@ def live(records: DataFrame, *modules: str) -> DataFrame:
     return records.where(f"module IN ({', '.join(map(literal, modules))}) AND is_deleted = 0")
 
 
-def with_document(rows: DataFrame, source: str, schema: str) -> DataFrame:
-    """Add `document`: the JSON text `source` parsed, or null if it is no valid object.
+def with_document(
+    rows: DataFrame, source: str, schema: str, text_paths: Collection[str] = ()
+) -> DataFrame:
+    """Add `document`: the JSON text `source` parsed, or null unless all of it is one object.
 
-    The parse sits in a generator because Spark copies a projected expression into every filter
-    that uses it, which would parse each row once per condition.
+    Both steps sit in generators, because Spark copies a projected expression into every filter
+    that uses it, and would then parse each row once per condition.
     """
-    marked = rows.selectExpr(
+    parsed = documents.as_written("get(_marked, 0)", source, schema, text_paths)
+    document = f"IF({documents.is_whole('_marked')}, {parsed}, NULL)"
+    return rows.selectExpr(
         "*", f"explode(array({documents.parse_marked(source, schema)})) AS _marked"
-    )
-    document = f"{documents.whole_document('_marked')} AS {DOCUMENT}"
-    return marked.selectExpr("* EXCEPT (_marked)", document)
+    ).selectExpr("* EXCEPT (_marked)", f"explode(array({document})) AS {DOCUMENT}")
+
+
+_READERS = {
+    "text": str,
+    "number": values.as_number,
+    "flag": values.as_flag,
+    "instant": values.as_instant,
+    "date": values.as_date,
+}
 
 
 @dataclass(frozen=True)
 class Reading:
-    """One payload member read as one type."""
+    """One payload member read as one kind of value."""
 
-    name: str
+    kind: str
     path: str
-    sql: str
+
+    @property
+    def name(self) -> str:
+        """The column that holds the value."""
+        return identifier(f"{self.kind}_{self.path.replace('.', '_')}")
+
+    @property
+    def sql(self) -> str:
+        """The expression that gives that column."""
+        return f"{_READERS[self.kind](documents.member(DOCUMENT, self.path))} AS {self.name}"
 
 
 @dataclass(frozen=True)
@@ -48,34 +68,34 @@ class Formula:
     readings: tuple[Reading, ...] = ()
 
 
-def _field(kind: str, path: str, sql: str) -> Formula:
-    name = identifier(f"{kind}_{path.replace('.', '_')}")
-    return Formula(name, (Reading(name, path, sql),))
+def _field(kind: str, path: str) -> Formula:
+    reading = Reading(kind, path)
+    return Formula(reading.name, (reading,))
 
 
 def text(path: str) -> Formula:
-    """A member as text, kept exactly."""
-    return _field("text", path, documents.member_text(DOCUMENT, "payload", path))
+    """A member as text: a string unescaped, any other value as it was written."""
+    return _field("text", path)
 
 
 def number(path: str) -> Formula:
     """A member as a double."""
-    return _field("number", path, values.as_number(documents.member(DOCUMENT, path)))
+    return _field("number", path)
 
 
 def flag(path: str) -> Formula:
     """A member as a boolean."""
-    return _field("flag", path, values.as_flag(documents.member(DOCUMENT, path)))
+    return _field("flag", path)
 
 
 def instant(path: str) -> Formula:
     """A member as a timestamp in whole seconds."""
-    return _field("instant", path, values.as_instant(documents.member(DOCUMENT, path)))
+    return _field("instant", path)
 
 
 def date(path: str) -> Formula:
     """A member as a UTC date."""
-    return _field("date", path, values.as_date(documents.member(DOCUMENT, path)))
+    return _field("date", path)
 
 
 def stored(column: str) -> Formula:
@@ -111,8 +131,10 @@ def project(rows: DataFrame, columns: Mapping[str, Formula], keep: Sequence[str]
     """The `keep` columns, then `columns`. Each `payload` is parsed once at most."""
     readings = dict.fromkeys(r for formula in columns.values() for r in formula.readings)
     if readings:
-        rows = with_document(rows, "payload", _schema_of(reading.path for reading in readings))
-        rows = rows.selectExpr("*", *(f"{reading.sql} AS {reading.name}" for reading in readings))
+        schema = _schema_of(reading.path for reading in readings)
+        text_paths = [reading.path for reading in readings if reading.kind == "text"]
+        rows = with_document(rows, "payload", schema, text_paths)
+        rows = rows.selectExpr("*", *(reading.sql for reading in readings))
     return rows.selectExpr(
         *keep, *(f"{formula.sql} AS {identifier(name)}" for name, formula in columns.items())
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.functions import money
+from dealmart.operators import joins
 
 # The columns of the deals view that this module's reports read.
 DEAL_COLUMNS = ("owner_name", "is_won", "is_open", "amount_inr", "fiscal_year")
@@ -49,15 +50,11 @@ def bookings_by_year(deals: DataFrame) -> DataFrame:
 
 
 def resolve_owner(deals: DataFrame, users: DataFrame) -> DataFrame:
-    """Every deal with its owner's current name, role and status, matched by id.
-
-    Spark broadcasts the users while their files are small, and splits a busy owner's deals
-    over several tasks otherwise.
-    """
+    """Every deal with its owner's current name, role and status, matched by id."""
     owners = users.selectExpr(
         "id AS owner_id", "true AS found", "full_name AS user_name", "role", "status"
     )
-    return deals.join(owners, "owner_id", "left").selectExpr(
+    return joins.look_up(deals, owners, "owner_id", spread_by="id").selectExpr(
         "id AS deal_id",
         "owner_id",
         "owner_name",

@@ -14,14 +14,15 @@ def _known(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("module").isin(*MODULES))
 
 
-def _fetched(changes: DataFrame) -> DataFrame:
-    """Rows per pull. A row delivered twice counts once; an id at two places counts twice."""
-    return changes.groupBy(*_PULL).agg(F.count_distinct("page_no", "pos").alias("fetched"))
+def _places(changes: DataFrame) -> DataFrame:
+    """A `fetched` row per place in a pull: a repeat counts once, an id at two places twice."""
+    places = changes.select("module", *merge.ARRIVAL).distinct()
+    return places.selectExpr(*_PULL, "true AS fetched")
 
 
-def last_finished_pulls(sync_runs: DataFrame) -> DataFrame:
-    """Each known module's latest pull that ran to its end: one row per module at most."""
-    return merge.latest(_known(sync_runs).where("finished_at IS NOT NULL"), ["module"], ["run_id"])
+def finished_pulls(sync_runs: DataFrame) -> DataFrame:
+    """The pulls of known modules that ran to their end."""
+    return _known(sync_runs).where("finished_at IS NOT NULL")
 
 
 def advance_state(sync_state: DataFrame, sync_runs: DataFrame, change_feed: DataFrame) -> DataFrame:
@@ -29,18 +30,45 @@ def advance_state(sync_state: DataFrame, sync_runs: DataFrame, change_feed: Data
 
     The start, not the end: an edit made during the pull is then caught by the next one.
     """
-    pulls = last_finished_pulls(sync_runs)
-    their_changes = change_feed.where(merge.is_usable_change()).join(
-        F.broadcast(pulls.select(*_PULL)), _PULL, "left_semi"
+    earned = (
+        frames.stack(finished_pulls(sync_runs), _places(change_feed.where(merge.is_usable_change())))
+        .groupBy(*_PULL)
+        .agg(
+            F.expr("max(finished_at) AS last_run_at"),
+            F.expr("max(started_at) AS watermark"),
+            F.expr("count(fetched) AS records_seen"),
+        )
+        .where("last_run_at IS NOT NULL")
     )
-    advanced = pulls.join(_fetched(their_changes), _PULL, "left").selectExpr(
-        *_PULL,
-        "finished_at AS last_run_at",
-        "started_at AS watermark",
-        "coalesce(fetched, 0) AS records_seen",
+    states = frames.stack(sync_state, earned)
+    return merge.latest(states, ["module"], ["run_id"]).selectExpr(*sync_state.columns)
+
+
+def feed_summary(change_feed: DataFrame, deleted_feed: DataFrame) -> DataFrame:
+    """Per known module its usable `feed_rows` and `last_run`; a null module has all others."""
+    feeds = ((change_feed, merge.is_usable_change()), (deleted_feed, merge.is_usable_deletion()))
+    rows = (
+        feed.select(F.when(usable, F.col("module")).alias("module"), "run_id")
+        for feed, usable in feeds
+    )
+    return (
+        frames.stack(*rows)
+        .groupBy("module")
+        .agg(F.expr("count(*) AS feed_rows"), F.expr("max(run_id) AS last_run"))
+    )
+
+
+def merge_summary(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per module, the rows that a merge `fetched`, left `live`, and `newly_deleted`."""
+    flagged_before, flagged_after = (rows.where("is_deleted != 0") for rows in (before, after))
+    newly_flagged = flagged_after.join(flagged_before, merge.KEY, "left_anti")
+    facts = frames.stack(
+        _places(changes),
+        after.where("is_deleted = 0").selectExpr("module", "true AS live"),
+        newly_flagged.selectExpr("module", "true AS newly_deleted"),
     )
-    states = frames.stack(sync_state, advanced)
-    return merge.latest(states, ["module"], ["run_id"]).select(*sync_state.columns)
+    counts = (F.count(name).alias(name) for name in ("fetched", "live", "newly_deleted"))
+    return facts.groupBy("module").agg(*counts)
 
 
 def delta_since_watermark(change_feed: DataFrame, sync_state: DataFrame) -> DataFrame:
@@ -108,7 +136,7 @@ def run_report(
     changes = change_feed.where(merge.is_usable_change())
     facts = frames.stack(
         _effects(records, changes, deleted_feed.where(merge.is_usable_deletion())),
-        _fetched(changes),
+        _places(changes),
         sync_runs.selectExpr(*_PULL, "finished_at IS NOT NULL AS finished"),
     )
     pulls = (
@@ -116,7 +144,7 @@ def run_report(
         .groupBy("run_id", "module")
         .agg(
             F.max("finished").alias("finished"),
-            F.expr("coalesce(sum(fetched), 0) AS fetched"),
+            F.count("fetched").alias("fetched"),
             F.count_if("matched").alias("matched"),
             F.count_if("newly_deleted").alias("newly_deleted"),
             F.expr("coalesce(sum(live_change), 0) AS live_change"),

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from dealmart.config import MODULES
 from dealmart.errors import choose
-from dealmart.operators import frames, merge, sync
+from dealmart.operators import merge, sync
 from dealmart.session import concurrently
+from dealmart.sources import schemas
 from dealmart.sources.feeds import Feeds
 from dealmart.sources.store import Store
 
@@ -29,7 +30,7 @@ class Delivery:
     """What a set of feed rows amounts to, measured without reading a payload."""
 
     last_runs: dict[str, int]
-    key_bytes: int
+    usable_rows: int
     unusable_rows: int
 
 
@@ -52,27 +53,13 @@ class ExtractReport:
     unusable_rows: int
 
 
-def measure(change_feed: DataFrame | None = None, deleted_feed: DataFrame | None = None) -> Delivery:
-    """Find the modules that feed rows touch, and the size of their keys."""
-    feeds = ((change_feed, merge.is_usable_change()), (deleted_feed, merge.is_usable_deletion()))
-    rows = frames.stack(
-        *(
-            feed.select(F.when(usable, F.col("module")).alias("module"), "id", "run_id")
-            for feed, usable in feeds
-            if feed is not None
-        )
-    )
-    # One row per known module, and one for everything unusable.
-    totals = rows.groupBy("module").agg(
-        F.expr("count(*) AS feed_rows"),
-        F.max("run_id").alias("last_run"),
-        frames.broadcast_bytes("id").alias("key_bytes"),
-    )
-    by_module = {row.module: row for row in totals.collect()}
+def measure(change_feed: DataFrame, deleted_feed: DataFrame) -> Delivery:
+    """Find the modules that feed rows touch, and how many rows there are."""
+    by_module = {row.module: row for row in sync.feed_summary(change_feed, deleted_feed).collect()}
     unusable = by_module.pop(None, None)
     return Delivery(
         last_runs={module: row.last_run for module, row in by_module.items()},
-        key_bytes=sum(row.key_bytes for row in by_module.values()),
+        usable_rows=sum(row.feed_rows for row in by_module.values()),
         unusable_rows=unusable.feed_rows if unusable else 0,
     )
 
@@ -114,19 +101,20 @@ def update_sync_state(store: Store, sync_runs: DataFrame, change_feed: DataFrame
 def apply_tombstones(store: Store, deleted_feed: DataFrame) -> DataFrame:
     """Flag what the recycle-bin polls list, without any changes; return each id's outcome."""
     before = store.read_records()
-    delivery = measure(deleted_feed=deleted_feed)
+    delivery = measure(schemas.no_rows(store.spark, schemas.CHANGE_FEED), deleted_feed)
     deletions = deleted_feed.where(merge.is_usable_deletion())
-    flagged = merge.flag_deleted(touched_records(store, delivery), deletions, delivery.key_bytes)
+    flagged = merge.flag_deleted(touched_records(store, delivery), deletions, delivery.usable_rows)
     write_records(store, flagged, delivery)
     return merge.tombstone_outcomes(before, deleted_feed)
 
 
 def merge_newest_versions(store: Store, change_feed: DataFrame) -> None:
     """Merge changes by modification time, for a source that delivers versions out of order."""
-    delivery = measure(change_feed)
+    delivery = measure(change_feed, schemas.no_rows(store.spark, schemas.DELETED_FEED))
     changes = change_feed.where(merge.is_usable_change())
     stored = touched_records(store, delivery)
-    write_records(store, merge.merge_by_modification(stored, changes, delivery.key_bytes), delivery)
+    merged = merge.merge_by_modification(stored, changes, delivery.usable_rows)
+    write_records(store, merged, delivery)
 
 
 def _pending(modules: list[str], done: Mapping[str, int], through_run: int | None) -> Column:
@@ -143,24 +131,6 @@ def _pending(modules: list[str], done: Mapping[str, int], through_run: int | Non
     return pending if through_run is None else pending & (run <= through_run)
 
 
-def _tally(before: DataFrame, after: DataFrame, changes: DataFrame, modules: list[str]) -> dict:
-    """Per module, the rows fetched, and the records that are live or newly flagged."""
-    flagged_before, flagged_after = (rows.where("is_deleted != 0") for rows in (before, after))
-    counted = {
-        "fetched": changes.select("module", *merge.ARRIVAL).distinct(),
-        "live": after.where("is_deleted = 0"),
-        "newly_deleted": flagged_after.join(flagged_before, merge.KEY, "left_anti"),
-    }
-    tagged = (rows.selectExpr("module", f"'{name}' AS kind") for name, rows in counted.items())
-    totals = (
-        frames.stack(*tagged)
-        .where(F.col("module").isin(modules))
-        .groupBy("module")
-        .agg(*(F.expr(f"count_if(kind = '{name}') AS {name}") for name in counted))
-    )
-    return {row.module: {name: row[name] for name in counted} for row in totals.collect()}
-
-
 def extract(
     store: Store,
     feeds: Feeds,
@@ -194,25 +164,27 @@ def extract(
         store.spark,
         write_users,
         lambda: measure(change_feed, deleted_feed),
-        lambda: dict(sync.last_finished_pulls(sync_runs).select("module", "run_id").collect()),
+        sync.finished_pulls(sync_runs).groupBy("module").max("run_id").collect,
     )
 
     before = store.records.read()
     changes = change_feed.where(merge.is_usable_change())
     deletions = deleted_feed.where(merge.is_usable_deletion())
     stored = touched_records(store, delivery)
-    merged = merge.merge_by_arrival(stored, changes, deletions, delivery.key_bytes)
+    merged = merge.merge_by_arrival(stored, changes, deletions, delivery.usable_rows)
     write_records(store, merged, delivery)
 
-    progress = _highest(saved, finished)
-    _, counts = concurrently(
+    progress = _highest(saved, dict(finished))
+    summary = sync.merge_summary(before, store.records.read(), changes)
+    _, counted = concurrently(
         store.spark,
         lambda: update_sync_state(store, sync_runs, change_feed, finished_runs=progress),
-        lambda: _tally(before, store.records.read(), changes, modules),
+        summary.where(F.col("module").isin(modules)).collect,
     )
 
+    counts = {module: numbers for module, *numbers in counted}
     reports = [
-        ModuleReport(module, "delta" if module in done else "full", **counts.get(module, {}))
+        ModuleReport(module, "delta" if module in done else "full", *counts.get(module, ()))
         for module in modules
     ]
     for report in reports:

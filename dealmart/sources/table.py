@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from dealmart.errors import ConcurrentWriteError
 from dealmart.sources import files
+from dealmart.sources.schemas import no_rows
 
 _WRITE = "write"
 _WHOLE_TABLE = "*"
@@ -77,10 +78,7 @@ class VersionedTable:
         parts = [rows for rows in (self._read_initial(), self._read_writes()) if rows is not None]
         if len(parts) == 2:
             return parts[0].unionByName(parts[1])
-        if parts:
-            return parts[0]
-        nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return parts[0] if parts else no_rows(self.spark, self.schema)
 
     def create_if_missing(self) -> None:
         """Make the table exist, without rows."""

@@ -8,7 +8,7 @@ afresh. No total is ever adjusted, so none can drift or count a batch twice.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dealmart.operators import bookings, frames, merge, timeline
+from dealmart.operators import bookings, frames, joins, merge, timeline
 from dealmart.sources.schemas import schema
 from dealmart.sources.table import VersionedTable
 from dealmart.streaming import runner
@@ -39,8 +39,7 @@ class BookingsStream:
         """Replace the touched deals by their latest state."""
         deals.persist()
         try:
-            key_bytes = deals.agg(frames.broadcast_bytes("id")).first()[0]
-            touched = frames.broadcast_if_small(deals.select("id"), key_bytes)
+            touched = joins.broadcast_if_small(deals.select("id"))
             untouched = self.booked.read().join(touched, "id", "left_anti")
             self._write(frames.stack(untouched, deals.where(bookings.IS_BOOKED)))
         finally:

@@ -1,15 +1,14 @@
 """Keep the stored records current from streams of changes and deletions.
 
-A ledger remembers, for each record that the streams have named, its latest change and deletion
-and the batch that brought them. That settles what a late row may still do. The ledger holds no
-payloads, which would make streaming state as large as the store itself.
+A ledger remembers the latest change and deletion of each record that the streams have named,
+which settles what a late row may still do. It holds no payloads; with them, streaming state would
+grow as large as the store itself.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dealmart.operators import frames, merge
+from dealmart.operators import frames, key_filter, merge
 from dealmart.plans import extract
 from dealmart.session import concurrently
 from dealmart.sources.schemas import CHANGE_FEED, DELETED_FEED, schema
@@ -21,9 +20,7 @@ _LEDGER = schema(
     module="string",
     id="string",
     arrival=schema(run_id="long", page_no="long", pos="long"),
-    arrived_in="long",
     deleted_run="long",
-    named_in="long",
 )
 
 
@@ -43,40 +40,24 @@ class IngestStream:
         """Start or resume the stream."""
         return runner.start(self.rows, "append", self.on_batch, self.folder, every)
 
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Enter a batch in the ledger, then carry out what the ledger says about its records."""
+    def on_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        """Merge a batch into the records and into the ledger.
+
+        Either write gives the same result whether or not the other has happened, so the two run
+        side by side and a repeated batch changes nothing.
+        """
         changes = batch.where("NOT is_deletion").selectExpr(*CHANGE_FEED.names)
         deletions = batch.where("is_deletion").selectExpr(*DELETED_FEED.names)
-        delivery, _ = concurrently(
-            self.store.spark,
-            lambda: extract.measure(changes, deletions),
-            lambda: self._enter(merge.events(changes, deletions), batch_id),
-        )
-        verdicts = (
-            self.ledger.read()
-            .where(F.col("named_in") == batch_id)
-            .select(
-                *merge.KEY,
-                F.expr(f"arrival IS NOT NULL AND arrived_in = {batch_id} AS replaced"),
-                merge.ends_deleted().alias("ends_deleted"),
-            )
-        )
-        merged = merge.apply_verdicts(
-            extract.touched_records(self.store, delivery),
-            changes,
-            frames.broadcast_if_small(verdicts, delivery.key_bytes),
-        )
-        extract.write_records(self.store, merged, delivery)
+        delivery = extract.measure(changes, deletions)
+        ledger, events = self.ledger.read(), merge.events(changes, deletions)
 
-    def _enter(self, events: DataFrame, batch_id: int) -> None:
-        entries = events.selectExpr("*", f"{batch_id}L AS arrived_in", f"{batch_id}L AS named_in")
-        self.ledger.replace(
-            frames.stack(self.ledger.read(), entries)
-            .groupBy(*merge.KEY)
-            .agg(
-                F.max(F.struct("arrival", "arrived_in")).alias("change"),
-                F.max("deleted_run").alias("deleted_run"),
-                F.max("named_in").alias("named_in"),
-            )
-            .select("*", "change.*")
-        )
+        def write_records() -> None:
+            stored = extract.touched_records(self.store, delivery)
+            merged = merge.merge_by_arrival(stored, changes, deletions, delivery.usable_rows, ledger)
+            extract.write_records(self.store, merged, delivery)
+
+        def write_ledger() -> None:
+            untouched, named = key_filter.split(ledger, events, merge.KEY, delivery.usable_rows)
+            self.ledger.replace(untouched.union(merge.last_events(named.union(events))))
+
+        concurrently(self.store.spark, write_records, write_ledger)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
+from tests.tables import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +61,8 @@ def sample_dir(data_root):
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return awkward.write(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("empty"))

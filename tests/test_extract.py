@@ -8,7 +8,7 @@ import pytest
 from dealmart import Feeds, Store
 from dealmart.config import MODULES
 from dealmart.errors import InvalidRequestError, MissingTableError
-from dealmart.operators import frames
+from dealmart.operators import key_filter
 from dealmart.plans import extract as job
 from dealmart.queries import crosscheck
 from tests import awkward
@@ -75,12 +75,9 @@ def small(tmp_path):
     )
 
 
-@pytest.mark.parametrize(("seed", "broadcast_limit"), [(2, frames.BROADCAST_LIMIT_BYTES), (3, 0)])
-def test_one_merge_equals_applying_each_row_in_turn(
-    spark, tmp_path, monkeypatch, configure, seed, broadcast_limit
-):
-    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", broadcast_limit)
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.parametrize(("seed", "filter_words"), [(2, key_filter.MAX_WORDS), (3, 5), (4, 0)])
+def test_one_merge_equals_applying_each_row_in_turn(spark, tmp_path, monkeypatch, seed, filter_words):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", filter_words)
     folder = awkward.write(tmp_path, seed)
     run(spark, folder)
     stored = rows_of(Store(spark, folder).records.read(), *STATE)
@@ -217,8 +214,8 @@ def test_the_newest_version_wins_by_instant_not_by_text(spark, tmp_path):
         assert [json.loads(payload)["v"] for _, payload in kept] == ["stored", "last of a tie"]
 
 
-def test_the_newest_version_merge_without_a_broadcast(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 0)
+def test_the_newest_version_merge_without_a_key_filter(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", 0)
     store = Store.trial(spark, awkward_dir)
     job.merge_newest_versions(store, Feeds(spark, awkward_dir).changes)
     expected = connect(awkward_dir).execute(crosscheck.statement("merge_newest_version")).fetchall()

@@ -18,7 +18,7 @@ SQL_TYPES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & crosscheck.names()))
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_query_equals_its_sql(spark, request, data, name):
     folder = request.getfixturevalue(data)
     result = QUERIES[name](spark, folder)
@@ -27,3 +27,14 @@ def test_query_equals_its_sql(spark, request, data, name):
         assert result.columns == expected.columns
         assert [SQL_TYPES[kind] for _, kind in result.dtypes] == list(map(str, expected.types))
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - crosscheck.names()))
+def test_the_other_queries_cope_with_empty_tables(spark, empty_dir, name):
+    fixed_sizes = {
+        "adhoc_select": 8,
+        "bookings_forecast": 12,
+        "export_csv_all_views": 13,
+        "rep_activity_indicators": 4,
+    }
+    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_sizes.get(name, 0)
