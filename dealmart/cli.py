@@ -5,6 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,11 @@ from dealmart.errors import DealmartError
 from dealmart.plans import adhoc, export, extract, landing, refresh, snapshot, views
 from dealmart.queries import catalog
 from dealmart.session import build_session
-from dealmart.sources import exports, schemas
+from dealmart.sources import exports
 from dealmart.sources.feeds import Feeds
 from dealmart.sources.store import Store
 from dealmart.streaming.bookings import BookingsStream
 from dealmart.streaming.ingest import IngestStream
-from dealmart.streaming.runner import file_stream
 from dealmart.streaming.snapshot_totals import SnapshotTotalsStream
 from dealmart.streaming.stage_changes import StageChangeStream
 
@@ -102,27 +102,25 @@ def _query(store: Store, args: Namespace) -> DataFrame:
 
 def _stream(store: Store, args: Namespace) -> None:
     """Start or resume a streaming job. Its tables and progress lie in <store>/streams."""
-    spark, landed = store.spark, _feeds(store, args).folder
+    feed = partial(_feeds(store, args).stream, files_per_batch=args.files)
     folder = f"{store.folder}/streams/{args.job}"
-
-    def changes() -> DataFrame:
-        return file_stream(spark, f"{landed}/change_feed.parquet", schemas.CHANGE_FEED, args.files)
-
-    def deletions() -> DataFrame:
-        return file_stream(spark, f"{landed}/deleted_feed.parquet", schemas.DELETED_FEED, args.files)
-
+    records = store.records.read()
     if args.job == "ingest":
-        job = IngestStream(store, changes(), deletions(), folder)
+        job = IngestStream(store, feed("change_feed"), feed("deleted_feed"), folder)
     elif args.job == "bookings":
-        job = BookingsStream(store.records.read(), changes(), deletions(), folder)
+        job = BookingsStream(records, feed("change_feed"), feed("deleted_feed"), folder)
     elif args.job == "stage-changes":
-        job = StageChangeStream(store.records.read(), changes(), folder)
+        job = StageChangeStream(records, feed("change_feed"), folder)
     else:
-        days = file_stream(spark, f"{landed}/deal_snapshots.parquet", schemas.SNAPSHOTS, args.files)
-        job = SnapshotTotalsStream(days, folder)
+        job = SnapshotTotalsStream(feed("deal_snapshots"), folder)
     job.start(args.every).awaitTermination()
 
 
+def _compact(store: Store, _args: Namespace) -> None:
+    """Fold the patches that extracts have left into the records table."""
+    store.records.compact()
+
+
 def _superseded(store: Store, _args: Namespace) -> None:
     """List the store's folders that its current version no longer reads."""
     for table in (store.records, store.users, store.sync_state, store.snapshots):
@@ -158,7 +156,7 @@ def _parser() -> ArgumentParser:
     command(_views)
     for handler in (_snapshot, _refresh):
         command(handler).add_argument("date", nargs="?", help="YYYY-MM-DD (default: today)")
-    for handler in (_backlog, _merge_newest, _tombstones, _superseded):
+    for handler in (_backlog, _merge_newest, _tombstones, _compact, _superseded):
         command(handler)
     for handler in (_land, _export_json):
         command(handler).add_argument("target", help="the folder to write to")

@@ -1,12 +1,10 @@
-"""Small files and scratch space on whatever file system Spark is set up for."""
+"""Small files on whatever file system Spark is set up for."""
 
-import tempfile
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-
-from dealmart.errors import DealmartError
+from pyspark.sql import SparkSession
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -38,6 +36,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values for which a folder has a partition `<column>=<value>`."""
+    parts = (name.partition("=") for name in list_names(spark, folder))
+    return [unquote(value) for name, _, value in parts if name == column]
+
+
 def read_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a UTF-8 file, without its line end."""
     file_system, location = _locate(spark, path)
@@ -64,26 +68,3 @@ def publish_line(spark: SparkSession, path: str, line: str) -> None:
     with closing(file_system.create(location, False)) as stream:
         stream.write(f"{line}\n".encode())
     move(spark, draft, path)
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the folder that the cluster shares, `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise DealmartError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="dealmart-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/dealmart-{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared scratch space and read them from there.
-
-    This cuts the lineage, survives the loss of executors, and gives the planner a true size.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)

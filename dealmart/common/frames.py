@@ -1,17 +1,25 @@
 """Small building blocks that several operators share."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealmart.errors import InvalidRequestError
 
 MAX_TOP_ROWS = 100_000
 
 
+def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in columns)
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
     """A few fixed rows with the given DDL columns, made without starting a Python worker."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>")
@@ -23,11 +31,37 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several actions read them. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def count_by(rows: DataFrame, *keys: str | Column, name: str) -> DataFrame:
     """The number of rows per key, in a column called `name`."""
     return rows.groupBy(*keys).agg(F.expr(f"count(*) AS {name}"))
 
 
+def max_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, with the highest value of each other column."""
+    others = (column for column in rows.columns if column not in key)
+    return rows.groupBy(*key).agg(*(F.expr(f"max({name}) AS {name}") for name in others))
+
+
+def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key by `order`, in which null comes first.
+
+    Unlike a window, this reduces inside each task before the shuffle, and works on a stream.
+    """
+    others = [column for column in rows.columns if column not in (*key, *order)]
+    last = F.expr(f"max(struct({', '.join([*order, *others])})) AS last")
+    return rows.groupBy(*key).agg(last).selectExpr(*key, "last.*")
+
+
 def with_share(counts: DataFrame, column: str) -> DataFrame:
     """Add each row's `share` of the column's total, without gathering the rows in one task."""
     overall = counts.agg(F.sum(column)).scalar()

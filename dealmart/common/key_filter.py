@@ -1,0 +1,50 @@
+"""Keeping or dropping the rows of a large table by key, without shuffling the table.
+
+`keys` is a frame of nothing but key columns, in which a key may repeat, and `size` is its measured
+size or an upper bound. That size picks the way:
+
+- Keys that fit a broadcast are broadcast.
+- More keys are hashed into a bit set of at most `MAX_WORDS` words, which is broadcast instead.
+  Only the rows that hit a set bit go on to an exact join.
+- If the keys would fill even that bit set, all rows are joined.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealmart.common.joins import Size
+
+MAX_WORDS = 2**23
+_WORD_BITS = 64
+# With this many bits per key, one in thirty of the other rows is taken for a candidate.
+_BITS_PER_KEY = 32
+
+
+def split(rows: DataFrame, keys: DataFrame, size: Size) -> tuple[DataFrame, DataFrame]:
+    """Divide rows into those that `keys` surely does not name, and the candidates."""
+    if size.rows > MAX_WORDS * _WORD_BITS:
+        return rows.limit(0), rows
+    words = min(size.rows * _BITS_PER_KEY // _WORD_BITS + 1, MAX_WORDS)
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod(shiftright({digest}, 6), {words}) AS _word"
+    bit = f"shiftleft(1L, int({digest} & {_WORD_BITS - 1}))"
+    bit_set = keys.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    tested = rows.selectExpr("*", word).join(F.broadcast(bit_set), "_word", "left")
+    is_set = F.expr(f"coalesce(_bits, 0) & {bit} != 0")
+    return tested.where(~is_set).select(rows.columns), tested.where(is_set).select(rows.columns)
+
+
+def matching(rows: DataFrame, keys: DataFrame, size: Size) -> DataFrame:
+    """The rows that `keys` names."""
+    if size.fits_broadcast:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    _, candidates = split(rows, keys, size)
+    return candidates.join(keys.distinct(), keys.columns, "left_semi")
+
+
+def without(rows: DataFrame, keys: DataFrame, size: Size) -> DataFrame:
+    """The rows that `keys` does not name."""
+    if size.fits_broadcast:
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    others, candidates = split(rows, keys, size)
+    return others.unionByName(candidates.join(keys.distinct(), keys.columns, "left_anti"))

@@ -28,14 +28,14 @@ def with_previous(
 ) -> DataFrame:
     """Add `previous`: a struct of `columns` from the row before; null in a group's first row.
 
-    `order` must tell the rows of a group apart.
+    Rows of a group that are equal in `order` must be copies; they follow one another.
     """
     current = F.struct(*columns)
     inside = Window.partitionBy(group, _SLICE).orderBy(*order)
     linked = _sliced(rows, group, order).withColumns(
         {"_before": F.lag(current).over(inside), "_last": F.lead(_SLICE).over(inside).isNull()}
     )
-    edges = _across_slices(group, order, F.col("_before").isNull() | F.col("_last"))
+    edges = _across_slices(group, [*order, "_last"], F.col("_before").isNull() | F.col("_last"))
     previous = F.coalesce("_before", F.lag(current).over(edges))
     return linked.select(*rows.columns, previous.alias("previous"))
 

@@ -1,22 +1,23 @@
-"""Expressions that read JSON documents more strictly than Spark does by itself."""
+"""Expressions that read JSON documents more strictly than `from_json` does by itself.
+
+Left alone, `from_json` ignores text after the first value and hands back the front part of a
+document that is cut off. Either would let a damaged record pass for a sound one.
+"""
 
-import re
 from collections.abc import Collection, Mapping
 
+from dealmart.functions import spelling
 from dealmart.functions.sql import identifier, literal
 
+# The schema that reads every top-level member as text.
 ALL_MEMBERS = "map<string, string>"
 
 _END_MARK = "__end_of_document__"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# How a line begins if Spark has made text of a fraction, a zero, an array or an object.
-_RESPELLED = r'\n(?:[\[{"]|-?\d++\.\d|0\n)'
-_DEEPEST_KEPT_SPELLING = 8
-
 
 def members_schema(members: Mapping[str, str]) -> str:
-    """The schema for `parse_marked` that reads only the given members, by name and type."""
+    """The schema that reads only the given members, by name and type."""
     fields = {**members, _END_MARK: "string"}
     return f"struct<{', '.join(f'{identifier(name)}: {kind}' for name, kind in fields.items())}>"
 
@@ -26,49 +27,24 @@ def member(document: str, path: str) -> str:
     return ".".join([document, *map(identifier, path.split("."))])
 
 
-def parse_marked(source: str, schema: str) -> str:
-    """Parse a document together with a mark placed behind it, as an array of the two.
+def parse(source: str, schema: str, text_paths: Collection[str] = ()) -> str:
+    """An array of one element: the parsed document, or null unless all of it is one JSON object.
 
-    `from_json` ignores text after the first value, and hands back the front part of a document
-    that is cut off. In both cases it never reaches the mark.
+    The text is parsed as `[<source>, <end mark>]`, and is sound only if the parser gets through
+    exactly one value to the mark. The members at `text_paths` keep their written spelling.
     """
     tail = literal(f',{{"{_END_MARK}":""}}]')
-    return f"from_json(concat('[', {source}, {tail}), {literal(f'array<{schema}>')}, {_STRICT})"
-
-
-def is_whole(marked: str) -> str:
-    """Whether `parse_marked` got through exactly one value to the mark."""
-    return f"size({marked}) = 2 AND get({marked}, 1)['{_END_MARK}'] IS NOT NULL"
-
-
-def _container(depth: int) -> str:
-    inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|"(?:[^"\\]++|\\.)*+"{inner})*+[\]}}]'
+    marked = f"from_json(concat('[', {source}, {tail}), {literal(f'array<{schema}>')}, {_STRICT})"
+    is_sound = f"size(pair) = 2 AND get(pair, 1)['{_END_MARK}'] IS NOT NULL"
+    document = _as_written("get(pair, 0)", source, schema, text_paths)
+    return f"transform(array({marked}), pair -> IF({is_sound}, {document}, NULL))"
 
 
-def _quote_members(source: str, names: Collection[str]) -> str:
-    """Valid JSON text, with the named members' numbers, arrays and objects made into strings.
-
-    The values are bracketed by two control characters, which JSON text cannot contain. Quotes
-    and backslashes between them are escaped, and then the brackets become quotes.
-    """
-    key = rf'"(?:{"|".join(sorted(map(re.escape, names)))})"\s*:\s*'
-    value = literal(rf"({key})([-\d][^\s,}}]*|{_container(_DEEPEST_KEPT_SPELLING)})")
-    bracketed = rf"regexp_replace({source}, {value}, '$1\u0001$2\u0002')"
-    special = literal(r'((?:\x01|\G(?<=["\\]))[^"\\\x02]*+)(["\\])')
-    escaped = rf"regexp_replace({bracketed}, {special}, '$1\\\\$2')"
-    return rf"""translate({escaped}, '\u0001\u0002', '""')"""
-
-
-def as_written(document: str, source: str, schema: str, text_paths: Collection[str]) -> str:
-    """A parsed document in which the text members that are no strings read as they were written.
-
-    Spark respells such values (`12345678.90` becomes `1.23456789E7`). The rare document in which
-    some text looks respelled is parsed a second time, with those values quoted.
-    """
+def _as_written(document: str, source: str, schema: str, text_paths: Collection[str]) -> str:
+    """Parse the rare document in which some text looks respelled again, with its values quoted."""
     if not text_paths:
         return document
-    texts = ", ".join(member(document, path) for path in text_paths)
-    quoted = _quote_members(source, {path.rpartition(".")[2] for path in text_paths})
+    suspect = spelling.any_respelled(member(document, path) for path in text_paths)
+    quoted = spelling.quote_values(source, {path.rpartition(".")[2] for path in text_paths})
     again = f"from_json({quoted}, {literal(schema)}, map('allowUnquotedControlChars', 'true'))"
-    return rf"IF(concat_ws('\n', '', {texts}, '') RLIKE {literal(_RESPELLED)}, {again}, {document})"
+    return f"IF({suspect}, {again}, {document})"

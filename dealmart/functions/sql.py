@@ -1,5 +1,7 @@
 """Quoting for composed Spark SQL."""
 
+from collections.abc import Iterable
+
 
 def literal(text: str) -> str:
     """`text` as a string literal."""
@@ -9,3 +11,9 @@ def literal(text: str) -> str:
 def identifier(name: str) -> str:
     """`name` as a column or field name."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def is_in(column: str, texts: Iterable[str]) -> str:
+    """Whether a column holds one of the texts; false if there are none."""
+    choices = ", ".join(map(literal, texts))
+    return f"({column} IN ({choices}))" if choices else "false"

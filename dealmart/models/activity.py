@@ -9,11 +9,12 @@ counts only if it is clear of the noise between reps and also helps for reps it
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealmart.common import frames
+from dealmart.common.scratch import materialize
 from dealmart.config import ACTIVITY_MODULES
 from dealmart.errors import InvalidRequestError
 from dealmart.functions import calendar, values
-from dealmart.operators import bookings, frames
-from dealmart.sources.files import materialize
+from dealmart.operators import bookings
 
 ALL_ACTIVITIES = "All"
 INDICATORS = (*ACTIVITY_MODULES, ALL_ACTIVITIES)

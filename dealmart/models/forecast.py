@@ -14,10 +14,11 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealmart.common import frames
 from dealmart.config import FISCAL_YEAR_FIRST_MONTH
 from dealmart.errors import InvalidRequestError
 from dealmart.functions import calendar, money
-from dealmart.operators import bookings, frames
+from dealmart.operators import bookings
 
 # The columns of the deals view that this module reads.
 DEAL_COLUMNS = ("is_won", "closing_date", "amount_inr")

@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from dealmart.common import frames
+from dealmart.common.scratch import materialize
 from dealmart.config import LOST_STAGE, WON_STAGE
-from dealmart.operators import frames
-from dealmart.sources.files import materialize
 
 MAX_DIRECT_STAGES = 2_000
 MAX_DIRECT_PAIRS = 200_000

@@ -13,8 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.operators import frames
-from dealmart.sources.files import materialize
+from dealmart.common import frames
+from dealmart.common.scratch import materialize
 
 _CATEGORIES = ("pipeline", "lead_source", "opportunity_type")
 

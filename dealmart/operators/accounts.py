@@ -7,8 +7,8 @@ in the join.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.common import frames
 from dealmart.functions import money
-from dealmart.operators import frames
 from dealmart.operators.bookings import won_measures
 
 # The columns of the deals view that this module reads.

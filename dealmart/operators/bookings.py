@@ -23,15 +23,15 @@ def by_month_and_line(deals: DataFrame) -> DataFrame:
     return booked.groupBy("closing_month", "fiscal_year", "pipeline").agg(*won_measures())
 
 
-def fiscal_totals(booked: DataFrame) -> DataFrame:
-    """Deals, revenue and the average priced deal per fiscal year, of deals known to be booked."""
+def fiscal_totals(deals: DataFrame) -> DataFrame:
+    """Bookings and the average priced deal per fiscal year."""
     average = money.mean("amount_inr").alias("avg_deal_inr")
-    return booked.groupBy("fiscal_year").agg(*won_measures(), average)
+    return deals.where(IS_BOOKED).groupBy("fiscal_year").agg(*won_measures(), average)
 
 
 def by_fiscal_year(deals: DataFrame) -> DataFrame:
     """Bookings per fiscal year, oldest first."""
-    return fiscal_totals(deals.where(IS_BOOKED)).orderBy("fiscal_year")
+    return fiscal_totals(deals).orderBy("fiscal_year")
 
 
 def monthly_series(deals: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ of pages; such pulls are walked by pointer doubling, in a logarithmic number of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.operators import frames, pages
-from dealmart.sources.files import materialize
+from dealmart.common import frames
+from dealmart.common.scratch import materialize
+from dealmart.operators import pages
 
 SHORT_PULL_TOKENS = 256
 

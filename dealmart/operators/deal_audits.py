@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.common import frames
 from dealmart.functions import money
-from dealmart.operators import frames, payloads
+from dealmart.operators import payloads
 
 _WON_BUCKETS = {
     "all_won": "true",

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.common import frames, ordering
+from dealmart.common.scratch import materialize
 from dealmart.functions.values import SECONDS_PER_DAY
-from dealmart.operators import frames, ordering
-from dealmart.sources.files import materialize
 
 
 def depth(deals: DataFrame, history: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.common import frames, joins
 from dealmart.config import FIELDS_PER_REQUEST, MODULES
 from dealmart.functions import documents, values
-from dealmart.operators import frames, joins, payloads
+from dealmart.operators import payloads
 
 _FIELD = ["module", "field"]
 

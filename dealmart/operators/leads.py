@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.common import frames
 from dealmart.functions import money, values
-from dealmart.operators import frames
 
 
 def conversion(leads: DataFrame, deals: DataFrame) -> DataFrame:

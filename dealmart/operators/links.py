@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.operators import frames, joins, payloads
+from dealmart.common import frames, joins
+from dealmart.operators import payloads
 
 USERS = "<users>"
 

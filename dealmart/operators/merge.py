@@ -4,20 +4,22 @@ Runs apply in order: a run's changes as they arrived, then its deletions. A chan
 revives its record; a deletion only sets a flag. Since just the last change and the last deletion
 of a record matter, any number of runs collapses into one aggregation. Each task reduces its own
 rows first, so a record that was edited a billion times costs the shuffle one row per task.
-"""
 
-from collections.abc import Sequence
+The record merges return only the rows to upsert, and need only the records that the feeds name.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.common import frames
 from dealmart.config import MODULES, MODULES_WITHOUT_RECYCLE_BIN
 from dealmart.functions import values
-from dealmart.operators import frames, key_filter, payloads
+from dealmart.functions.sql import is_in
+from dealmart.operators import payloads
+from dealmart.sources.schemas import RECORD_KEY, RECORDS
 
-KEY = ["module", "id"]
+# The order in which the rows of the change feed arrived.
 ARRIVAL = ["run_id", "page_no", "pos"]
-_CONTENT = ["payload", "modified_time", "extracted_at"]
 
 # History rows may carry their time only in the change log field.
 MODIFICATION_STAMP = payloads.derived(
@@ -29,19 +31,13 @@ MODIFICATION_STAMP = payloads.derived(
 
 def is_usable_change() -> Column:
     """Whether a change feed row names a record: a known module and an id."""
-    return F.col("module").isin(*MODULES) & F.col("id").isNotNull()
+    return F.expr(f"{is_in('module', MODULES)} AND id IS NOT NULL")
 
 
 def is_usable_deletion() -> Column:
     """Whether a deletion names a record of a module that has a recycle bin."""
-    return is_usable_change() & ~F.col("module").isin(*MODULES_WITHOUT_RECYCLE_BIN)
-
-
-def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key by `order`, in which null comes first."""
-    others = [column for column in rows.columns if column not in (*key, *order)]
-    last = F.max(F.struct(*order, *others)).alias("last")
-    return rows.groupBy(*key).agg(last).select(*key, "last.*")
+    modules = [module for module in MODULES if module not in MODULES_WITHOUT_RECYCLE_BIN]
+    return F.expr(f"{is_in('module', modules)} AND id IS NOT NULL")
 
 
 def with_stamp(changes: DataFrame) -> DataFrame:
@@ -57,91 +53,81 @@ def with_modified_at(versions: DataFrame) -> DataFrame:
 def events(changes: DataFrame, deletions: DataFrame) -> DataFrame:
     """Both feeds without payloads: a change has an `arrival`, a deletion a `deleted_run`."""
     return frames.stack(
-        changes.select(*KEY, F.struct(*ARRIVAL).alias("arrival")),
-        deletions.selectExpr(*KEY, "run_id AS deleted_run"),
+        changes.select(*RECORD_KEY, F.struct(*ARRIVAL).alias("arrival")),
+        deletions.selectExpr(*RECORD_KEY, "run_id AS deleted_run"),
     )
 
 
 def last_events(events: DataFrame) -> DataFrame:
     """Each record's latest `arrival` and `deleted_run`."""
-    return events.groupBy(*KEY).agg(
-        F.max("arrival").alias("arrival"), F.max("deleted_run").alias("deleted_run")
-    )
+    return frames.max_by_key(events, RECORD_KEY)
 
 
 def merge_by_arrival(
     records: DataFrame,
     changes: DataFrame,
     deletions: DataFrame,
-    feed_rows: int | None = None,
     merged_before: DataFrame | None = None,
 ) -> DataFrame:
-    """The records after usable changes and deletions; the last arrival wins, even if older.
+    """The records that usable changes and deletions alter; the last arrival wins, even if older.
 
-    Given the number of `feed_rows`, stored records that the feeds do not name pass by the
-    shuffle. If feed rows can come late, `merged_before` holds the `last_events` that the records
-    already reflect, and a row from before them has no effect.
+    A change brings its whole record, so `records` need only hold those that the deletions name.
+    If feed rows can come late, `merged_before` holds the `last_events` that the records already
+    reflect, and a row from before them has no effect.
     """
-    pulled = events(changes, deletions)
-    untouched, stored = key_filter.split(records, pulled, KEY, feed_rows)
     if merged_before is None:
-        earlier = pulled.limit(0)
-    else:
-        _, earlier = key_filter.split(merged_before, pulled, KEY, feed_rows)
-    arrival, content = ", ".join(ARRIVAL), ", ".join(_CONTENT)
+        merged_before = events(changes, deletions).limit(0)
     facts = frames.stack(
-        stored.selectExpr(*KEY, f"struct({content}, is_deleted) AS held"),
-        with_stamp(changes).selectExpr(
-            *KEY, f"struct(struct({arrival}) AS arrival, {content}) AS change"
+        records.where("is_deleted != 1").selectExpr(
+            *RECORD_KEY, "struct(payload, modified_time, extracted_at) AS held"
+        ),
+        changes.selectExpr(
+            *RECORD_KEY,
+            f"struct(struct({', '.join(ARRIVAL)}) AS arrival, payload, extracted_at) AS change",
         ),
-        deletions.selectExpr(*KEY, "run_id AS deleted_run"),
-        earlier.selectExpr(*KEY, "struct(arrival, deleted_run) AS earlier"),
+        deletions.selectExpr(*RECORD_KEY, "run_id AS deleted_run"),
+        merged_before.selectExpr(*RECORD_KEY, "struct(arrival, deleted_run) AS earlier"),
     )
-    last = facts.groupBy(*KEY).agg(
-        *(F.expr(f"max({name}) AS {name}") for name in ("held", "change", "deleted_run", "earlier"))
+    judged = frames.max_by_key(facts, RECORD_KEY).selectExpr(
+        "*",
+        "change.arrival >= coalesce(earlier.arrival, change.arrival) AS is_replaced",
+        "deleted_run >= coalesce(earlier.arrival.run_id, deleted_run) AS is_listed",
+        "greatest(deleted_run, earlier.deleted_run) >= change.arrival.run_id AS is_listed_since",
     )
-
-    lands = "change.arrival >= coalesce(earlier.arrival, change.arrival)"
-    is_deleted = f"""CASE
-        WHEN {lands}
-            THEN IF(greatest(deleted_run, earlier.deleted_run) >= change.arrival.run_id, 1, 0)
-        WHEN deleted_run >= coalesce(earlier.arrival.run_id, deleted_run) THEN 1
-        ELSE held.is_deleted
-    END AS is_deleted"""
-    kept = (f"IF({lands}, change.{name}, held.{name}) AS {name}" for name in _CONTENT)
-    merged = last.where(f"held IS NOT NULL OR {lands}").selectExpr(*KEY, *kept, is_deleted)
-    return untouched.unionByName(merged)
+    altered = judged.where("is_replaced OR (is_listed AND held IS NOT NULL)").selectExpr(
+        *RECORD_KEY,
+        "is_replaced",
+        "IF(is_replaced, change.payload, held.payload) AS payload",
+        "held.modified_time AS held_stamp",
+        "IF(is_replaced, change.extracted_at, held.extracted_at) AS extracted_at",
+        "IF(is_replaced AND is_listed_since IS NOT TRUE, 0, 1) AS is_deleted",
+    )
+    stamp = F.expr("IF(is_replaced, modified_time, held_stamp)")
+    return with_stamp(altered).withColumn("modified_time", stamp).selectExpr(*RECORDS.names)
 
 
-def merge_by_modification(
-    records: DataFrame, changes: DataFrame, feed_rows: int | None = None
-) -> DataFrame:
-    """The records after usable changes, where a late but older version never wins.
+def merge_by_modification(records: DataFrame, changes: DataFrame) -> DataFrame:
+    """The records that usable changes alter, where a late but older version never wins.
 
     An unreadable stamp ranks lowest. Ties go to the last arrival, the stored row being first.
+    A stored row that wins stays as it is, so its payload is never read.
     """
-    untouched, stored = key_filter.split(records, changes, KEY, feed_rows)
-    versions = frames.stack(stored, with_stamp(changes).selectExpr("*", "0 AS is_deleted"))
-    newest = latest(with_modified_at(versions), KEY, ["modified_at", *ARRIVAL])
-    return untouched.unionByName(newest.selectExpr(*records.columns))
+    versions = frames.stack(
+        records.select(*RECORD_KEY, "modified_time"),
+        with_stamp(changes).selectExpr("*", "0 AS is_deleted"),
+    )
+    newest = frames.latest(with_modified_at(versions), RECORD_KEY, ["modified_at", *ARRIVAL])
+    return newest.where("run_id IS NOT NULL").selectExpr(*RECORDS.names)
 
 
-def flag_deleted(
-    records: DataFrame, deletions: DataFrame, feed_rows: int | None = None
-) -> DataFrame:
-    """The same records, with those flagged that the usable deletions list."""
-    untouched, stored = key_filter.split(records, deletions, KEY, feed_rows)
-    flagged = (
-        stored.join(deletions.selectExpr(*KEY, "true AS listed").distinct(), KEY, "left")
-        .withColumn("is_deleted", F.expr("IF(listed AND is_deleted = 0, 1, is_deleted)"))
-        .drop("listed")
-    )
-    return untouched.unionByName(flagged)
+def flag_deleted(records: DataFrame) -> DataFrame:
+    """The live ones among some records, flagged as deleted and otherwise unchanged."""
+    return payloads.live(records).withColumn("is_deleted", F.lit(1))
 
 
 def tombstone_outcomes(records: DataFrame, deleted_feed: DataFrame) -> DataFrame:
     """What each id in the recycle-bin polls does to the records, and how often it was listed."""
-    listings = deleted_feed.groupBy(*KEY).agg(
+    listings = deleted_feed.groupBy(*RECORD_KEY).agg(
         F.min("run_id").alias("first_run_id"), F.count_distinct("run_id").alias("polls")
     )
     outcome = (
@@ -150,37 +136,11 @@ def tombstone_outcomes(records: DataFrame, deleted_feed: DataFrame) -> DataFrame
         .when(F.col("is_deleted") != 0, "already_deleted")
         .otherwise("flagged")
     )
-    return listings.join(records.select(*KEY, "is_deleted"), KEY, "left").select(
-        *KEY, outcome.alias("outcome"), "first_run_id", "polls"
+    return listings.join(records.select(*RECORD_KEY, "is_deleted"), RECORD_KEY, "left").select(
+        *RECORD_KEY, outcome.alias("outcome"), "first_run_id", "polls"
     )
 
 
 def merge_users(users: DataFrame, user_feed: DataFrame) -> DataFrame:
     """Each user's latest pulled version. Users who are no longer listed stay."""
-    return latest(frames.stack(users, user_feed), ["id"], ["run_id"]).select(*users.columns)
-
-
-def stale_overwrites(records: DataFrame, change_feed: DataFrame) -> DataFrame:
-    """Records whose last arrival is older than a version that had been seen before it."""
-    versions = with_modified_at(with_stamp(change_feed.where(is_usable_change())))
-    pulled = (
-        versions.select(*KEY, *ARRIVAL, "modified_at")
-        .distinct()
-        .groupBy(*KEY)
-        .agg(
-            F.max_by("modified_at", F.struct(*ARRIVAL)).alias("kept_at"),
-            F.max("modified_at").alias("newest_pulled_at"),
-            F.expr("count(*) AS pulled"),
-        )
-    )
-    held = with_modified_at(records).selectExpr(*KEY, "modified_at", "1 AS held")
-    return (
-        pulled.join(held, KEY, "left")
-        .selectExpr(
-            *KEY,
-            "kept_at",
-            "greatest(newest_pulled_at, modified_at) AS newest_at",
-            "pulled + coalesce(held, 0) AS versions",
-        )
-        .where("kept_at < newest_at")
-    )
+    return frames.latest(frames.stack(users, user_feed), ["id"], ["run_id"]).select(*users.columns)

@@ -6,16 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from dealmart.functions import documents, values
-from dealmart.functions.sql import identifier, literal
+from dealmart.functions.sql import identifier, is_in
 
 DOCUMENT = "document"
 
 
+def of_modules(records: DataFrame, *modules: str) -> DataFrame:
+    """The records of the given modules, flagged ones included."""
+    return records.where(is_in("module", modules))
+
+
 def live(records: DataFrame, *modules: str) -> DataFrame:
     """The records of the given modules (default: all) that are not flagged as deleted."""
-    if not modules:
-        return records.where("is_deleted = 0")
-    return records.where(f"module IN ({', '.join(map(literal, modules))}) AND is_deleted = 0")
+    return (of_modules(records, *modules) if modules else records).where("is_deleted = 0")
 
 
 def with_document(
@@ -23,14 +26,11 @@ def with_document(
 ) -> DataFrame:
     """Add `document`: the JSON text `source` parsed, or null unless all of it is one object.
 
-    Both steps sit in generators, because Spark copies a projected expression into every filter
+    The parse sits in a generator, because Spark copies a projected expression into every filter
     that uses it, and would then parse each row once per condition.
     """
-    parsed = documents.as_written("get(_marked, 0)", source, schema, text_paths)
-    document = f"IF({documents.is_whole('_marked')}, {parsed}, NULL)"
-    return rows.selectExpr(
-        "*", f"explode(array({documents.parse_marked(source, schema)})) AS _marked"
-    ).selectExpr("* EXCEPT (_marked)", f"explode(array({document})) AS {DOCUMENT}")
+    parsed = documents.parse(source, schema, text_paths)
+    return rows.selectExpr("*", f"explode({parsed}) AS {DOCUMENT}")
 
 
 _READERS = {

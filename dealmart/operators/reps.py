@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.common import joins
 from dealmart.functions import money
-from dealmart.operators import joins
 
 # The columns of the deals view that this module's reports read.
 DEAL_COLUMNS = ("owner_name", "is_won", "is_open", "amount_inr", "fiscal_year")

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealmart.common import frames
 from dealmart.functions import money, values
-from dealmart.operators import frames, funnel, merge, timeline
+from dealmart.operators import funnel, timeline
 
 # The columns of the deals view that a snapshot freezes, and all that taking one reads.
 FROZEN_COLUMNS = (
@@ -54,7 +55,7 @@ def freeze_after_runs(
     )
     first_day = F.size(F.filter(F.lit(runs), lambda run: run < F.col("run_id")))
     in_time = events.withColumn("first_day", first_day).where(F.col("first_day") < len(runs))
-    states = merge.latest(in_time, ["id", "first_day"], timeline.ORDER)
+    states = frames.latest(in_time, ["id", "first_day"], timeline.ORDER)
     days_of_deal = Window.partitionBy("id").orderBy("first_day")
     day_count = F.lead("first_day", default=len(runs)).over(days_of_deal) - F.col("first_day")
     each_day = F.explode(F.slice(F.lit(dates), F.col("first_day") + 1, F.col("day_count")))

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealmart.common import frames
 from dealmart.config import MODULES, MODULES_WITHOUT_RECYCLE_BIN
 from dealmart.functions import values
-from dealmart.operators import frames, merge
+from dealmart.functions.sql import is_in
+from dealmart.operators import merge
+from dealmart.sources.schemas import RECORD_KEY
 
 _PULL = ["module", "run_id"]
 
 
 def _known(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("module").isin(*MODULES))
+    return rows.where(is_in("module", MODULES))
 
 
 def _places(changes: DataFrame) -> DataFrame:
@@ -20,9 +23,9 @@ def _places(changes: DataFrame) -> DataFrame:
     return places.selectExpr(*_PULL, "true AS fetched")
 
 
-def finished_pulls(sync_runs: DataFrame) -> DataFrame:
-    """The pulls of known modules that ran to their end."""
-    return _known(sync_runs).where("finished_at IS NOT NULL")
+def last_finished_pulls(sync_runs: DataFrame) -> DataFrame:
+    """Of each known module, the latest pull that ran to its end."""
+    return frames.latest(_known(sync_runs).where("finished_at IS NOT NULL"), ["module"], ["run_id"])
 
 
 def advance_state(sync_state: DataFrame, sync_runs: DataFrame, change_feed: DataFrame) -> DataFrame:
@@ -30,38 +33,31 @@ def advance_state(sync_state: DataFrame, sync_runs: DataFrame, change_feed: Data
 
     The start, not the end: an edit made during the pull is then caught by the next one.
     """
+    one_per_known_module = last_finished_pulls(sync_runs)
+    changes = change_feed.where(merge.is_usable_change())
+    of_those_pulls = changes.join(F.broadcast(one_per_known_module), _PULL, "left_semi")
     earned = (
-        frames.stack(finished_pulls(sync_runs), _places(change_feed.where(merge.is_usable_change())))
+        frames.stack(one_per_known_module, _places(of_those_pulls))
         .groupBy(*_PULL)
         .agg(
             F.expr("max(finished_at) AS last_run_at"),
             F.expr("max(started_at) AS watermark"),
             F.expr("count(fetched) AS records_seen"),
         )
-        .where("last_run_at IS NOT NULL")
     )
     states = frames.stack(sync_state, earned)
-    return merge.latest(states, ["module"], ["run_id"]).selectExpr(*sync_state.columns)
+    return frames.latest(states, ["module"], ["run_id"]).selectExpr(*sync_state.columns)
 
 
-def feed_summary(change_feed: DataFrame, deleted_feed: DataFrame) -> DataFrame:
-    """Per known module its usable `feed_rows` and `last_run`; a null module has all others."""
-    feeds = ((change_feed, merge.is_usable_change()), (deleted_feed, merge.is_usable_deletion()))
-    rows = (
-        feed.select(F.when(usable, F.col("module")).alias("module"), "run_id")
-        for feed, usable in feeds
-    )
-    return (
-        frames.stack(*rows)
-        .groupBy("module")
-        .agg(F.expr("count(*) AS feed_rows"), F.expr("max(run_id) AS last_run"))
-    )
-
+def merge_summary(
+    changes: DataFrame, before: DataFrame, altered: DataFrame, after: DataFrame
+) -> DataFrame:
+    """Per module, the rows that a merge `fetched`, left `live`, and `newly_deleted`.
 
-def merge_summary(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per module, the rows that a merge `fetched`, left `live`, and `newly_deleted`."""
-    flagged_before, flagged_after = (rows.where("is_deleted != 0") for rows in (before, after))
-    newly_flagged = flagged_after.join(flagged_before, merge.KEY, "left_anti")
+    Of the records `before` the merge, only those that its deletions named are needed.
+    """
+    flagged_before, flagged_now = (rows.where("is_deleted != 0") for rows in (before, altered))
+    newly_flagged = flagged_now.join(flagged_before, RECORD_KEY, "left_anti")
     facts = frames.stack(
         _places(changes),
         after.where("is_deleted = 0").selectExpr("module", "true AS live"),
@@ -104,14 +100,14 @@ def _effects(records: DataFrame, changes: DataFrame, deletions: DataFrame) -> Da
     """
     pulled = (
         frames.stack(
-            changes.selectExpr(*merge.KEY, "run_id", "true AS changed", "false AS listed"),
-            deletions.selectExpr(*merge.KEY, "run_id", "false AS changed", "true AS listed"),
+            changes.selectExpr(*RECORD_KEY, "run_id", "true AS changed", "false AS listed"),
+            deletions.selectExpr(*RECORD_KEY, "run_id", "false AS changed", "true AS listed"),
         )
-        .groupBy(*merge.KEY, "run_id")
+        .groupBy(*RECORD_KEY, "run_id")
         .agg(F.max("changed").alias("changed"), F.max("listed").alias("listed"))
     )
-    stored = records.selectExpr(*merge.KEY, "true AS changed", "is_deleted != 0 AS listed")
-    runs_of_record = Window.partitionBy(*merge.KEY).orderBy(F.asc_nulls_first("run_id"))
+    stored = records.selectExpr(*RECORD_KEY, "true AS changed", "is_deleted != 0 AS listed")
+    runs_of_record = Window.partitionBy(*RECORD_KEY).orderBy(F.asc_nulls_first("run_id"))
     steps = frames.stack(pulled, stored).withColumns(
         {
             "held": F.max("changed").over(runs_of_record),

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from dealmart.operators import frames, merge, ordering
+from dealmart.common import frames, ordering
+from dealmart.operators import merge
 from dealmart.operators.typed import DEALS
 
 ORDER = ["run_id", "is_deletion", "page_no", "pos"]
@@ -35,9 +36,12 @@ def feed_events(
 
 
 def stage_changes(versions: DataFrame) -> DataFrame:
-    """The versions (deal_id, stage and arrival) whose stage differs from the one before."""
+    """The versions (deal_id, stage and arrival) whose stage differs from the one before.
+
+    A repeated row follows its own copy, so it is no change.
+    """
     return (
-        ordering.with_previous(versions.distinct(), "deal_id", merge.ARRIVAL, ["stage"])
+        ordering.with_previous(versions, "deal_id", merge.ARRIVAL, ["stage"])
         .where("previous IS NOT NULL AND previous.stage IS DISTINCT FROM stage")
         .selectExpr(*merge.ARRIVAL, "deal_id", "previous.stage AS from_stage", "stage AS to_stage")
     )

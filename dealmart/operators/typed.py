@@ -183,6 +183,17 @@ MARKETING_EXPENSE = TypedView(
     modified_time=stored("modified_time"),
 )
 
+RECORD_VIEWS = {
+    "v_deals": DEALS,
+    "v_deal_history": DEAL_HISTORY,
+    "v_leads": LEADS,
+    "v_accounts": ACCOUNTS,
+    "v_contacts": CONTACTS,
+    "v_activities": ACTIVITIES,
+    "v_campaigns": CAMPAIGNS,
+    "v_marketing_expense": MARKETING_EXPENSE,
+}
+
 _USER_COLUMNS = {
     "id": stored("id"),
     "full_name": text("full_name"),

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from dealmart.errors import RefusedStatementError
+from dealmart.functions import sqlite
 from dealmart.plans import views
 from dealmart.session import concurrently
 from dealmart.sources.store import Store
@@ -72,15 +73,17 @@ def refusal(statement: str) -> str | None:
     return None
 
 
-def _register_named_views(store: Store, statements: Iterable[str]) -> None:
-    views.register(store, sorted(_words(" ".join(statements)).intersection(views.view_names())))
+def _register_what_they_name(store: Store, statements: Iterable[str]) -> None:
+    words = _words(" ".join(statements))
+    views.register(store, sorted(words.intersection(views.view_names())))
+    sqlite.register(store.spark, sorted(words.intersection(sqlite.FUNCTIONS)))
 
 
 def run_select(store: Store, statement: str) -> DataFrame:
     """The rows of a statement over the store's views. It is checked before anything runs."""
     if reason := refusal(statement):
         raise RefusedStatementError(reason)
-    _register_named_views(store, [statement])
+    _register_what_they_name(store, [statement])
     return store.spark.sql(statement)
 
 
@@ -98,7 +101,7 @@ def attempt_all(store: Store, statements: Sequence[str]) -> list[Attempt]:
         except (PySparkException, Py4JJavaError) as error:
             return Attempt(number, "error", reason=str(error).strip().splitlines()[0])
 
-    _register_named_views(store, (text for text in statements if not refusal(text)))
+    _register_what_they_name(store, (text for text in statements if not refusal(text)))
     numbered = enumerate(statements, start=1)
     attempts = concurrently(store.spark, *(partial(attempt, *entry) for entry in numbered))
     for result in attempts:

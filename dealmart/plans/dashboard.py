@@ -1,41 +1,65 @@
 """What a dashboard needs in order to caption its numbers honestly."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dealmart.common import frames
 from dealmart.config import CONVENTIONS
-from dealmart.operators import frames, snapshots, typed
+from dealmart.functions.sql import is_in
+from dealmart.operators import snapshots
 from dealmart.plans import views
 from dealmart.sources.store import Store
 
+# What a reader should know before trusting a total, each as a count of deals.
+_CAVEATS = {
+    "usd_deals": "currency = 'USD'",
+    "undated_deals": "closing_date IS NULL",
+    "undated_won_deals": "closing_date IS NULL AND is_won = 1",
+}
 
-def meta(store: Store) -> DataFrame:
-    """Conventions, view sizes, last sync, snapshot depth and caveats, as named values."""
-    settings = frames.constant_rows(
-        store.spark,
-        [{"name": name, "label": label} for name, label in CONVENTIONS.items()],
-        "name string, label string",
-    )
-    last_sync = store.sync_state.read().selectExpr(
-        "module AS name", "records_seen AS number", "last_run_at AS label"
+
+def _settings(store: Store) -> DataFrame:
+    rows = [{"name": name, "label": label} for name, label in CONVENTIONS.items()]
+    settings = frames.constant_rows(store.spark, rows, "name string, label string")
+    return settings.selectExpr("'setting' AS section", "*")
+
+
+def _last_sync(store: Store) -> DataFrame:
+    return store.sync_state.read().selectExpr(
+        "'last_sync' AS section", "module AS name", "records_seen AS number", "last_run_at AS label"
     )
+
+
+def _snapshot_depth(store: Store) -> DataFrame:
     days = store.snapshots.read().select("snapshot_date").distinct()
-    depth = days.agg(*snapshots.depth_measures()).selectExpr(
+    return days.agg(*snapshots.depth_measures()).selectExpr(
+        "'snapshots' AS section",
         """stack(
             3, 'days', days, NULL, 'first_day', NULL, first_day, 'last_day', NULL, last_day
-        ) AS (name, number, label)"""
+        ) AS (name, number, label)""",
+    )
+
+
+def _deal_figures(store: Store) -> DataFrame:
+    """The caveats and the sizes of the aggregate views, from one pass over the deals."""
+    deals = views.record_view(store, "v_deals", "currency", *views.DEAL_COLUMNS)
+    caveats = (F.expr(f"count_if({test}) AS {name}") for name, test in _CAVEATS.items())
+    figures = deals.select(*views.aggregate_sizes(), *caveats)
+    return figures.unpivot([], figures.columns, "name", "number").selectExpr(
+        f"IF({is_in('name', _CAVEATS)}, 'caveat', 'row_count') AS section", "*"
+    )
+
+
+def meta(store: Store) -> DataFrame:
+    """Conventions, view sizes, last sync, snapshot depth and caveats, as named values."""
+    table_sizes = views.table_sizes(store).selectExpr(
+        "'row_count' AS section", "view_name AS name", "row_count AS number"
     )
-    deals = typed.DEALS.read(store.read_records(), "currency", "closing_date", "is_won")
-    caveats = deals.selectExpr(
-        "count_if(currency = 'USD') AS usd_deals",
-        "count_if(closing_date IS NULL) AS undated_deals",
-        "count_if(closing_date IS NULL AND is_won = 1) AS undated_won_deals",
+    sections = frames.stack(
+        _settings(store),
+        table_sizes,
+        _deal_figures(store),
+        _last_sync(store),
+        _snapshot_depth(store),
     )
-    sections = {
-        "setting": settings,
-        "row_count": views.row_counts(store).toDF("name", "number"),
-        "last_sync": last_sync,
-        "snapshots": depth,
-        "caveat": caveats.unpivot([], caveats.columns, "name", "number"),
-    }
-    named = (rows.selectExpr(f"'{name}' AS section", "*") for name, rows in sections.items())
-    return frames.stack(*named).select("section", "name", "number", "label")
+    return sections.select("section", "name", "number", "label")

@@ -3,25 +3,25 @@
 The data sets of an export are written side by side, and the deals are parsed once for all.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.common import frames
 from dealmart.config import CONVENTIONS
 from dealmart.errors import choose
-from dealmart.operators import bookings, frames, funnel, reps, snapshots
+from dealmart.operators import bookings, funnel, reps, snapshots
 from dealmart.plans import views
 from dealmart.session import concurrently
 from dealmart.sources.exports import DATASET_OF_ROW, ExportFolder
 from dealmart.sources.store import Store
 
-# The bundle's data sets that come from the deals view.
-_DEAL_DATASETS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "v_deals": lambda deals: deals,
+Aggregate = Callable[[DataFrame], DataFrame]
+
+_BUNDLE_VIEWS = ("v_deals", "v_deal_history", "v_users")
+_BUNDLE_AGGREGATES: dict[str, Aggregate] = {
     "bookings_fiscal": bookings.by_fiscal_year,
     "bookings_monthly": bookings.monthly_series,
     "open_pipeline": funnel.by_line_and_stage,
@@ -32,23 +32,26 @@ _DEAL_DATASETS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-@contextmanager
-def _parsed_deals(store: Store) -> Iterator[DataFrame]:
-    deals = views.view(store, "v_deals").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield deals
-    finally:
-        deals.unpersist()
-
-
-def _write_all(
-    store: Store, write: Callable[[str, DataFrame], str], datasets: dict[str, Callable]
+def _export(
+    store: Store,
+    write: Callable[[str, DataFrame], str],
+    tables: Mapping[str, DataFrame],
+    deal_aggregates: Mapping[str, Aggregate],
 ) -> dict[str, str]:
-    def write_one(name: str) -> str:
-        return write(name, datasets[name]())
+    """Write the tables and then the aggregates, which reuse the deals that were just parsed."""
+
+    def write_all(datasets: Mapping[str, DataFrame]) -> dict[str, str]:
+        writes = (partial(write, name, rows) for name, rows in datasets.items())
+        return dict(zip(datasets, concurrently(store.spark, *writes)))
 
-    paths = concurrently(store.spark, *(partial(write_one, name) for name in datasets))
-    return dict(zip(datasets, paths))
+    if not deal_aggregates:
+        return write_all(tables)
+    deals = tables.get("v_deals")
+    if deals is None:
+        deals = views.record_view(store, "v_deals", *views.DEAL_COLUMNS)
+    with frames.cached(deals):
+        paths = write_all(tables)
+        return paths | write_all({name: of(deals) for name, of in deal_aggregates.items()})
 
 
 def export_csv(
@@ -57,24 +60,14 @@ def export_csv(
     """Write the named views (default: all) as CSV; return where each one lies."""
     names = choose("view", names, views.view_names())
     store.read_records()
-    datasets = {name: partial(views.view, store, name) for name in names}
-    aggregates = [name for name in names if name in views.DEAL_AGGREGATES]
-    if "v_deals" not in names or not aggregates:
-        return _write_all(store, target.write_csv, datasets)
-    with _parsed_deals(store) as deals:
-        datasets["v_deals"] = lambda: deals
-        datasets |= {name: partial(views.DEAL_AGGREGATES[name], deals) for name in aggregates}
-        return _write_all(store, target.write_csv, datasets)
+    aggregates = {name: of for name, of in views.DEAL_AGGREGATES.items() if name in names}
+    tables = {name: views.view(store, name) for name in names if name not in aggregates}
+    return _export(store, target.write_csv, tables, aggregates)
 
 
-def _history(store: Store) -> DataFrame:
-    days = snapshots.daily_totals(store.snapshots.read())
-    return days.select("snapshot_date", "open_deals", "value_inr")
-
-
-def _bundle_meta(store: Store) -> DataFrame:
+def _bundle_meta(store: Store, deals: DataFrame) -> DataFrame:
     sizes = F.array_sort(F.collect_list(F.struct("view_name", "row_count")))
-    return views.row_counts(store).agg(
+    return views.row_counts(store, deals).agg(
         *(F.lit(label).alias(name) for name, label in CONVENTIONS.items()),
         F.map_from_entries(sizes).alias("row_counts"),
         F.lit(f"dealmart records, version {store.records.commit.version}").alias("generated_from"),
@@ -83,15 +76,11 @@ def _bundle_meta(store: Store) -> DataFrame:
 
 def export_json_bundle(store: Store, target: ExportFolder) -> dict[str, str]:
     """Write seven aggregates, four whole views and a meta record; return where each one lies."""
-    with _parsed_deals(store) as deals:
-        datasets = {
-            "meta": partial(_bundle_meta, store),
-            "v_deal_history": partial(views.view, store, "v_deal_history"),
-            "v_users": partial(views.view, store, "v_users"),
-            "pipeline_history": partial(_history, store),
-            **{name: partial(dataset, deals) for name, dataset in _DEAL_DATASETS.items()},
-        }
-        return _write_all(store, target.write_json, datasets)
+    tables = {name: views.view(store, name) for name in _BUNDLE_VIEWS}
+    days = snapshots.daily_totals(store.snapshots.read())
+    tables["pipeline_history"] = days.select("snapshot_date", "open_deals", "value_inr")
+    aggregates = {**_BUNDLE_AGGREGATES, "meta": partial(_bundle_meta, store)}
+    return _export(store, target.write_json, tables, aggregates)
 
 
 def csv_contents(target: ExportFolder, names: Iterable[str]) -> DataFrame:

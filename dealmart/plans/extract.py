@@ -8,32 +8,22 @@ again.
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.config import MODULES
 from dealmart.errors import choose
+from dealmart.functions.sql import is_in, literal
 from dealmart.operators import merge, sync
+from dealmart.plans.delivery import Delivery
 from dealmart.session import concurrently
-from dealmart.sources import schemas
 from dealmart.sources.feeds import Feeds
 from dealmart.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """What a set of feed rows amounts to, measured without reading a payload."""
-
-    last_runs: dict[str, int]
-    usable_rows: int
-    unusable_rows: int
-
-
 @dataclass(frozen=True)
 class ModuleReport:
     """One module's part in an extract. `mode` is `full` or `delta`."""
@@ -53,24 +43,12 @@ class ExtractReport:
     unusable_rows: int
 
 
-def measure(change_feed: DataFrame, deleted_feed: DataFrame) -> Delivery:
-    """Find the modules that feed rows touch, and how many rows there are."""
-    by_module = {row.module: row for row in sync.feed_summary(change_feed, deleted_feed).collect()}
-    unusable = by_module.pop(None, None)
-    return Delivery(
-        last_runs={module: row.last_run for module, row in by_module.items()},
-        usable_rows=sum(row.feed_rows for row in by_module.values()),
-        unusable_rows=unusable.feed_rows if unusable else 0,
-    )
-
-
-def _highest(earlier: Mapping[str, int], later: Mapping[str, int]) -> dict[str, int]:
-    return {**earlier, **{name: max(run, earlier.get(name, run)) for name, run in later.items()}}
-
-
-def touched_records(store: Store, delivery: Delivery) -> DataFrame:
-    """The stored records of the modules that a delivery touches."""
-    return store.records.read().where(F.col("module").isin(list(delivery.last_runs)))
+def _highest_runs(*runs_by_module: Mapping[str, int]) -> dict[str, int]:
+    highest = {}
+    for runs in runs_by_module:
+        for module, run in runs.items():
+            highest[module] = max(run, highest.get(module, run))
+    return highest
 
 
 def last_merged_runs(store: Store) -> dict[str, int]:
@@ -78,13 +56,10 @@ def last_merged_runs(store: Store) -> dict[str, int]:
     return store.records.commit.notes.get("last_runs", {})
 
 
-def write_records(store: Store, merged: DataFrame, delivery: Delivery) -> None:
-    """Replace the modules that a delivery touches; the files of all others stay as they are."""
-    if delivery.last_runs:
-        last_runs = _highest(last_merged_runs(store), delivery.last_runs)
-        store.records.replace_partitions(merged, delivery.last_runs, last_runs=last_runs)
-    else:
-        store.records.create_if_missing()
+def write_records(store: Store, altered: DataFrame, *merged: Delivery) -> DataFrame:
+    """Upsert the records that some deliveries altered, and return them as written."""
+    last_runs = _highest_runs(last_merged_runs(store), *(delivery.last_runs for delivery in merged))
+    return store.records.upsert(altered, last_runs=last_runs)
 
 
 def upsert_users(store: Store, user_feed: DataFrame) -> None:
@@ -100,35 +75,44 @@ def update_sync_state(store: Store, sync_runs: DataFrame, change_feed: DataFrame
 
 def apply_tombstones(store: Store, deleted_feed: DataFrame) -> DataFrame:
     """Flag what the recycle-bin polls list, without any changes; return each id's outcome."""
-    before = store.read_records()
-    delivery = measure(schemas.no_rows(store.spark, schemas.CHANGE_FEED), deleted_feed)
-    deletions = deleted_feed.where(merge.is_usable_deletion())
-    flagged = merge.flag_deleted(touched_records(store, delivery), deletions, delivery.usable_rows)
-    write_records(store, flagged, delivery)
-    return merge.tombstone_outcomes(before, deleted_feed)
+    records = store.read_records()
+    deletions = Delivery.of_deletions(deleted_feed)
+    listed = deletions.named_in(records)
+    write_records(store, merge.flag_deleted(listed), deletions)
+    return merge.tombstone_outcomes(listed, deleted_feed)
 
 
 def merge_newest_versions(store: Store, change_feed: DataFrame) -> None:
     """Merge changes by modification time, for a source that delivers versions out of order."""
-    delivery = measure(change_feed, schemas.no_rows(store.spark, schemas.DELETED_FEED))
-    changes = change_feed.where(merge.is_usable_change())
-    stored = touched_records(store, delivery)
-    merged = merge.merge_by_modification(stored, changes, delivery.usable_rows)
-    write_records(store, merged, delivery)
+    changes = Delivery.of_changes(change_feed)
+    altered = merge.merge_by_modification(changes.named_in(store.records.read()), changes.rows)
+    write_records(store, altered, changes)
 
 
-def _pending(modules: list[str], done: Mapping[str, int], through_run: int | None) -> Column:
+def _pending(modules: list[str], done: Mapping[str, int], through_run: int | None) -> str:
     """Which feed rows an extract looks at, in a form that reaches the Parquet scan.
 
     Rows of unknown modules stay in, to be counted as unusable.
     """
-    module, run = F.col("module"), F.col("run_id")
     skipped = [name for name in MODULES if name in done or name not in modules]
-    deltas = [(module == name) & (run > done[name]) for name in modules if name in done]
-    pending = reduce(or_, deltas, ~module.isin(skipped))
+    deltas = [
+        f"(module = {literal(name)} AND run_id > {done[name]})" for name in modules if name in done
+    ]
+    conditions = [" OR ".join([f"NOT {is_in('module', skipped)}", *deltas])]
     if all(name in done for name in modules):
-        pending &= run > min(done[name] for name in modules)
-    return pending if through_run is None else pending & (run <= through_run)
+        conditions.append(f"run_id > {min(done[name] for name in modules)}")
+    if through_run is not None:
+        conditions.append(f"run_id <= {through_run:d}")
+    return " AND ".join(f"({condition})" for condition in conditions)
+
+
+def _extract_users(store: Store, feeds: Feeds, through_run: int | None) -> None:
+    if not feeds.has("user_feed"):
+        store.users.create_if_missing()
+    elif through_run is None:
+        upsert_users(store, feeds.users)
+    else:
+        upsert_users(store, feeds.users.where(F.col("run_id") <= through_run))
 
 
 def extract(
@@ -152,42 +136,35 @@ def extract(
     sync_runs = feeds.runs.where(pending)
     change_feed, deleted_feed = feeds.changes.where(pending), feeds.deletions.where(pending)
 
-    def write_users() -> None:
-        if not feeds.has("user_feed"):
-            store.users.create_if_missing()
-        elif through_run is None:
-            upsert_users(store, feeds.users)
-        else:
-            upsert_users(store, feeds.users.where(F.col("run_id") <= through_run))
-
-    _, delivery, finished = concurrently(
+    _, changes, deletions, finished = concurrently(
         store.spark,
-        write_users,
-        lambda: measure(change_feed, deleted_feed),
-        sync.finished_pulls(sync_runs).groupBy("module").max("run_id").collect,
+        lambda: _extract_users(store, feeds, through_run),
+        lambda: Delivery.of_changes(change_feed),
+        lambda: Delivery.of_deletions(deleted_feed),
+        lambda: dict(sync.last_finished_pulls(sync_runs).select("module", "run_id").collect()),
     )
 
-    before = store.records.read()
-    changes = change_feed.where(merge.is_usable_change())
-    deletions = deleted_feed.where(merge.is_usable_deletion())
-    stored = touched_records(store, delivery)
-    merged = merge.merge_by_arrival(stored, changes, deletions, delivery.usable_rows)
-    write_records(store, merged, delivery)
+    listed = deletions.named_in(store.records.read())
+    altered = merge.merge_by_arrival(listed, changes.rows, deletions.rows)
+    written = write_records(store, altered, changes, deletions)
 
-    progress = _highest(saved, dict(finished))
-    summary = sync.merge_summary(before, store.records.read(), changes)
-    _, counted = concurrently(
+    progress = _highest_runs(saved, finished)
+    after = store.records.read().where(is_in("module", modules))
+    _, summary = concurrently(
         store.spark,
         lambda: update_sync_state(store, sync_runs, change_feed, finished_runs=progress),
-        summary.where(F.col("module").isin(modules)).collect,
+        lambda: sync.merge_summary(changes.rows, listed, written, after).collect(),
     )
 
-    counts = {module: numbers for module, *numbers in counted}
-    reports = [
-        ModuleReport(module, "delta" if module in done else "full", *counts.get(module, ()))
-        for module in modules
-    ]
-    for report in reports:
-        log.info("%s", report)
-    log.info("Left out %d feed rows that name no usable record.", delivery.unusable_rows)
-    return ExtractReport(reports, delivery.unusable_rows)
+    counts = {module: numbers for module, *numbers in summary}
+    report = ExtractReport(
+        modules=[
+            ModuleReport(module, "delta" if module in done else "full", *counts.get(module, ()))
+            for module in modules
+        ],
+        unusable_rows=changes.unusable_rows + deletions.unusable_rows,
+    )
+    for entry in report.modules:
+        log.info("%s", entry)
+    log.info("Left out %d feed rows that name no usable record.", report.unusable_rows)
+    return report

@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from dealmart.common.scratch import materialize
 from dealmart.operators import pages
-from dealmart.sources.files import materialize
 
 
 @dataclass(frozen=True)

@@ -8,11 +8,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.common import files
 from dealmart.operators import snapshots
 from dealmart.plans.extract import extract, last_merged_runs
 from dealmart.plans.snapshot import snapshot_date, take_snapshot
 from dealmart.plans.views import build_views, register
-from dealmart.sources import files
 from dealmart.sources.feeds import Feeds
 from dealmart.sources.store import Store
 

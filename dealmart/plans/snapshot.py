@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Row
 
 from dealmart.errors import InvalidRequestError, MissingTableError
-from dealmart.operators import snapshots, typed
+from dealmart.operators import snapshots
+from dealmart.plans import views
 from dealmart.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ def take_snapshot(store: Store, as_of: date | str | None = None) -> Row:
             f"There is no deals view to freeze, as {store.folder} holds no records; "
             "run `extract` first."
         )
-    deals = typed.DEALS.read(store.records.read(), *snapshots.DEAL_COLUMNS)
+    deals = views.record_view(store, "v_deals", *snapshots.DEAL_COLUMNS)
     store.snapshots.replace_partitions(snapshots.freeze(deals, day), [day])
     report = snapshots.report(store.snapshots.read(), day).first()
     log.info(

@@ -2,40 +2,47 @@
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.common import frames
 from dealmart.errors import InvalidRequestError, choose
-from dealmart.operators import bookings, frames, funnel, payloads, typed
+from dealmart.functions.sql import is_in
+from dealmart.operators import bookings, funnel, payloads, typed
+from dealmart.plans.materialized import MaterializedView
+from dealmart.session import concurrently
 from dealmart.sources.store import Store
 
 DEFAULT_ROW_LIMIT = 50_000
 MAX_ROW_LIMIT = 100_000
 
-RECORD_VIEWS = {
-    "v_deals": typed.DEALS,
-    "v_deal_history": typed.DEAL_HISTORY,
-    "v_leads": typed.LEADS,
-    "v_accounts": typed.ACCOUNTS,
-    "v_contacts": typed.CONTACTS,
-    "v_activities": typed.ACTIVITIES,
-    "v_campaigns": typed.CAMPAIGNS,
-    "v_marketing_expense": typed.MARKETING_EXPENSE,
+TABLE_VIEWS: dict[str, Callable[[Store], DataFrame]] = {
+    "v_users": lambda store: typed.users(store.users.read()),
+    "v_pipeline_snapshot": lambda store: typed.snapshots(store.snapshots.read()),
 }
 DEAL_AGGREGATES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "v_bookings_monthly": bookings.by_month_and_line,
     "v_bookings_fiscal": bookings.by_fiscal_year,
     "v_open_pipeline": funnel.by_line_and_stage,
 }
-TABLE_VIEWS: dict[str, Callable[[Store], DataFrame]] = {
-    "v_users": lambda store: typed.users(store.users.read()),
-    "v_pipeline_snapshot": lambda store: typed.snapshots(store.snapshots.read()),
-}
+# The columns of the deals view that those aggregates read.
+DEAL_COLUMNS = tuple(dict.fromkeys([*bookings.DEAL_COLUMNS, *funnel.DEAL_COLUMNS]))
 
 
 def view_names() -> list[str]:
     """The names of all views, sorted."""
-    return sorted([*RECORD_VIEWS, *DEAL_AGGREGATES, *TABLE_VIEWS])
+    return sorted([*typed.RECORD_VIEWS, *DEAL_AGGREGATES, *TABLE_VIEWS])
+
+
+def record_view(store: Store, name: str, *columns: str) -> DataFrame:
+    """The named columns (default: all) of a view over records.
+
+    They come from the materialized view if that is current, and from the payloads otherwise.
+    """
+    materialized = MaterializedView(store, name)
+    if materialized.is_current():
+        return materialized.read(*columns)
+    return typed.RECORD_VIEWS[name].read(store.read_records(), *columns)
 
 
 def view(store: Store, name: str) -> DataFrame:
@@ -43,10 +50,9 @@ def view(store: Store, name: str) -> DataFrame:
     choose("view", [name], view_names())
     if name in TABLE_VIEWS:
         return TABLE_VIEWS[name](store)
-    if name in RECORD_VIEWS:
-        return RECORD_VIEWS[name].read(store.read_records())
-    deals = typed.DEALS.read(store.read_records(), *bookings.DEAL_COLUMNS, *funnel.DEAL_COLUMNS)
-    return DEAL_AGGREGATES[name](deals)
+    if name in DEAL_AGGREGATES:
+        return DEAL_AGGREGATES[name](record_view(store, "v_deals", *DEAL_COLUMNS))
+    return record_view(store, name)
 
 
 def view_rows(store: Store, name: str, limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
@@ -64,42 +70,59 @@ def register(store: Store, names: Iterable[str]) -> dict[str, DataFrame]:
     return views
 
 
-def row_counts(store: Store) -> DataFrame:
-    """Every view's `row_count`, without computing the views.
+def materialize(store: Store, names: Iterable[str] | None = None) -> dict[str, str]:
+    """Store the named record views (default: all) as Parquet; tell what each one needed."""
+    names = choose("view over records", names, list(typed.RECORD_VIEWS))
+    store.read_records()
+    refreshes = (MaterializedView(store, name).refresh for name in names)
+    return dict(zip(names, concurrently(store.spark, *refreshes)))
+
 
-    A record view has a row per live record, so counting it reads no payload. The groups of the
-    three aggregates are counted in one shared pass over the deals.
-    """
-    records = store.read_records()
-    typed_counts = payloads.live(records).agg(
-        *(
-            F.count_if(F.col("module").isin(*definition.modules)).alias(name)
-            for name, definition in RECORD_VIEWS.items()
-        )
-    )
-    deals = typed.DEALS.read(records, *bookings.DEAL_COLUMNS, *funnel.DEAL_COLUMNS)
-    groups = deals.selectExpr(
-        f"IF({bookings.IS_BOOKED}, struct(closing_month, pipeline), NULL) AS v_bookings_monthly",
-        f"IF({bookings.IS_BOOKED}, fiscal_year, NULL) AS v_bookings_fiscal",
-        "IF(is_open = 1, struct(pipeline, stage, stage_order), NULL) AS v_open_pipeline",
-    )
-    aggregate_counts = groups.agg(*(F.count_distinct(name).alias(name) for name in DEAL_AGGREGATES))
-    table_counts = (
-        store.users.read().selectExpr("count(*) AS v_users"),
-        store.snapshots.read().selectExpr("count(*) AS v_pipeline_snapshot"),
+def refresh_materialized(store: Store) -> dict[str, str]:
+    """Bring the views that were ever materialized up to date."""
+    names = [name for name in typed.RECORD_VIEWS if MaterializedView(store, name).exists()]
+    return materialize(store, names) if names else {}
+
+
+def aggregate_sizes() -> list[Column]:
+    """Measures over the deals that count the rows of each aggregate view, all in one pass."""
+    groups = {
+        "v_bookings_monthly": f"IF({bookings.IS_BOOKED}, struct(closing_month, pipeline), NULL)",
+        "v_bookings_fiscal": f"IF({bookings.IS_BOOKED}, fiscal_year, NULL)",
+        "v_open_pipeline": "IF(is_open = 1, struct(pipeline, stage, stage_order), NULL)",
+    }
+    return [F.expr(f"count(DISTINCT {group}) AS {name}") for name, group in groups.items()]
+
+
+def _as_rows(counts: DataFrame) -> DataFrame:
+    return counts.unpivot([], counts.columns, "view_name", "row_count")
+
+
+def table_sizes(store: Store) -> DataFrame:
+    """The `row_count` of each view that is no aggregate. Counting them reads no payload."""
+    per_record_view = (
+        f"count_if({is_in('module', definition.modules)}) AS {name}"
+        for name, definition in typed.RECORD_VIEWS.items()
     )
     return frames.stack(
-        *(
-            counts.unpivot([], counts.columns, "view_name", "row_count")
-            for counts in (typed_counts, aggregate_counts, *table_counts)
-        )
+        _as_rows(payloads.live(store.read_records()).selectExpr(*per_record_view)),
+        _as_rows(store.users.read().selectExpr("count(*) AS v_users")),
+        _as_rows(store.snapshots.read().selectExpr("count(*) AS v_pipeline_snapshot")),
     )
 
 
+def row_counts(store: Store, deals: DataFrame | None = None) -> DataFrame:
+    """Every view's `row_count`. A caller that holds the deals view already can pass it in."""
+    if deals is None:
+        deals = record_view(store, "v_deals", *DEAL_COLUMNS)
+    return frames.stack(table_sizes(store), _as_rows(deals.select(*aggregate_sizes())))
+
+
 def build_views(store: Store) -> DataFrame:
     """Register all views and return their `row_count` and `column_count`."""
     store.read_records()
     store.snapshots.create_if_missing()
+    refresh_materialized(store)
     widths = frames.constant_rows(
         store.spark,
         [

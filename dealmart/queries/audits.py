@@ -8,10 +8,10 @@ from dealmart.operators import (
     inventory,
     leads,
     links,
-    merge,
     reps,
     snapshots,
     sync,
+    versions,
 )
 from dealmart.queries import inputs
 from dealmart.sources.feeds import Feeds
@@ -129,7 +129,8 @@ def audit_broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that an extract would set back to an older version."""
-    return merge.stale_overwrites(inputs.records(spark, data_dir), Feeds(spark, data_dir).changes)
+    changes = Feeds(spark, data_dir).changes
+    return versions.stale_overwrites(inputs.records(spark, data_dir), changes)
 
 
 def audit_unusable_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealmart.common import frames
+from dealmart.common.scratch import scratch_folder
 from dealmart.config import MODULES
-from dealmart.operators import chains, frames, inventory, snapshots, sync
+from dealmart.operators import chains, inventory, snapshots, sync
 from dealmart.plans import extract, landing, refresh, snapshot
 from dealmart.queries import inputs
 from dealmart.sources.feeds import Feeds
-from dealmart.sources.files import scratch_folder
 from dealmart.sources.store import Store
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmart.operators import typed
+from dealmart.plans.views import record_view
 from dealmart.sources.store import Store
 
 
@@ -23,24 +23,34 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named columns of the deals view."""
-    return typed.DEALS.read(records(spark, data_dir), *columns)
+    return record_view(Store(spark, data_dir), "v_deals", *columns)
 
 
 def history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named columns of the stage history view."""
-    return typed.DEAL_HISTORY.read(records(spark, data_dir), *columns)
+    return record_view(Store(spark, data_dir), "v_deal_history", *columns)
 
 
 def leads(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named columns of the leads view."""
-    return typed.LEADS.read(records(spark, data_dir), *columns)
+    return record_view(Store(spark, data_dir), "v_leads", *columns)
 
 
 def accounts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named columns of the accounts view."""
-    return typed.ACCOUNTS.read(records(spark, data_dir), *columns)
+    return record_view(Store(spark, data_dir), "v_accounts", *columns)
 
 
 def activities(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named columns of the activities view."""
-    return typed.ACTIVITIES.read(records(spark, data_dir), *columns)
+    return record_view(Store(spark, data_dir), "v_activities", *columns)
+
+
+def contacts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The named columns of the contacts view."""
+    return record_view(Store(spark, data_dir), "v_contacts", *columns)
+
+
+def campaigns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The named columns of the campaigns view."""
+    return record_view(Store(spark, data_dir), "v_campaigns", *columns)

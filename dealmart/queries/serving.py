@@ -5,10 +5,10 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmart.operators import frames
+from dealmart.common import frames
+from dealmart.common.scratch import scratch_folder
 from dealmart.plans import adhoc, export, views
 from dealmart.sources.exports import ExportFolder
-from dealmart.sources.files import scratch_folder
 from dealmart.sources.store import Store
 
 # Statements of each kind that the guard meets: fine, refused, and accepted but failing.

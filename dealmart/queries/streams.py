@@ -2,54 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmart.common.scratch import scratch_folder
 from dealmart.queries import inputs
 from dealmart.sources.feeds import Feeds
-from dealmart.sources.files import scratch_folder
 from dealmart.sources.store import Store
 from dealmart.streaming.bookings import BookingsStream
 from dealmart.streaming.ingest import IngestStream
-from dealmart.streaming.replay import Replay, play
+from dealmart.streaming.replay import Replay
 from dealmart.streaming.snapshot_totals import SnapshotTotalsStream
 from dealmart.streaming.stage_changes import StageChangeStream
 
 
-def _pages(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(Feeds(spark, data_dir).changes, together=["run_id", "module", "page_no"])
-
-
-def _polls(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(Feeds(spark, data_dir).deletions, together=["run_id", "module"])
-
-
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records after both feeds have been merged as streams."""
-    store = Store.trial(spark, data_dir)
-    pages, polls = _pages(spark, data_dir), _polls(spark, data_dir)
-    job = IngestStream(store, pages.stream, polls.stream, scratch_folder(spark, "stream"))
-    play(job, pages, polls)
+    store, feeds = Store.trial(spark, data_dir), Feeds(spark, data_dir)
+    replay = Replay(spark, change_feed=feeds.changes, deleted_feed=feeds.deletions)
+    changes, deletions = replay.stream("change_feed"), replay.stream("deleted_feed")
+    replay.play(IngestStream(store, changes, deletions, scratch_folder(spark, "stream")))
     return store.records.read()
 
 
 def stream_bookings_fiscal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per fiscal year, kept current through both feeds."""
-    records = inputs.records(spark, data_dir)
-    pages, polls = _pages(spark, data_dir), _polls(spark, data_dir)
-    job = BookingsStream(records, pages.stream, polls.stream, scratch_folder(spark, "stream"))
-    play(job, pages, polls)
+    records, feeds = inputs.records(spark, data_dir), Feeds(spark, data_dir)
+    replay = Replay(spark, change_feed=feeds.changes, deleted_feed=feeds.deletions)
+    changes, deletions = replay.stream("change_feed"), replay.stream("deleted_feed")
+    job = BookingsStream(records, changes, deletions, scratch_folder(spark, "stream"))
+    replay.play(job)
     return job.totals.read()
 
 
 def stream_stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of stage changes that the stream of deal versions gives."""
-    records, pages = inputs.records(spark, data_dir), _pages(spark, data_dir)
-    job = StageChangeStream(records, pages.stream, scratch_folder(spark, "stream"))
-    play(job, pages)
+    records = inputs.records(spark, data_dir)
+    replay = Replay(spark, change_feed=Feeds(spark, data_dir).changes)
+    job = StageChangeStream(records, replay.stream("change_feed"), scratch_folder(spark, "stream"))
+    replay.play(job)
     return job.changes.read()
 
 
 def stream_snapshot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open funnel per day, built up as the days land."""
-    days = Replay(inputs.snapshots(spark, data_dir), together=["snapshot_date"])
-    job = SnapshotTotalsStream(days.stream, scratch_folder(spark, "stream"))
-    play(job, days)
+    replay = Replay(spark, deal_snapshots=inputs.snapshots(spark, data_dir))
+    job = SnapshotTotalsStream(replay.stream("deal_snapshots"), scratch_folder(spark, "stream"))
+    replay.play(job)
     return job.totals.read()

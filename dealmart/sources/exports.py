@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealmart.common import files
 from dealmart.errors import MissingTableError
-from dealmart.sources import files
 
 _EDITION = "edition-"
 

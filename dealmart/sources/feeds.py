@@ -1,12 +1,29 @@
-"""What a CRM connector has landed: Parquet data named `<feed>.parquet` in one folder."""
+"""What a CRM connector has landed in one folder.
+
+A feed is Parquet data named `<feed>.parquet`, or JSON lines named `<feed>.json`. In JSON lines a
+payload may stand as a nested object; its text is kept as it was written.
+"""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from dealmart.common import files
 from dealmart.errors import MissingTableError
-from dealmart.sources import files, schemas
+from dealmart.sources import schemas
+
+FEED_SCHEMAS = {
+    "change_feed": schemas.CHANGE_FEED,
+    "deleted_feed": schemas.DELETED_FEED,
+    "user_feed": schemas.USER_FEED,
+    "sync_runs": schemas.SYNC_RUNS,
+    "api_pages": schemas.API_PAGES,
+    "field_catalog": schemas.FIELD_CATALOG,
+    "deal_snapshots": schemas.SNAPSHOTS,
+}
+
+# A line that is no JSON stops the job: skipping it would lose a record without a trace.
+_FORMAT_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
 
 
 class Feeds:
@@ -19,38 +36,60 @@ class Feeds:
     @cached_property
     def changes(self) -> DataFrame:
         """Whole record versions, which arrived in the order (run_id, page_no, pos)."""
-        return self._read("change_feed", schemas.CHANGE_FEED)
+        return self._read("change_feed")
 
     @cached_property
     def deletions(self) -> DataFrame:
         """The recycle bin as it was polled after each run's changes."""
-        return self._read("deleted_feed", schemas.DELETED_FEED)
+        return self._read("deleted_feed")
 
     @cached_property
     def users(self) -> DataFrame:
         """The user list as each run pulled it."""
-        return self._read("user_feed", schemas.USER_FEED)
+        return self._read("user_feed")
 
     @cached_property
     def runs(self) -> DataFrame:
         """One row per run and module whose pull began; `finished_at` is null if it stopped."""
-        return self._read("sync_runs", schemas.SYNC_RUNS)
+        return self._read("sync_runs")
 
     @cached_property
     def responses(self) -> DataFrame:
         """Raw API responses, one per requested page."""
-        return self._read("api_pages", schemas.API_PAGES)
+        return self._read("api_pages")
 
     @cached_property
     def catalog(self) -> DataFrame:
         """The payload fields that each module declares."""
-        return self._read("field_catalog", schemas.FIELD_CATALOG)
+        return self._read("field_catalog")
 
     def has(self, name: str) -> bool:
         """Whether the connector delivers the named feed at all."""
-        return files.exists(self.spark, f"{self.folder}/{name}.parquet")
+        return self._format(name) is not None
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The files that land anywhere below a feed's folder, as a stream."""
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.load(**self._source(name))
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.load(**self._source(name))
+
+    def _format(self, name: str) -> str | None:
+        for file_format in _FORMAT_OPTIONS:
+            if files.exists(self.spark, f"{self.folder}/{name}.{file_format}"):
+                return file_format
+        return None
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        if not self.has(name):
-            raise MissingTableError(f"{self.folder} holds no {name}.parquet.")
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def _source(self, name: str) -> dict:
+        file_format = self._format(name)
+        if file_format is None:
+            raise MissingTableError(f"{self.folder} holds no {name}.parquet and no {name}.json.")
+        return {
+            "path": f"{self.folder}/{name}.{file_format}",
+            "format": file_format,
+            "schema": FEED_SCHEMAS[name],
+            **_FORMAT_OPTIONS[file_format],
+        }

@@ -1,6 +1,5 @@
 """Declared schemas of the stored tables and the feeds. Nothing is ever inferred."""
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 
@@ -12,12 +11,7 @@ def schema(**columns: str | DataType) -> StructType:
     return declared
 
 
-def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in columns)
-    return spark.range(0).selectExpr(*nulls).limit(0)
-
-
+RECORD_KEY = ["module", "id"]
 RECORDS = schema(
     module="string",
     id="string",

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dealmart.common.scratch import scratch_folder
 from dealmart.errors import MissingTableError
-from dealmart.sources import files, schemas
+from dealmart.sources import schemas
+from dealmart.sources.keyed_table import KeyedTable
 from dealmart.sources.table import VersionedTable
 
 
@@ -19,7 +21,14 @@ class Store:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.origin = str(origin or folder).rstrip("/")
-        self.records = self._table("crm_records", schemas.RECORDS, "module")
+        self.records = KeyedTable(
+            spark,
+            f"{self.folder}/crm_records",
+            schemas.RECORDS,
+            schemas.RECORD_KEY,
+            partition_by="module",
+            initial=f"{self.origin}/crm_records.parquet",
+        )
         self.users = self._table("crm_users", schemas.USERS)
         self.sync_state = self._table("sync_state", schemas.SYNC_STATE)
         self.snapshots = self._table("deal_snapshots", schemas.SNAPSHOTS, "snapshot_date")
@@ -27,7 +36,7 @@ class Store:
     @classmethod
     def trial(cls, spark: SparkSession, origin: str) -> "Store":
         """A store in scratch space that starts from the plain tables in `origin`."""
-        return cls(spark, files.scratch_folder(spark, "store"), origin)
+        return cls(spark, scratch_folder(spark, "store"), origin)
 
     def reopen(self) -> "Store":
         """A new handle that knows only what was saved, including other jobs' writes."""

@@ -1,8 +1,8 @@
-"""A Parquet table whose writes appear all at once and never touch earlier files.
+"""Parquet tables whose writes appear all at once and never touch earlier files.
 
 Spark's own overwrite deletes first and writes second: a job that stops in between loses the
 table, and a job cannot overwrite what it reads. Here each write goes to a new folder, and a
-one-line commit file then names the write that holds each partition:
+one-line commit file then names the writes that make up the table:
 
     <table>/write=<id>/module=Deals/part-*.parquet
     <table>/_commits/0000000007.json
@@ -11,19 +11,19 @@ one-line commit file then names the write that holds each partition:
 import json
 import uuid
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealmart.common import files, frames
 from dealmart.errors import ConcurrentWriteError
-from dealmart.sources import files
-from dealmart.sources.schemas import no_rows
 
-_WRITE = "write"
-_WHOLE_TABLE = "*"
+# The partition column that tells which write a row comes from. Later writes sort higher.
+WRITE = "write"
+WHOLE_TABLE = "*"
 
 
 @dataclass(frozen=True)
@@ -31,15 +31,31 @@ class Commit:
     """One version of a table.
 
     `writes` maps a partition to the write that holds it; all other partitions still come from
-    the plain Parquet data at `initial`. `notes` is progress that a job saved with its rows.
+    the plain Parquet data at `initial`. `patches` maps the writes that a `KeyedTable` lays over
+    these to the bytes of their keys. `notes` is progress that a job saved with its rows.
     """
 
     version: int = 0
     initial: str | None = None
     writes: dict[str, str] = field(default_factory=dict)
+    patches: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
+def last_commit(spark: SparkSession, folder: str) -> Commit | None:
+    """The newest version of the table in a folder, if it was ever written."""
+    names = files.list_names(spark, f"{folder}/_commits")
+    newest = max((name for name in names if name.endswith(".json")), default=None)
+    if newest is None:
+        return None
+    return Commit(**json.loads(files.read_line(spark, f"{folder}/_commits/{newest}")))
+
+
+def version_of(write: str) -> int:
+    """The version of its table that a write was made for."""
+    return int(write.removeprefix("v").partition("-")[0])
+
+
 class VersionedTable:
     """A handle on a table. It sees the version that it first met, plus its own writes."""
 
@@ -60,11 +76,8 @@ class VersionedTable:
     @cached_property
     def commit(self) -> Commit:
         """The version that this handle reads."""
-        names = files.list_names(self.spark, f"{self.folder}/_commits")
-        newest = max((name for name in names if name.endswith(".json")), default=None)
-        if newest:
-            line = files.read_line(self.spark, f"{self.folder}/_commits/{newest}")
-            return Commit(**json.loads(line))
+        if commit := last_commit(self.spark, self.folder):
+            return commit
         if self._initial and files.exists(self.spark, self._initial):
             return Commit(initial=self._initial)
         return Commit()
@@ -75,73 +88,70 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows; none if the table is missing. The frame stays valid after later writes."""
-        parts = [rows for rows in (self._read_initial(), self._read_writes()) if rows is not None]
-        if len(parts) == 2:
-            return parts[0].unionByName(parts[1])
-        return parts[0] if parts else no_rows(self.spark, self.schema)
+        parts = []
+        if self.commit.initial:
+            parts.append(self._initial_rows())
+        if self.commit.writes:
+            parts.append(self._written_rows())
+        return frames.stack(*parts) if parts else frames.no_rows(self.spark, self.schema)
 
     def create_if_missing(self) -> None:
         """Make the table exist, without rows."""
         if not self.exists():
-            self._publish(None, {}, {})
+            self._publish({})
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make `rows` the whole content of a table without partitions."""
         if self.partition_by:
             raise TypeError(f"{self.folder} is partitioned; name the partitions to replace.")
-        self._publish(None, {_WHOLE_TABLE: self._write(rows)}, notes)
+        self._publish(notes, initial=None, writes={WHOLE_TABLE: self._write(rows)}, patches={})
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> None:
         """Make `rows` the content of the named partitions; one without rows becomes empty."""
         partitions = [str(partition) for partition in partitions]
-        written = dict.fromkeys(partitions, self._write(rows)) if partitions else {}
-        self._publish(self.commit.initial, {**self.commit.writes, **written}, notes)
+        writes = self.commit.writes
+        if partitions:
+            writes = writes | dict.fromkeys(partitions, self._write(rows, self.partition_by))
+        self._publish(notes, writes=writes, patches={})
 
     def superseded_folders(self) -> list[str]:
         """Written folders that this version does not read, for a retention job to consider."""
-        in_use = {f"{_WRITE}={write}" for write in self.commit.writes.values()}
-        return [
-            f"{self.folder}/{name}"
-            for name in files.list_names(self.spark, self.folder)
-            if name.startswith(f"{_WRITE}=") and name not in in_use
-        ]
-
-    def _read_initial(self) -> DataFrame | None:
-        if not self.commit.initial:
-            return None
+        in_use = {*self.commit.writes.values(), *self.commit.patches}
+        written = files.partition_values(self.spark, self.folder, WRITE)
+        return [self._path(write) for write in written if write not in in_use]
+
+    def _initial_rows(self) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(self.commit.initial)
         if self.commit.writes:
             rows = rows.where(~F.col(self.partition_by).cast("string").isin(*self.commit.writes))
         return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
 
-    def _read_writes(self) -> DataFrame | None:
-        writes = self.commit.writes
-        if not writes:
-            return None
-        folders = sorted({f"{self.folder}/{_WRITE}={write}" for write in writes.values()})
-        if len(folders) == 1:
-            rows = self.spark.read.schema(self.schema).parquet(*folders)
-        else:
-            tagged = StructType(list(self.schema)).add(_WRITE, "string")
-            current = [f"{write}/{partition}" for partition, write in writes.items()]
-            rows = (
-                self.spark.read.schema(tagged)
-                .option("basePath", self.folder)
-                .parquet(*folders)
-                .where(F.concat_ws("/", _WRITE, self.partition_by).isin(current))
-            )
+    def _written_rows(self) -> DataFrame:
+        writes = set(self.commit.writes.values())
+        rows = self._rows_of(writes)
+        if len(writes) > 1:
+            current = [f"{write}/{partition}" for partition, write in self.commit.writes.items()]
+            rows = rows.where(F.concat_ws("/", WRITE, self.partition_by).isin(current))
         return rows.selectExpr(*self.schema.names)
 
-    def _write(self, rows: DataFrame) -> str:
-        write = f"v{self.commit.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.selectExpr(*self.schema.names).write.parquet(
-            f"{self.folder}/{_WRITE}={write}", partitionBy=self.partition_by
-        )
+    def _rows_of(self, writes: Iterable[str]) -> DataFrame:
+        """All that some writes hold, with the column `WRITE`."""
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(WRITE, "string"))
+        return reader.option("basePath", self.folder).parquet(*sorted(map(self._path, writes)))
+
+    def _path(self, write: str) -> str:
+        return f"{self.folder}/{WRITE}={write}"
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        write = f"v{self.commit.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        columns = rows.selectExpr(*self.schema.names)
+        columns.write.parquet(self._path(write), partitionBy=partition_by)
         return write
 
-    def _publish(self, initial: str | None, writes: dict[str, str], notes: dict) -> None:
-        commit = Commit(self.commit.version + 1, initial, writes, {**self.commit.notes, **notes})
-        path = f"{self.folder}/_commits/{commit.version:010d}.json"
+    def _publish(self, notes: dict, **changes) -> None:
+        version = self.commit.version + 1
+        commit = replace(self.commit, version=version, notes=self.commit.notes | notes, **changes)
+        path = f"{self.folder}/_commits/{version:010d}.json"
         try:
             files.publish_line(self.spark, path, json.dumps(asdict(commit)))
         except FileExistsError as error:

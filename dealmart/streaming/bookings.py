@@ -1,50 +1,49 @@
 """Keep bookings by fiscal year current while deals are edited, reopened and deleted.
 
 Spark's state holds each deal's last event as a few numbers and passes on the deals that a batch
-touched. They are swapped into a narrow table of booked deals, from which the totals are added up
+touched. They are upserted into a narrow table of deals, from which the totals are added up
 afresh. No total is ever adjusted, so none can drift or count a batch twice.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from dealmart.operators import bookings, frames, joins, merge, timeline
+from dealmart.common import frames
+from dealmart.operators import bookings, timeline
+from dealmart.sources.keyed_table import KeyedTable
 from dealmart.sources.schemas import schema
 from dealmart.sources.table import VersionedTable
-from dealmart.streaming import runner
+from dealmart.streaming.job import StreamJob
 
-_COLUMNS = ("is_won", "closing_date", "fiscal_year", "amount_inr")
-_BOOKED = schema(id="string", fiscal_year="string", amount_inr="double")
-_TOTALS = schema(fiscal_year="string", deals_won="long", revenue_inr="double", avg_deal_inr="double")
+_DEAL_COLUMNS = ("is_won", "closing_date", "fiscal_year", "amount_inr")
+_DEALS = schema(
+    id="string", is_won="integer", closing_date="date", fiscal_year="string", amount_inr="double"
+)
+_TOTALS = schema(
+    fiscal_year="string", deals_won="long", revenue_inr="double", avg_deal_inr="double"
+)
 
 
-class BookingsStream:
+class BookingsStream(StreamJob):
     """Maintains the table `totals` in `folder`, starting from the stored `records`."""
 
     def __init__(self, records: DataFrame, changes: DataFrame, deletions: DataFrame, folder: str):
+        events = timeline.feed_events(changes, deletions, _DEAL_COLUMNS)
+        super().__init__(frames.latest(events, ["id"], timeline.ORDER), "update", folder)
         self.records = records
-        self.folder = folder
-        self.booked = VersionedTable(records.sparkSession, f"{folder}/booked_deals", _BOOKED)
+        self.deals = KeyedTable(records.sparkSession, f"{folder}/deals", _DEALS, ["id"])
         self.totals = VersionedTable(records.sparkSession, f"{folder}/totals", _TOTALS)
-        events = timeline.feed_events(changes, deletions, _COLUMNS)
-        self.rows = merge.latest(events, ["id"], timeline.ORDER)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume the stream. The stored deals are read on the first start only."""
+    def prepare(self) -> None:
+        """On the first start, begin from the stored bookings."""
         if not self.totals.exists():
-            self._write(timeline.stored_events(self.records, _COLUMNS).where(bookings.IS_BOOKED))
-        return runner.start(self.rows, "update", self.on_batch, self.folder, every)
+            stored = timeline.stored_events(self.records, _DEAL_COLUMNS)
+            self.deals.replace(stored.where(bookings.IS_BOOKED))
+            self._write_totals()
 
-    def on_batch(self, deals: DataFrame, _batch_id: int) -> None:
+    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Replace the touched deals by their latest state."""
-        deals.persist()
-        try:
-            touched = joins.broadcast_if_small(deals.select("id"))
-            untouched = self.booked.read().join(touched, "id", "left_anti")
-            self._write(frames.stack(untouched, deals.where(bookings.IS_BOOKED)))
-        finally:
-            deals.unpersist()
-
-    def _write(self, booked: DataFrame) -> None:
-        self.booked.replace(booked)
-        self.totals.replace(bookings.fiscal_totals(self.booked.read()))
+        self.deals.upsert(batch)
+        self._write_totals()
+
+    def _write_totals(self) -> None:
+        self.totals.replace(bookings.fiscal_totals(self.deals.read()))

@@ -2,19 +2,20 @@
 
 A ledger remembers the latest change and deletion of each record that the streams have named,
 which settles what a late row may still do. It holds no payloads; with them, streaming state would
-grow as large as the store itself.
+grow as large as the store itself. A batch writes only the records and ledger rows that it names.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from dealmart.operators import frames, key_filter, merge
+from dealmart.common import frames, key_filter
+from dealmart.operators import merge
 from dealmart.plans import extract
+from dealmart.plans.delivery import Delivery
 from dealmart.session import concurrently
-from dealmart.sources.schemas import CHANGE_FEED, DELETED_FEED, schema
+from dealmart.sources.keyed_table import KeyedTable
+from dealmart.sources.schemas import RECORD_KEY, schema
 from dealmart.sources.store import Store
-from dealmart.sources.table import VersionedTable
-from dealmart.streaming import runner
+from dealmart.streaming.job import StreamJob
 
 _LEDGER = schema(
     module="string",
@@ -24,40 +25,41 @@ _LEDGER = schema(
 )
 
 
-class IngestStream:
+class IngestStream(StreamJob):
     """Merges the two feed streams into a store; its own progress lies in `folder`."""
 
     def __init__(self, store: Store, changes: DataFrame, deletions: DataFrame, folder: str):
-        self.store = store
-        self.folder = folder
-        self.ledger = VersionedTable(store.spark, f"{folder}/ledger", _LEDGER)
-        self.rows = frames.stack(
-            changes.where(merge.is_usable_change()).selectExpr("*", "false AS is_deletion"),
-            deletions.where(merge.is_usable_deletion()).selectExpr("*", "true AS is_deletion"),
+        both_feeds = frames.stack(
+            changes.selectExpr("*", "false AS is_deletion"),
+            deletions.selectExpr("*", "true AS is_deletion"),
         )
+        super().__init__(both_feeds, "append", folder)
+        self.store = store
+        self.ledger = KeyedTable(store.spark, f"{folder}/ledger", _LEDGER, RECORD_KEY)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume the stream."""
-        return runner.start(self.rows, "append", self.on_batch, self.folder, every)
+    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge a batch into the records and into the ledger."""
+        with frames.cached(batch):
+            changes, deletions = concurrently(
+                self.store.spark,
+                lambda: Delivery.of_changes(batch.where("NOT is_deletion")),
+                lambda: Delivery.of_deletions(batch.where("is_deletion")),
+            )
+            self._merge(changes, deletions)
 
-    def on_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        """Merge a batch into the records and into the ledger.
+    def _merge(self, changes: Delivery, deletions: Delivery) -> None:
+        """Either write gives the same result whether or not the other has happened.
 
-        Either write gives the same result whether or not the other has happened, so the two run
-        side by side and a repeated batch changes nothing.
+        So the two run side by side, and a repeated batch changes nothing.
         """
-        changes = batch.where("NOT is_deletion").selectExpr(*CHANGE_FEED.names)
-        deletions = batch.where("is_deletion").selectExpr(*DELETED_FEED.names)
-        delivery = extract.measure(changes, deletions)
-        ledger, events = self.ledger.read(), merge.events(changes, deletions)
-
-        def write_records() -> None:
-            stored = extract.touched_records(self.store, delivery)
-            merged = merge.merge_by_arrival(stored, changes, deletions, delivery.usable_rows, ledger)
-            extract.write_records(self.store, merged, delivery)
-
-        def write_ledger() -> None:
-            untouched, named = key_filter.split(ledger, events, merge.KEY, delivery.usable_rows)
-            self.ledger.replace(untouched.union(merge.last_events(named.union(events))))
-
-        concurrently(self.store.spark, write_records, write_ledger)
+        events = merge.events(changes.rows, deletions.rows)
+        earlier = key_filter.matching(
+            self.ledger.read(), events.select(*RECORD_KEY), changes.size + deletions.size
+        )
+        listed = deletions.named_in(self.store.records.read())
+        altered = merge.merge_by_arrival(listed, changes.rows, deletions.rows, earlier)
+        concurrently(
+            self.store.spark,
+            lambda: extract.write_records(self.store, altered, changes, deletions),
+            lambda: self.ledger.upsert(merge.last_events(earlier.unionByName(events))),
+        )

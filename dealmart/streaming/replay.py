@@ -1,46 +1,56 @@
-"""Replaying stored tables as file streams, to build a streaming job's tables from history."""
+"""Replaying stored feeds as file streams, to build a streaming job's tables from history."""
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealmart.common import files
+from dealmart.common.scratch import scratch_folder
 from dealmart.session import concurrently
-from dealmart.sources import files
-from dealmart.streaming.runner import file_stream
+from dealmart.sources.feeds import Feeds
+from dealmart.streaming.job import StreamJob
 
 DELIVERIES = 3
 
+# The rows of a feed that always land together: a page, a poll, a day.
+_LANDED_TOGETHER = {
+    "change_feed": ("run_id", "module", "page_no"),
+    "deleted_feed": ("run_id", "module"),
+    "deal_snapshots": ("snapshot_date",),
+}
 
-class Replay:
-    """A table that will land, whole and unchanged, in several deliveries.
-
-    Rows that agree in the `together` columns, such as those of one page, land at the same time.
-    Otherwise the deliveries keep no order.
-    """
-
-    def __init__(self, rows: DataFrame, together: Sequence[str]):
-        self.spark = rows.sparkSession
-        self._rows = rows.withColumn("delivery", F.pmod(F.xxhash64(*together), F.lit(DELIVERIES)))
-        self._folder = files.scratch_folder(self.spark, "replay")
-        files.make_folder(self.spark, f"{self._folder}/landed")
-        self.stream = file_stream(self.spark, f"{self._folder}/landed", rows.schema)
 
-    def stage(self) -> None:
+class Replay:
+    """The named feeds, which will land whole and unchanged in several unordered deliveries."""
+
+    def __init__(self, spark: SparkSession, **history: DataFrame):
+        self.spark = spark
+        self._history = history
+        self._folder = scratch_folder(spark, "replay")
+        for name in history:
+            files.make_folder(spark, f"{self._folder}/{name}.parquet")
+
+    def stream(self, name: str) -> DataFrame:
+        """One of the feeds as a stream."""
+        return Feeds(self.spark, self._folder).stream(name)
+
+    def play(self, job: StreamJob) -> None:
+        """Run a job over the streams. It ends after each delivery and resumes for the next."""
+        stagings = (partial(self._stage, name) for name in self._history)
+        concurrently(self.spark, job.prepare, *stagings)
+        for number in range(DELIVERIES):
+            for name in self._history:
+                self._deliver(name, number)
+            job.start().awaitTermination()
+
+    def _stage(self, name: str) -> None:
         """Write all deliveries in one pass, out of the stream's sight."""
-        self._rows.write.partitionBy("delivery").parquet(f"{self._folder}/staged")
+        delivery = F.pmod(F.xxhash64(*_LANDED_TOGETHER[name]), F.lit(DELIVERIES))
+        rows = self._history[name].withColumn("delivery", delivery)
+        rows.write.partitionBy("delivery").parquet(f"{self._folder}/staged/{name}")
 
-    def deliver(self, number: int) -> None:
-        """Let one staged delivery land."""
-        staged = f"{self._folder}/staged/delivery={number}"
+    def _deliver(self, name: str, number: int) -> None:
+        staged = f"{self._folder}/staged/{name}/delivery={number}"
         if files.exists(self.spark, staged):
-            files.move(self.spark, staged, f"{self._folder}/landed/{number}")
-
-
-def play(job, *replays: Replay) -> None:
-    """Run a streaming job over replays. It ends after each delivery and resumes for the next."""
-    concurrently(replays[0].spark, *(replay.stage for replay in replays))
-    for number in range(DELIVERIES):
-        for replay in replays:
-            replay.deliver(number)
-        job.start().awaitTermination()
+            files.move(self.spark, staged, f"{self._folder}/{name}.parquet/{number}")

@@ -5,25 +5,19 @@ of files read. Each snapshot row must land once; a day that is taken again needs
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from dealmart.operators import snapshots
 from dealmart.sources.table import VersionedTable
-from dealmart.streaming import runner
+from dealmart.streaming.job import StreamJob
 
 
-class SnapshotTotalsStream:
+class SnapshotTotalsStream(StreamJob):
     """Maintains the table `totals` in `folder` from a stream of snapshot rows."""
 
     def __init__(self, positions: DataFrame, folder: str):
-        self.folder = folder
-        self.rows = snapshots.daily_funnel(positions)
+        super().__init__(snapshots.daily_funnel(positions), "complete", folder)
         self.totals = VersionedTable(positions.sparkSession, f"{folder}/totals", self.rows.schema)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume the stream."""
-        return runner.start(self.rows, "complete", self.on_batch, self.folder, every)
-
-    def on_batch(self, totals: DataFrame, _batch_id: int) -> None:
+    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Publish the totals as they stand after a batch."""
-        self.totals.replace(totals)
+        self.totals.replace(batch)

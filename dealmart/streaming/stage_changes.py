@@ -1,77 +1,68 @@
 """Turn the stream of deal versions into a log of stage changes.
 
-Each batch adds its versions, reduced to deal, arrival and stage, to a table. The log is kept by
-run and is recomputed from the earliest run in the batch on. Normally that is just the newest run;
-a late page also corrects the changes that follow it.
+Each batch adds its versions, reduced to deal, arrival and stage, to a table. Versions and log are
+kept by run, and the log is recomputed from the earliest run in the batch on. Normally that is just
+the newest run; a late page also corrects the changes that follow it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from dealmart.operators import frames, merge, payloads, timeline
+from dealmart.common import frames
+from dealmart.operators import merge, payloads, timeline
 from dealmart.session import concurrently
 from dealmart.sources.schemas import schema
 from dealmart.sources.table import VersionedTable
-from dealmart.streaming import runner
+from dealmart.streaming.job import StreamJob
 
-_STORED = "stored"
-_VERSIONS = schema(
-    deal_id="string", stage="string", run_id="long", page_no="long", pos="long", batch="string"
-)
-_CHANGES = schema(
-    run_id="long", page_no="long", pos="long", deal_id="string", from_stage="string", to_stage="string"
-)
+_ARRIVAL = dict.fromkeys(merge.ARRIVAL, "long")
+_STORED = schema(deal_id="string", stage="string")
+_PULLED = schema(**_ARRIVAL, deal_id="string", stage="string")
+_CHANGES = schema(**_ARRIVAL, deal_id="string", from_stage="string", to_stage="string")
 
 
-def _versions(rows: DataFrame) -> DataFrame:
-    arrival = [name if name in rows.columns else f"bigint(NULL) AS {name}" for name in merge.ARRIVAL]
-    return payloads.project(
-        rows.where(timeline.NAMES_A_DEAL),
-        {"stage": payloads.text("Stage")},
-        keep=["id AS deal_id", *arrival],
-    )
+def _stages(rows: DataFrame, *keep: str) -> DataFrame:
+    deals = rows.where(timeline.NAMES_A_DEAL)
+    return payloads.project(deals, {"stage": payloads.text("Stage")}, ["id AS deal_id", *keep])
 
 
-class StageChangeStream:
+class StageChangeStream(StreamJob):
     """Maintains the table `changes` in `folder`. A stored deal is its own first version."""
 
     def __init__(self, records: DataFrame, changes: DataFrame, folder: str):
-        self.spark = records.sparkSession
+        super().__init__(_stages(changes, *merge.ARRIVAL), "append", folder)
+        spark = records.sparkSession
         self.records = records
-        self.folder = folder
-        self.versions = VersionedTable(self.spark, f"{folder}/versions", _VERSIONS, "batch")
-        self.changes = VersionedTable(self.spark, f"{folder}/changes", _CHANGES, "run_id")
-        self.rows = changes.where(timeline.NAMES_A_DEAL)
+        self.stored = VersionedTable(spark, f"{folder}/stored_versions", _STORED)
+        self.pulled = VersionedTable(spark, f"{folder}/pulled_versions", _PULLED, "run_id")
+        self.changes = VersionedTable(spark, f"{folder}/changes", _CHANGES, "run_id")
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume the stream. The stored deals are read on the first start only."""
-        if not self.versions.exists():
-            self._add_versions(self.records, _STORED)
-        return runner.start(self.rows, "append", self.on_batch, self.folder, every)
+    def prepare(self) -> None:
+        """On the first start, note the stored stages, as an extract may soon replace them."""
+        if not self.stored.exists():
+            self.stored.replace(_stages(self.records))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch's versions and bring the log up to date."""
-        runs, _ = concurrently(
-            self.spark,
-            lambda: {row.run_id for row in batch.select("run_id").distinct().collect()},
-            lambda: self._add_versions(batch, str(batch_id)),
-        )
-        if not runs:
-            return
-        first_run = min(runs)
-        logged_runs = {int(run) for run in self.changes.commit.writes}
-        stale_runs = sorted(run for run in runs | logged_runs if run >= first_run)
-        self.changes.replace_partitions(self._changes_from(first_run), stale_runs)
-
-    def _add_versions(self, rows: DataFrame, batch: str) -> None:
-        self.versions.replace_partitions(_versions(rows).withColumn("batch", F.lit(batch)), [batch])
+        with frames.cached(batch):
+            runs = {row.run_id for row in batch.select("run_id").distinct().collect()}
+            if runs:
+                self._rewrite_from(min(runs), runs, batch)
 
-    def _changes_from(self, first_run: int) -> DataFrame:
-        versions = self.versions.read().drop("batch")
-        recent = versions.where(F.col("run_id") >= first_run)
-        earlier = versions.where(F.col("run_id").isNull() | (F.col("run_id") < first_run))
-        last_before = merge.latest(earlier, ["deal_id"], merge.ARRIVAL).join(
+    def _rewrite_from(self, first_run: int, runs: set[int], batch: DataFrame) -> None:
+        """Neither write depends on whether the other has happened, so both run side by side."""
+        known_runs = {int(run) for run in self.pulled.commit.writes}
+        stale_runs = sorted(run for run in runs | known_runs if run >= first_run)
+        pulled = self.pulled.read()
+        recent = pulled.where(F.col("run_id") >= first_run).unionByName(batch)
+        earlier = frames.stack(self.stored.read(), pulled.where(F.col("run_id") < first_run))
+        last_before = frames.latest(earlier, ["deal_id"], merge.ARRIVAL).join(
             recent.select("deal_id").distinct(), "deal_id", "left_semi"
         )
-        return timeline.stage_changes(recent.unionByName(last_before))
+        changes = timeline.stage_changes(recent.unionByName(last_before))
+        grown_runs = recent.where(F.col("run_id").isin(runs)).distinct()
+        concurrently(
+            self.records.sparkSession,
+            lambda: self.changes.replace_partitions(changes, stale_runs),
+            lambda: self.pulled.replace_partitions(grown_runs, runs),
+        )

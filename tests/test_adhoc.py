@@ -1,5 +1,8 @@
 """Serving views by name and through guarded SQL. The hostile statements are made up."""
 
+import sqlite3
+from contextlib import closing
+
 import pytest
 
 from dealmart import Store
@@ -96,3 +99,33 @@ def test_view_rows_checks_its_arguments(spark, awkward_dir, capsys):
         serving.view_rows(spark, awkward_dir, view="v_notes")
     serving.view_rows(spark, awkward_dir, limit=10**12).explain()
     assert "Limit 100000" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "expression",
+    [
+        "strftime('%Y-%m', '2025-04-01T02:00:00+05:30')",
+        "strftime('day %j, weekday %w, %d at %H:%M:%S', '2024-03-03 04:05:06')",
+        "strftime('%Q', '2025-04-01')",
+        "strftime('%Y', NULL)",
+        "datetime('2025-04-01T02:00:00+05:30')",
+        "julianday('2025-04-01 12:00:00') - julianday('2024-02-28')",
+        """json_extract('{"Owner": {"name": "Ana"}}', '$.Owner.name')""",
+    ],
+)
+def test_sqlite_functions_give_what_sqlite_gives(spark, empty_dir, configure, expression):
+    configure({"spark.sql.session.timeZone": "UTC"})
+    statement = f"select {expression}"
+    with closing(sqlite3.connect(":memory:")) as connection:
+        expected = connection.execute(statement).fetchall()
+    assert rows_of(adhoc.run_select(Store(spark, empty_dir), statement)) == expected
+
+
+def test_sqlite_functions_work_on_the_views(spark, awkward_dir):
+    store = Store(spark, awkward_dir)
+    statement = "select {} as month, count(*) from v_deals group by month order by month"
+    formatted, plain = (
+        adhoc.run_select(store, statement.format(month)).collect()
+        for month in ("strftime('%Y-%m', closing_date)", "closing_month")
+    )
+    assert formatted == plain

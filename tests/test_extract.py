@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from dealmart import Feeds, Store
+from dealmart.common import joins, key_filter
 from dealmart.config import MODULES
 from dealmart.errors import InvalidRequestError, MissingTableError
-from dealmart.operators import key_filter
 from dealmart.plans import extract as job
 from dealmart.queries import crosscheck
 from tests import awkward
@@ -75,9 +75,18 @@ def small(tmp_path):
     )
 
 
-@pytest.mark.parametrize(("seed", "filter_words"), [(2, key_filter.MAX_WORDS), (3, 5), (4, 0)])
-def test_one_merge_equals_applying_each_row_in_turn(spark, tmp_path, monkeypatch, seed, filter_words):
+@pytest.fixture(params=["broadcast", "bit set", "crowded bit set", "plain join"])
+def any_delta_size(request, monkeypatch):
+    """Lower the limits, so that a small delta takes the way that a larger one would."""
+    filter_words = {"crowded bit set": 5, "plain join": 0}.get(request.param, key_filter.MAX_WORDS)
     monkeypatch.setattr(key_filter, "MAX_WORDS", filter_words)
+    if request.param != "broadcast":
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    return request.param_index
+
+
+def test_one_merge_equals_applying_each_row_in_turn(spark, tmp_path, any_delta_size):
+    seed = 2 + any_delta_size
     folder = awkward.write(tmp_path, seed)
     run(spark, folder)
     stored = rows_of(Store(spark, folder).records.read(), *STATE)
@@ -116,14 +125,14 @@ def test_report_and_written_tables(spark, small):
     ]
 
 
-def test_a_later_extract_reads_only_new_runs_and_rewrites_only_their_modules(spark, small):
+def test_a_later_extract_reads_only_new_runs_and_writes_only_their_records(spark, small):
     run(spark, small)
-    first = Store(spark, small).records.commit.writes
+    first = set(Store(spark, small).records.read().inputFiles())
     land(small, change_feed=[change("Leads", "later", 2)], sync_runs=[pull("Leads", 2)])
     fetched = {entry.module: (entry.mode, entry.fetched) for entry in run(spark, small).modules}
     assert (fetched["Deals"], fetched["Leads"]) == (("delta", 0), ("delta", 1))
-    second = Store(spark, small).records.commit.writes
-    assert second["Deals"] == first["Deals"] and second["Leads"] != first["Leads"]
+    second = set(Store(spark, small).records.read().inputFiles())
+    assert first < second and rows_of(spark.read.parquet(*second - first), "id") == [("later",)]
     (deals,) = run(spark, small, ["Deals"], full=True).modules
     assert (deals.mode, deals.fetched, deals.newly_deleted) == ("full", 2, 0)
 
@@ -214,9 +223,29 @@ def test_the_newest_version_wins_by_instant_not_by_text(spark, tmp_path):
         assert [json.loads(payload)["v"] for _, payload in kept] == ["stored", "last of a tie"]
 
 
-def test_the_newest_version_merge_without_a_key_filter(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(key_filter, "MAX_WORDS", 0)
+def test_the_newest_version_merge_at_any_delta_size(spark, awkward_dir, any_delta_size):
     store = Store.trial(spark, awkward_dir)
     job.merge_newest_versions(store, Feeds(spark, awkward_dir).changes)
     expected = connect(awkward_dir).execute(crosscheck.statement("merge_newest_version")).fetchall()
     assert_same_rows(store.records.read().collect(), expected)
+
+
+def test_feeds_may_land_as_json_lines(spark, tmp_path):
+    payload = '{"Amount": 1.50, "Modified_Time": "2026-05-01"}'
+    place = '"run_id": 1, "page_no": 1, "pos": 1, "extracted_at": "run 1"'
+    lines = {
+        "change_feed": f'{{"module": "Deals", "id": "1", {place}, "payload": {payload}}}',
+        "deleted_feed": "",
+        "sync_runs": json.dumps(pull("Deals", 1)),
+    }
+    for name, line in lines.items():
+        (tmp_path / f"{name}.json").write_text(line)
+    run(spark, tmp_path)
+    expected = [("Deals", "1", payload, "2026-05-01", "run 1", 0)]
+    assert rows_of(Store(spark, tmp_path).records.read()) == expected
+
+    # A line that is cut off, made up for this test.
+    (tmp_path / "change_feed.json").write_text(lines["change_feed"][:-9])
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        run(spark, tmp_path, full=True)
+    assert rows_of(Store(spark, tmp_path).records.read()) == expected

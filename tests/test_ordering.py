@@ -6,7 +6,8 @@ from itertools import accumulate, groupby
 
 import pytest
 
-from dealmart.operators import history, ordering
+from dealmart.common import ordering
+from dealmart.operators import history
 from tests.tables import assert_same_rows, frame
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -35,6 +36,13 @@ def test_previous_row_across_slices(spark, rows):
     assert_same_rows(linked.select("place", "previous.place").collect(), expected)
 
 
+def test_copies_follow_one_another_even_if_they_fill_a_slice(spark):
+    table = frame(spark, [("a", place) for place in range(4)] * 50, "key string, place int")
+    linked = ordering.with_previous(table, "key", ["place"], ["place"])
+    moves = linked.where("previous.place IS DISTINCT FROM place").select("place", "previous.place")
+    assert_same_rows(moves.collect(), [(0, None), (1, 0), (2, 1), (3, 2)])
+
+
 def test_running_total_across_slices(spark, rows):
     table = frame(spark, rows, "key string, place int, value int")
     summed = ordering.with_running_total(table, "key", ["place"], "value")

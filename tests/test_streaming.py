@@ -3,16 +3,14 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dealmart import Store
+from dealmart import Feeds, Store
 from dealmart.queries import crosscheck
 from dealmart.streaming.bookings import BookingsStream
 from dealmart.streaming.ingest import IngestStream
-from dealmart.streaming.runner import file_stream
 from dealmart.streaming.snapshot_totals import SnapshotTotalsStream
 from dealmart.streaming.stage_changes import StageChangeStream
 from tests import awkward
 from tests.tables import (
-    SCHEMAS,
     assert_same_rows,
     change,
     connect,
@@ -30,7 +28,7 @@ def open_job(spark, name, folder):
     """The job and its result table, built from nothing but the files in `folder`."""
     store, progress = Store(spark, folder), f"{folder}/job"
     changes, deletions, days = (
-        file_stream(spark, f"{folder}/{table}.parquet", SCHEMAS[table])
+        Feeds(spark, folder).stream(table)
         for table in ("change_feed", "deleted_feed", "deal_snapshots")
     )
     if name == "stream_ingest":

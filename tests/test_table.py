@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from dealmart.common.scratch import scratch_folder
 from dealmart.errors import ConcurrentWriteError
-from dealmart.sources import files
 from dealmart.sources.schemas import schema
 from dealmart.sources.table import VersionedTable
 from tests.tables import files_below, frame, rows_of
@@ -79,7 +79,7 @@ def test_notes_are_saved_with_the_rows_and_carried_on(spark, open_table):
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    folder = files.scratch_folder(spark, "test")
+    folder = scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(folder).parent == Path(shared)
-    assert folder != files.scratch_folder(spark, "test")
+    assert folder != scratch_folder(spark, "test")
