@@ -57,6 +57,12 @@ def _views(store: Store, _args: Namespace) -> DataFrame:
     return views.build_views(store).orderBy("view_name")
 
 
+def _materialize(store: Store, args: Namespace) -> None:
+    """Store record views as Parquet. From then on, `views` and `refresh` keep them current."""
+    for name, outcome in views.materialize(store, args.views).items():
+        log.info("%s: %s", name, outcome)
+
+
 def _snapshot(store: Store, args: Namespace) -> None:
     """Freeze the open deals under a date."""
     snapshot.take_snapshot(store, args.date)
@@ -145,7 +151,8 @@ def _parser() -> ArgumentParser:
 
     def command(handler: Callable, **options) -> ArgumentParser:
         name = handler.__name__.strip("_").replace("_", "-")
-        sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__, **options)
+        summary = handler.__doc__
+        sub = commands.add_parser(name, help=summary, description=summary, **options)
         sub.set_defaults(handler=handler)
         return sub
 
@@ -154,6 +161,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--full", action="store_true", help="ignore the saved progress")
     sub.add_argument("--through-run", type=int, help="stop after this run")
     command(_views)
+    command(_materialize).add_argument("views", nargs="*", help="default: all over records")
     for handler in (_snapshot, _refresh):
         command(handler).add_argument("date", nargs="?", help="YYYY-MM-DD (default: today)")
     for handler in (_backlog, _merge_newest, _tombstones, _compact, _superseded):
@@ -191,7 +199,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         if rows is not None and args.save:
             rows.write.parquet(args.save)
         elif rows is not None:
-            for line in exports.json_lines(rows):
+            for line in exports.json_lines(rows, few=args.handler is _rows):
                 print(line)
     except (DealmartError, PySparkException) as error:
         print(f"dealmart: {error}", file=sys.stderr)

@@ -13,6 +13,11 @@ def month_number(day: str) -> str:
     return f"(year({day}) * 12 + month({day}) - 1)"
 
 
+def label_of_month_number(number: str) -> str:
+    """`YYYY-MM` of a `month_number`."""
+    return f"format_string('%04d-%02d', ({number}) DIV 12, pmod({number}, 12) + 1)"
+
+
 def fiscal_start_year(day: str) -> str:
     """The calendar year in which the date's fiscal year began."""
     return f"(year({day}) - IF(month({day}) < {FISCAL_YEAR_FIRST_MONTH}, 1, 0))"

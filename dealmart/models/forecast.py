@@ -98,9 +98,9 @@ def fiscal_year_forecast(deals: DataFrame, fiscal_year: str) -> DataFrame:
     typical = F.expr(f"IF(count(carried) >= {_YEARS_TO_TRIM}, {trimmed_mean}, avg(carried))")
     last_year = F.expr("max(IF(year = -1, carried, NULL))")
     expected = (1 - _LAST_YEAR_WEIGHT) * typical + _LAST_YEAR_WEIGHT * last_year
-    first_day = f"make_date(({first_month} + month) DIV 12, pmod({first_month} + month, 12) + 1, 1)"
+    label = calendar.label_of_month_number(f"{first_month} + month")
     return (
-        carried.groupBy(F.expr(f"{calendar.month_label(first_day)} AS closing_month"))
+        carried.groupBy(F.expr(f"{label} AS closing_month"))
         .agg(
             F.expr("max(IF(year = 0, revenue, NULL)) AS actual_inr"),
             F.round(F.greatest(expected, F.lit(0.0)), 2).alias("forecast_inr"),

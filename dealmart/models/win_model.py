@@ -42,12 +42,13 @@ def score_deals(deals: DataFrame, train_before: date) -> DataFrame:
 
     `is_won` is the true outcome of a held-out deal and null for an open one.
     """
-    inputs = [f"{sql} AS {name}" for name, sql in _INPUTS.items()]
+    inputs = (f"{sql} AS {name}" for name, sql in _INPUTS.items())
+    deals = materialize(deals.selectExpr("id", "is_won", "is_open", "closing_date", *inputs))
     is_closed, is_early = F.col("is_open") == 0, F.col("closing_date") < train_before
-    training = deals.where(is_closed & is_early).selectExpr("is_won", *inputs)
-    cells = materialize(frames.count_by(training, *training.columns, name="deals"))
+    training = deals.where(is_closed & is_early)
+    cells = materialize(frames.count_by(training, "is_won", *_INPUTS, name="deals"))
     scored = deals.where(~is_closed | (is_closed & ~is_early)).selectExpr(
-        "id AS deal_id", "IF(is_open = 0, is_won, NULL) AS is_won", *inputs
+        "id AS deal_id", "IF(is_open = 0, is_won, NULL) AS is_won", *_INPUTS
     )
 
     seen, won = cells.selectExpr("sum(deals)", "sum(deals * is_won)").fillna(0).first()

@@ -1,19 +1,24 @@
-"""Won revenue by account and industry.
+"""Customers: who buys how much, and who comes back.
 
 Deals are summed per account before they meet the accounts, so the largest customer is one row
 in the join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealmart.common import frames
-from dealmart.functions import money
-from dealmart.operators.bookings import won_measures
+from dealmart.common import frames, ordering
+from dealmart.common.scratch import materialize
+from dealmart.functions import calendar, money
+from dealmart.operators.bookings import IS_BOOKED, won_measures
 
-# The columns of the deals view that this module reads.
+# The columns of the deals view that this module reads; `retention` also reads the closing date.
 DEAL_COLUMNS = ("is_won", "account_id", "amount_inr")
 
+# Each tier with the share of all revenue that it and the tiers above it take in.
+TIERS = {"A": 0.80, "B": 0.95}
+LAST_TIER = "C"
+
 
 def industry_mix(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     """Won deals per industry of their account; without a live account the industry is null."""
@@ -45,3 +50,66 @@ def top_accounts(deals: DataFrame, accounts: DataFrame, n: int) -> DataFrame:
         "account_id", "account_name", "deals_won", "revenue_inr"
     )
     return frames.top(named, n, F.desc("revenue_inr"), F.asc("account_id"))
+
+
+def tiers(deals: DataFrame) -> DataFrame:
+    """Every paying account, with the share of revenue that it and all larger accounts bring.
+
+    The account with which a tier's share is reached still belongs to that tier. The running
+    total over all accounts is taken in slices, not in one task.
+    """
+    paying = materialize(
+        deals.where("is_won = 1 AND account_id IS NOT NULL")
+        .groupBy("account_id")
+        .agg(money.total("amount_inr").alias("revenue_inr"))
+        .where("revenue_inr > 0")
+    )
+    ranking = paying.selectExpr(
+        "*", "'all' AS book", "-revenue_inr AS largest_first", "rint(revenue_inr * 100) AS paise"
+    )
+    summed = ordering.with_running_total(ranking, "book", ["largest_first", "account_id"], "paise")
+    share_before = "(running_total - paise) / group_total"
+    bounds = " ".join(f"WHEN {share_before} < {end}D THEN '{name}'" for name, end in TIERS.items())
+    return summed.selectExpr(
+        "account_id",
+        "revenue_inr",
+        "running_total / group_total AS cumulative_share",
+        f"CASE {bounds} ELSE '{LAST_TIER}' END AS tier",
+    )
+
+
+def retention(deals: DataFrame) -> DataFrame:
+    """Accounts by the fiscal year of their first booking, and what they booked in each later one.
+
+    Both retention figures are relative to the cohort's first year.
+    """
+    account_years = (
+        deals.where(f"{IS_BOOKED} AND account_id IS NOT NULL")
+        .groupBy(
+            "account_id",
+            F.expr(calendar.fiscal_year("closing_date")).alias("fiscal_year"),
+            F.expr(calendar.fiscal_start_year("closing_date")).alias("year"),
+        )
+        .agg(money.stable_sum("amount_inr").alias("revenue"))
+    )
+    years_of_account = Window.partitionBy("account_id").orderBy("year")
+    cohort_years = (
+        account_years.select(
+            F.first("fiscal_year").over(years_of_account).alias("cohort"),
+            (F.col("year") - F.first("year").over(years_of_account)).alias("years_since"),
+            "revenue",
+        )
+        .groupBy("cohort", "years_since")
+        .agg(F.expr("count(*) AS accounts"), money.total("revenue").alias("revenue_inr"))
+    )
+    years_of_cohort = Window.partitionBy("cohort").orderBy("years_since")
+
+    def against_first_year(column: str) -> Column:
+        return F.try_divide(column, F.first(column).over(years_of_cohort))
+
+    return cohort_years.withColumns(
+        {
+            "account_retention": against_first_year("accounts"),
+            "revenue_retention": against_first_year("revenue_inr"),
+        }
+    )

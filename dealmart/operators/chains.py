@@ -45,9 +45,8 @@ def _walk_in_row(tokens: DataFrame) -> DataFrame:
 
     def follow(path: Column, _: Column) -> Column:
         following = F.col("by_token")[F.element_at(path, -1)]["next_token"]
-        return F.when(~F.array_contains(path, following), F.array_append(path, following)).otherwise(
-            path
-        )
+        is_new = ~F.array_contains(path, following)
+        return F.when(is_new, F.array_append(path, following)).otherwise(path)
 
     path = F.aggregate(F.map_keys("by_token"), F.array(F.lit(_FIRST_TOKEN)), follow)
     return (
@@ -59,20 +58,23 @@ def _walk_in_row(tokens: DataFrame) -> DataFrame:
 
 
 def _double(walk: DataFrame, stride: int) -> DataFrame:
-    """Reach the next `stride` steps, and make every `jump` twice as long."""
-    targets = walk.selectExpr("pull_id", "token AS jump", "jump AS further")
-    doubled = walk.join(targets, ["pull_id", "jump"], "left").selectExpr(
-        "pull_id", "token", "further AS jump", "step"
-    )
-    reached = walk.dropna(subset=["step", "jump"]).selectExpr(
-        "pull_id", "jump AS token", f"step + {stride} AS step"
+    """Reach the next `stride` steps, and make every `jump` twice as long.
+
+    Most jumps soon lead past the end of their chain. They stay out of the join, in which they
+    would all share one key.
+    """
+    jumping = walk.where("jump IS NOT NULL")
+    onward = jumping.selectExpr("pull_id", "token AS jump", "jump AS further")
+    return _one_row_per_token(
+        jumping.join(onward, ["pull_id", "jump"]).selectExpr("pull_id", "token", "further AS jump"),
+        walk.selectExpr("pull_id", "token", "step").dropna(),
+        jumping.selectExpr("pull_id", "jump AS token", f"step + {stride} AS step").dropna(),
     )
-    return _one_row_per_token(doubled, reached)
 
 
-def _one_row_per_token(jumps: DataFrame, steps: DataFrame) -> DataFrame:
+def _one_row_per_token(jumps: DataFrame, *steps: DataFrame) -> DataFrame:
     return materialize(
-        frames.stack(jumps, steps)
+        frames.stack(jumps, *steps)
         .groupBy("pull_id", "token")
         .agg(F.max("jump").alias("jump"), F.min("step").alias("step"))
     )
@@ -97,7 +99,7 @@ def _walk_by_doubling(tokens: DataFrame, pulls: DataFrame) -> DataFrame:
 
 
 def walk_chains(responses: DataFrame, short_pull_tokens: int = SHORT_PULL_TOKENS) -> DataFrame:
-    """Per pull: whether it is `complete`, `broken` or a `loop`, and what it delivered till then."""
+    """Per pull: whether it is `complete`, `broken` or a `loop`, and what it delivered."""
     tokens = materialize(_tokens(responses))
     sizes = frames.count_by(tokens, "pull_id", name="tokens")
     long_pulls = sizes.where(F.col("tokens") > short_pull_tokens).select("pull_id")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.common import frames, joins
@@ -42,6 +42,12 @@ def module_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def last_landing_day(records: DataFrame) -> Column:
+    """The day up to which the store knows anything, as a scalar subquery."""
+    stamps = records.select("extracted_at").distinct()
+    return stamps.selectExpr(f"max({values.as_date('extracted_at')})").scalar()
+
+
 def malformed_payloads(records: DataFrame, users: DataFrame) -> DataFrame:
     """Stored records and users whose payload is not, as a whole, a JSON object."""
     stored = frames.stack(
@@ -62,11 +68,12 @@ def _members(records: DataFrame) -> DataFrame:
     brace, the payload is parsed again with types, to tell the two apart.
     """
     parsed = payloads.with_document(payloads.live(records), "payload", documents.ALL_MEMBERS)
+    with_types = "from_json(payload, 'map<string, variant>')"
     named = parsed.selectExpr(
         "module",
         "document",
         "size(array_distinct(map_keys(document))) < size(document) AS repeats_a_name",
-        """IF(contains(payload, '"{'), from_json(payload, 'map<string, variant>'), NULL) AS typed""",
+        f"""IF(contains(payload, '"{{'), {with_types}, NULL) AS typed""",
     )
     named_again = "array_contains(slice(map_keys(document), place + 2, size(document)), field)"
     return (

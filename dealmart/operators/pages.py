@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.functions import documents
+from dealmart.functions import documents, values
 from dealmart.functions.sql import literal
 from dealmart.operators import merge, payloads
 
 STATUS_OK = 200
 STATUSES_NOTHING_NEW = (204, 304)
+STATUS_RATE_LIMITED = 429
 
 LANDED_COLUMNS = ["response_id", "pos", "module", "id", "payload", "modified_time", "extracted_at"]
 
@@ -38,7 +39,34 @@ def with_defects(responses: DataFrame) -> DataFrame:
         .when(F.col("http_status") != STATUS_OK, "failed")
         .when(F.col("document").isNull(), "malformed")
     )
-    return checked.select("response_id", "pull_id", "module", "page_token", reason.alias("reason"))
+    return checked.withColumn("reason", reason).drop("body", "document")
+
+
+def health(responses: DataFrame) -> DataFrame:
+    """Per module and UTC day, how the source answered and how many requests it never did.
+
+    A request is one page of one pull, with all its retries, and counts on the day of its first
+    response.
+    """
+    requests = (
+        with_defects(responses)
+        .groupBy("module", "pull_id", "page_token")
+        .agg(
+            F.expr(f"min_by({values.as_date('received_at')}, response_id) AS day"),
+            F.expr("count(*) AS tries"),
+            F.expr(f"count_if(http_status = {STATUS_RATE_LIMITED}) AS rate_limited"),
+            F.expr("count_if(reason = 'failed') AS failed"),
+            F.expr("count_if(reason = 'malformed') AS malformed"),
+        )
+    )
+    return requests.groupBy("module", "day").agg(
+        F.expr("count(*) AS requests"),
+        F.expr("sum(tries - 1) AS retries"),
+        F.sum("rate_limited").alias("rate_limited"),
+        F.expr("sum(failed - rate_limited) AS other_errors"),
+        F.sum("malformed").alias("malformed"),
+        F.expr("count_if(failed + malformed = tries) AS never_answered"),
+    )
 
 
 def set_aside(checked: DataFrame) -> DataFrame:

@@ -206,3 +206,38 @@ def outcomes(snapshots: DataFrame, deals: DataFrame) -> DataFrame:
             money.total("won_value").alias("won_inr"),
         )
     )
+
+
+def ageing(snapshots: DataFrame) -> DataFrame:
+    """The deals of the last captured day: how long each has stood still, and how it has slipped.
+
+    Nothing is known from before a deal's first snapshot, so unless it was `seen_moving`,
+    `days_in_stage` is only a lower bound.
+    """
+    day = F.expr(values.as_bare_date("snapshot_date"))
+    captured_days = snapshots.select("snapshot_date").distinct()
+    last_day = captured_days.select(F.max(day)).scalar()
+    days_of_deal = Window.partitionBy("deal_id").orderBy("day")
+    positions = snapshots.select("deal_id", day.alias("day"), "stage", "closing_date")
+    steps = (
+        positions.where("day IS NOT NULL")
+        .withColumn("before", F.lag(F.struct("stage", "closing_date")).over(days_of_deal))
+        .selectExpr(
+            "* EXCEPT (before)",
+            "IF(before IS NOT NULL AND stage IS DISTINCT FROM before.stage, day, NULL) AS moved_on",
+            "greatest(datediff(closing_date, before.closing_date), 0) AS slip",
+        )
+    )
+    moved_on = F.max("moved_on").over(days_of_deal)
+    in_stage_since = F.coalesce(moved_on, F.min("day").over(days_of_deal))
+    aged = steps.select(
+        "deal_id",
+        F.col("day").alias("as_of"),
+        "stage",
+        F.datediff("day", in_stage_since).alias("days_in_stage"),
+        moved_on.isNotNull().alias("seen_moving"),
+        F.count_if(F.col("slip") > 0).over(days_of_deal).alias("slips"),
+        F.sum("slip").over(days_of_deal).alias("days_slipped"),
+        F.expr("closing_date < day AS is_overdue"),
+    )
+    return aged.where(F.col("as_of") == last_day)

@@ -12,7 +12,9 @@ from dealmart.common import frames, ordering
 from dealmart.operators import merge
 from dealmart.operators.typed import DEALS
 
-ORDER = ["run_id", "is_deletion", "page_no", "pos"]
+# A run's deletions follow its changes.
+ORDER_IN_RUN = ["is_deletion", "page_no", "pos"]
+ORDER = ["run_id", *ORDER_IN_RUN]
 
 NAMES_A_DEAL = "module = 'Deals' AND id IS NOT NULL"
 

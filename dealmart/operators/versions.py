@@ -1,11 +1,15 @@
 """What the successive versions of a record tell, which the store alone forgets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealmart.operators import merge
+from dealmart.common import frames
+from dealmart.functions import documents
+from dealmart.operators import merge, payloads, timeline
 from dealmart.sources.schemas import RECORD_KEY
 
+TRACKED_DEAL_COLUMNS = ("stage", "pipeline", "owner_id", "amount_inr", "closing_date")
+
 
 def stale_overwrites(records: DataFrame, change_feed: DataFrame) -> DataFrame:
     """Records whose last arrival is older than a version that had been seen before it."""
@@ -31,3 +35,56 @@ def stale_overwrites(records: DataFrame, change_feed: DataFrame) -> DataFrame:
         )
         .where("kept_at < newest_at")
     )
+
+
+def field_changes(records: DataFrame, change_feed: DataFrame) -> DataFrame:
+    """Per module and field, in how many stored records an extract would fill, edit or clear it.
+
+    A field that is cleared in many records at once has usually dropped out of the request, and
+    the extract would erase it without a word. A malformed payload counts as having no fields.
+    """
+    changes = change_feed.where(merge.is_usable_change())
+    pulled = frames.latest(changes.drop("extracted_at"), RECORD_KEY, merge.ARRIVAL)
+    pairs = (
+        records.selectExpr(*RECORD_KEY, "payload AS old")
+        .join(pulled.selectExpr(*RECORD_KEY, "payload AS new"), RECORD_KEY)
+        .where("old != new")
+    )
+    for version in ("old", "new"):
+        parsed = payloads.with_document(pairs, version, documents.ALL_MEMBERS)
+        pairs = parsed.withColumn(version, F.expr("coalesce(document, map())")).drop("document")
+    members = pairs.selectExpr("*", "explode(array_union(map_keys(old), map_keys(new))) AS field")
+    return (
+        members.selectExpr("module", "field", "old[field] AS old", "new[field] AS new")
+        .where("old IS DISTINCT FROM new")
+        .groupBy("module", "field")
+        .agg(
+            F.expr("count_if(old IS NULL) AS filled"),
+            F.expr("count_if(old != new) AS edited"),
+            F.expr("count_if(new IS NULL) AS cleared"),
+        )
+    )
+
+
+def deal_states(records: DataFrame, change_feed: DataFrame, deleted_feed: DataFrame) -> DataFrame:
+    """Every state that a live deal has had, from the run that set it until the one that ended it.
+
+    `from_run_id` is null for the stored state, and `until_run_id` for the current one. An edit
+    that leaves all tracked columns alone begins no new state. A deal has one row per run before
+    the windows see it, however often it was edited.
+    """
+    events = frames.stack(
+        timeline.feed_events(change_feed, deleted_feed, TRACKED_DEAL_COLUMNS),
+        timeline.stored_events(records, TRACKED_DEAL_COLUMNS),
+    )
+    after_each_run = frames.latest(events, ["id", "run_id"], timeline.ORDER_IN_RUN).selectExpr(
+        "id", "run_id", f"IF(is_deletion, NULL, struct({', '.join(TRACKED_DEAL_COLUMNS)})) AS state"
+    )
+    runs_of_deal = Window.partitionBy("id").orderBy(F.asc_nulls_first("run_id"))
+    return (
+        after_each_run.withColumn("state_before", F.lag("state").over(runs_of_deal))
+        .where("state IS DISTINCT FROM state_before")
+        .withColumn("until_run_id", F.lead("run_id").over(runs_of_deal))
+        .where("state IS NOT NULL")
+        .selectExpr("id AS deal_id", "run_id AS from_run_id", "until_run_id", "state.*")
+    )

@@ -56,6 +56,11 @@ def last_merged_runs(store: Store) -> dict[str, int]:
     return store.records.commit.notes.get("last_runs", {})
 
 
+def finished_runs(store: Store) -> dict[str, int]:
+    """Per module, the last run that is merged in full, so that no extract need read it again."""
+    return store.sync_state.commit.notes.get("finished_runs", {})
+
+
 def write_records(store: Store, altered: DataFrame, *merged: Delivery) -> DataFrame:
     """Upsert the records that some deliveries altered, and return them as written."""
     last_runs = _highest_runs(last_merged_runs(store), *(delivery.last_runs for delivery in merged))
@@ -129,7 +134,7 @@ def extract(
     Pages of an unfinished pull are merged too, but earn no watermark.
     """
     modules = choose("module", modules, MODULES)
-    saved = store.sync_state.commit.notes.get("finished_runs", {})
+    saved = finished_runs(store)
     done = {} if full else saved
     pending = _pending(modules, done, through_run)
     # The runs are listed first, so that a pull seen as finished has all its pages in view.

@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dealmart.common import joins, key_filter
 from dealmart.common.scratch import materialize
 from dealmart.operators import pages
 
@@ -17,21 +19,26 @@ class Landed:
     rejected_responses: DataFrame
 
 
+def _save(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def land_pages(responses: DataFrame, folder: str) -> Landed:
     """Write the records in `responses` to a new folder, by module.
 
-    A first pass picks the responses to set aside from their ids alone. Spark broadcasts that list
-    while its files are small, so bodies stream from input to output without a shuffle.
+    A first pass picks the responses to set aside. Only their ids are joined, so the bodies stream
+    from input to output without a shuffle.
     """
-    read = responses.sparkSession.read
-    set_aside = pages.set_aside(materialize(pages.with_defects(responses)))
-    set_aside.write.parquet(f"{folder}/rejected_responses")
-    set_aside = read.schema(set_aside.schema).parquet(f"{folder}/rejected_responses")
-
-    counted = responses.join(set_aside, "response_id", "left_anti")
-    elements = pages.elements(counted).selectExpr("*", "IF(id IS NULL, 'no_id', 'landed') AS status")
-    elements.write.partitionBy("status", "module").parquet(f"{folder}/elements")
-    written = read.schema(elements.schema).parquet(f"{folder}/elements")
+    checked = materialize(pages.with_defects(responses))
+    set_aside = _save(pages.set_aside(checked), f"{folder}/rejected_responses")
+    their_ids = set_aside.select("response_id")
+    counted = key_filter.without(responses, their_ids, joins.measure(their_ids))
+
+    status = F.expr("IF(id IS NULL, 'no_id', 'landed')")
+    elements = pages.elements(counted).withColumn("status", status)
+    # Spark reads a partition that is named by the empty text back as null.
+    written = _save(elements, f"{folder}/elements", "status", "module").fillna({"module": ""})
     return Landed(
         records=written.where("status = 'landed'").selectExpr(*pages.LANDED_COLUMNS),
         rejected_elements=written.where("status = 'no_id'").selectExpr(*pages.LANDED_COLUMNS),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dealmart.common import files
 from dealmart.operators import snapshots
-from dealmart.plans.extract import extract, last_merged_runs
+from dealmart.plans.extract import extract, finished_runs, last_merged_runs
 from dealmart.plans.snapshot import snapshot_date, take_snapshot
 from dealmart.plans.views import build_views, register
 from dealmart.sources.feeds import Feeds
@@ -93,8 +93,10 @@ def work_off_backlog(store: Store, feeds: Feeds) -> list[str]:
     ]
     dates = sorted(day for _, day in days)
     if days:
-        records = store.records.read()
-        positions = snapshots.freeze_after_runs(records, feeds.changes, feeds.deletions, days)
+        done = finished_runs(store).get("Deals")
+        pending = F.lit(True) if done is None else F.col("run_id") > done
+        changes, deletions = feeds.changes.where(pending), feeds.deletions.where(pending)
+        positions = snapshots.freeze_after_runs(store.records.read(), changes, deletions, days)
         store.snapshots.replace_partitions(positions, dates)
     extract(store, feeds)
     return dates

@@ -1,21 +1,19 @@
-"""Analyses and models that go beyond the dashboard's fixed figures."""
-
-from datetime import date
+"""Analyses of deals that go beyond the dashboard's fixed figures."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmart.models import activity, forecast, win_chance, win_model
 from dealmart.operators import (
-    accounts,
     bookings,
     deal_sizes,
     history,
-    leads,
     reps,
     snapshots,
     typed,
+    versions,
+    win_rates,
 )
 from dealmart.queries import inputs
+from dealmart.sources.feeds import Feeds
 
 
 def bookings_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,18 +36,6 @@ def deal_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return deal_sizes.percentiles(inputs.deals(spark, data_dir, *deal_sizes.DEAL_COLUMNS))
 
 
-def industry_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Won revenue per industry of the customer."""
-    deals = inputs.deals(spark, data_dir, *accounts.DEAL_COLUMNS)
-    return accounts.industry_mix(deals, inputs.accounts(spark, data_dir, "id", "industry"))
-
-
-def top_accounts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The customers with the most won revenue."""
-    deals = inputs.deals(spark, data_dir, *accounts.DEAL_COLUMNS)
-    return accounts.top_accounts(deals, inputs.accounts(spark, data_dir, "id", "account_name"), n)
-
-
 def stage_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days deals stay in each stage."""
     rows = inputs.history(spark, data_dir, "deal_id", "stage_raw", "stage_duration_days")
@@ -68,18 +54,6 @@ def resolve_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     return reps.resolve_owner(deals, typed.users(inputs.users(spark, data_dir)))
 
 
-def lead_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leads, conversions and won revenue per lead source."""
-    rows = inputs.leads(spark, data_dir, "lead_source", "is_converted", "converted_deal_id")
-    return leads.conversion(rows, inputs.deals(spark, data_dir, "id", "is_won", "amount_inr"))
-
-
-def lead_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's new leads, and how many of them converted how fast."""
-    columns = ("created_month", "created_time", "is_converted", "converted_date")
-    return leads.cohorts(inputs.leads(spark, data_dir, *columns))
-
-
 def snapshot_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed among the open deals from each captured day to the next."""
     return snapshots.movement(inputs.snapshots(spark, data_dir))
@@ -91,26 +65,23 @@ def snapshot_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.outcomes(inputs.snapshots(spark, data_dir), deals)
 
 
-def stage_win_chance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a deal in each stage ends up won, going by recorded moves."""
-    return win_chance.by_stage(inputs.history(spark, data_dir, "stage_raw", "moved_to"))
+def open_deal_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each open deal's days in its stage and slipped closing dates, to find the stalled ones."""
+    return snapshots.ageing(inputs.snapshots(spark, data_dir))
 
 
-def deal_win_model(spark: SparkSession, data_dir: str, train_before: str = "2025-04-01") -> DataFrame:
-    """A win score for open and recently closed deals, learned from earlier ones."""
-    deals = inputs.deals(spark, data_dir, *win_model.DEAL_COLUMNS)
-    return win_model.score_deals(deals, date.fromisoformat(train_before))
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probabilities that reps stated, against how often those deals were won."""
+    deals = inputs.deals(spark, data_dir, "id", "is_open", "is_won")
+    return win_rates.calibration(inputs.snapshots(spark, data_dir), deals)
 
 
-def bookings_forecast(spark: SparkSession, data_dir: str, fiscal_year: str = "FY2025-26") -> DataFrame:
-    """A fiscal year's bookings per month as forecast from earlier years, beside the actual ones."""
-    deals = inputs.deals(spark, data_dir, *forecast.DEAL_COLUMNS)
-    return forecast.fiscal_year_forecast(deals, fiscal_year)
+def win_rates_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rates with their uncertainty, by business line, source, type and trial status."""
+    return win_rates.by_segment(inputs.deals(spark, data_dir, *win_rates.DEAL_COLUMNS))
 
 
-def rep_activity_indicators(spark: SparkSession, data_dir: str, horizon_months: int = 3) -> DataFrame:
-    """Whether logged tasks, calls and events predict a rep's wins in the following months."""
-    columns = ("activity_type", "owner_name", "created_time", "activity_date")
-    deals = inputs.deals(spark, data_dir, "owner_name", "is_won", "closing_date")
-    logged = inputs.activities(spark, data_dir, *columns)
-    return activity.leading_indicators(logged, deals, horizon_months)
+def deal_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deal's successive states, with the runs between which each one held."""
+    feeds = Feeds(spark, data_dir)
+    return versions.deal_states(inputs.records(spark, data_dir), feeds.changes, feeds.deletions)

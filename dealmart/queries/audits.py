@@ -8,11 +8,14 @@ from dealmart.operators import (
     inventory,
     leads,
     links,
+    pages,
+    people,
     reps,
     snapshots,
     sync,
     versions,
 )
+from dealmart.plans.delivery import Delivery
 from dealmart.queries import inputs
 from dealmart.sources.feeds import Feeds
 
@@ -133,6 +136,23 @@ def audit_stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.stale_overwrites(inputs.records(spark, data_dir), changes)
 
 
+def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of the stored records an extract would fill, edit or clear."""
+    changes = Delivery.of_changes(Feeds(spark, data_dir).changes)
+    return versions.field_changes(changes.named_in(inputs.records(spark, data_dir)), changes.rows)
+
+
+def audit_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads and contacts that repeat a person, each with the record to keep instead."""
+    contacts = inputs.contacts(spark, data_dir, *people.CONTACT_COLUMNS)
+    return people.duplicates(inputs.leads(spark, data_dir, *people.LEAD_COLUMNS), contacts)
+
+
+def audit_pull_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retries, rate limits, errors and cut-off answers of the source, per module and day."""
+    return pages.health(Feeds(spark, data_dir).responses)
+
+
 def audit_unusable_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows that an extract leaves out, by module and reason."""
     feeds = Feeds(spark, data_dir)

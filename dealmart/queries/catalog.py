@@ -6,14 +6,38 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dealmart.errors import InvalidRequestError, choose
-from dealmart.queries import analyses, audits, ingestion, reports, serving, streams, views
+from dealmart.queries import (
+    analyses,
+    audits,
+    customers,
+    demand,
+    ingestion,
+    predictions,
+    reports,
+    serving,
+    streams,
+    views,
+)
+
+_MODULES = (
+    views,
+    reports,
+    audits,
+    analyses,
+    customers,
+    demand,
+    predictions,
+    ingestion,
+    serving,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules, by name."""
     return {
         name: function
-        for module in (views, reports, audits, analyses, ingestion, serving, streams)
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

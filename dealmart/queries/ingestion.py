@@ -9,7 +9,7 @@ from dealmart.common import frames
 from dealmart.common.scratch import scratch_folder
 from dealmart.config import MODULES
 from dealmart.operators import chains, inventory, snapshots, sync
-from dealmart.plans import extract, landing, refresh, snapshot
+from dealmart.plans import extract, landing, refresh, snapshot, views
 from dealmart.queries import inputs
 from dealmart.sources.feeds import Feeds
 from dealmart.sources.store import Store
@@ -56,6 +56,23 @@ def extract_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.stack(_holdings(stopped, "stopped"), _holdings(resumed, "resumed"))
 
 
+def compact_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records after an extract whose patch is then folded into the table."""
+    store = Store.trial(spark, data_dir)
+    extract.extract(store, Feeds(spark, data_dir))
+    store.records.compact()
+    return store.records.read()
+
+
+def materialize_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings per fiscal year, from a materialized deals view kept current through an extract."""
+    store = Store.trial(spark, data_dir)
+    views.materialize(store, ["v_deals"])
+    extract.extract(store, Feeds(spark, data_dir), ["Deals"])
+    views.refresh_materialized(store)
+    return views.view(store, "v_bookings_fiscal")
+
+
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users after their latest pulled versions are stored."""
     store = Store.trial(spark, data_dir)

@@ -16,6 +16,8 @@ FROM (
     FROM (
         SELECT content FROM payload_members
         UNION SELECT modified_time FROM crm_records
+        UNION SELECT extracted_at FROM crm_records
+        UNION SELECT received_at FROM api_pages
         UNION SELECT watermark FROM sync_state
     )
 )

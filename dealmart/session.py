@@ -3,17 +3,17 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on any of these; they tune speed and how ad hoc SQL shows times.
-DEFAULT_SETTINGS = {
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lets a merge hash the changed keys instead of sorting the stored payloads.
+    # Lets a join hash the changed keys instead of sorting the stored payloads.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a larger method, and the whole deals view would be one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets a task write all modules at once instead of sorting its rows by module first.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -21,17 +21,23 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Noting the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings` win over the defaults above."""
-    conf = SparkConf().setAppName("dealmart")
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session. `settings` and the cluster's own win over `SQL_DEFAULTS`."""
+    builder = SparkSession.builder.appName("dealmart")
+    spark = builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for key in SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, SQL_DEFAULTS[key])
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

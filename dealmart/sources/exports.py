@@ -41,11 +41,14 @@ _JSON_DIALECT = {**_TIME_FORMATS, "encoding": "UTF-8", "ignoreNullFields": False
 DATASET_OF_ROW = "element_at(split(_metadata.file_path, '/'), -3)"
 
 
-def json_lines(rows: DataFrame) -> Iterator[str]:
-    """The rows as JSON text for a terminal or a pipe, fetched one partition at a time."""
+def json_lines(rows: DataFrame, few: bool = False) -> Iterator[str]:
+    """The rows as JSON text for a terminal or a pipe, fetched one partition at a time.
+
+    Rows that a limit keeps `few` are fetched at once, which lets Spark stop scanning early.
+    """
     options = {name: str(value) for name, value in _JSON_DIALECT.items()}
     lines = rows.select(F.to_json(F.struct("*"), options))
-    return (line for (line,) in lines.toLocalIterator())
+    return (line for (line,) in (lines.collect() if few else lines.toLocalIterator()))
 
 
 class ExportFolder:

@@ -13,7 +13,8 @@ from tests.tables import data_folder, deletion, pull
 IDS = ["1", "2", "3", "4", "5", "6", "7", "10", "01", "1 ", "", "é", "é"]
 TEXTS = [None, "", " ", "NULL", "a", "A", " a", 'say "hi", bye', "x\r\ny", "b\\", "ü🚀", 101, True]
 STAGES = [*STAGE_ORDER, *["Closed Won"] * 8, "Demo", "closed won", "", None]
-NUMBERS = [None, 0, 1, -3, 50.5, 99_999.99, 100_000, 1e6, 12_345_678.9, "7", "2.50", "n/a", "", " 1"]
+NUMBERS = [None, 0, 1, -3, 50.5, 99_999.99, 100_000, 1e6, 12_345_678.9]
+NUMBERS += ["7", "2.50", "n/a", "", " 1"]
 TIMES = [
     None,
     "",
@@ -135,8 +136,9 @@ def _snapshots(rng):
 
 
 def _body(rng, tokens):
+    no_records = [{}, None, 3, "x", []]
     elements = [
-        rng.choice([{"id": rng.choice([*IDS, 7, None]), **_fields(rng)}] * 6 + [{}, None, 3, "x", []])
+        rng.choice([{"id": rng.choice([*IDS, 7, None]), **_fields(rng)}] * 6 + no_records)
         for _ in range(rng.choice([0, 1, 2, 2, 3, 3]))
     ]
     info = {
@@ -171,12 +173,13 @@ def tables(seed):
     """All ten tables, as lists of rows."""
     rng = random.Random(seed)
     days = {1: "2026-05-02", 2: "2026-05-03", 3: "2026-05-04", 5: "2026-05-03", 9: "2026-05-01"}
+    declared = {**FIELDS, "flag": ["Converted__s"], None: ["Stage", "Unused"]}
     return {
         "crm_records": _records(rng),
         "crm_users": [{"id": k, "payload": _payload(rng), "extracted_at": "old"} for k in IDS[:6]],
         "sync_state": [
-            {"module": module, "watermark": rng.choice(TIMES), "records_seen": rng.choice([None, 3])}
-            for module in (*MODULES[1:], "deals")
+            {"module": name, "watermark": rng.choice(TIMES), "records_seen": rng.choice([None, 3])}
+            for name in (*MODULES[1:], "deals")
         ],
         "deal_snapshots": _snapshots(rng),
         "change_feed": _with_repeats(rng, _changes(rng)),
@@ -201,7 +204,7 @@ def tables(seed):
         "field_catalog": [
             {"module": module, "api_name": name, "field_no": rng.randint(48, 52), "data_type": kind}
             for module in ("Deals", "Leads", "Notes", "deals")
-            for kind, names in {**FIELDS, "flag": ["Converted__s"], None: ["Stage", "Unused"]}.items()
+            for kind, names in declared.items()
             for name in names[:3]
         ],
     }

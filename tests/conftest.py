@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import awkward
+from tests import awkward, business
 from tests.tables import data_folder
 
 
@@ -63,6 +63,11 @@ def awkward_dir(tmp_path_factory):
     return awkward.write(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def business_dir(tmp_path_factory):
+    return business.write(tmp_path_factory.mktemp("business"), seed=1)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("empty"))

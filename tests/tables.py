@@ -96,7 +96,8 @@ def connect(folder):
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(folder) / f"{name}.parquet"
-        connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {name} AS FROM '{pattern}'")
     return connection
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from dealmart import Store
 from dealmart.cli import main
+from dealmart.session import SQL_DEFAULTS, build_session
 from tests.tables import change, land, pull, rows_of
 
 
@@ -46,6 +47,15 @@ def test_a_working_day(dealmart, spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/saved"), "id") == [("1",), ("2",)]
 
 
+def test_upkeep_changes_no_answer(dealmart, tmp_path):
+    dealmart("extract")
+    dealmart("materialize", "v_deals")
+    land(tmp_path / "feeds", change_feed=[change("Deals", "2", 2, Stage="Closed Lost")])
+    for command in ("extract", "views", "compact", "views"):
+        dealmart(command)
+        assert dealmart("sql", "select sum(is_lost) as lost from v_deals") == [{"lost": 1}]
+
+
 def test_a_stream_fills_the_store(dealmart, spark, tmp_path):
     dealmart("stream", "ingest", "--files", "1")
     assert rows_of(Store(spark, tmp_path / "store").records.read(), "id") == [("1",), ("2",)]
@@ -66,3 +76,14 @@ def test_a_stream_fills_the_store(dealmart, spark, tmp_path):
 def test_mistakes_end_with_a_message_and_no_write(dealmart, tmp_path, arguments, message):
     assert message in dealmart(*arguments, status=1)
     assert not Path(tmp_path / "store").exists()
+
+
+def test_session_defaults_give_way_to_settings_that_are_already_made(spark):
+    before = spark.conf.getAll
+    try:
+        settings = build_session().conf
+        assert settings.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+        assert settings.get("spark.sql.parquet.compression.codec") == "zstd"
+    finally:
+        for key in SQL_DEFAULTS.keys() - before.keys():
+            spark.conf.unset(key)

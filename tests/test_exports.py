@@ -98,7 +98,8 @@ def test_the_json_bundle_keeps_order_and_nulls(spark, awkward_dir, target, many_
     }
     for name, query in ordered.items():
         assert bundle[name] == [row.asDict() for row in query(spark, awkward_dir).collect()]
-    assert {tuple(row) for row in bundle["v_deals"]} == {tuple(views.view(store, "v_deals").columns)}
+    deal_columns = tuple(views.view(store, "v_deals").columns)
+    assert {tuple(row) for row in bundle["v_deals"]} == {deal_columns}
     (meta,) = bundle["meta"]
     assert meta["row_counts"] == dict(views.row_counts(store).collect())
     assert (meta["currency"], meta["fiscal_year"]) == ("INR", "April-March")

@@ -30,7 +30,9 @@ STATE = ("module", "id", "payload", "extracted_at", "is_deleted")
 
 def replay_row_by_row(tables):
     held = {(row["module"], row["id"]): dict(row) for row in tables["crm_records"]}
-    events = [((row["run_id"], 0, row["page_no"], row["pos"]), row) for row in tables["change_feed"]]
+    events = [
+        ((row["run_id"], 0, row["page_no"], row["pos"]), row) for row in tables["change_feed"]
+    ]
     events += [((row["run_id"], 1), row) for row in tables["deleted_feed"]]
     for _, row in sorted(events, key=lambda event: event[0]):
         key = (row["module"], row["id"])
@@ -139,7 +141,9 @@ def test_a_later_extract_reads_only_new_runs_and_writes_only_their_records(spark
 
 def test_an_unfinished_pull_lands_its_pages_but_earns_no_watermark(spark, tmp_path):
     folder = data_folder(
-        tmp_path, change_feed=[change("Deals", "1", 1)], sync_runs=[pull("Deals", 1, finished=False)]
+        tmp_path,
+        change_feed=[change("Deals", "1", 1)],
+        sync_runs=[pull("Deals", 1, finished=False)],
     )
     run(spark, folder)
     assert rows_of(Store(spark, folder).records.read(), "id") == [("1",)]
@@ -197,7 +201,10 @@ def test_tombstones_only_set_flags(spark, small):
     store = Store(spark, small)
     before = rows_of(store.records.read().drop("is_deleted"))
     outcomes = job.apply_tombstones(store, Feeds(spark, small).deletions)
-    assert rows_of(outcomes, "id", "outcome") == [("binned", "flagged"), ("never landed", "unknown")]
+    assert rows_of(outcomes, "id", "outcome") == [
+        ("binned", "flagged"),
+        ("never landed", "unknown"),
+    ]
     after = store.reopen().records.read()
     assert rows_of(after.drop("is_deleted")) == before
     assert rows_of(after.where("is_deleted = 1"), "module", "id") == [

@@ -9,7 +9,7 @@ import pytest
 
 from dealmart.errors import InvalidRequestError
 from dealmart.models import activity, forecast, win_chance, win_model
-from dealmart.queries import analyses, inputs
+from dealmart.queries import inputs, predictions
 from tests.tables import assert_same_rows, frame, rows_of
 
 WON, LOST = "Closed Won", "Closed Lost"
@@ -32,7 +32,8 @@ def chances_by_walking(moves):
 def test_win_chance_of_stored_history(spark, request, data):
     folder = request.getfixturevalue(data)
     moves = inputs.history(spark, folder, "stage_raw", "moved_to").collect()
-    assert_same_rows(analyses.stage_win_chance(spark, folder).collect(), chances_by_walking(moves))
+    chances = predictions.stage_win_chance(spark, folder).collect()
+    assert_same_rows(chances, chances_by_walking(moves))
 
 
 @pytest.mark.parametrize("max_direct_stages", [win_chance.MAX_DIRECT_STAGES, 0])
@@ -62,7 +63,7 @@ def test_the_win_model_beats_the_lead_source_rate_on_held_out_deals(spark, sampl
     held_out = [row for row in closed if row.closing_date >= CUT]
     rates = [np.mean(outcomes.get(row.lead_source, overall)) for row in held_out]
 
-    scored = {row.deal_id: row for row in analyses.deal_win_model(spark, sample_dir).collect()}
+    scored = {row.deal_id: row for row in predictions.deal_win_model(spark, sample_dir).collect()}
     expected = {row.id: None for row in deals if row.is_open} | {r.id: r.is_won for r in held_out}
     assert {deal_id: row.is_won for deal_id, row in scored.items()} == expected
     truth = [row.is_won for row in held_out]
@@ -83,7 +84,8 @@ def test_scores_cover_odd_inputs_and_ignore_held_out_outcomes(spark):
     early = date(2025, 3, 31)
     training = [(f"t{n}", int(n % 10 < 8), 0, early, 1e5, "good") for n in range(100)]
     training += [(f"u{n}", int(n % 10 < 2), 0, early, 1e5, None) for n in range(100)]
-    cases = {"good": 1e5, None: 1e5, "unseen": 1e5, "negative": -1.0, "unpriced": None, "huge": 1e300}
+    cases = {"good": 1e5, None: 1e5, "unseen": 1e5}
+    cases |= {"negative": -1.0, "unpriced": None, "huge": 1e300}
     open_deals = [(str(source), 0, 1, None, value, source) for source, value in cases.items()]
     left_out = [("undated", 1, 0, None, 1e5, "good"), ("no stage", None, None, CUT, 1e5, "good")]
     first, second = (
@@ -108,8 +110,9 @@ def forecast_of(spark, bookings):
 
 
 def steady_business(first_year):
+    season = {4: 5}
     return {
-        date(year, month, 15): 1000.0 * 1.2 ** (year - (month < 4) - 2025) * (5 if month == 4 else 1)
+        date(year, month, 15): 1000.0 * 1.2 ** (year - (month < 4) - 2025) * season.get(month, 1)
         for year in range(first_year, 2027)
         for month in range(1, 13)
     }
@@ -138,7 +141,7 @@ def test_the_forecast_is_zero_without_positive_history(spark, bookings):
 
 def error_against_repeating_last_year(spark, folder):
     this_year, last_year = (
-        np.array([row[1:] for row in rows_of(analyses.bookings_forecast(spark, folder, year))])
+        np.array([row[1:] for row in rows_of(predictions.bookings_forecast(spark, folder, year))])
         for year in ("FY2025-26", "FY2024-25")
     )
     actual, predicted = this_year.T
@@ -155,7 +158,7 @@ def test_with_a_hundred_deals_a_year_the_forecast_is_not_much_worse(spark, sampl
 
 def test_the_fiscal_year_must_be_a_label(spark, sample_dir):
     with pytest.raises(InvalidRequestError):
-        analyses.bookings_forecast(spark, sample_dir, "FY2025-27")
+        predictions.bookings_forecast(spark, sample_dir, "FY2025-27")
 
 
 def verdicts(spark, reps, calls_pay_off):
@@ -166,7 +169,9 @@ def verdicts(spark, reps, calls_pay_off):
         for month in range(24):
             size = (1 + rep % 6) * (2 if month % 12 == 3 else 1)
             day, later = (date(2024 + m // 12, m % 12 + 1, 10) for m in (month, month + 1))
-            tasks, calls, wins = (sum(rng.random() < 0.25 for _ in range(4 * size)) for _ in range(3))
+            tasks, calls, wins = (
+                sum(rng.random() < 0.25 for _ in range(4 * size)) for _ in range(3)
+            )
             wins += sum(rng.random() < 0.5 for _ in range(calls)) if calls_pay_off else 0
             logged += [("Tasks", f"rep {rep}", None, day)] * tasks
             logged += [("Calls", f"rep {rep}", datetime(day.year, day.month, 10), None)] * calls
@@ -202,9 +207,8 @@ def test_a_handful_of_reps_gives_no_verdict(spark):
 
 
 def test_indicators_of_stored_activities_add_up(spark, sample_dir):
-    counts = dict(
-        analyses.rep_activity_indicators(spark, sample_dir).select("indicator", "activities").collect()
-    )
+    indicators = predictions.rep_activity_indicators(spark, sample_dir)
+    counts = dict(indicators.select("indicator", "activities").collect())
     usable = inputs.activities(spark, sample_dir).where(
         "owner_name IS NOT NULL AND coalesce(created_time, activity_date) IS NOT NULL"
     )

@@ -17,7 +17,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def rows():
     rng = random.Random(4)
     groups = ["hot"] * 30 + [None] * 8 + [f"small {n}" for n in range(22)]
-    return [(rng.choice(groups), place, rng.randint(0, 5)) for place in rng.sample(range(9999), 900)]
+    places = rng.sample(range(9999), 900)
+    return [(rng.choice(groups), place, rng.randint(0, 5)) for place in places]
 
 
 def in_groups(rows):

@@ -63,6 +63,13 @@ def test_whatever_is_no_record_is_set_aside(spark, tmp_path):
     ]
 
 
+def test_odd_module_names_survive_as_folder_names(spark, tmp_path):
+    modules = ["", " ", "007", "a/b=c", "Deals", "deals"]
+    rows = [(n, n, module, None, 200, body([{"id": "1"}]), "") for n, module in enumerate(modules)]
+    landed = land_pages(frame(spark, rows, API_PAGES), str(tmp_path))
+    assert rows_of(landed.records, "response_id", "module") == list(enumerate(modules))
+
+
 def test_long_and_short_chains_side_by_side(spark):
     long = chains.SHORT_PULL_TOKENS + 44
     rows = [

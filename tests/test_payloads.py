@@ -42,7 +42,8 @@ def test_a_cut_off_payload_gives_none_of_its_fields(spark):
 
 def test_text_is_unescaped_and_other_values_stay_as_written(spark):
     unescaped = {'"\\u00fc\\n"': "ü\n", '""': "", '" a "': " a ", '"1.50"': "1.50", '"[x"': "[x"}
-    written = ["101", "true", "1.50", "12345678.9", "1e5", "-0", "0", '{"b": [1, 2.50, "}"]}', "[ ]"]
+    written = ["101", "true", "1.50", "12345678.9", "1e5", "-0", "0"]
+    written += ['{"b": [1, 2.50, "}"]}', "[ ]"]
     expected = {**unescaped, "null": None, **{value: value for value in written}}
     assert read_members(spark, payloads.text("A"), expected) == expected
 
@@ -71,7 +72,8 @@ def test_a_bad_lookup_spoils_no_other_field(spark):
 
 
 def test_numbers_must_be_spelled_as_in_json(spark):
-    junk = ['""', '" 1"', '"1\\n"', '"+1"', '"01"', '"1."', '".5"', '"1d"', '"NaN"', '"1,25"', "true"]
+    junk = ['""', '" 1"', '"1\\n"', '"+1"', '"01"', '"1."', '".5"']
+    junk += ['"1d"', '"NaN"', '"1,25"', "true"]
     expected = {"50": 50.0, "-2.5e3": -2500.0, '"7.25"': 7.25, "12345678.9": 12345678.9}
     expected |= dict.fromkeys(junk)
     assert read_members(spark, payloads.number("A"), expected) == expected
@@ -105,12 +107,9 @@ def test_fiscal_years_turn_in_april(spark):
     labels = frame(spark, [(day,) for day in days], "day date").selectExpr(
         "day", calendar.fiscal_year("day"), calendar.fiscal_month("day")
     )
-    assert {day: tuple(rest) for day, *rest in labels.collect()} == dict(
-        zip(
-            days,
-            [("FY2024-25", 12), ("FY2025-26", 1), ("FY1999-00", 4), ("FY2008-09", 10), (None, None)],
-        )
-    )
+    known = [("FY2024-25", 12), ("FY2025-26", 1), ("FY1999-00", 4), ("FY2008-09", 10)]
+    expected = dict(zip(days, [*known, (None, None)]))
+    assert {day: tuple(rest) for day, *rest in labels.collect()} == expected
 
 
 def test_stages_and_outcomes(spark):

@@ -16,11 +16,22 @@ SQL_TYPES = {
     "timestamp": "TIMESTAMP",
 }
 
+# Queries on subscriptions, costs and repeated states, which the awkward tables hardly have.
+BUSINESS_QUERIES = [
+    "account_retention",
+    "account_tiers",
+    "audit_field_changes",
+    "campaign_budgets",
+    "deal_state_history",
+    "marketing_cost_per_lead",
+    "recurring_revenue_bridge",
+    "renewal_outcomes",
+    "typed_marketing_expense",
+    "win_rates_by_segment",
+]
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & crosscheck.names()))
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_equals_its_sql(spark, request, data, name):
-    folder = request.getfixturevalue(data)
+
+def assert_equals_sql(spark, name, folder):
     result = QUERIES[name](spark, folder)
     with connect(folder) as connection:
         expected = connection.sql(crosscheck.statement(name))
@@ -29,6 +40,17 @@ def test_query_equals_its_sql(spark, request, data, name):
         assert_same_rows(result.collect(), expected.fetchall())
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & crosscheck.names()))
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_equals_its_sql(spark, request, data, name):
+    assert_equals_sql(spark, name, request.getfixturevalue(data))
+
+
+@pytest.mark.parametrize("name", BUSINESS_QUERIES)
+def test_query_equals_its_sql_for_a_busy_business(spark, business_dir, name):
+    assert_equals_sql(spark, name, business_dir)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - crosscheck.names()))
 def test_the_other_queries_cope_with_empty_tables(spark, empty_dir, name):
     fixed_sizes = {

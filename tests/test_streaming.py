@@ -106,6 +106,7 @@ def test_a_late_version_corrects_the_logged_change_after_it(spark, tmp_path):
         crm_records=[deal("1", "Prospects", is_deleted=1)],
         change_feed=[change("Deals", "1", 10, Stage="Trial")],
     )
-    assert work_off(spark, "stream_stage_changes", folder) == [(10, 1, 1, "1", "Prospects", "Trial")]
+    move = ("1", "Prospects", "Trial")
+    assert work_off(spark, "stream_stage_changes", folder) == [(10, 1, 1, *move)]
     land(folder, change_feed=[change("Deals", "1", 9, Stage="Trial")])
-    assert work_off(spark, "stream_stage_changes", folder) == [(9, 1, 1, "1", "Prospects", "Trial")]
+    assert work_off(spark, "stream_stage_changes", folder) == [(9, 1, 1, *move)]

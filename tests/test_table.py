@@ -57,7 +57,8 @@ def test_a_table_can_be_rewritten_from_itself_and_no_file_changes(open_table, tm
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(open_table):
-    failing = open_table().read().selectExpr("day", "IF(value = 3, raise_error('stop'), 0L) AS value")
+    stops_midway = "IF(value = 3, raise_error('stop'), 0L) AS value"
+    failing = open_table().read().selectExpr("day", stops_midway)
     with pytest.raises(PySparkException, match="stop"):
         open_table().replace_partitions(failing, ["01", "02", "03"])
     assert rows_of(open_table().read()) == [("01", 1), ("02", 2), ("03", 3)]
