@@ -1,7 +1,8 @@
 """Expressions that read JSON documents more strictly than `from_json` does by itself.
 
-Left alone, `from_json` ignores text after the first value and hands back the front part of a
-document that is cut off. Either would let a damaged record pass for a sound one.
+Left alone, `from_json` ignores text after the first value, hands back the front part of a document
+that is cut off, and reads on after a syntax error inside a member. Each would let a damaged
+record pass for a sound one.
 """
 
 from collections.abc import Collection, Mapping
@@ -13,7 +14,12 @@ from dealmart.functions.sql import identifier, literal
 ALL_MEMBERS = "map<string, string>"
 
 _END_MARK = "__end_of_document__"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_PAIR = "__document_and_mark__"
+_STRICT = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'trouble'
+)"""
 
 
 def members_schema(members: Mapping[str, str]) -> str:
@@ -30,14 +36,23 @@ def member(document: str, path: str) -> str:
 def parse(source: str, schema: str, text_paths: Collection[str] = ()) -> str:
     """An array of one element: the parsed document, or null unless all of it is one JSON object.
 
-    The text is parsed as `[<source>, <end mark>]`, and is sound only if the parser gets through
-    exactly one value to the mark. The members at `text_paths` keep their written spelling.
+    The members at `text_paths` keep their written spelling. Trouble with a member may be a syntax
+    error or merely a wrong type; only such a rare document is read again to tell the two apart.
     """
-    tail = literal(f',{{"{_END_MARK}":""}}]')
-    marked = f"from_json(concat('[', {source}, {tail}), {literal(f'array<{schema}>')}, {_STRICT})"
-    is_sound = f"size(pair) = 2 AND get(pair, 1)['{_END_MARK}'] IS NOT NULL"
-    document = _as_written("get(pair, 0)", source, schema, text_paths)
-    return f"transform(array({marked}), pair -> IF({is_sound}, {document}, NULL))"
+    syntax_only = _parse_marked(source, members_schema({}))
+    is_sound = f"""
+        size(parsed.{_PAIR}) = 2 AND get(parsed.{_PAIR}, 1)['{_END_MARK}'] IS NOT NULL
+        AND (parsed.trouble IS NULL OR {syntax_only}.trouble IS NULL)"""
+    document = _as_written(f"get(parsed.{_PAIR}, 0)", source, schema, text_paths)
+    parsed = _parse_marked(source, schema)
+    return f"transform(array({parsed}), parsed -> IF({is_sound}, {document}, NULL))"
+
+
+def _parse_marked(source: str, schema: str) -> str:
+    """Parse the pair `[<source>, <end mark>]`. Only after one whole value is the mark reached."""
+    head, tail = literal(f'{{"{_PAIR}":['), literal(f',{{"{_END_MARK}":""}}]}}')
+    columns = literal(f"{_PAIR} array<{schema}>, trouble string")
+    return f"from_json(concat({head}, {source}, {tail}), {columns}, {_STRICT})"
 
 
 def _as_written(document: str, source: str, schema: str, text_paths: Collection[str]) -> str:

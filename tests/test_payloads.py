@@ -1,6 +1,7 @@
 """How payload fields read. The corrupted texts here are made up for the tests."""
 
 import json
+import random
 from datetime import date, datetime
 
 import pytest
@@ -35,6 +36,51 @@ def test_only_a_whole_object_is_well_formed(spark):
         assert {row.payload for row in parsed.select("payload").collect()} == set(good)
 
 
+def damaged_payloads(count):
+    """Sound payloads in which up to three characters are inserted, dropped or replaced."""
+    rng = random.Random(1)
+    sound = [
+        '{"A":"x y","B":{"id":"1","name":"n"},"C":[1,{"k":2.50}]}',
+        '{"C":null,"A":"q\\"\\u00e9","B":{"z":[1],"id":7.10,"name":null}}',
+        '{"B":"s","A":{"id":1e2}}',
+        '{"B":[{"id":1}],"A":true}',
+    ]
+    pieces = [*"{}[],:\"\\ \n\x0001-.ea'", "", "", "", "NaN", "null", ",{}", "/**/"]
+    for text in rng.choices(sound, k=count):
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(pieces) + text[at + rng.randint(0, 1) :]
+        yield text
+
+
+def strictly_parsed(text):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        document = json.loads(text, parse_constant=refuse, parse_float=str, parse_int=str)
+    except ValueError:
+        return None
+    return document if isinstance(document, dict) else None
+
+
+def test_damaged_payloads_read_as_a_strict_parser_reads_them(spark):
+    rows = frame(spark, [(text,) for text in set(damaged_payloads(60_000))], "payload string")
+    columns = {
+        "is_sound": payloads.stored("document IS NOT NULL"),
+        "a": payloads.text("A"),
+        "b_id": payloads.text("B.id"),
+    }
+    for text, is_sound, a, b_id in payloads.project(rows, columns, keep=["payload"]).collect():
+        document = strictly_parsed(text)
+        assert is_sound == (document is not None), text
+        if is_sound:
+            lookup = document["B"] if isinstance(document.get("B"), dict) else {}
+            for read, expected in [(a, document.get("A")), (b_id, lookup.get("id"))]:
+                is_json_text = isinstance(expected, dict | list | bool)
+                assert read in text if is_json_text else read == expected, text
+
+
 def test_a_cut_off_payload_gives_none_of_its_fields(spark):
     texts = ['{"A":"x","B":"cut', '{"A":"x"} trailing', '{"a":"x"}', '{"B":{"A":"x"}}']
     assert set(read_payloads(spark, payloads.text("A"), texts).values()) == {None}
