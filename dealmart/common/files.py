@@ -16,6 +16,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute and with its scheme, so that it means the same everywhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
@@ -36,10 +42,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values for which a folder has a partition `<column>=<value>`."""
-    parts = (name.partition("=") for name in list_names(spark, folder))
-    return [unquote(value) for name, _, value in parts if name == column]
+def partitions(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
+    """The paths of a folder's partitions `<column>=<value>`, by value."""
+    prefix = f"{column}="
+    names = (name for name in list_names(spark, folder) if name.startswith(prefix))
+    return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}
 
 
 def read_line(spark: SparkSession, path: str) -> str | None:

@@ -30,6 +30,7 @@ _INPUTS = {
 _HASH_SLOTS = 2**14
 # A normal prior on each weight. It holds rare categories near the overall win rate.
 _PRIOR_VARIANCE = 0.5
+_TOLERANCE = 1e-4
 
 
 def _features(inputs: DataFrame) -> DataFrame:
@@ -60,6 +61,7 @@ def score_deals(deals: DataFrame, train_before: date) -> DataFrame:
         weightCol="deals",
         regParam=1 / (_PRIOR_VARIANCE * seen),
         standardization=False,
+        tol=_TOLERANCE,
     ).fit(_features(cells.sortWithinPartitions(*cells.columns)))
     chance = vector_to_array("probability")[1]
     return model.transform(_features(scored)).select("deal_id", "is_won", chance.alias("win_score"))

@@ -18,14 +18,18 @@ def _known(rows: DataFrame) -> DataFrame:
 
 
 def _places(changes: DataFrame) -> DataFrame:
-    """A `fetched` row per place in a pull: a repeat counts once, an id at two places twice."""
-    places = changes.select("module", *merge.ARRIVAL).distinct()
-    return places.selectExpr(*_PULL, "true AS fetched")
+    """Counts that add up to the rows `fetched`: a repeat counts once, an id at two places twice.
+
+    Every 64 places of a page share a bit mask, which spares the shuffle a row for each place.
+    """
+    taken = F.expr("bigint(bit_count(bit_or(shiftleft(1L, int(pos & 63))))) AS fetched")
+    stretches = changes.groupBy(*_PULL, "page_no", F.shiftright("pos", 6)).agg(taken)
+    return stretches.select(*_PULL, "fetched")
 
 
-def last_finished_pulls(sync_runs: DataFrame) -> DataFrame:
-    """Of each known module, the latest pull that ran to its end."""
-    return frames.latest(_known(sync_runs).where("finished_at IS NOT NULL"), ["module"], ["run_id"])
+def finished_pulls(sync_runs: DataFrame) -> DataFrame:
+    """The pulls of known modules that ran to their end."""
+    return _known(sync_runs).where("finished_at IS NOT NULL")
 
 
 def advance_state(sync_state: DataFrame, sync_runs: DataFrame, change_feed: DataFrame) -> DataFrame:
@@ -33,17 +37,16 @@ def advance_state(sync_state: DataFrame, sync_runs: DataFrame, change_feed: Data
 
     The start, not the end: an edit made during the pull is then caught by the next one.
     """
-    one_per_known_module = last_finished_pulls(sync_runs)
     changes = change_feed.where(merge.is_usable_change())
-    of_those_pulls = changes.join(F.broadcast(one_per_known_module), _PULL, "left_semi")
     earned = (
-        frames.stack(one_per_known_module, _places(of_those_pulls))
+        frames.stack(finished_pulls(sync_runs), _places(changes))
         .groupBy(*_PULL)
         .agg(
             F.expr("max(finished_at) AS last_run_at"),
             F.expr("max(started_at) AS watermark"),
-            F.expr("count(fetched) AS records_seen"),
+            F.expr("coalesce(sum(fetched), 0) AS records_seen"),
         )
+        .where("last_run_at IS NOT NULL")
     )
     states = frames.stack(sync_state, earned)
     return frames.latest(states, ["module"], ["run_id"]).selectExpr(*sync_state.columns)
@@ -63,8 +66,11 @@ def merge_summary(
         after.where("is_deleted = 0").selectExpr("module", "true AS live"),
         newly_flagged.selectExpr("module", "true AS newly_deleted"),
     )
-    counts = (F.count(name).alias(name) for name in ("fetched", "live", "newly_deleted"))
-    return facts.groupBy("module").agg(*counts)
+    return facts.groupBy("module").agg(
+        F.expr("coalesce(sum(fetched), 0) AS fetched"),
+        F.count("live").alias("live"),
+        F.count("newly_deleted").alias("newly_deleted"),
+    )
 
 
 def delta_since_watermark(change_feed: DataFrame, sync_state: DataFrame) -> DataFrame:
@@ -140,7 +146,7 @@ def run_report(
         .groupBy("run_id", "module")
         .agg(
             F.max("finished").alias("finished"),
-            F.count("fetched").alias("fetched"),
+            F.expr("coalesce(sum(fetched), 0) AS fetched"),
             F.count_if("matched").alias("matched"),
             F.count_if("newly_deleted").alias("newly_deleted"),
             F.expr("coalesce(sum(live_change), 0) AS live_change"),

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.common import joins, key_filter
+from dealmart.common import joins
 from dealmart.functions.sql import is_in
 from dealmart.operators import merge
+from dealmart.sources.keyed_table import KeyedTable
 from dealmart.sources.schemas import RECORD_KEY
 
 
@@ -46,7 +47,6 @@ class Delivery:
             unusable_rows=unusable.size_rows if unusable else 0,
         )
 
-    def named_in(self, records: DataFrame) -> DataFrame:
-        """The records that these rows name. The files of other modules are not opened."""
-        of_modules = records.where(is_in("module", self.last_runs))
-        return key_filter.matching(of_modules, self.rows.selectExpr(*RECORD_KEY), self.size)
+    def named_in(self, records: KeyedTable) -> DataFrame:
+        """The stored records that these rows name. The files of other modules are not opened."""
+        return records.matching(self.rows, self.size).where(is_in("module", self.last_runs))

@@ -59,7 +59,7 @@ def export_csv(
 ) -> dict[str, str]:
     """Write the named views (default: all) as CSV; return where each one lies."""
     names = choose("view", names, views.view_names())
-    store.read_records()
+    store.require_records()
     aggregates = {name: of for name, of in views.DEAL_AGGREGATES.items() if name in names}
     tables = {name: views.view(store, name) for name in names if name not in aggregates}
     return _export(store, target.write_csv, tables, aggregates)

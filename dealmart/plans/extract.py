@@ -80,9 +80,9 @@ def update_sync_state(store: Store, sync_runs: DataFrame, change_feed: DataFrame
 
 def apply_tombstones(store: Store, deleted_feed: DataFrame) -> DataFrame:
     """Flag what the recycle-bin polls list, without any changes; return each id's outcome."""
-    records = store.read_records()
+    store.require_records()
     deletions = Delivery.of_deletions(deleted_feed)
-    listed = deletions.named_in(records)
+    listed = deletions.named_in(store.records)
     write_records(store, merge.flag_deleted(listed), deletions)
     return merge.tombstone_outcomes(listed, deleted_feed)
 
@@ -90,7 +90,7 @@ def apply_tombstones(store: Store, deleted_feed: DataFrame) -> DataFrame:
 def merge_newest_versions(store: Store, change_feed: DataFrame) -> None:
     """Merge changes by modification time, for a source that delivers versions out of order."""
     changes = Delivery.of_changes(change_feed)
-    altered = merge.merge_by_modification(changes.named_in(store.records.read()), changes.rows)
+    altered = merge.merge_by_modification(changes.named_in(store.records), changes.rows)
     write_records(store, altered, changes)
 
 
@@ -146,10 +146,10 @@ def extract(
         lambda: _extract_users(store, feeds, through_run),
         lambda: Delivery.of_changes(change_feed),
         lambda: Delivery.of_deletions(deleted_feed),
-        lambda: dict(sync.last_finished_pulls(sync_runs).select("module", "run_id").collect()),
+        lambda: dict(sync.finished_pulls(sync_runs).groupBy("module").max("run_id").collect()),
     )
 
-    listed = deletions.named_in(store.records.read())
+    listed = deletions.named_in(store.records)
     altered = merge.merge_by_arrival(listed, changes.rows, deletions.rows)
     written = write_records(store, altered, changes, deletions)
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.common import joins, key_filter
+from dealmart.common import joins
 from dealmart.common.scratch import materialize
 from dealmart.operators import pages
 
@@ -27,13 +27,13 @@ def _save(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
 def land_pages(responses: DataFrame, folder: str) -> Landed:
     """Write the records in `responses` to a new folder, by module.
 
-    A first pass picks the responses to set aside. Only their ids are joined, so the bodies stream
-    from input to output without a shuffle.
+    A first pass picks the responses to set aside. While their ids fit a broadcast, the bodies
+    stream from input to output without a shuffle.
     """
     checked = materialize(pages.with_defects(responses))
     set_aside = _save(pages.set_aside(checked), f"{folder}/rejected_responses")
-    their_ids = set_aside.select("response_id")
-    counted = key_filter.without(responses, their_ids, joins.measure(their_ids))
+    their_ids = joins.broadcast_if_small(set_aside.select("response_id"))
+    counted = responses.join(their_ids, "response_id", "left_anti")
 
     status = F.expr("IF(id IS NULL, 'no_id', 'landed')")
     elements = pages.elements(counted).withColumn("status", status)

@@ -1,6 +1,7 @@
 """The thirteen named views. They hold no data, so a changed definition needs no new extract."""
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,16 +65,17 @@ def view_rows(store: Store, name: str, limit: int = DEFAULT_ROW_LIMIT) -> DataFr
 
 def register(store: Store, names: Iterable[str]) -> dict[str, DataFrame]:
     """Make the named views queryable in the store's session, replacing earlier definitions."""
-    views = {name: view(store, name) for name in names}
-    for name, rows in views.items():
+    names = list(names)
+    views = concurrently(store.spark, *(partial(view, store, name) for name in names))
+    for name, rows in zip(names, views):
         rows.createOrReplaceTempView(name)
-    return views
+    return dict(zip(names, views))
 
 
 def materialize(store: Store, names: Iterable[str] | None = None) -> dict[str, str]:
     """Store the named record views (default: all) as Parquet; tell what each one needed."""
     names = choose("view over records", names, list(typed.RECORD_VIEWS))
-    store.read_records()
+    store.require_records()
     refreshes = (MaterializedView(store, name).refresh for name in names)
     return dict(zip(names, concurrently(store.spark, *refreshes)))
 
@@ -120,7 +122,7 @@ def row_counts(store: Store, deals: DataFrame | None = None) -> DataFrame:
 
 def build_views(store: Store) -> DataFrame:
     """Register all views and return their `row_count` and `column_count`."""
-    store.read_records()
+    store.require_records()
     store.snapshots.create_if_missing()
     refresh_materialized(store)
     widths = frames.constant_rows(

@@ -18,6 +18,7 @@ from dealmart.operators import (
 from dealmart.plans.delivery import Delivery
 from dealmart.queries import inputs
 from dealmart.sources.feeds import Feeds
+from dealmart.sources.store import Store
 
 
 def module_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +140,7 @@ def audit_stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields of the stored records an extract would fill, edit or clear."""
     changes = Delivery.of_changes(Feeds(spark, data_dir).changes)
-    return versions.field_changes(changes.named_in(inputs.records(spark, data_dir)), changes.rows)
+    return versions.field_changes(changes.named_in(Store(spark, data_dir).records), changes.rows)
 
 
 def audit_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,66 @@
+"""Bucketed Parquet folders, which a join on the bucket columns reads without a shuffle.
+
+Spark knows of buckets only through its catalog. A folder is therefore entered there as an external
+table just while it is opened or written; dropping such an entry leaves the files alone. Readers
+that do not join need no catalog, as the files are ordinary Parquet.
+"""
+
+import math
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from dealmart.common import files
+from dealmart.functions.sql import literal
+
+ROWS_PER_BUCKET = 250_000
+MAX_BUCKETS = 2**16
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    name = f"spark_catalog.default.dealmart_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A division of rows into `count` buckets by the hash of `columns`."""
+
+    columns: Sequence[str]
+    count: int
+
+    @classmethod
+    def for_rows(cls, columns: Sequence[str], row_count: int) -> "Buckets":
+        """The count is a power of two, so a table is divided anew only when it has doubled."""
+        needed = max(row_count / ROWS_PER_BUCKET, 1)
+        return cls(columns, min(2 ** math.ceil(math.log2(needed)), MAX_BUCKETS))
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each task holds one bucket."""
+        return rows.repartition(self.count, *self.columns)
+
+    def write(self, rows: DataFrame, folder: str, partition_by: str | None) -> None:
+        """Write rows that are already distributed to a new folder."""
+        spark = rows.sparkSession
+        writer = rows.write.bucketBy(self.count, *self.columns)
+        with _catalog_entry(spark) as name:
+            path = files.qualified(spark, folder)
+            writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=path)
+
+    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+        """The rows of a folder of bucket files."""
+        with _catalog_entry(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+                f"CLUSTERED BY ({', '.join(self.columns)}) INTO {self.count} BUCKETS "
+                f"LOCATION {literal(files.qualified(spark, folder))}"
+            )
+            return spark.table(name)

@@ -1,17 +1,21 @@
-"""A versioned table with one row per key, which takes changed rows without being rewritten.
+"""A versioned table with one row per key, which takes changed rows without being shuffled.
 
 An upsert writes only the rows that it is given, as a patch, and a read hides the older rows of
 those keys with a broadcast anti-join. Once the keys of all patches would outgrow a broadcast, the
-upsert rewrites the patched partitions instead. A read therefore never shuffles.
+patches are folded into the partitions that they touch. These are then bucketed by key, so that
+from there on even the largest upsert shuffles only its own rows.
 """
 
 from collections.abc import Collection, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealmart.common import files, frames, joins, key_filter
+from dealmart.common import files, frames, joins
+from dealmart.session import concurrently
+from dealmart.sources.buckets import Buckets
 from dealmart.sources.table import WHOLE_TABLE, WRITE, VersionedTable, version_of
 
 # More patches than this are combined into one, to keep the number of small files down.
@@ -32,15 +36,18 @@ class KeyedTable(VersionedTable):
     ):
         super().__init__(spark, folder, schema, partition_by, initial)
         self.key = list(key)
-
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        rows = super().read()
-        if not self.commit.patches:
-            return rows
-        patched_keys = self._rows_of(self.commit.patches).selectExpr(*self.key)
-        unpatched = rows.join(F.broadcast(patched_keys), self.key, "left_anti")
-        return self._newest(self.commit.patches).unionByName(unpatched)
+        self._bucket_key = [name for name in key if name != partition_by]
+
+    def matching(self, keys: DataFrame, size: joins.Size) -> DataFrame:
+        """The rows that `keys` names, perhaps repeatedly. `size` is what it measures at most."""
+        keys = keys.selectExpr(*self.key)
+        if size.fits_broadcast:
+            return self.read().join(F.broadcast(keys), self.key, "left_semi")
+        parts = [self._unpatched(partition) for partition in self.commit.writes]
+        if self.commit.initial:
+            parts.append(self._initial_rows())
+        rows = self._with_patches(frames.stack(*parts)) if parts else self.read()
+        return rows.join(keys.distinct(), self.key, "left_semi")
 
     def changed_since(self, version: int) -> DataFrame | None:
         """The current rows of all keys upserted after a version, and perhaps of a few more.
@@ -51,9 +58,7 @@ class KeyedTable(VersionedTable):
         if rewritten or version > self.commit.version:
             return None
         patches = [write for write in self.commit.patches if version_of(write) > version]
-        if not patches:
-            return frames.no_rows(self.spark, self.schema)
-        return self._newest(patches)
+        return self._newest(patches) if patches else frames.no_rows(self.spark, self.schema)
 
     def upsert(self, rows: DataFrame, **notes) -> DataFrame:
         """Insert rows, or let them replace those of their keys; return them as written."""
@@ -61,12 +66,11 @@ class KeyedTable(VersionedTable):
             return self._fill(rows, notes)
         write = self._write(rows)
         written = self._newest([write])
-        keys = written.selectExpr(*self.key)
-        size = joins.measure(keys)
+        size = joins.measure(written.selectExpr(*self.key))
         patches = self.commit.patches | ({write: size.bytes} if size.rows else {})
         if sum(patches.values()) > joins.BROADCAST_LIMIT_BYTES:
-            merged = key_filter.without(self.read(), keys, size).unionByName(written)
-            self._fold_in(patches, merged, notes)
+            earlier = self._patched_rows().join(written, self.key, "left_anti")
+            self._fold_in(written.unionByName(earlier), notes)
         elif len(patches) > MAX_PATCHES:
             combined = self._write(self._newest(patches))
             self._publish(notes, patches={combined: sum(patches.values())})
@@ -77,13 +81,27 @@ class KeyedTable(VersionedTable):
     def compact(self) -> None:
         """Fold all patches in now, at a quiet hour, rather than when they grow too large."""
         if self.commit.patches:
-            self._fold_in(self.commit.patches, self.read(), {})
+            self._fold_in(self._patched_rows(), {})
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> None:
         """Make `rows` the content of the named partitions. Patches are folded in first."""
         self.compact()
         super().replace_partitions(rows, partitions, **notes)
 
+    def _current_rows(self) -> DataFrame:
+        return self._with_patches(super()._current_rows())
+
+    def _with_patches(self, rows: DataFrame) -> DataFrame:
+        if not self.commit.patches:
+            return rows
+        patched_keys = self._rows_of(self.commit.patches).selectExpr(*self.key)
+        unpatched = rows.join(F.broadcast(patched_keys), self.key, "left_anti")
+        return self._patched_rows().unionByName(unpatched)
+
+    def _patched_rows(self) -> DataFrame:
+        patches = self.commit.patches
+        return self._newest(patches) if patches else frames.no_rows(self.spark, self.schema)
+
     def _newest(self, writes: Collection[str]) -> DataFrame:
         """The rows of some writes, without those whose key a later one holds."""
         rows = self._rows_of(writes)
@@ -94,21 +112,55 @@ class KeyedTable(VersionedTable):
             rows = rows.alias("held").join(later, is_replaced, "left_anti")
         return rows.selectExpr(*self.schema.names)
 
+    def _only(self, rows: DataFrame, partition: str) -> DataFrame:
+        return rows.where(F.col(self.partition_by) == partition) if self.partition_by else rows
+
+    def _buckets(self, partition: str) -> Buckets | None:
+        count = self.commit.buckets.get(self.commit.writes.get(partition))
+        return Buckets(self._bucket_key, count) if count else None
+
+    def _unpatched(self, partition: str) -> DataFrame:
+        """A partition as it was last written whole, with its buckets known to Spark."""
+        buckets = self._buckets(partition)
+        if buckets is None:
+            return self._only(super()._current_rows(), partition)
+        folder = self._path(self.commit.writes[partition])
+        if not self.partition_by:
+            return buckets.read(self.spark, folder, self.schema)
+        folder = files.partitions(self.spark, folder, self.partition_by)[partition]
+        columns = StructType([column for column in self.schema if column.name != self.partition_by])
+        rows = buckets.read(self.spark, folder, columns)
+        return rows.withColumn(self.partition_by, F.lit(partition))
+
     def _fill(self, rows: DataFrame, notes: dict) -> DataFrame:
         """Give a table that has no rows its first ones."""
         write = self._write(rows, self.partition_by)
         partitions = [WHOLE_TABLE]
         if self.partition_by:
-            partitions = files.partition_values(self.spark, self._path(write), self.partition_by)
+            partitions = files.partitions(self.spark, self._path(write), self.partition_by)
         self._publish(notes, writes=dict.fromkeys(partitions, write))
         return self._newest([write])
 
-    def _fold_in(self, patches: Iterable[str], current: DataFrame, notes: dict) -> None:
-        """Rewrite the partitions in which patches have rows, and drop the patches."""
-        if not self.partition_by:
-            self.replace(current, **notes)
-            return
-        patched = self._rows_of(patches).select(self.partition_by).distinct()
-        partitions = [partition for (partition,) in patched.collect()]
-        rows = current.where(F.col(self.partition_by).isin(partitions))
-        super().replace_partitions(rows, partitions, **notes)
+    def _fold_in(self, changed: DataFrame, notes: dict) -> None:
+        """Rewrite the partitions that have changed rows, and drop all patches."""
+        partitions = [WHOLE_TABLE]
+        if self.partition_by:
+            partitions = [row[0] for row in changed.select(self.partition_by).distinct().collect()]
+        rewrites = (partial(self._rewrite, name, self._only(changed, name)) for name in partitions)
+        new_buckets = dict(concurrently(self.spark, *rewrites))
+        writes = self.commit.writes | dict(zip(partitions, new_buckets))
+        in_use = {write: n for write, n in self.commit.buckets.items() if write in writes.values()}
+        self._publish(notes, writes=writes, patches={}, buckets=in_use | new_buckets)
+
+    def _rewrite(self, partition: str, changed: DataFrame) -> tuple[str, int]:
+        """Merge rows into a partition bucket by bucket; return the write and its bucket count."""
+        held = self._unpatched(partition)
+        buckets = Buckets.for_rows(self._bucket_key, max(held.count(), changed.count()))
+        if buckets != self._buckets(partition):
+            held = buckets.distribute(held)
+        changed_keys = buckets.distribute(changed.select(self._bucket_key))
+        kept = held.join(changed_keys.hint("merge"), self._bucket_key, "left_anti")
+        merged = kept.unionByName(buckets.distribute(changed)).selectExpr(*self.schema.names)
+        write = self._new_write()
+        buckets.write(merged, self._path(write), self.partition_by)
+        return write, buckets.count

@@ -42,10 +42,14 @@ class Store:
         """A new handle that knows only what was saved, including other jobs' writes."""
         return Store(self.spark, self.folder, self.origin)
 
-    def read_records(self) -> DataFrame:
-        """The records, for jobs that make no sense before the first extract."""
+    def require_records(self) -> None:
+        """Stop a job that makes no sense before the first extract."""
         if not self.records.exists():
             raise MissingTableError(f"{self.folder} holds no records table; run `extract` first.")
+
+    def read_records(self) -> DataFrame:
+        """The records, which must exist."""
+        self.require_records()
         return self.records.read()
 
     def _table(

@@ -31,14 +31,16 @@ class Commit:
     """One version of a table.
 
     `writes` maps a partition to the write that holds it; all other partitions still come from
-    the plain Parquet data at `initial`. `patches` maps the writes that a `KeyedTable` lays over
-    these to the bytes of their keys. `notes` is progress that a job saved with its rows.
+    the plain Parquet data at `initial`. `notes` is progress that a job saved with its rows.
+    A `KeyedTable` also keeps its `patches`, each with the bytes of its keys, and the number of
+    `buckets` of each write that has them.
     """
 
     version: int = 0
     initial: str | None = None
     writes: dict[str, str] = field(default_factory=dict)
     patches: dict[str, int] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
@@ -72,6 +74,7 @@ class VersionedTable:
         self.schema = schema
         self.partition_by = partition_by
         self._initial = initial
+        self._listed_rows: DataFrame | None = None
 
     @cached_property
     def commit(self) -> Commit:
@@ -88,12 +91,9 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows; none if the table is missing. The frame stays valid after later writes."""
-        parts = []
-        if self.commit.initial:
-            parts.append(self._initial_rows())
-        if self.commit.writes:
-            parts.append(self._written_rows())
-        return frames.stack(*parts) if parts else frames.no_rows(self.spark, self.schema)
+        if self._listed_rows is None:
+            self._listed_rows = self._current_rows()
+        return self._listed_rows
 
     def create_if_missing(self) -> None:
         """Make the table exist, without rows."""
@@ -112,13 +112,21 @@ class VersionedTable:
         writes = self.commit.writes
         if partitions:
             writes = writes | dict.fromkeys(partitions, self._write(rows, self.partition_by))
-        self._publish(notes, writes=writes, patches={})
+        self._publish(notes, writes=writes)
 
     def superseded_folders(self) -> list[str]:
         """Written folders that this version does not read, for a retention job to consider."""
         in_use = {*self.commit.writes.values(), *self.commit.patches}
-        written = files.partition_values(self.spark, self.folder, WRITE)
-        return [self._path(write) for write in written if write not in in_use]
+        written = files.partitions(self.spark, self.folder, WRITE)
+        return [path for write, path in written.items() if write not in in_use]
+
+    def _current_rows(self) -> DataFrame:
+        parts = []
+        if self.commit.initial:
+            parts.append(self._initial_rows())
+        if self.commit.writes:
+            parts.append(self._written_rows())
+        return frames.stack(*parts) if parts else frames.no_rows(self.spark, self.schema)
 
     def _initial_rows(self) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(self.commit.initial)
@@ -142,8 +150,11 @@ class VersionedTable:
     def _path(self, write: str) -> str:
         return f"{self.folder}/{WRITE}={write}"
 
+    def _new_write(self) -> str:
+        return f"v{self.commit.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        write = f"v{self.commit.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        write = self._new_write()
         columns = rows.selectExpr(*self.schema.names)
         columns.write.parquet(self._path(write), partitionBy=partition_by)
         return write
@@ -158,4 +169,4 @@ class VersionedTable:
             raise ConcurrentWriteError(
                 f"Another job wrote {self.folder} in the meantime; run this one again."
             ) from error
-        self.commit = commit
+        self.commit, self._listed_rows = commit, None

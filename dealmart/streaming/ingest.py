@@ -7,7 +7,7 @@ grow as large as the store itself. A batch writes only the records and ledger ro
 
 from pyspark.sql import DataFrame
 
-from dealmart.common import frames, key_filter
+from dealmart.common import frames
 from dealmart.operators import merge
 from dealmart.plans import extract
 from dealmart.plans.delivery import Delivery
@@ -53,10 +53,8 @@ class IngestStream(StreamJob):
         So the two run side by side, and a repeated batch changes nothing.
         """
         events = merge.events(changes.rows, deletions.rows)
-        earlier = key_filter.matching(
-            self.ledger.read(), events.select(*RECORD_KEY), changes.size + deletions.size
-        )
-        listed = deletions.named_in(self.store.records.read())
+        earlier = self.ledger.matching(events, changes.size + deletions.size)
+        listed = deletions.named_in(self.store.records)
         altered = merge.merge_by_arrival(listed, changes.rows, deletions.rows, earlier)
         concurrently(
             self.store.spark,

@@ -5,12 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from dealmart.common import joins
+from dealmart.sources import buckets
 from tests import awkward, business
 from tests.tables import data_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session with Spark's defaults, in a time zone that would expose any reliance on UTC."""
     os.environ["TZ"] = "UTC"
     time.tzset()
@@ -18,6 +20,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.sql.warehouse.dir", tmp_path_factory.mktemp("warehouse"))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -48,6 +51,20 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def large_deltas(monkeypatch, configure):
+    """Lower the limits, so that small upserts take the way of those too large to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 40)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture(params=["small", "large"])
+def any_delta_size(request):
+    if request.param == "large":
+        request.getfixturevalue("large_deltas")
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from dealmart import Feeds, Store
-from dealmart.common import joins, key_filter
 from dealmart.config import MODULES
 from dealmart.errors import InvalidRequestError, MissingTableError
 from dealmart.plans import extract as job
@@ -77,25 +76,15 @@ def small(tmp_path):
     )
 
 
-@pytest.fixture(params=["broadcast", "bit set", "crowded bit set", "plain join"])
-def any_delta_size(request, monkeypatch):
-    """Lower the limits, so that a small delta takes the way that a larger one would."""
-    filter_words = {"crowded bit set": 5, "plain join": 0}.get(request.param, key_filter.MAX_WORDS)
-    monkeypatch.setattr(key_filter, "MAX_WORDS", filter_words)
-    if request.param != "broadcast":
-        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    return request.param_index
-
-
-def test_one_merge_equals_applying_each_row_in_turn(spark, tmp_path, any_delta_size):
-    seed = 2 + any_delta_size
+@pytest.mark.parametrize("seed", [2, 3, 4])
+def test_one_merge_equals_applying_each_row_in_turn(spark, tmp_path, any_delta_size, seed):
     folder = awkward.write(tmp_path, seed)
     run(spark, folder)
     stored = rows_of(Store(spark, folder).records.read(), *STATE)
     assert_same_rows(stored, replay_row_by_row(awkward.tables(seed)))
 
 
-def test_run_by_run_and_rerun_give_the_same_tables(spark, awkward_dir):
+def test_run_by_run_and_rerun_give_the_same_tables(spark, awkward_dir, any_delta_size):
     feeds = Feeds(spark, awkward_dir)
     at_once, stepwise = Store.trial(spark, awkward_dir), Store.trial(spark, awkward_dir)
     job.extract(at_once, feeds)

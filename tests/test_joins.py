@@ -1,8 +1,8 @@
-"""The key filter, size-checked broadcasts and the salted lookup."""
+"""Size-checked broadcasts and the salted lookup."""
 
 import pytest
 
-from dealmart.common import joins, key_filter
+from dealmart.common import joins
 from dealmart.queries import analyses, audits, crosscheck
 from tests.tables import assert_same_rows, connect, frame, rows_of
 
@@ -13,21 +13,6 @@ def nothing_fits(monkeypatch, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
-def test_the_filter_loses_no_row_keeps_all_named_ones_and_few_others(spark):
-    rows = spark.range(20_000).selectExpr("string(id) AS key")
-    keys = spark.range(19_500, 20_500).selectExpr("string(id) AS key")
-    untouched, candidates = map(rows_of, key_filter.split(rows, keys, joins.measure(keys)))
-    assert sorted(untouched + candidates) == sorted(rows_of(rows))
-    assert not set(untouched) & set(rows_of(keys))
-    assert len(candidates) < 500 + 20_000 * 0.05
-
-
-def test_a_filter_that_is_too_small_is_still_right(spark):
-    rows = spark.range(500).selectExpr("string(id) AS key")
-    untouched, candidates = key_filter.split(rows, rows, joins.Size())
-    assert (untouched.count(), candidates.count()) == (0, 500)
-
-
 def test_a_broadcast_is_judged_by_bytes_not_by_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
     assert joins.measure(frame(spark, [], "key string")).fits_broadcast
@@ -35,19 +20,6 @@ def test_a_broadcast_is_judged_by_bytes_not_by_rows(spark, monkeypatch):
     assert not joins.measure(frame(spark, [("a" * 1000,)], "key string")).fits_broadcast
 
 
-@pytest.mark.parametrize(
-    "size",
-    [joins.Size(3, 200), joins.Size(3, 10**12), joins.Size(10**12, 10**14)],
-    ids=["broadcast", "bit set", "plain join"],
-)
-def test_rows_are_kept_or_dropped_by_key_whatever_the_size(spark, size):
-    rows = frame(spark, [(n, str(n)) for n in range(200)], "value int, key string")
-    keys = frame(spark, [("7",), ("7",), ("unknown",)], "key string")
-    assert rows_of(key_filter.matching(rows, keys, size), "key", "value") == [("7", 7)]
-    others = key_filter.without(rows, keys, size)
-    assert rows_of(others, "value", "key") == rows_of(rows.where("value != 7"))
-
-
 def test_a_popular_key_is_spread_over_the_tasks(spark, nothing_fits, many_partitions):
     rows = spark.range(6000).selectExpr(
         "id", "CASE pmod(id, 3) WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key"

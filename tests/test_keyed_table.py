@@ -1,11 +1,13 @@
 """Upserts against a dictionary, through patching, combining and folding."""
 
 import random
+import re
 
 import pytest
 
 from dealmart.common import joins
 from dealmart.sources import keyed_table
+from dealmart.sources.buckets import Buckets
 from dealmart.sources.keyed_table import KeyedTable
 from dealmart.sources.schemas import schema
 from tests.tables import assert_same_rows, frame, rows_of
@@ -86,3 +88,54 @@ def test_changes_are_known_until_they_are_folded_in(open_table):
     assert rows_of(table.changed_since(3)) == []
     table.compact()
     assert table.changed_since(2) is None
+
+
+def numbered(spark, start, end, value):
+    return spark.range(start, end).selectExpr(
+        "IF(pmod(id, 2) = 0, 'a', 'b/c') AS part", "string(id) AS id", f"{value}L AS value"
+    )
+
+
+def shuffled_columns(rows, capsys):
+    rows.explain("formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+
+
+@pytest.fixture
+def bucketed(spark, open_table, large_deltas):
+    table = open_table()
+    table.upsert(numbered(spark, 0, 200, value=1))
+    table.upsert(numbered(spark, 190, 210, value=2))
+    assert min(table.commit.buckets.values()) > 1 and not table.commit.patches
+    return table
+
+
+def test_many_keys_are_looked_up_without_shuffling_the_stored_rows(spark, bucketed, capsys):
+    keys = numbered(spark, 185, 300, value=0).union(numbered(spark, 185, 186, value=0))
+    found = bucketed.matching(keys, joins.measure(keys))
+    assert not [columns for columns in shuffled_columns(found, capsys) if "value" in columns]
+    assert rows_of(found, *COLUMNS.names) == rows_of(bucketed.read().where("int(id) >= 185"))
+
+
+def test_a_large_upsert_shuffles_only_its_own_rows(spark, bucketed, monkeypatch, capsys):
+    merges, write = [], Buckets.write
+
+    def note_and_write(buckets, rows, *target):
+        merges.append(rows)
+        write(buckets, rows, *target)
+
+    monkeypatch.setattr(Buckets, "write", note_and_write)
+    bucketed.upsert(numbered(spark, 100, 195, value=3))
+    for merged in merges:
+        assert sum("value" in columns for columns in shuffled_columns(merged, capsys)) == 1
+    assert rows_of(bucketed.read().groupBy("value").count()) == [(1, 100), (2, 15), (3, 95)]
+    assert len(bucketed.read().inputFiles()) <= 2 * sum(bucketed.commit.buckets.values())
+
+
+def test_a_table_that_has_doubled_gets_more_buckets(spark, bucketed):
+    before = sum(bucketed.commit.buckets.values())
+    for start, end in [(200, 420), (0, 10)]:
+        bucketed.upsert(numbered(spark, start, end, value=3))
+    assert sum(bucketed.commit.buckets.values()) == 2 * before
+    assert rows_of(bucketed.read().groupBy("value").count()) == [(1, 180), (2, 10), (3, 230)]
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]

@@ -76,7 +76,7 @@ def test_shuffled_deliveries_and_a_repeated_batch_change_nothing(spark, tmp_path
     assert_same_rows(result, whole.execute(crosscheck.statement(name)).fetchall())
 
 
-def test_a_deletion_waits_for_the_record_that_it_follows(spark, tmp_path):
+def test_a_deletion_waits_for_the_record_that_it_follows(spark, tmp_path, any_delta_size):
     folder = data_folder(tmp_path, deleted_feed=[deletion("Deals", "1", 2)])
     assert work_off(spark, "stream_ingest", folder) == []
     for run_id, is_deleted, kept_run in [(2, 1, 2), (3, 0, 3), (1, 0, 3)]:
@@ -85,7 +85,7 @@ def test_a_deletion_waits_for_the_record_that_it_follows(spark, tmp_path):
         assert row[-2:] == (f"run {kept_run}", is_deleted)
 
 
-def test_a_deal_leaves_its_year_when_redated_reopened_or_deleted(spark, tmp_path):
+def test_a_deal_leaves_its_year_when_redated_reopened_or_deleted(spark, tmp_path, any_delta_size):
     stored = [deal(deal_id, "Closed Won", 10, "2024-05-01") for deal_id in "123"]
     folder = data_folder(tmp_path, crm_records=stored)
     assert work_off(spark, "stream_bookings_fiscal", folder) == [("FY2024-25", 3, 30.0, 10.0)]
