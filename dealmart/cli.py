@@ -48,7 +48,8 @@ def _tombstones(store: Store, args: Namespace) -> DataFrame:
 
 def _land(store: Store, args: Namespace) -> DataFrame:
     """Unpack raw API responses into a new folder, and count the records per module."""
-    landed = landing.land_pages(_feeds(store, args).responses, args.target)
+    land = partial(landing.extract_pages, store) if args.merge else landing.land_pages
+    landed = land(_feeds(store, args).responses, args.target)
     return landed.records.groupBy("module").count()
 
 
@@ -166,8 +167,11 @@ def _parser() -> ArgumentParser:
         command(handler).add_argument("date", nargs="?", help="YYYY-MM-DD (default: today)")
     for handler in (_backlog, _merge_newest, _tombstones, _compact, _superseded):
         command(handler)
-    for handler in (_land, _export_json):
-        command(handler).add_argument("target", help="the folder to write to")
+    command(_export_json).add_argument("target", help="the folder to write to")
+
+    sub = command(_land)
+    sub.add_argument("target", help="the folder to write to")
+    sub.add_argument("--merge", action="store_true", help="also merge the records into the store")
 
     sub = command(_export_csv)
     sub.add_argument("target", help="the folder to write to")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from dealmart.common.scratch import materialize
 
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
-# What a row costs in a broadcast hash table, apart from its text.
-_BYTES_PER_ROW = 64
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+# What a row costs in a broadcast hash table besides its text, which may be there twice.
+_BYTES_PER_ROW = 96
 # With many salts per partition, a popular key's rows land evenly on all of them.
 _SALTS_PER_PARTITION = 8
 
@@ -33,7 +33,7 @@ class Size:
 def size_measures(*text_columns: str) -> list[Column]:
     """The aggregates `size_rows` and `size_bytes`, from which a `Size` is made."""
     texts = ", ".join(["''", *text_columns])
-    row_bytes = f"octet_length(concat_ws({texts})) + {_BYTES_PER_ROW}"
+    row_bytes = f"2L * octet_length(concat_ws({texts})) + {_BYTES_PER_ROW}"
     return [F.expr("count(*) AS size_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size_bytes")]
 
 

@@ -125,3 +125,19 @@ def walk_chains(responses: DataFrame, short_pull_tokens: int = SHORT_PULL_TOKENS
     return ends.select(
         "pull_id", outcome.alias("outcome"), "pages", "records", last_token.alias("last_token")
     )
+
+
+def complete_pulls(responses: DataFrame) -> DataFrame:
+    """The pulls that lost no page, as the sync state that each one earns.
+
+    A pull is dated by its first and last response, and `run_id` is the last one's id.
+    """
+    spans = responses.groupBy("pull_id").agg(
+        F.min_by("module", "response_id").alias("module"),
+        F.min_by("received_at", "response_id").alias("watermark"),
+        F.max_by("received_at", "response_id").alias("last_run_at"),
+        F.max("response_id").alias("run_id"),
+    )
+    complete = walk_chains(responses).where("outcome = 'complete'")
+    sizes = complete.selectExpr("pull_id", "records AS records_seen")
+    return spans.join(sizes, "pull_id").drop("pull_id")

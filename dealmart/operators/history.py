@@ -16,7 +16,11 @@ def depth(deals: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _durations_of_moved_deals(history: DataFrame) -> DataFrame:
-    """How often each stage took each number of days, among deals with several history rows."""
+    """How often each stage took each number of days, among deals with several history rows.
+
+    The rows of single-row deals are subtracted from those of all deals. A join to the other
+    deals would bring the longest history into one task.
+    """
     stays = frames.count_by(
         history.where("deal_id IS NOT NULL"),
         "deal_id",
@@ -24,11 +28,17 @@ def _durations_of_moved_deals(history: DataFrame) -> DataFrame:
         F.col("stage_duration_days").alias("days"),
         name="stays",
     )
-    moved = stays.groupBy("deal_id").agg(F.sum("stays").alias("depth")).where("depth > 1")
+    only_stays = (
+        stays.groupBy("deal_id")
+        .agg(F.sum("stays").alias("depth"), F.max(F.struct("stage_raw", "days")).alias("stay"))
+        .where("depth = 1")
+        .selectExpr("stay.*", "-1L AS stays")
+    )
     return (
-        stays.join(moved, "deal_id")
+        frames.stack(stays, only_stays)
         .groupBy("stage_raw", "days")
         .agg(F.sum("stays").alias("stays"))
+        .where("stays > 0")
     )
 
 

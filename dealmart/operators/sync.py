@@ -48,7 +48,12 @@ def advance_state(sync_state: DataFrame, sync_runs: DataFrame, change_feed: Data
         )
         .where("last_run_at IS NOT NULL")
     )
-    states = frames.stack(sync_state, earned)
+    return latest_state(sync_state, earned)
+
+
+def latest_state(sync_state: DataFrame, earned: DataFrame) -> DataFrame:
+    """Per known module the `earned` state with the highest `run_id`, else the stored one."""
+    states = frames.stack(sync_state, _known(earned))
     return frames.latest(states, ["module"], ["run_id"]).selectExpr(*sync_state.columns)
 
 

@@ -5,9 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.common import joins
+from dealmart.common import frames, joins
 from dealmart.common.scratch import materialize
-from dealmart.operators import pages
+from dealmart.config import MODULES
+from dealmart.functions.sql import is_in
+from dealmart.operators import chains, merge, pages, sync
+from dealmart.session import concurrently
+from dealmart.sources.schemas import RECORD_KEY
+from dealmart.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -35,12 +40,35 @@ def land_pages(responses: DataFrame, folder: str) -> Landed:
     their_ids = joins.broadcast_if_small(set_aside.select("response_id"))
     counted = responses.join(their_ids, "response_id", "left_anti")
 
-    status = F.expr("IF(id IS NULL, 'no_id', 'landed')")
-    elements = pages.elements(counted).withColumn("status", status)
-    # Spark reads a partition that is named by the empty text back as null.
-    written = _save(elements, f"{folder}/elements", "status", "module").fillna({"module": ""})
+    # Names of unknown modules may be many and unfit for a path, so they share one folder.
+    is_known = is_in("module", MODULES)
+    elements = pages.elements(counted).selectExpr(
+        "* EXCEPT (module)",
+        "IF(id IS NULL, 'no_id', 'landed') AS status",
+        f"IF({is_known}, module, 'unknown') AS module",
+        f"IF({is_known}, NULL, module) AS unknown_module",
+    )
+    written = _save(elements, f"{folder}/elements", "status", "module").withColumn(
+        "module", F.coalesce("unknown_module", "module")
+    )
     return Landed(
         records=written.where("status = 'landed'").selectExpr(*pages.LANDED_COLUMNS),
         rejected_elements=written.where("status = 'no_id'").selectExpr(*pages.LANDED_COLUMNS),
         rejected_responses=set_aside,
     )
+
+
+def extract_pages(store: Store, responses: DataFrame, folder: str) -> Landed:
+    """Land raw responses in a new folder and merge their records into the store.
+
+    This is the extract for a connector that saves nothing but what the API answered. Every landed
+    page is merged, the later response winning, but only a complete pull moves a watermark.
+    """
+    landed, earned = concurrently(
+        store.spark, lambda: land_pages(responses, folder), lambda: chains.complete_pulls(responses)
+    )
+    usable = landed.records.where(merge.is_usable_change())
+    last_arrivals = frames.latest(usable, RECORD_KEY, ["response_id", "pos"])
+    store.records.upsert(last_arrivals.withColumn("is_deleted", F.lit(0)))
+    store.sync_state.replace(sync.latest_state(store.sync_state.read(), earned))
+    return landed

@@ -38,11 +38,10 @@ def extract_selected_modules(
     return store.records.read()
 
 
-def _holdings(store: Store, phase: str) -> DataFrame:
+def _holdings(store: Store) -> DataFrame:
     counts = inventory.module_counts(store.records.read()).where(F.col("module").isin(*MODULES))
-    return counts.join(store.sync_state.read(), "module", "left").select(
-        F.lit(phase).alias("phase"), "module", "records", "live", "watermark"
-    )
+    with_state = counts.join(store.sync_state.read(), "module", "left")
+    return with_state.select("module", "records", "live", "watermark")
 
 
 def extract_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,10 @@ def extract_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     extract.extract(stopped, feeds, through_run=stopped_run)
     resumed = stopped.reopen()
     extract.extract(resumed, feeds)
-    return frames.stack(_holdings(stopped, "stopped"), _holdings(resumed, "resumed"))
+    return frames.stack(
+        _holdings(stopped).selectExpr("'stopped' AS phase", "*"),
+        _holdings(resumed).selectExpr("'resumed' AS phase", "*"),
+    )
 
 
 def compact_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +120,13 @@ def land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.land_pages(responses, scratch_folder(spark, "landing")).records
 
 
+def extract_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and watermarks per module after the raw API responses are landed and merged."""
+    store = Store.trial(spark, data_dir)
+    landing.extract_pages(store, Feeds(spark, data_dir).responses, scratch_folder(spark, "landing"))
+    return _holdings(store)
+
+
 def walk_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pulls are complete, judged by following their page tokens."""
     return chains.walk_chains(Feeds(spark, data_dir).responses)

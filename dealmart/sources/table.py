@@ -137,6 +137,9 @@ class VersionedTable:
     def _written_rows(self) -> DataFrame:
         writes = set(self.commit.writes.values())
         rows = self._rows_of(writes)
+        if "" in self.commit.writes:
+            # Spark reads the partition of the empty text back as null.
+            rows = rows.fillna({self.partition_by: ""})
         if len(writes) > 1:
             current = [f"{write}/{partition}" for partition, write in self.commit.writes.items()]
             rows = rows.where(F.concat_ws("/", WRITE, self.partition_by).isin(current))

@@ -24,9 +24,10 @@ def upsert(table, *rows):
     return table.upsert(frame(table.spark, rows, COLUMNS))
 
 
-def test_any_series_of_upserts_equals_a_dictionary(open_table, monkeypatch):
+def test_any_series_of_upserts_equals_a_dictionary(spark, open_table, monkeypatch):
+    one_key = joins.measure(frame(spark, [("a", "01")], "part string, id string"))
     monkeypatch.setattr(keyed_table, "MAX_PATCHES", 2)
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 900)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 13 * one_key.bytes)
     rng, expected, patch_counts = random.Random(3), {}, []
     keys = [(part, key) for part in ("a", "A", "b/c=d") for key in ("", "1", "01")]
     for step in range(7):

@@ -4,8 +4,9 @@ import json
 
 import pytest
 
+from dealmart import Store
 from dealmart.operators import chains
-from dealmart.plans.landing import land_pages
+from dealmart.plans.landing import extract_pages, land_pages
 from dealmart.queries import crosscheck, ingestion
 from dealmart.sources.feeds import Feeds
 from dealmart.sources.schemas import API_PAGES
@@ -63,8 +64,8 @@ def test_whatever_is_no_record_is_set_aside(spark, tmp_path):
     ]
 
 
-def test_odd_module_names_survive_as_folder_names(spark, tmp_path):
-    modules = ["", " ", "007", "a/b=c", "Deals", "deals"]
+def test_odd_module_names_survive(spark, tmp_path):
+    modules = ["", " ", "007", "a/b=c", "Deals", "deals", "unknown", "x" * 1000]
     rows = [(n, n, module, None, 200, body([{"id": "1"}]), "") for n, module in enumerate(modules)]
     landed = land_pages(frame(spark, rows, API_PAGES), str(tmp_path))
     assert rows_of(landed.records, "response_id", "module") == list(enumerate(modules))
@@ -95,3 +96,19 @@ def test_pointer_doubling_alone_gives_the_same_outcomes(spark, awkward_dir):
     expected = connect(awkward_dir).execute(crosscheck.statement("walk_page_chains")).fetchall()
     assert_same_rows(walked, expected)
     assert {row.outcome for row in walked} == {"complete", "broken", "loop"}
+
+
+def test_every_landed_page_is_merged_but_only_a_complete_pull_moves_the_watermark(spark, tmp_path):
+    rows = [
+        (1, None, 200, body([{"id": "1"}, {"id": "2"}], "next")),
+        (1, "next", 200, body([{"id": "3"}])),
+        (2, None, 200, body([{"id": "1"}], "lost")),
+    ]
+    store = Store(spark, tmp_path / "store")
+    extract_pages(store, responses(spark, rows), f"{tmp_path}/landed")
+    assert rows_of(store.reopen().records.read(), "id", "extracted_at") == [
+        ("1", "response 3"),
+        ("2", "response 1"),
+        ("3", "response 2"),
+    ]
+    assert rows_of(store.reopen().sync_state.read()) == [("Deals", "response 2", "response 1", 3)]

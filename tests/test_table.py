@@ -35,6 +35,12 @@ def test_only_the_named_partitions_are_replaced(spark, open_table):
     assert rows_of(open_table().read()) == [("01", 1), ("02", 200), ("03", 3), ("a/b", 40)]
 
 
+def test_the_empty_text_is_a_partition_like_any_other(spark, open_table):
+    for row in [("", 0), ("01", 10)]:
+        open_table().replace_partitions(frame(spark, [row], COLUMNS), row[:1])
+    assert rows_of(open_table().read()) == [("", 0), ("01", 10), ("02", 2), ("03", 3)]
+
+
 def test_a_partition_can_be_replaced_by_nothing(spark, open_table):
     open_table().replace_partitions(frame(spark, [], COLUMNS), ["01"])
     assert rows_of(open_table().read()) == [("02", 2), ("03", 3)]
