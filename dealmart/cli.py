@@ -130,7 +130,7 @@ def _compact(store: Store, _args: Namespace) -> None:
 
 def _superseded(store: Store, _args: Namespace) -> None:
     """List the store's folders that its current version no longer reads."""
-    for table in (store.records, store.users, store.sync_state, store.snapshots):
+    for table in store.tables.values():
         for folder in table.superseded_folders():
             print(folder)
 

@@ -1,6 +1,7 @@
-"""Errors that a caller can act on."""
+"""Errors that a caller can act on, and the checks of arguments that raise them."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 
 class DealmartError(Exception):
@@ -32,3 +33,11 @@ def choose(kind: str, wanted: Iterable[str] | None, known: Sequence[str]) -> lis
             f"No such {kind}: {', '.join(unknown)}. Choose from {', '.join(known)}."
         )
     return [name for name in known if name in wanted]
+
+
+def parse_date(day: date | str) -> date:
+    """A date that a caller gave as a date or as `YYYY-MM-DD`."""
+    try:
+        return date.fromisoformat(str(day))
+    except ValueError as error:
+        raise InvalidRequestError(f"{day!r} is not a date; write it as YYYY-MM-DD.") from error

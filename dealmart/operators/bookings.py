@@ -44,12 +44,6 @@ def monthly_series(deals: DataFrame) -> DataFrame:
     )
 
 
-def monthly_series_of_line(deals: DataFrame, business_line: str) -> DataFrame:
-    """Bookings per month of one business line."""
-    of_line = deals.where(F.col("pipeline") == business_line)
-    return by_month_and_line(of_line).orderBy("closing_month")
-
-
 def by_calendar_month(deals: DataFrame) -> DataFrame:
     """Bookings per month of the year, over all years."""
     month = F.month("closing_date").alias("month")

@@ -36,9 +36,9 @@ def by_line_and_stage(deals: DataFrame) -> DataFrame:
     )
 
 
-def of_line(deals: DataFrame, business_line: str) -> DataFrame:
+def in_crore(deals_of_line: DataFrame) -> DataFrame:
     """One business line's open deals per stage, valued in crore."""
-    stages = by_line_and_stage(deals.where(F.col("pipeline") == business_line))
+    stages = by_line_and_stage(deals_of_line)
     value = money.in_crore(F.col("value_inr")).alias("value_cr")
     return stages.select("stage", "stage_order", "deal_count", value, "weighted_inr")
 

@@ -1,12 +1,13 @@
 """Schema-on-read: declare typed columns over a JSON payload, and parse only what is asked for."""
 
+import re
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from dealmart.functions import documents, values
-from dealmart.functions.sql import identifier, is_in
+from dealmart.functions.sql import identifier, is_in, literal
 
 DOCUMENT = "document"
 
@@ -21,6 +22,18 @@ def live(records: DataFrame, *modules: str) -> DataFrame:
     return (of_modules(records, *modules) if modules else records).where("is_deleted = 0")
 
 
+def mentioning(rows: DataFrame, value: str) -> DataFrame:
+    """Pass over payloads that cannot hold a text value, at a fraction of the cost of parsing them.
+
+    The parsed value must still be tested. JSON can spell letters, digits and spaces in only one
+    other way, as `\\u00..`, so payloads with such an escape stay. Other values filter nothing.
+    """
+    if not re.fullmatch(r"[A-Za-z0-9 ]+", value):
+        return rows
+    spellings = (f"contains(payload, {literal(text)})" for text in (value, "\\u00"))
+    return rows.where(" OR ".join(spellings))
+
+
 def with_document(
     rows: DataFrame, source: str, schema: str, text_paths: Collection[str] = ()
 ) -> DataFrame:

@@ -34,6 +34,10 @@ class ModuleReport:
     live: int = 0
     newly_deleted: int = 0
 
+    def __str__(self) -> str:
+        counts = f"{self.fetched} fetched, {self.newly_deleted} newly deleted, {self.live} live"
+        return f"{self.module} ({self.mode}): {counts}"
+
 
 @dataclass(frozen=True)
 class ExtractReport:

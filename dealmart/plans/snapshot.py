@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import Row
 
-from dealmart.errors import InvalidRequestError, MissingTableError
+from dealmart.errors import MissingTableError, parse_date
 from dealmart.operators import snapshots
 from dealmart.plans import views
 from dealmart.sources.store import Store
@@ -15,10 +15,7 @@ log = logging.getLogger(__name__)
 
 def snapshot_date(as_of: date | str | None) -> str:
     """A date as `YYYY-MM-DD`; today if none is given."""
-    try:
-        return date.fromisoformat(str(as_of or date.today())).isoformat()
-    except ValueError as error:
-        raise InvalidRequestError(f"{as_of!r} is not a date; write it as YYYY-MM-DD.") from error
+    return parse_date(as_of or date.today()).isoformat()
 
 
 def take_snapshot(store: Store, as_of: date | str | None = None) -> Row:

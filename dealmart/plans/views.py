@@ -35,15 +35,23 @@ def view_names() -> list[str]:
     return sorted([*typed.RECORD_VIEWS, *DEAL_AGGREGATES, *TABLE_VIEWS])
 
 
-def record_view(store: Store, name: str, *columns: str) -> DataFrame:
+def record_view(
+    store: Store, name: str, *columns: str, mentioning: Iterable[str] = ()
+) -> DataFrame:
     """The named columns (default: all) of a view over records.
 
-    They come from the materialized view if that is current, and from the payloads otherwise.
+    They come from the materialized view if that is current, and from the payloads otherwise. A
+    caller that will filter for certain texts passes them as `mentioning`; records without them
+    may then be left out unparsed.
     """
     materialized = MaterializedView(store, name)
     if materialized.is_current():
         return materialized.read(*columns)
-    return typed.RECORD_VIEWS[name].read(store.read_records(), *columns)
+    definition = typed.RECORD_VIEWS[name]
+    records = payloads.live(store.read_records(), *definition.modules)
+    for value in mentioning:
+        records = payloads.mentioning(records, value)
+    return definition.project(records, *columns)
 
 
 def view(store: Store, name: str) -> DataFrame:

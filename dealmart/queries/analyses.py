@@ -18,22 +18,22 @@ from dealmart.sources.feeds import Feeds
 
 def bookings_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per fiscal year in crore, with year-on-year growth."""
-    return bookings.trend(inputs.deals(spark, data_dir, *bookings.DEAL_COLUMNS))
+    return bookings.trend(inputs.won_deals(spark, data_dir, *bookings.DEAL_COLUMNS))
 
 
 def fiscal_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each fiscal year's bookings built up month by month."""
-    return bookings.pacing(inputs.deals(spark, data_dir, *bookings.DEAL_COLUMNS))
+    return bookings.pacing(inputs.won_deals(spark, data_dir, *bookings.DEAL_COLUMNS))
 
 
 def deal_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won deals per business line and size band."""
-    return deal_sizes.bands(inputs.deals(spark, data_dir, *deal_sizes.DEAL_COLUMNS))
+    return deal_sizes.bands(inputs.won_deals(spark, data_dir, *deal_sizes.DEAL_COLUMNS))
 
 
 def deal_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of won deal size per business line."""
-    return deal_sizes.percentiles(inputs.deals(spark, data_dir, *deal_sizes.DEAL_COLUMNS))
+    return deal_sizes.percentiles(inputs.won_deals(spark, data_dir, *deal_sizes.DEAL_COLUMNS))
 
 
 def stage_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def audit_null_closing_by_stage(spark: SparkSession, data_dir: str) -> DataFrame
 
 def audit_bookings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the bookings add up to less than all won deals."""
-    deals = inputs.deals(spark, data_dir, "is_won", "closing_date", "amount_inr")
+    deals = inputs.won_deals(spark, data_dir, "closing_date", "amount_inr")
     return deal_audits.bookings_reconciliation(deals)
 
 

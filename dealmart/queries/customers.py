@@ -8,33 +8,35 @@ from dealmart.queries import inputs
 
 def industry_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won revenue per industry of the customer."""
-    deals = inputs.deals(spark, data_dir, *accounts.DEAL_COLUMNS)
+    deals = inputs.won_deals(spark, data_dir, *accounts.DEAL_COLUMNS)
     return accounts.industry_mix(deals, inputs.accounts(spark, data_dir, "id", "industry"))
 
 
 def top_accounts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The customers with the most won revenue."""
-    deals = inputs.deals(spark, data_dir, *accounts.DEAL_COLUMNS)
+    deals = inputs.won_deals(spark, data_dir, *accounts.DEAL_COLUMNS)
     return accounts.top_accounts(deals, inputs.accounts(spark, data_dir, "id", "account_name"), n)
 
 
 def account_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paying account in tier A, B or C, which shows how concentrated revenue is."""
-    return accounts.tiers(inputs.deals(spark, data_dir, *accounts.DEAL_COLUMNS))
+    return accounts.tiers(inputs.won_deals(spark, data_dir, *accounts.DEAL_COLUMNS))
 
 
 def account_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each year's new customers bought again in later years, and for how much."""
-    return accounts.retention(inputs.deals(spark, data_dir, "closing_date", *accounts.DEAL_COLUMNS))
+    deals = inputs.won_deals(spark, data_dir, "closing_date", *accounts.DEAL_COLUMNS)
+    return accounts.retention(deals)
 
 
 def recurring_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual recurring revenue month by month: new, returned, expanded, contracted, churned."""
-    return subscriptions.revenue_bridge(inputs.deals(spark, data_dir, *subscriptions.DEAL_COLUMNS))
+    deals = inputs.won_deals(spark, data_dir, *subscriptions.DEAL_COLUMNS)
+    return subscriptions.revenue_bridge(deals)
 
 
 def renewal_outcomes(spark: SparkSession, data_dir: str, grace_days: int = 60) -> DataFrame:
     """Ending subscriptions per business line and fiscal year: renewed, lapsed or pending."""
-    deals = inputs.deals(spark, data_dir, *subscriptions.DEAL_COLUMNS)
+    deals = inputs.won_deals(spark, data_dir, *subscriptions.DEAL_COLUMNS)
     today = inventory.last_landing_day(inputs.records(spark, data_dir))
     return subscriptions.renewal_outcomes(deals, today, grace_days)

@@ -9,7 +9,7 @@ from dealmart.queries import inputs
 def lead_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads, conversions and won revenue per lead source."""
     rows = inputs.leads(spark, data_dir, "lead_source", "is_converted", "converted_deal_id")
-    return leads.conversion(rows, inputs.deals(spark, data_dir, "id", "is_won", "amount_inr"))
+    return leads.conversion(rows, inputs.won_deals(spark, data_dir, "id", "amount_inr"))
 
 
 def lead_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

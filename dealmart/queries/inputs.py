@@ -1,7 +1,9 @@
 """The tables of a data folder, as the queries read them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dealmart.config import WON_STAGE
 from dealmart.plans.views import record_view
 from dealmart.sources.store import Store
 
@@ -26,6 +28,20 @@ def deals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return record_view(Store(spark, data_dir), "v_deals", *columns)
 
 
+def won_deals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """`is_won` and the named columns of the won deals. Most other deals are never parsed."""
+    store = Store(spark, data_dir)
+    candidates = record_view(store, "v_deals", "is_won", *columns, mentioning=[WON_STAGE])
+    return candidates.where("is_won = 1")
+
+
+def deals_of_line(spark: SparkSession, data_dir: str, line: str, *columns: str) -> DataFrame:
+    """`pipeline` and the named columns of one business line's deals, likewise."""
+    store = Store(spark, data_dir)
+    candidates = record_view(store, "v_deals", "pipeline", *columns, mentioning=[line])
+    return candidates.where(F.col("pipeline") == line)
+
+
 def history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named columns of the stage history view."""
     return record_view(Store(spark, data_dir), "v_deal_history", *columns)

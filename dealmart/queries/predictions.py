@@ -1,9 +1,8 @@
 """The statistical models, fitted to the stored records."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmart.errors import parse_date
 from dealmart.models import activity, forecast, win_chance, win_model
 from dealmart.queries import inputs
 
@@ -18,14 +17,14 @@ def deal_win_model(
 ) -> DataFrame:
     """A win score for open and recently closed deals, learned from earlier ones."""
     deals = inputs.deals(spark, data_dir, *win_model.DEAL_COLUMNS)
-    return win_model.score_deals(deals, date.fromisoformat(train_before))
+    return win_model.score_deals(deals, parse_date(train_before))
 
 
 def bookings_forecast(
     spark: SparkSession, data_dir: str, fiscal_year: str = "FY2025-26"
 ) -> DataFrame:
     """A fiscal year's bookings per month as forecast from earlier years, beside the actual ones."""
-    deals = inputs.deals(spark, data_dir, *forecast.DEAL_COLUMNS)
+    deals = inputs.won_deals(spark, data_dir, *forecast.DEAL_COLUMNS)
     return forecast.fiscal_year_forecast(deals, fiscal_year)
 
 
@@ -34,6 +33,6 @@ def rep_activity_indicators(
 ) -> DataFrame:
     """Whether logged tasks, calls and events predict a rep's wins in the following months."""
     columns = ("activity_type", "owner_name", "created_time", "activity_date")
-    deals = inputs.deals(spark, data_dir, "owner_name", "is_won", "closing_date")
+    deals = inputs.won_deals(spark, data_dir, "owner_name", "closing_date")
     logged = inputs.activities(spark, data_dir, *columns)
     return activity.leading_indicators(logged, deals, horizon_months)

@@ -10,30 +10,30 @@ from dealmart.sources.store import Store
 
 def bookings_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per closing month and business line."""
-    return bookings.by_month_and_line(inputs.deals(spark, data_dir, *bookings.DEAL_COLUMNS))
+    return bookings.by_month_and_line(inputs.won_deals(spark, data_dir, *bookings.DEAL_COLUMNS))
 
 
 def bookings_fiscal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings and the average deal per fiscal year."""
-    return bookings.by_fiscal_year(inputs.deals(spark, data_dir, *bookings.DEAL_COLUMNS))
+    return bookings.by_fiscal_year(inputs.won_deals(spark, data_dir, *bookings.DEAL_COLUMNS))
 
 
 def bookings_monthly_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per month over all business lines."""
-    return bookings.monthly_series(inputs.deals(spark, data_dir, *bookings.DEAL_COLUMNS))
+    return bookings.monthly_series(inputs.won_deals(spark, data_dir, *bookings.DEAL_COLUMNS))
 
 
 def bookings_monthly_one_line(
     spark: SparkSession, data_dir: str, business_line: str = "Platform"
 ) -> DataFrame:
     """Bookings per month of one business line."""
-    deals = inputs.deals(spark, data_dir, *bookings.DEAL_COLUMNS)
-    return bookings.monthly_series_of_line(deals, business_line)
+    deals = inputs.deals_of_line(spark, data_dir, business_line, *bookings.DEAL_COLUMNS)
+    return bookings.by_month_and_line(deals).orderBy("closing_month")
 
 
 def seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per month of the year, with each month's share."""
-    return bookings.seasonality(inputs.deals(spark, data_dir, *bookings.DEAL_COLUMNS))
+    return bookings.seasonality(inputs.won_deals(spark, data_dir, *bookings.DEAL_COLUMNS))
 
 
 def open_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,8 @@ def open_funnel_one_line(
     spark: SparkSession, data_dir: str, business_line: str = "Platform"
 ) -> DataFrame:
     """One business line's open deals per stage, in crore."""
-    return funnel.of_line(inputs.deals(spark, data_dir, *funnel.DEAL_COLUMNS), business_line)
+    deals = inputs.deals_of_line(spark, data_dir, business_line, *funnel.DEAL_COLUMNS)
+    return funnel.in_crore(deals)
 
 
 def business_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:

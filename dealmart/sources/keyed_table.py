@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from dealmart.common import files, frames, joins
 from dealmart.session import concurrently
 from dealmart.sources.buckets import Buckets
-from dealmart.sources.table import WHOLE_TABLE, WRITE, VersionedTable, version_of
+from dealmart.sources.table import WHOLE_TABLE, WRITE, PlainTable, VersionedTable, version_of
 
 # More patches than this are combined into one, to keep the number of small files down.
 MAX_PATCHES = 24
@@ -32,7 +32,7 @@ class KeyedTable(VersionedTable):
         schema: StructType,
         key: Sequence[str],
         partition_by: str | None = None,
-        initial: str | None = None,
+        initial: PlainTable | VersionedTable | None = None,
     ):
         super().__init__(spark, folder, schema, partition_by, initial)
         self.key = list(key)
@@ -44,7 +44,7 @@ class KeyedTable(VersionedTable):
         if size.fits_broadcast:
             return self.read().join(F.broadcast(keys), self.key, "left_semi")
         parts = [self._unpatched(partition) for partition in self.commit.writes]
-        if self.commit.initial:
+        if self.commit.uses_initial:
             parts.append(self._initial_rows())
         rows = self._with_patches(frames.stack(*parts)) if parts else self.read()
         return rows.join(keys.distinct(), self.key, "left_semi")
@@ -62,7 +62,7 @@ class KeyedTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, **notes) -> DataFrame:
         """Insert rows, or let them replace those of their keys; return them as written."""
-        if not (self.commit.initial or self.commit.writes):
+        if not (self.commit.uses_initial or self.commit.writes):
             return self._fill(rows, notes)
         write = self._write(rows)
         written = self._newest([write])

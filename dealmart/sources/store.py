@@ -7,36 +7,35 @@ from dealmart.common.scratch import scratch_folder
 from dealmart.errors import MissingTableError
 from dealmart.sources import schemas
 from dealmart.sources.keyed_table import KeyedTable
-from dealmart.sources.table import VersionedTable
+from dealmart.sources.schemas import RECORD_KEY
+from dealmart.sources.table import PlainTable, VersionedTable
 
 
 class Store:
     """The four stored tables in one folder.
 
-    Plain Parquet data named `<table>.parquet` in `origin` (by default the same folder) is a
-    table's initial content. It is read in place and never changed.
+    A table starts out with the plain Parquet data named `<table>.parquet` in that folder, if there
+    is any, or with the rows that it has in an `origin` store. Neither is ever changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, origin: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, origin: "Store | None" = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.origin = str(origin or folder).rstrip("/")
-        self.records = KeyedTable(
-            spark,
-            f"{self.folder}/crm_records",
-            schemas.RECORDS,
-            schemas.RECORD_KEY,
-            partition_by="module",
-            initial=f"{self.origin}/crm_records.parquet",
+        self.origin = origin
+        self.tables: dict[str, VersionedTable] = {}
+        self.records: KeyedTable = self._open(
+            "crm_records", schemas.RECORDS, KeyedTable, key=RECORD_KEY, partition_by="module"
+        )
+        self.users = self._open("crm_users", schemas.USERS)
+        self.sync_state = self._open("sync_state", schemas.SYNC_STATE)
+        self.snapshots = self._open(
+            "deal_snapshots", schemas.SNAPSHOTS, partition_by="snapshot_date"
         )
-        self.users = self._table("crm_users", schemas.USERS)
-        self.sync_state = self._table("sync_state", schemas.SYNC_STATE)
-        self.snapshots = self._table("deal_snapshots", schemas.SNAPSHOTS, "snapshot_date")
 
     @classmethod
-    def trial(cls, spark: SparkSession, origin: str) -> "Store":
-        """A store in scratch space that starts from the plain tables in `origin`."""
-        return cls(spark, scratch_folder(spark, "store"), origin)
+    def trial(cls, spark: SparkSession, folder: str) -> "Store":
+        """A store in scratch space that starts from the one in `folder` as it is now."""
+        return cls(spark, scratch_folder(spark, "store"), origin=cls(spark, folder))
 
     def reopen(self) -> "Store":
         """A new handle that knows only what was saved, including other jobs' writes."""
@@ -52,8 +51,11 @@ class Store:
         self.require_records()
         return self.records.read()
 
-    def _table(
-        self, name: str, schema: StructType, partition_by: str | None = None
-    ) -> VersionedTable:
-        initial = f"{self.origin}/{name}.parquet"
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by, initial)
+    def _open(self, name: str, schema: StructType, kind=VersionedTable, **layout) -> VersionedTable:
+        path = f"{self.folder}/{name}"
+        if self.origin:
+            initial = self.origin.tables[name]
+        else:
+            initial = PlainTable(self.spark, f"{path}.parquet", schema)
+        self.tables[name] = kind(self.spark, path, schema, initial=initial, **layout)
+        return self.tables[name]

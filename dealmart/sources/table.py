@@ -31,13 +31,13 @@ class Commit:
     """One version of a table.
 
     `writes` maps a partition to the write that holds it; all other partitions still come from
-    the plain Parquet data at `initial`. `notes` is progress that a job saved with its rows.
-    A `KeyedTable` also keeps its `patches`, each with the bytes of its keys, and the number of
-    `buckets` of each write that has them.
+    the table's initial content, if it `uses_initial`. `notes` is progress that a job saved with
+    its rows. A `KeyedTable` also keeps its `patches`, each with the bytes of its keys, and the
+    number of `buckets` of each write that has them.
     """
 
     version: int = 0
-    initial: str | None = None
+    uses_initial: bool = False
     writes: dict[str, str] = field(default_factory=dict)
     patches: dict[str, int] = field(default_factory=dict)
     buckets: dict[str, int] = field(default_factory=dict)
@@ -58,8 +58,28 @@ def version_of(write: str) -> int:
     return int(write.removeprefix("v").partition("-")[0])
 
 
+@dataclass(frozen=True)
+class PlainTable:
+    """Ordinary Parquet data, which is only ever read."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return files.exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        """The rows, with the columns in the schema's order even if some are partitions."""
+        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
+
+
 class VersionedTable:
-    """A handle on a table. It sees the version that it first met, plus its own writes."""
+    """A handle on a table. It sees the version that it first met, plus its own writes.
+
+    The table starts out with the rows of `initial`, which is read in place and never changed.
+    """
 
     def __init__(
         self,
@@ -67,7 +87,7 @@ class VersionedTable:
         folder: str,
         schema: StructType,
         partition_by: str | None = None,
-        initial: str | None = None,
+        initial: "PlainTable | VersionedTable | None" = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -81,9 +101,10 @@ class VersionedTable:
         """The version that this handle reads."""
         if commit := last_commit(self.spark, self.folder):
             return commit
-        if self._initial and files.exists(self.spark, self._initial):
-            return Commit(initial=self._initial)
-        return Commit()
+        if self._initial is None or not self._initial.exists():
+            return Commit()
+        notes = self._initial.commit.notes if isinstance(self._initial, VersionedTable) else {}
+        return Commit(uses_initial=True, notes=notes)
 
     def exists(self) -> bool:
         """Whether the table was ever written or has initial data."""
@@ -104,7 +125,8 @@ class VersionedTable:
         """Make `rows` the whole content of a table without partitions."""
         if self.partition_by:
             raise TypeError(f"{self.folder} is partitioned; name the partitions to replace.")
-        self._publish(notes, initial=None, writes={WHOLE_TABLE: self._write(rows)}, patches={})
+        writes = {WHOLE_TABLE: self._write(rows)}
+        self._publish(notes, uses_initial=False, writes=writes, patches={}, buckets={})
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> None:
         """Make `rows` the content of the named partitions; one without rows becomes empty."""
@@ -122,17 +144,17 @@ class VersionedTable:
 
     def _current_rows(self) -> DataFrame:
         parts = []
-        if self.commit.initial:
+        if self.commit.uses_initial:
             parts.append(self._initial_rows())
         if self.commit.writes:
             parts.append(self._written_rows())
         return frames.stack(*parts) if parts else frames.no_rows(self.spark, self.schema)
 
     def _initial_rows(self) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self.commit.initial)
+        rows = self._initial.read()
         if self.commit.writes:
             rows = rows.where(~F.col(self.partition_by).cast("string").isin(*self.commit.writes))
-        return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
+        return rows
 
     def _written_rows(self) -> DataFrame:
         writes = set(self.commit.writes.values())

@@ -8,7 +8,7 @@ import pytest
 from dealmart import Store
 from dealmart.cli import main
 from dealmart.session import SQL_DEFAULTS, build_session
-from tests.tables import change, land, pull, rows_of
+from tests.tables import change, files_below, land, pull, rows_of
 
 
 @pytest.fixture
@@ -56,6 +56,15 @@ def test_upkeep_changes_no_answer(dealmart, tmp_path):
         assert dealmart("sql", "select sum(is_lost) as lost from v_deals") == [{"lost": 1}]
 
 
+def test_a_trial_run_starts_from_the_store_as_it_is_and_leaves_it_alone(dealmart, tmp_path):
+    dealmart("extract")
+    before = files_below(tmp_path / "store")
+    (position,) = dealmart("query", "take_snapshot", "as_of=2026-05-02")
+    assert (position["snapshot_date"], position["deal_id"]) == ("2026-05-02", "2")
+    assert "not a date" in dealmart("query", "deal_win_model", "train_before=soon", status=1)
+    assert files_below(tmp_path / "store") == before
+
+
 def test_a_stream_fills_the_store(dealmart, spark, tmp_path):
     dealmart("stream", "ingest", "--files", "1")
     assert rows_of(Store(spark, tmp_path / "store").records.read(), "id") == [("1",), ("2",)]

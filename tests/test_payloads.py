@@ -105,6 +105,20 @@ def test_a_very_long_text_is_read_whole(spark):
     assert read_payloads(spark, payloads.text("A"), [payload]) == {payload: text}
 
 
+@pytest.mark.parametrize("value", ["Closed Won", "101", "a/b", "é", 'say "hi"', ""])
+def test_no_spelling_of_a_value_is_passed_over_unparsed(spark, value):
+    escaped = "".join(f"\\u{ord(character):04X}" for character in value)
+    spellings = {f'"{escaped}"', json.dumps(value), json.dumps(value).replace("/", "\\/")}
+    rows = frame(spark, [(f'{{"A":{text}}}',) for text in spellings], "payload string")
+    kept = payloads.project(payloads.mentioning(rows, value), {"a": payloads.text("A")})
+    assert rows_of(kept) == [(value,)] * len(spellings)
+
+
+def test_a_payload_without_the_value_is_passed_over(spark):
+    rows = frame(spark, [('{"Stage":"Closed Lost"}',)], "payload string")
+    assert payloads.mentioning(rows, "Closed Won").isEmpty()
+
+
 def test_a_lookup_must_be_an_object(spark):
     expected = {'{"id":"1"}': "1", '{"id":7}': "7", "{}": None, '"1"': None, '[{"id":"1"}]': None}
     expected[json.dumps('{"id":"1"}')] = None

@@ -130,3 +130,9 @@ def test_a_backlog_leaves_each_complete_runs_day_through_stops_and_reruns(
     assert len(refresh.work_off_backlog(store.reopen(), feeds)) == 3
     assert refresh.work_off_backlog(store.reopen(), feeds) == ["2026-05-04"]
     assert frozen(store) == expected
+
+
+def test_a_trial_knows_how_far_its_store_has_got(spark, folder):
+    feeds = Feeds(spark, folder)
+    extract(Store(spark, folder), feeds)
+    assert refresh.work_off_backlog(Store.trial(spark, folder), feeds) == ["2026-05-04"]

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from dealmart.common.scratch import scratch_folder
 from dealmart.errors import ConcurrentWriteError
 from dealmart.sources.schemas import schema
-from dealmart.sources.table import VersionedTable
+from dealmart.sources.table import PlainTable, VersionedTable
 from tests.tables import files_below, frame, rows_of
 
 COLUMNS = schema(day="string", value="long")
@@ -17,7 +17,8 @@ COLUMNS = schema(day="string", value="long")
 @pytest.fixture
 def open_table(spark, tmp_path):
     frame(spark, [("01", 1), ("02", 2), ("03", 3)], COLUMNS).write.parquet(f"{tmp_path}/initial")
-    return lambda: VersionedTable(spark, f"{tmp_path}/table", COLUMNS, "day", f"{tmp_path}/initial")
+    initial = PlainTable(spark, f"{tmp_path}/initial", COLUMNS)
+    return lambda: VersionedTable(spark, f"{tmp_path}/table", COLUMNS, "day", initial)
 
 
 def test_a_missing_table_reads_as_empty_and_can_be_created(spark, tmp_path):
