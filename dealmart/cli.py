@@ -107,7 +107,7 @@ def _query(store: Store, args: Namespace) -> DataFrame:
     return catalog.run(store.spark, store.folder, args.name, args.settings)
 
 
-def _stream(store: Store, args: Namespace) -> None:
+def _stream(store: Store, args: Namespace) -> DataFrame | None:
     """Start or resume a streaming job. Its tables and progress lie in <store>/streams."""
     feed = partial(_feeds(store, args).stream, files_per_batch=args.files)
     folder = f"{store.folder}/streams/{args.job}"
@@ -121,6 +121,7 @@ def _stream(store: Store, args: Namespace) -> None:
     else:
         job = SnapshotTotalsStream(feed("deal_snapshots"), folder)
     job.start(args.every).awaitTermination()
+    return job.result() if args.show else None
 
 
 def _compact(store: Store, _args: Namespace) -> None:
@@ -146,7 +147,7 @@ def _query_list() -> str:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="dealmart", description="A sales-CRM data mart on Spark.")
     parser.add_argument("--store", required=True, help="the folder of the stored tables")
-    parser.add_argument("--feeds", help="the folder of the landed feeds (default: the store's)")
+    parser.add_argument("--feeds", help="where jobs find the feeds; queries look in the store")
     parser.add_argument("--save", help="write the result to this new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -190,6 +191,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("job", choices=STREAMS)
     sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     sub.add_argument("--files", type=int, help="the most files per feed in one batch")
+    sub.add_argument("--show", action="store_true", help="return the job's table when it ends")
     return parser
 
 

@@ -18,8 +18,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store, feeds = Store.trial(spark, data_dir), Feeds(spark, data_dir)
     replay = Replay(spark, change_feed=feeds.changes, deleted_feed=feeds.deletions)
     changes, deletions = replay.stream("change_feed"), replay.stream("deleted_feed")
-    replay.play(IngestStream(store, changes, deletions, scratch_folder(spark, "stream")))
-    return store.records.read()
+    return replay.play(IngestStream(store, changes, deletions, scratch_folder(spark, "stream")))
 
 
 def stream_bookings_fiscal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +27,7 @@ def stream_bookings_fiscal(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, change_feed=feeds.changes, deleted_feed=feeds.deletions)
     changes, deletions = replay.stream("change_feed"), replay.stream("deleted_feed")
     job = BookingsStream(records, changes, deletions, scratch_folder(spark, "stream"))
-    replay.play(job)
-    return job.totals.read()
+    return replay.play(job)
 
 
 def stream_stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +35,11 @@ def stream_stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     records = inputs.records(spark, data_dir)
     replay = Replay(spark, change_feed=Feeds(spark, data_dir).changes)
     job = StageChangeStream(records, replay.stream("change_feed"), scratch_folder(spark, "stream"))
-    replay.play(job)
-    return job.changes.read()
+    return replay.play(job)
 
 
 def stream_snapshot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open funnel per day, built up as the days land."""
     replay = Replay(spark, deal_snapshots=inputs.snapshots(spark, data_dir))
     job = SnapshotTotalsStream(replay.stream("deal_snapshots"), scratch_folder(spark, "stream"))
-    replay.play(job)
-    return job.totals.read()
+    return replay.play(job)

@@ -45,5 +45,9 @@ class BookingsStream(StreamJob):
         self.deals.upsert(batch)
         self._write_totals()
 
+    def result(self) -> DataFrame:
+        """Bookings per fiscal year."""
+        return self.totals.read()
+
     def _write_totals(self) -> None:
         self.totals.replace(bookings.fiscal_totals(self.deals.read()))

@@ -47,10 +47,15 @@ class IngestStream(StreamJob):
             )
             self._merge(changes, deletions)
 
+    def result(self) -> DataFrame:
+        """The stored records."""
+        return self.store.records.read()
+
     def _merge(self, changes: Delivery, deletions: Delivery) -> None:
-        """Either write gives the same result whether or not the other has happened.
+        """Write the records and the ledger side by side.
 
-        So the two run side by side, and a repeated batch changes nothing.
+        Either write gives the same result whether or not the other has happened, so a repeated
+        batch changes nothing.
         """
         events = merge.events(changes.rows, deletions.rows)
         earlier = self.ledger.matching(events, changes.size + deletions.size)

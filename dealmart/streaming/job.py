@@ -21,6 +21,10 @@ class StreamJob(ABC):
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch. Spark repeats it after a failure, so this must be safe to run twice."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The table that the job maintains, as it stands now."""
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job, or resume it from its saved progress.
 

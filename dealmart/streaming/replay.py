@@ -35,14 +35,15 @@ class Replay:
         """One of the feeds as a stream."""
         return Feeds(self.spark, self._folder).stream(name)
 
-    def play(self, job: StreamJob) -> None:
-        """Run a job over the streams. It ends after each delivery and resumes for the next."""
+    def play(self, job: StreamJob) -> DataFrame:
+        """The result of a job over the streams. It stops and resumes between deliveries."""
         stagings = (partial(self._stage, name) for name in self._history)
         concurrently(self.spark, job.prepare, *stagings)
         for number in range(DELIVERIES):
             for name in self._history:
                 self._deliver(name, number)
             job.start().awaitTermination()
+        return job.result()
 
     def _stage(self, name: str) -> None:
         """Write all deliveries in one pass, out of the stream's sight."""

@@ -21,3 +21,7 @@ class SnapshotTotalsStream(StreamJob):
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Publish the totals as they stand after a batch."""
         self.totals.replace(batch)
+
+    def result(self) -> DataFrame:
+        """The open funnel of each day."""
+        return self.totals.read()

@@ -49,6 +49,10 @@ class StageChangeStream(StreamJob):
             if runs:
                 self._rewrite_from(min(runs), runs, batch)
 
+    def result(self) -> DataFrame:
+        """The log of stage changes."""
+        return self.changes.read()
+
     def _rewrite_from(self, first_run: int, runs: set[int], batch: DataFrame) -> None:
         """Neither write depends on whether the other has happened, so both run side by side."""
         known_runs = {int(run) for run in self.pulled.commit.writes}

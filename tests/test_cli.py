@@ -70,6 +70,11 @@ def test_a_stream_fills_the_store(dealmart, spark, tmp_path):
     assert rows_of(Store(spark, tmp_path / "store").records.read(), "id") == [("1",), ("2",)]
 
 
+def test_a_stream_shows_its_table(dealmart):
+    (year,) = dealmart("stream", "bookings", "--show")
+    assert (year["fiscal_year"], year["revenue_inr"]) == ("FY2025-26", 10.0)
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

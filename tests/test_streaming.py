@@ -1,5 +1,7 @@
 """The streaming jobs under late deliveries, failures and repeated batches."""
 
+from operator import attrgetter
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -25,32 +27,29 @@ JOBS = ["stream_ingest", "stream_bookings_fiscal", "stream_stage_changes", "stre
 
 
 def open_job(spark, name, folder):
-    """The job and its result table, built from nothing but the files in `folder`."""
+    """The job, built from nothing but the files in `folder`."""
     store, progress = Store(spark, folder), f"{folder}/job"
     changes, deletions, days = (
         Feeds(spark, folder).stream(table)
         for table in ("change_feed", "deleted_feed", "deal_snapshots")
     )
     if name == "stream_ingest":
-        return IngestStream(store, changes, deletions, progress), store.records
+        return IngestStream(store, changes, deletions, progress)
     if name == "stream_stage_changes":
-        job = StageChangeStream(store.records.read(), changes, progress)
-        return job, job.changes
+        return StageChangeStream(store.records.read(), changes, progress)
     if name == "stream_bookings_fiscal":
-        job = BookingsStream(store.records.read(), changes, deletions, progress)
-    else:
-        job = SnapshotTotalsStream(days, progress)
-    return job, job.totals
+        return BookingsStream(store.records.read(), changes, deletions, progress)
+    return SnapshotTotalsStream(days, progress)
 
 
 def work_off(spark, name, folder):
-    job, table = open_job(spark, name, folder)
+    job = open_job(spark, name, folder)
     job.start().awaitTermination()
-    return rows_of(table.read())
+    return rows_of(job.result())
 
 
 def fail_after_writing(spark, name, folder):
-    job, _ = open_job(spark, name, folder)
+    job = open_job(spark, name, folder)
     write = job.on_batch
 
     def write_and_stop(batch, batch_id):
@@ -110,3 +109,43 @@ def test_a_late_version_corrects_the_logged_change_after_it(spark, tmp_path):
     assert work_off(spark, "stream_stage_changes", folder) == [(10, 1, 1, *move)]
     land(folder, change_feed=[change("Deals", "1", 9, Stage="Trial")])
     assert work_off(spark, "stream_stage_changes", folder) == [(9, 1, 1, *move)]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_ingest", "ledger"),
+        ("stream_ingest", "store.records"),
+        ("stream_stage_changes", "pulled"),
+        ("stream_stage_changes", "changes"),
+    ],
+)
+def test_a_batch_that_wrote_only_one_of_its_two_tables_is_made_good(spark, tmp_path, name, table):
+    def stop(*_args, **_changes):
+        raise OSError("stopped")
+
+    folder = data_folder(
+        tmp_path,
+        crm_records=[deal("1", "Prospects"), deal("2", "Prospects")],
+        change_feed=[change("Deals", "1", 5, Stage="Trial")],
+        deleted_feed=[deletion("Deals", "2", 5)],
+    )
+    job = open_job(spark, name, folder)
+    attrgetter(table)(job)._publish = stop
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        job.start().awaitTermination()
+    land(folder, change_feed=[change("Deals", key, 4, pos=int(key), Stage="Demo") for key in "12"])
+    expected = connect(folder).execute(crosscheck.statement(name)).fetchall()
+    assert_same_rows(work_off(spark, name, folder), expected)
+
+
+def test_one_start_works_off_a_backlog_file_by_file(spark, tmp_path):
+    folder = data_folder(tmp_path, change_feed=[change("Deals", "1", 2)])
+    land(folder, change_feed=[change("Deals", "1", 1), change("Deals", "2", 1, pos=2)])
+    feeds = Feeds(spark, folder)
+    streams = (feeds.stream(name, files_per_batch=1) for name in ("change_feed", "deleted_feed"))
+    job = IngestStream(Store(spark, folder), *streams, f"{folder}/job")
+    query = job.start()
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1
+    assert rows_of(job.result(), "id", "extracted_at") == [("1", "run 2"), ("2", "run 1")]
