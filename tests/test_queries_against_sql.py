@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dealmart.queries import catalog, crosscheck
@@ -40,10 +42,19 @@ def assert_equals_sql(spark, name, folder):
         assert_same_rows(result.collect(), expected.fetchall())
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The selected comparisons on one data set, run side by side as each fills few cores."""
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    names = [case["name"] for case in cases if case.get("comparisons") == request.param]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(assert_equals_sql, spark, name, folder) for name in names}
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & crosscheck.names()))
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_equals_its_sql(spark, request, data, name):
-    assert_equals_sql(spark, name, request.getfixturevalue(data))
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", BUSINESS_QUERIES)
