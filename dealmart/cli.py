@@ -120,7 +120,7 @@ def _stream(store: Store, args: Namespace) -> DataFrame | None:
         job = StageChangeStream(records, feed("change_feed"), folder)
     else:
         job = SnapshotTotalsStream(feed("deal_snapshots"), folder)
-    job.start(args.every).awaitTermination()
+    job.start(args.every, args.partitions).awaitTermination()
     return job.result() if args.show else None
 
 
@@ -191,6 +191,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("job", choices=STREAMS)
     sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     sub.add_argument("--files", type=int, help="the most files per feed in one batch")
+    sub.add_argument("--partitions", type=int, help="of the state; fixed by the first start")
     sub.add_argument("--show", action="store_true", help="return the job's table when it ends")
     return parser
 

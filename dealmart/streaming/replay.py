@@ -9,7 +9,7 @@ from dealmart.common import files
 from dealmart.common.scratch import scratch_folder
 from dealmart.session import concurrently
 from dealmart.sources.feeds import Feeds
-from dealmart.streaming.job import StreamJob
+from dealmart.streaming.job import SHUFFLE_PARTITIONS, StreamJob
 
 DELIVERIES = 3
 
@@ -39,10 +39,13 @@ class Replay:
         """The result of a job over the streams. It stops and resumes between deliveries."""
         stagings = (partial(self._stage, name) for name in self._history)
         concurrently(self.spark, job.prepare, *stagings)
+        # The state ends with the replay, so it needs no room for a cluster that grows later.
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = min(cores, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
         for number in range(DELIVERIES):
             for name in self._history:
                 self._deliver(name, number)
-            job.start().awaitTermination()
+            job.start(partitions=partitions).awaitTermination()
         return job.result()
 
     def _stage(self, name: str) -> None:

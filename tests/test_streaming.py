@@ -149,3 +149,12 @@ def test_one_start_works_off_a_backlog_file_by_file(spark, tmp_path):
     query.awaitTermination()
     assert query.lastProgress.batchId == 1
     assert rows_of(job.result(), "id", "extracted_at") == [("1", "run 2"), ("2", "run 1")]
+
+
+def test_the_state_has_its_own_number_of_partitions(spark, tmp_path):
+    position = {"snapshot_date": "2026-05-01", "deal_id": "1"}
+    folder = data_folder(tmp_path, deal_snapshots=[position])
+    query = open_job(spark, "stream_snapshot_totals", folder).start(partitions=2)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
