@@ -2,7 +2,8 @@
 
 Spark reduces the history to counts of moves between stages. For a funnel of ordinary size the
 resulting equations are solved directly. If stages have turned into free text and the counts are
-many, the same equations are iterated as joins instead.
+many, the same equations are iterated as joins instead. A stage to which no move leads, such as a
+one-off misspelling, needs no equation: its chance follows from the others in one step.
 """
 
 from collections import defaultdict
@@ -18,6 +19,7 @@ from dealmart.config import LOST_STAGE, WON_STAGE
 MAX_DIRECT_STAGES = 2_000
 MAX_DIRECT_PAIRS = 200_000
 _TOLERANCE = 1e-11
+_CHANCES = "stage_raw string, win_chance double"
 
 
 def _move_counts(history: DataFrame) -> DataFrame:
@@ -83,16 +85,27 @@ def _solve_by_joins(pairs: DataFrame) -> DataFrame:
     return bounds.selectExpr("moved_to AS stage_raw", "(low + high) / 2 AS win_chance")
 
 
+def _solve(pairs: DataFrame, max_direct_stages: int) -> DataFrame:
+    stage_count, pair_count = pairs.selectExpr("count(DISTINCT stage_raw)", "count(*)").first()
+    if stage_count > max_direct_stages or pair_count > MAX_DIRECT_PAIRS:
+        return _solve_by_joins(materialize(pairs))
+    return frames.constant_rows(pairs.sparkSession, _solve_directly(pairs.collect()), _CHANCES)
+
+
 def by_stage(history: DataFrame, max_direct_stages: int = MAX_DIRECT_STAGES) -> DataFrame:
     """Per raw stage that moves start from: their number, and the chance of ending up won."""
     pairs = materialize(_move_counts(history))
-    stage_count, pair_count = pairs.selectExpr("count(DISTINCT stage_raw)", "count(*)").first()
-    if stage_count <= max_direct_stages and pair_count <= MAX_DIRECT_PAIRS:
-        solved = _solve_directly(pairs.collect())
-        chances = frames.constant_rows(
-            history.sparkSession, solved, "stage_raw string, win_chance double"
+    targets = pairs.selectExpr("moved_to AS stage_raw").distinct()
+    won = [{"stage_raw": WON_STAGE, "win_chance": 1}]
+    chances = frames.stack(
+        _solve(pairs.join(targets, "stage_raw", "left_semi"), max_direct_stages),
+        frames.constant_rows(history.sparkSession, won, _CHANCES),
+    )
+    return (
+        pairs.join(chances.withColumnRenamed("stage_raw", "moved_to"), "moved_to", "left")
+        .groupBy("stage_raw")
+        .agg(
+            F.sum("moves").alias("moves"),
+            F.expr("sum(moves * coalesce(win_chance, 0)) / sum(moves) AS win_chance"),
         )
-    else:
-        chances = _solve_by_joins(pairs)
-    stages = pairs.groupBy("stage_raw").agg(F.sum("moves").alias("moves"))
-    return stages.join(chances, "stage_raw", "left").fillna({"win_chance": 0.0})
+    )

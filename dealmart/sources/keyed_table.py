@@ -92,6 +92,7 @@ class KeyedTable(VersionedTable):
         return self._with_patches(super()._current_rows())
 
     def _with_patches(self, rows: DataFrame) -> DataFrame:
+        """`upsert` commits a patch only after measuring that all keys still fit a broadcast."""
         if not self.commit.patches:
             return rows
         patched_keys = self._rows_of(self.commit.patches).selectExpr(*self.key)

@@ -46,6 +46,14 @@ def test_win_chance_with_loops_traps_and_dead_ends(spark, max_direct_stages):
     assert_same_rows(chances, chances_by_walking(moves))
 
 
+def test_thousands_of_misspelt_stages_need_no_iteration(spark, monkeypatch):
+    monkeypatch.delattr(win_chance, "_solve_by_joins")
+    typos = [f"Trial {n}" for n in range(win_chance.MAX_DIRECT_STAGES + 1)]
+    moves = [("Trial", WON), ("Trial", LOST), *((typo, "Trial") for typo in typos)]
+    chances = win_chance.by_stage(frame(spark, moves, "stage_raw string, moved_to string"))
+    assert_same_rows(chances.collect(), [("Trial", 2, 0.5), *((typo, 1, 0.5) for typo in typos)])
+
+
 def area_under_curve(scores, outcomes):
     scores, outcomes = np.array(scores), np.array(outcomes)
     margins = scores[outcomes == 1][:, None] - scores[outcomes == 0]
