@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.common import frames, joins
-from dealmart.common.scratch import materialize
+from dealmart.common.scratch import iterate
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -20,14 +20,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
     linked = joins.look_up(edges, lowest, "low", spread_by="high")
-    return materialize(linked.selectExpr("high", "coalesce(lowest, low) AS low").distinct())
+    return linked.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and its other lower neighbours, to its lowest one."""
     linked = joins.look_up(edges, _lowest_neighbours(edges), "high", spread_by="low")
     tied = linked.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
-    return materialize(tied.distinct())
+    return tied.distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -48,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.where(f"{first} != {second}").selectExpr(
         f"greatest({first}, {second}) AS high", f"least({first}, {second}) AS low"
     )
-    edges = materialize(ordered.distinct())
-    while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
-    return edges.toDF("node", "component")
+    stars = iterate(
+        ordered.distinct(), lambda edges, keep: _small_star(keep(_large_star(edges))), _are_stars
+    )
+    return stars.toDF("node", "component")

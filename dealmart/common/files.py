@@ -1,7 +1,8 @@
 """Small files on whatever file system Spark is set up for."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -68,6 +69,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise error(f"Could not move {source} to {target}.")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in `parent`, and remove that folder when the block ends."""
+    path = f"{parent}/_work-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def publish_line(spark: SparkSession, path: str, line: str) -> None:
     """Create a one-line file that readers see whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"

@@ -2,17 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmart.common import files
 from dealmart.errors import DealmartError
 
+Keep = Callable[[DataFrame], DataFrame]
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the folder that the cluster shares, `spark.checkpoint.dir`.
 
-    Only a local session without that setting falls back on a temporary folder.
-    """
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -20,7 +21,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise DealmartError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="dealmart-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/dealmart-{purpose}-{uuid.uuid4().hex}"
+    return shared.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the folder that the cluster shares, `spark.checkpoint.dir`.
+
+    Only a local session without that setting falls back on a temporary folder.
+    """
+    return f"{_shared_folder(spark)}/dealmart-{purpose}-{uuid.uuid4().hex}"
+
+
+def _through(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -28,7 +42,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and gives the planner a true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _through(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function like `materialize` whose files are freed when the block ends."""
+    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+        yield lambda rows: _through(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def iterate(
+    start: DataFrame,
+    step: Callable[[DataFrame, Keep], DataFrame],
+    is_final: Callable[[DataFrame], bool],
+) -> DataFrame:
+    """Apply `step` until the rows are final. No more than two passes are on disk at a time."""
+    spark = start.sparkSession
+    with ExitStack() as current:
+        rows = current.enter_context(workspace(spark))(start)
+        while not is_final(rows):
+            with current.pop_all():
+                keep = current.enter_context(workspace(spark))
+                rows = keep(step(rows, keep))
+        return materialize(rows)
