@@ -46,14 +46,15 @@ def _sorted_runs(points: DataFrame, prefixes: DataFrame, run_length: int) -> Dat
     merged = events.repartitionByRange("key", "point").sortWithinPartitions("key", "point")
     numbered = merged.withColumn("run", F.expr(f"monotonically_increasing_id() DIV {run_length}"))
     in_order = F.sort_array(F.collect_list(F.struct("key", "point", "entry")))
-    return numbered.groupBy("run").agg(F.min("key").alias("first_key"), in_order.alias("events"))
+    runs = numbered.groupBy("run").agg(in_order.alias("events"))
+    return runs.selectExpr("*", "events[0].key AS first_key", "events[0].point IS NULL AS opens")
 
 
 def _open_at_start(runs: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The stack with which each run begins, so that runs can be swept independently."""
     lengths = F.sequence(F.lit(0), F.length("first_key"))
     keys = F.explode(F.transform(lengths, lambda length: F.left("first_key", length)))
-    earlier = runs.select("run", "first_key", keys.alias("key")).where("key < first_key")
+    earlier = runs.withColumn("key", keys).where("key < first_key OR NOT opens")
     stack = F.sort_array(F.collect_list(F.struct("key", "entry")))
     return earlier.join(prefixes, "key").groupBy("run").agg(stack.alias("stack"))
 
