@@ -106,12 +106,13 @@ def _probabilities(
     everything, *ngrams, unknown = np.split(events, len(words) * np.arange(1, model.order + 1))
     words[tokens.keys == _UNKNOWN] = unknown
     sizes = everything[0]
+    scales = [1, sizes[_TARGET] / sizes[_BACKGROUND]]
     document_keys = mix(owners(tokens.offsets).view(np.uint64))
 
     def elsewhere(keys: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
         _, index, times = np.unique(document_keys + keys, return_inverse=True, return_counts=True)
         own = times[index]
-        return (counts - np.column_stack([own * tokens.in_target, own])) * (sizes[_TARGET] / sizes)
+        return (counts - np.column_stack([own * tokens.in_target, own])) * scales
 
     shared_base = words[:, [_BACKGROUND]] / sizes[_BACKGROUND]
     seen = elsewhere(tokens.keys, words)
