@@ -232,15 +232,18 @@ def verify(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa
         yield pa.record_batch([*columns, nothing, digests], names=names)
 
 
-def _merged(spans: list[dict], min_words: int) -> list[dict]:
-    """Unite spans that overlap or touch into passages, each with all its sources."""
+def _merged(spans: list[dict], matching: Matching) -> list[dict]:
+    """Unite spans into passages where they touch, or where a source goes on after a few words."""
+    slack = matching.stretch * (100 - matching.percent) // (100 + matching.percent)
     passages = []
-    for span in sorted(spans, key=lambda span: span["start"]):
-        if not passages or span["start"] > passages[-1]["end"]:
-            passages.append({"start": span["start"], "end": span["end"], "sources": set()})
-        passages[-1]["end"] = max(passages[-1]["end"], span["end"])
-        passages[-1]["sources"].add(span["source_id"])
-    return [passage for passage in passages if passage["end"] - passage["start"] >= min_words]
+    for start, end, source_id in sorted(tuple(span.values()) for span in spans):
+        last = passages[-1] if passages else None
+        if last and start <= last["end"] + (slack if source_id in last["sources"] else 0):
+            last["end"] = max(last["end"], end)
+            last["sources"].add(source_id)
+        else:
+            passages.append({"start": start, "end": end, "sources": {source_id}})
+    return [found for found in passages if found["end"] - found["start"] >= matching.min_words]
 
 
 def cut(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
@@ -248,7 +251,7 @@ def cut(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.Re
     passage_list = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
     for batch in text_slices(batches):
         words = split_words(batch["text"], fold_case=False)
-        passages = [_merged(spans or [], matching.min_words) for spans in batch["spans"].to_pylist()]
+        passages = [_merged(spans or [], matching) for spans in batch["spans"].to_pylist()]
         texts, text_start = batch["text"].cast(pa.binary()).to_pylist(), 1
         for row, (text, first_word) in enumerate(zip(texts, words.offsets, strict=False)):
             if passages[row]:
