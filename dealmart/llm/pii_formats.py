@@ -118,7 +118,9 @@ def _rewrite_social_security(value: Column, cipher: Cipher) -> Column:
 
 
 def _area_code_digits(code: Column, place: Column) -> Column:
-    return F.when(place == 0, span(ord("2"), ord("9"))).otherwise(_own_alphabet(code, place))
+    """An area code that could be dialled, which begins with 2 to 9, stays one, and no other does."""
+    first = F.when(code < ord("2"), span(ord("0"), ord("1"))).otherwise(span(ord("2"), ord("9")))
+    return F.when(place == 0, first).otherwise(_own_alphabet(code, place))
 
 
 def date_format(layout: str) -> Format:
@@ -170,7 +172,7 @@ FORMATS = (
     Format("ip", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _rewrite_address),
     Format(
         "phone",
-        r"\+1[2-9]\d{9}|(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}",
+        r"\+1[2-9]\d{9}|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}",
         _scrambling(r"(\+?1?)(.*)()", _area_code_digits),
     ),
     Format("phone", r"\+[2-9](?:[ ()-]{0,2}\d){7,14}(?!\.\d)", _scrambling(r"(\+\d\d?)(.*)()")),
