@@ -32,6 +32,7 @@ _SLACK = 1e-9
 _HEAD_ENERGY = 0.9
 _ITEMS_PER_STEP = 256
 _PAIRS_PER_STEP = 8192
+_LONG_LIMIT = 2.0**63 * (1 - _SLACK)
 
 
 class _Search(NamedTuple):
@@ -89,7 +90,11 @@ def _exact_scores(
 ) -> Iterator[np.ndarray]:
     for start in range(0, len(rows), _PAIRS_PER_STEP):
         some = slice(start, start + _PAIRS_PER_STEP)
-        yield (queries.vectors[rows[some]] * items.vectors[columns[some]]).sum(axis=1)
+        ours, theirs = queries.vectors[rows[some]], items.vectors[columns[some]]
+        may_overflow = ours.dtype.kind == "i" and queries.norms[0] * items.norms[0] >= _LONG_LIMIT
+        if may_overflow and np.abs((ours * theirs.astype(float)).sum(axis=1)).max() >= _LONG_LIMIT:
+            raise OverflowError("A score would overflow a long.")
+        yield (ours * theirs).sum(axis=1)
 
 
 def _scan(queries: _Block, floors: np.ndarray, items: _Block, search: _Search) -> pa.RecordBatch:
@@ -200,24 +205,21 @@ def top_k(
 
     A shorter vector is padded with zeros. A row takes no part if its id or vector is null or a
     component is null or not finite. Of rows that share an id, the greatest vector counts. Other
-    columns are ignored, and an empty side gives no rows. Vectors so long that a score could
-    overflow are refused.
+    columns are ignored, and an empty side gives no rows. A score that is too large for a long
+    ends the job rather than wrap around.
     """
     if min(k, query_block, item_block) < 1:
         raise InvalidRequestError("k and the block sizes must be positive.")
     types = [side.schema["vector"].dataType.elementType for side in (queries, items)]
-    is_exact = all(isinstance(kind, IntegralType) for kind in types)
-    number_type, largest_score = ("long", 2.0**62) if is_exact else ("double", 1e290)
+    number_type = "long" if all(isinstance(kind, IntegralType) for kind in types) else "double"
 
     with workspace(items.sparkSession) as keep:
         queries = keep(_usable(queries, number_type))
         contenders = keep(_lowest_ids_per_vector(_usable(items, number_type), k + 1))
         items = keep(_in_blocks(contenders, -F.col("norm"), item_block, "item_block"))
-        extent = (F.count("*"), F.max(F.size("vector")), F.max("norm"))
-        n_queries, query_width, query_norm = queries.agg(*extent).first()
-        _, item_width, item_norm = items.agg(*extent).first()
-        if not max(query_norm or 0, item_norm or 0) < largest_score**0.5:
-            raise InvalidRequestError("The vectors are so long that scores could overflow.")
+        extent = (F.count("*"), F.max(F.size("vector")))
+        n_queries, query_width = queries.agg(*extent).first()
+        _, item_width = items.agg(*extent).first()
         width = max(query_width or 1, item_width or 1)
         search = _Search(k, skip_own_id, *_principal_axes(items, width))
 

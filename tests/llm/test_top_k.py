@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from dealmart.errors import InvalidRequestError
 from dealmart.llm import top_k as search
 from dealmart.llm.top_k import top_k
 from tests.llm.texts import with_clashing_columns
@@ -64,7 +64,9 @@ def test_blocks_that_are_too_short_for_every_query_are_never_sent(spark):
     assert sorted(map(tuple, tiles)) == [(0, 1), (0, 2), (1, 1)]
 
 
-def test_scores_that_could_overflow_are_refused(spark):
-    huge = vectors(spark, [(1, [2**40])])
-    with pytest.raises(InvalidRequestError):
+def test_huge_scores_are_exact_or_refused(spark):
+    huge = vectors(spark, [(1, [2**40 + 1, 0]), (2, [2**20 + 1, 5])])
+    score = (2**40 + 1) * (2**20 + 1)
+    assert found(huge, huge, 1, skip_own_id=True) == [(1, 1, 2, score), (2, 1, 1, score)]
+    with pytest.raises(PySparkException, match="overflow"):
         top_k(huge, huge, 1)
