@@ -7,6 +7,7 @@ an n-gram is, it reaches its bucket once per chunk. Nothing is broadcast or coll
 numbers of chunks and buckets grow with the corpus.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -21,6 +22,7 @@ from dealmart.llm.columns import one_per_id
 
 CHUNK_BYTES = 1 << 22
 _ROW_BYTES = 64
+_TEXT_BYTES_PER_KEY = 8
 # The bucket stands for the upper bits of a key, so only the lower ones travel.
 _KEY_BYTES = 6
 _VARINT_LIMITS = 128 ** np.arange(1, 9)
@@ -91,9 +93,14 @@ class Tally:
 
     @classmethod
     def of(cls, docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> "Tally":
-        """Deal out one row per `doc_id`. A task needs about 30 times `chunk_bytes` of memory."""
+        """Deal out one row per `doc_id`. A task needs about 30 times a chunk's size of memory.
+
+        From some terabytes on, chunks grow with the root of the corpus (to 28 MB at 100 TB), so
+        that a bucket hears from no more chunks than it has keys.
+        """
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-        n_chunks = (docs.agg(F.sum(size)).first()[0] or 0) // chunk_bytes + 1
+        total = docs.agg(F.sum(size)).first()[0] or 0
+        n_chunks = min(total // chunk_bytes, math.isqrt(total // _TEXT_BYTES_PER_KEY)) + 1
         dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(n_chunks)))
         return cls(one_per_id(dealt.repartition("chunk"), within=["chunk"]), n_chunks)
 
