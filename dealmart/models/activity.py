@@ -19,9 +19,10 @@ from dealmart.operators import bookings
 ALL_ACTIVITIES = "All"
 INDICATORS = (*ACTIVITY_MODULES, ALL_ACTIVITIES)
 
+MIN_REPS = 10
+MIN_ACTIVITIES = 100
+
 _FOLDS = 5
-_MIN_REPS = 10
-_MIN_ACTIVITIES = 100
 # About 5% false alarms over the four indicators together.
 _MIN_T_VALUE = 2.5
 
@@ -116,13 +117,19 @@ def _fold_sums(excesses: DataFrame) -> DataFrame:
 
 
 def leading_indicators(
-    activities: DataFrame, deals: DataFrame, horizon_months: int = 3
+    activities: DataFrame,
+    deals: DataFrame,
+    horizon_months: int = 3,
+    min_reps: int = MIN_REPS,
+    min_activities: int = MIN_ACTIVITIES,
 ) -> DataFrame:
     """One verdict per kind of activity: `predictive`, `no_evidence` or `too_little_data`.
 
     `raw_correlation` is the naive answer and `adjusted_correlation` that of the excesses.
     `wins_per_activity` is the slope, with a `t_value` from errors clustered by rep.
     `held_out_gain` is the share of squared error that the slope removes for unseen reps.
+    With fewer than `min_reps` or `min_activities` those errors are unreliable; all figures are
+    still given, but no verdict is drawn from them.
     """
     if horizon_months < 1:
         raise InvalidRequestError("The horizon must be at least one month.")
@@ -156,7 +163,7 @@ def leading_indicators(
         "try_divide(gain, yy) AS held_out_gain",
     )
     verdict = (
-        F.when(F.expr(f"reps < {_MIN_REPS} OR activities < {_MIN_ACTIVITIES}"), "too_little_data")
+        F.when(F.expr(f"reps < {min_reps} OR activities < {min_activities}"), "too_little_data")
         .when(F.expr(f"abs(t_value) >= {_MIN_T_VALUE} AND held_out_gain > 0"), "predictive")
         .otherwise("no_evidence")
     )

@@ -1,10 +1,10 @@
 """A monthly bookings forecast from steady growth and a fixed seasonal shape.
 
-Growth is measured apart for the number of deals and for their size, as each is far less noisy
-than revenue, and a month is only ever compared with the same month of other years. Every past
-month is then carried forward at that growth. A month's forecast is mostly the mean of its carried
-values without the highest and lowest, so that one giant deal does not recur, and partly last
-year's, so that a lasting change shows at once.
+Growth and season are measured apart for the number of deals and for their typical size, as each is
+far less noisy than revenue, and a month is only ever compared with the same month of other years.
+A month's forecast is mostly that shape, at the level which explains all past revenue, and partly
+last year's value carried forward, so that a lasting change shows at once. Every booking reaches
+the fit, but old and thin years weigh less.
 
 After the first aggregation there are twelve rows per year, whatever the number of deals.
 """
@@ -23,11 +23,9 @@ from dealmart.operators import bookings
 # The columns of the deals view that this module reads.
 DEAL_COLUMNS = ("is_won", "closing_date", "amount_inr")
 
-HISTORY_YEARS = 7
-_YEARS_TO_TRIM = 5
+# Each year weighs this much of the one after it.
+_YEARLY_DECAY = 0.8
 _LAST_YEAR_WEIGHT = 0.25
-# Growth beyond doubling or halving in a year is taken for noise and not projected.
-_MAX_YEARLY_FACTOR = 2.0
 
 
 def _first_month_number(fiscal_year: str) -> int:
@@ -38,31 +36,32 @@ def _first_month_number(fiscal_year: str) -> int:
 
 
 def _months(deals: DataFrame, first_month: int) -> DataFrame:
-    """Bookings per `year` (0 is the one to forecast) and `month` in it, empty months included.
+    """Bookings per `year` (0 is the one to forecast) and `month` in it.
 
-    Months before the first booking are not `known`: they were not bad, the business had not begun.
+    An empty month is `known` only within a year of a booking. Before the first, and in a long pause
+    after a stray date, business was not bad; there was none.
     """
-    start, end = -12 * HISTORY_YEARS, 12
-    booked = deals.where(bookings.IS_BOOKED).selectExpr(
-        f"{calendar.month_number('closing_date')} - {first_month} AS offset", "amount_inr"
-    )
-    every_month = deals.sparkSession.range(start, end, 1, 1).selectExpr(
-        "int(id) AS offset", "0D AS amount_inr"
-    )
-    return (
-        frames.stack(booked.where(F.col("offset").between(start, end - 1)), every_month)
-        .groupBy("offset")
+    offset = F.expr(f"{calendar.month_number('closing_date')} - {first_month} AS offset")
+    booked = (
+        deals.where(bookings.IS_BOOKED)
+        .groupBy(offset)
         .agg(
             money.total("amount_inr").alias("revenue"),
             F.expr("count_if(amount_inr > 0) AS deals"),
             F.expr("avg(ln(amount_inr)) AS log_size"),
         )
-        .selectExpr(
-            "*",
-            "floor(offset / 12) AS year",
-            "pmod(offset, 12) AS month",
-            "offset < 0 AND max(deals) OVER (ORDER BY offset) > 0 AS known",
-        )
+    )
+    with_next_year = booked.selectExpr("*", "explode(sequence(0, 11)) AS later").selectExpr(
+        "offset + later AS offset",
+        *(f"IF(later = 0, {name}, NULL) AS {name}" for name in booked.columns[1:]),
+    )
+    to_forecast = deals.sparkSession.range(0, 12, 1, 1).selectExpr("int(id) AS offset")
+    months = frames.max_by_key(frames.stack(with_next_year, to_forecast), ["offset"])
+    return (
+        months.where("offset < 12")
+        .fillna({"revenue": 0.0, "deals": 0})
+        .selectExpr("*", "floor(offset / 12) AS year", "pmod(offset, 12) AS month")
+        .selectExpr("*", "year < 0 AS known", f"pow({_YEARLY_DECAY}, -year) AS recency")
     )
 
 
@@ -81,29 +80,56 @@ def _with_slope(months: DataFrame, name: str, value: str, weight: str) -> DataFr
     return centred.select(*months.columns, F.coalesce(slope, F.lit(0.0)).alias(name))
 
 
-def fiscal_year_forecast(deals: DataFrame, fiscal_year: str) -> DataFrame:
-    """A fiscal year's twelve months: actual bookings, and a forecast from the years before."""
-    first_month = _first_month_number(fiscal_year)
-    deals_of_such_months = "sum(IF(known, deals, 0)) OVER (PARTITION BY month)"
-    months = _months(deals, first_month)
-    months = _with_slope(months, "more_deals", "ln(deals + 0.5)", deals_of_such_months)
-    months = _with_slope(months, "larger_deals", "log_size", "deals")
-
-    growth = F.exp(F.col("more_deals") + F.col("larger_deals"))
-    growth = F.least(F.greatest(growth, F.lit(1 / _MAX_YEARLY_FACTOR)), F.lit(_MAX_YEARLY_FACTOR))
-    past_revenue = F.expr("IF(known, greatest(revenue, 0), NULL)")
-    carried = months.withColumn("carried", past_revenue * F.pow(growth, -F.col("year")))
+def _seasons(months: DataFrame, trim: int) -> DataFrame:
+    """Per month of the year: its `shape`, deals times typical size at next year's scale.
 
-    trimmed_mean = "(sum(carried) - max(carried) - min(carried)) / (count(carried) - 2)"
-    typical = F.expr(f"IF(count(carried) >= {_YEARS_TO_TRIM}, {trimmed_mean}, avg(carried))")
-    last_year = F.expr("max(IF(year = -1, carried, NULL))")
-    expected = (1 - _LAST_YEAR_WEIGHT) * typical + _LAST_YEAR_WEIGHT * last_year
-    label = calendar.label_of_month_number(f"{first_month} + month")
+    `earned` is its past revenue and `exposure` the sum of those years' scales, weighted alike.
+    """
+    ranked = months.selectExpr(
+        "*",
+        "exp((more_deals + larger_deals) * year) AS scale",
+        "IF(known, try_divide(greatest(revenue, 0), scale), NULL) AS carried",
+    ).selectExpr(
+        "*",
+        "count(carried) OVER (PARTITION BY month) AS years",
+        "row_number() OVER (PARTITION BY month ORDER BY carried NULLS LAST, year) AS place",
+    )
+    counts = f"known AND (years <= {2 * trim} OR place BETWEEN {trim + 1} AND years - {trim})"
+    deals = "try_divide(sum(weight * deals), sum(weight * exp(more_deals * year)))"
+    size = "try_divide(sum(weight * deals * (log_size - larger_deals * year)), sum(weight * deals))"
     return (
-        carried.groupBy(F.expr(f"{label} AS closing_month"))
+        ranked.withColumn("weight", F.expr(f"IF({counts}, recency, NULL)"))
+        .groupBy("month")
         .agg(
+            F.expr(f"{deals} * exp({size}) AS shape"),
+            F.expr("sum(weight * greatest(revenue, 0)) AS earned"),
+            F.expr("sum(weight * scale) AS exposure"),
+            F.expr("max(IF(year = -1, carried, NULL)) AS last_year"),
             F.expr("max(IF(year = 0, revenue, NULL)) AS actual_inr"),
-            F.round(F.greatest(expected, F.lit(0.0)), 2).alias("forecast_inr"),
         )
-        .orderBy("closing_month")
     )
+
+
+def fiscal_year_forecast(deals: DataFrame, fiscal_year: str, trim: int = 0) -> DataFrame:
+    """A fiscal year's twelve months: actual bookings, and a forecast from the years before.
+
+    Where single giant deals should not recur, `trim` leaves out so many of each month's highest and
+    lowest years, provided that one remains.
+    """
+    first_month = _first_month_number(fiscal_year)
+    deals_of_such_months = "sum(IF(known, deals, 0)) OVER (PARTITION BY month)"
+    usual_deals = f"{deals_of_such_months} * avg(deals) OVER (PARTITION BY year)"
+    months = _months(deals, first_month)
+    months = _with_slope(months, "more_deals", "ln(deals + 0.5)", f"recency * {usual_deals}")
+    months = _with_slope(months, "larger_deals", "log_size", "recency * deals")
+
+    seasons = _seasons(months, trim).selectExpr(
+        "*", "shape * try_divide(sum(earned) OVER (), sum(shape * exposure) OVER ()) AS typical"
+    )
+    typical, last_year = (F.coalesce(name, F.lit(0.0)) for name in ("typical", "last_year"))
+    expected = (1 - _LAST_YEAR_WEIGHT) * typical + _LAST_YEAR_WEIGHT * last_year
+    return seasons.select(
+        F.expr(calendar.label_of_month_number(f"{first_month} + month")).alias("closing_month"),
+        "actual_inr",
+        F.round(expected, 2).alias("forecast_inr"),
+    ).orderBy("closing_month")

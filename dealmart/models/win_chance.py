@@ -1,111 +1,80 @@
 """The chance that a deal in a stage is eventually won, as an absorbing Markov chain.
 
-Spark reduces the history to counts of moves between stages. For a funnel of ordinary size the
-resulting equations are solved directly. If stages have turned into free text and the counts are
-many, the same equations are iterated as joins instead. A stage to which no move leads, such as a
-one-off misspelling, needs no equation: its chance follows from the others in one step.
+The history is reduced to shares of moves between stages. Then, pass by pass, stages of which no
+two are neighbours are bypassed: a move into one becomes the moves out of it. That is Gaussian
+elimination without subtraction (Grassmann, Taksar and Heyman, 1985), so it is exact however slowly
+a loop is left, and a chain of any length shrinks by a third in each pass. In the end every stage
+leads straight to winning or losing.
 """
 
-from collections import defaultdict
+from itertools import count
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealmart.common import frames
-from dealmart.common.scratch import materialize
+from dealmart.common.scratch import iterate, materialize
 from dealmart.config import LOST_STAGE, WON_STAGE
 
-MAX_DIRECT_STAGES = 2_000
-MAX_DIRECT_PAIRS = 200_000
-_TOLERANCE = 1e-11
-_CHANCES = "stage_raw string, win_chance double"
 
+def _is_outcome(column: str) -> Column:
+    return F.col(column).isin(WON_STAGE, LOST_STAGE)
 
-def _move_counts(history: DataFrame) -> DataFrame:
-    moves = history.where(F.isnotnull("moved_to") & ~F.col("stage_raw").isin(WON_STAGE, LOST_STAGE))
-    return frames.count_by(moves, "stage_raw", "moved_to", name="moves")
 
+def _as_shares(moves: DataFrame) -> DataFrame:
+    """Staying in a stage only delays the outcome, and a stage that is never left is not won."""
+    stays = F.col("stage") == F.col("target")
+    onward = moves.groupBy(
+        "stage", "bypassed", F.when(stays, LOST_STAGE).otherwise(F.col("target")).alias("target")
+    ).agg(F.sum(F.when(stays, 0.0).otherwise(F.col("share"))).alias("share"))
+    total = F.sum("share").over(Window.partitionBy("stage"))
+    return onward.withColumn("share", F.coalesce(F.try_divide("share", total), F.lit(1.0)))
 
-def _solve_directly(pairs: list[Row]) -> list[dict]:
-    """Only stages with a way to winning get an equation; that makes the system regular."""
-    sources = defaultdict(set)
-    for pair in pairs:
-        sources[pair.moved_to].add(pair.stage_raw)
-    hopeful, frontier = set(), {WON_STAGE}
-    while frontier:
-        frontier = {source for stage in frontier for source in sources[stage]} - hopeful
-        hopeful |= frontier
 
-    index = {stage: place for place, stage in enumerate(sorted(hopeful))}
-    flows, wins = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for stage, target, moves in (pair for pair in pairs if pair.stage_raw in index):
-        flows[index[stage], index[stage]] += moves
-        if target in index:
-            flows[index[stage], index[target]] -= moves
-        elif target == WON_STAGE:
-            wins[index[stage]] += moves
-    chances = np.linalg.solve(flows, wins).clip(0, 1)
-    return [{"stage_raw": stage, "win_chance": chances[place]} for stage, place in index.items()]
-
-
-def _hopeful_stages(pairs: DataFrame, won: DataFrame) -> DataFrame:
-    """The winning stage and all stages from which some sequence of moves leads to it."""
-    hopeful, known = won.select("moved_to"), 0
-    while (size := hopeful.count()) > known:
-        sources = pairs.join(hopeful, "moved_to", "left_semi").selectExpr("stage_raw AS moved_to")
-        hopeful, known = materialize(hopeful.union(sources).distinct()), size
-    return hopeful
+def _first_shares(pairs: DataFrame) -> DataFrame:
+    """A dead end counts as lost, and a stage that no move leads to needs no bypass."""
+    sources = pairs.selectExpr("stage_raw AS moved_to", "true AS goes_on").distinct()
+    targets = pairs.selectExpr("moved_to AS stage_raw", "true AS is_reached").distinct()
+    target = F.when(F.col("goes_on") | _is_outcome("moved_to"), F.col("moved_to"))
+    moves = (
+        pairs.join(sources, "moved_to", "left")
+        .join(targets, "stage_raw", "left")
+        .select("stage_raw", F.isnull("is_reached"), target.otherwise(LOST_STAGE), "moves")
+    )
+    return _as_shares(moves.toDF("stage", "bypassed", "target", "share"))
 
 
-def _solve_by_joins(pairs: DataFrame) -> DataFrame:
-    """Close in on each chance from 0 and from 1, until the two bounds meet."""
-    won = frames.constant_rows(
-        pairs.sparkSession,
-        [{"moved_to": WON_STAGE, "low": 1, "high": 1}],
-        "moved_to string, low double, high double",
+def _bypass_some(moves: DataFrame, pass_no: int) -> DataFrame:
+    """Bypass every stage that draws a lower lot than all its neighbours."""
+    lots = (F.expr(f"(xxhash64({pass_no}, {end}), {end} AS stage)") for end in ("stage", "target"))
+    neighbours = moves.where(~F.col("bypassed") & ~_is_outcome("target"))
+    waiting = neighbours.select(F.greatest(*lots)["stage"], F.lit(True)).toDF("stage", "waits")
+    marked = moves.join(waiting.distinct(), "stage", "left")
+    ways_on = marked.where("NOT bypassed AND waits IS NULL").selectExpr(
+        "stage AS target", "target AS beyond", "share AS share_beyond"
     )
-    bounds = (
-        _hopeful_stages(pairs, won)
-        .where(F.col("moved_to") != WON_STAGE)
-        .selectExpr("moved_to", "0D AS low", "1D AS high")
+    rerouted = marked.join(ways_on, "target", "left").selectExpr(
+        "stage",
+        "waits IS NULL AS bypassed",
+        "coalesce(beyond, target) AS target",
+        "share * coalesce(share_beyond, 1) AS share",
     )
-    # Staying in a stage only delays the outcome.
-    onward = pairs.where("stage_raw != moved_to")
-    while not bounds.where(F.col("high") - F.col("low") > _TOLERANCE).isEmpty():
-        bounds = materialize(
-            onward.join(bounds.unionByName(won), "moved_to", "left")
-            .groupBy("stage_raw")
-            .agg(
-                F.expr("sum(moves * coalesce(low, 0)) / sum(moves) AS low"),
-                F.expr("sum(moves * coalesce(high, 0)) / sum(moves) AS high"),
-            )
-            .withColumnRenamed("stage_raw", "moved_to")
-        )
-    return bounds.selectExpr("moved_to AS stage_raw", "(low + high) / 2 AS win_chance")
-
-
-def _solve(pairs: DataFrame, max_direct_stages: int) -> DataFrame:
-    stage_count, pair_count = pairs.selectExpr("count(DISTINCT stage_raw)", "count(*)").first()
-    if stage_count > max_direct_stages or pair_count > MAX_DIRECT_PAIRS:
-        return _solve_by_joins(materialize(pairs))
-    return frames.constant_rows(pairs.sparkSession, _solve_directly(pairs.collect()), _CHANCES)
+    return _as_shares(rerouted)
 
 
-def by_stage(history: DataFrame, max_direct_stages: int = MAX_DIRECT_STAGES) -> DataFrame:
+def by_stage(history: DataFrame) -> DataFrame:
     """Per raw stage that moves start from: their number, and the chance of ending up won."""
-    pairs = materialize(_move_counts(history))
-    targets = pairs.selectExpr("moved_to AS stage_raw").distinct()
-    won = [{"stage_raw": WON_STAGE, "win_chance": 1}]
-    chances = frames.stack(
-        _solve(pairs.join(targets, "stage_raw", "left_semi"), max_direct_stages),
-        frames.constant_rows(history.sparkSession, won, _CHANCES),
+    moves = history.where(F.isnotnull("moved_to") & ~_is_outcome("stage_raw"))
+    pairs = materialize(frames.count_by(moves, "stage_raw", "moved_to", name="moves"))
+    passes = count()
+    outcomes = iterate(
+        _first_shares(pairs),
+        lambda shares, _: _bypass_some(shares, next(passes)),
+        lambda shares: shares.where(~_is_outcome("target")).isEmpty(),
     )
+    won = outcomes.where(F.col("target") == WON_STAGE).selectExpr("stage AS stage_raw", "share")
     return (
-        pairs.join(chances.withColumnRenamed("stage_raw", "moved_to"), "moved_to", "left")
+        frames.stack(pairs, won)
         .groupBy("stage_raw")
-        .agg(
-            F.sum("moves").alias("moves"),
-            F.expr("sum(moves * coalesce(win_chance, 0)) / sum(moves) AS win_chance"),
-        )
+        .agg(F.sum("moves").alias("moves"), F.expr("coalesce(sum(share), 0) AS win_chance"))
     )

@@ -21,11 +21,12 @@ _CATEGORIES = ("pipeline", "lead_source", "opportunity_type")
 # The columns of the deals view that this module reads.
 DEAL_COLUMNS = ("id", "is_won", "is_open", "closing_date", "amount_inr", *_CATEGORIES)
 
+_IS_PRICED = "amount_inr > 0 AND amount_inr < double('inf')"
 # Size is in powers of ten around a typical deal of three lakh, in steps of a tenth.
 _INPUTS = {
     **{name: f"coalesce(concat('is ', {name}), 'missing')" for name in _CATEGORIES},
-    "magnitude": "IF(amount_inr > 0, round(least(log10(amount_inr), 15) - 5.5, 1), 0D)",
-    "unpriced": "IF(amount_inr > 0, 0D, 1D)",
+    "magnitude": f"IF({_IS_PRICED}, round(log10(amount_inr) - 5.5, 1), 0D)",
+    "unpriced": f"IF({_IS_PRICED}, 0D, 1D)",
 }
 _HASH_SLOTS = 2**14
 # A normal prior on each weight. It holds rare categories near the overall win rate.

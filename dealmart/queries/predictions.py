@@ -21,18 +21,22 @@ def deal_win_model(
 
 
 def bookings_forecast(
-    spark: SparkSession, data_dir: str, fiscal_year: str = "FY2025-26"
+    spark: SparkSession, data_dir: str, fiscal_year: str = "FY2025-26", trim: int = 0
 ) -> DataFrame:
     """A fiscal year's bookings per month as forecast from earlier years, beside the actual ones."""
     deals = inputs.won_deals(spark, data_dir, *forecast.DEAL_COLUMNS)
-    return forecast.fiscal_year_forecast(deals, fiscal_year)
+    return forecast.fiscal_year_forecast(deals, fiscal_year, trim)
 
 
 def rep_activity_indicators(
-    spark: SparkSession, data_dir: str, horizon_months: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    horizon_months: int = 3,
+    min_reps: int = activity.MIN_REPS,
+    min_activities: int = activity.MIN_ACTIVITIES,
 ) -> DataFrame:
     """Whether logged tasks, calls and events predict a rep's wins in the following months."""
     columns = ("activity_type", "owner_name", "created_time", "activity_date")
     deals = inputs.won_deals(spark, data_dir, "owner_name", "closing_date")
     logged = inputs.activities(spark, data_dir, *columns)
-    return activity.leading_indicators(logged, deals, horizon_months)
+    return activity.leading_indicators(logged, deals, horizon_months, min_reps, min_activities)

@@ -36,24 +36,32 @@ def test_win_chance_of_stored_history(spark, request, data):
     assert_same_rows(chances, chances_by_walking(moves))
 
 
-@pytest.mark.parametrize("max_direct_stages", [win_chance.MAX_DIRECT_STAGES, 0])
-def test_win_chance_with_loops_traps_and_dead_ends(spark, max_direct_stages):
+def test_win_chance_with_loops_traps_and_dead_ends(spark):
     moves = [("a", "a")] * 50 + [("a", "b"), ("a", "trap"), ("a", "dead end"), ("b", "a")]
     moves += [("b", WON)] * 60 + [("b", LOST)] * 39 + [("trap", "pit"), ("pit", "trap")]
     moves += [("stuck", "stuck"), (WON, "a"), (LOST, WON), (None, WON), ("", WON), ("c", None)]
     table = frame(spark, moves, "stage_raw string, moved_to string")
-    chances = win_chance.by_stage(table, max_direct_stages).collect()
+    chances = win_chance.by_stage(table).collect()
     assert_same_rows(chances, chances_by_walking(moves))
 
 
-def test_thousands_of_misspelt_stages_need_no_iteration(spark, monkeypatch):
-    monkeypatch.delattr(win_chance, "_solve_by_joins")
-    typos = [f"Trial {n}" for n in range(win_chance.MAX_DIRECT_STAGES + 1)]
+def test_thousands_of_misspelt_stages_need_a_single_pass(spark, monkeypatch):
+    monkeypatch.setattr(win_chance, "count", lambda: iter(range(1)))
+    typos = [f"Trial {n}" for n in range(2001)]
     moves = [("Trial", WON), ("Trial", LOST), *((typo, "Trial") for typo in typos)]
     chances = win_chance.by_stage(frame(spark, moves, "stage_raw string, moved_to string"))
     assert_same_rows(chances.collect(), [("Trial", 2, 0.5), *((typo, 1, 0.5) for typo in typos)])
 
 
+def test_a_long_chain_with_a_slow_loop_is_solved_exactly_in_few_passes(spark, monkeypatch):
+    """A fair walk between ruin and riches takes millions of steps, and is won in proportion."""
+    monkeypatch.setattr(win_chance, "count", lambda: iter(range(25)))
+    stages = [LOST, *map(str, range(1, 5001)), WON]
+    moves = [(stages[n], stages[n + step]) for n in range(1, 5001) for step in (-1, 1)]
+    chances = win_chance.by_stage(frame(spark, moves, "stage_raw string, moved_to string"))
+    assert_same_rows(chances.collect(), [(str(n), 2, n / 5001) for n in range(1, 5001)])
+
+
 def area_under_curve(scores, outcomes):
     scores, outcomes = np.array(scores), np.array(outcomes)
     margins = scores[outcomes == 1][:, None] - scores[outcomes == 0]
@@ -93,7 +101,7 @@ def test_scores_cover_odd_inputs_and_ignore_held_out_outcomes(spark):
     training = [(f"t{n}", int(n % 10 < 8), 0, early, 1e5, "good") for n in range(100)]
     training += [(f"u{n}", int(n % 10 < 2), 0, early, 1e5, None) for n in range(100)]
     cases = {"good": 1e5, None: 1e5, "unseen": 1e5}
-    cases |= {"negative": -1.0, "unpriced": None, "huge": 1e300}
+    cases |= {"negative": -1.0, "unpriced": None, "huge": 1e300, "infinite": float("inf")}
     open_deals = [(str(source), 0, 1, None, value, source) for source, value in cases.items()]
     left_out = [("undated", 1, 0, None, 1e5, "good"), ("no stage", None, None, CUT, 1e5, "good")]
     first, second = (
@@ -111,10 +119,10 @@ def test_scores_without_anything_to_learn_from(spark):
     assert score(spark, [("open", 0, 1), ("won", 1, 0, date(2020, 1, 1))]) == {"open": 2 / 3}
 
 
-def forecast_of(spark, bookings):
+def forecast_of(spark, bookings, trim=0):
     columns = "is_won int, closing_date date, amount_inr double"
     deals = frame(spark, [(1, day, value) for day, value in bookings], columns)
-    return forecast.fiscal_year_forecast(deals, "FY2025-26").collect()
+    return forecast.fiscal_year_forecast(deals, "FY2025-26", trim).collect()
 
 
 def steady_business(first_year):
@@ -134,14 +142,24 @@ def test_the_forecast_recovers_growth_and_season(spark, first_year):
     assert [row.forecast_inr for row in months] == pytest.approx([5000] + [1000] * 11, rel=1e-4)
 
 
-def test_the_forecast_ignores_later_deals_and_shrugs_off_a_giant_one(spark):
+def test_the_forecast_ignores_later_deals_and_can_trim_a_giant_one(spark):
     history = [*steady_business(2015).items(), (date(2021, 9, 1), 1e6), (date(1999, 7, 1), 5.0)]
     history += [(None, 1e9), (date(2022, 1, 1), None)]
-    plain, with_later = (forecast_of(spark, history + later) for later in ([], [(CUT, 1e9)]))
+    plain, with_later = (forecast_of(spark, history + later, trim=1) for later in ([], [(CUT, 1e9)]))
     assert [row.forecast_inr for row in plain] == [row.forecast_inr for row in with_later]
     assert [row.forecast_inr for row in plain] == pytest.approx([5000] + [1000] * 11, rel=0.02)
 
 
+def test_a_booking_ten_years_back_reaches_the_fit_but_a_stray_adds_no_empty_years(spark):
+    history = list(steady_business(2015).items())
+    plain, with_old, with_stray = (
+        [row.forecast_inr for row in forecast_of(spark, history + more)]
+        for more in ([], [(date(2015, 9, 1), 1e4)], [(date(1999, 7, 1), 500.0)])
+    )
+    assert with_old[5] > 1.1 * plain[5]
+    assert with_stray == pytest.approx(plain, rel=0.02)
+
+
 @pytest.mark.parametrize("bookings", [[], [(date(2024, 5, 1), -70.0)]])
 def test_the_forecast_is_zero_without_positive_history(spark, bookings):
     assert [tuple(row[1:]) for row in forecast_of(spark, bookings)] == [(0.0, 0.0)] * 12
