@@ -5,15 +5,17 @@ Turning the value into a JSON string before parsing keeps it as it was written.
 """
 
 import re
+import uuid
 from collections.abc import Collection, Iterable
 
 from dealmart.functions.sql import literal
 
-# A regular expression cannot count brackets; values nested deeper keep Spark's spelling.
-MAX_NESTING = 8
-
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"[-\d][^\s,}]*"
+_NUMBER = r"-?\d[\d.eE+-]*+"
+# A stretch of JSON text up to and including the next bracket outside a string.
+_UP_TO_BRACKET = rf'(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'
+# Drawn afresh by each process, so that no document can hold it.
+_NUMBER_MARK = f"number-{uuid.uuid4().hex}:"
 
 # How a line begins if Spark printed an array or object, a fraction, or a zero (perhaps once -0).
 _RESPELLED_LINE = r'\n(?:[\[{"]|-?\d++\.\d|0\n)'
@@ -23,16 +25,32 @@ _RESPELLED_LINE = r'\n(?:[\[{"]|-?\d++\.\d|0\n)'
 _NEEDS_ESCAPE = r'((?:\x01|\G(?<=["\\]))[^"\\\x02]*+)(["\\])'
 
 
-def _array_or_object(depth: int) -> str:
-    nested = f"|{_array_or_object(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{nested})*+[\]}}]'
-
-
 def any_respelled(texts: Iterable[str]) -> str:
     """Whether any of some parsed texts may be spelled differently in its document."""
     return rf"concat_ws('\n', '', {', '.join(texts)}, '') RLIKE {literal(_RESPELLED_LINE)}"
 
 
+def _mark_values(source: str, key: str) -> str:
+    """Put the marks around each unquoted value of `key`, counting brackets to find its end."""
+    numbers = rf"regexp_replace(piece, {literal(f'({key})({_NUMBER})')}, '$1\u0001$2\u0002')"
+    opening = literal(rf"({key})([\[{{])\z")
+    step = rf"""CASE
+        WHEN seen.depth > 0 AND right(piece, 1) IN ('[', '{{')
+            THEN struct(seen.text || piece AS text, seen.depth + 1 AS depth)
+        WHEN seen.depth > 0
+            THEN struct(
+                seen.text || piece || IF(seen.depth = 1, '\u0002', '') AS text,
+                seen.depth - 1 AS depth
+            )
+        ELSE struct(
+            seen.text || regexp_replace({numbers}, {opening}, '$1\u0001$2') AS text,
+            int(piece RLIKE {opening}) AS depth
+        )
+    END"""
+    pieces = f"regexp_extract_all({source}, {literal(_UP_TO_BRACKET)}, 0)"
+    return f"aggregate({pieces}, struct('' AS text, 0 AS depth), (seen, piece) -> {step}).text"
+
+
 def quote_values(source: str, names: Collection[str]) -> str:
     """Sound JSON text in which the named members hold strings: `{"A":1.50}` gives `{"A":"1.50"}`.
 
@@ -40,7 +58,16 @@ def quote_values(source: str, names: Collection[str]) -> str:
     become quotes.
     """
     key = rf'"(?:{"|".join(sorted(map(re.escape, names)))})"\s*:\s*'
-    unquoted_member = literal(f"({key})({_NUMBER}|{_array_or_object(MAX_NESTING)})")
-    marked = rf"regexp_replace({source}, {unquoted_member}, '$1\u0001$2\u0002')"
-    escaped = rf"regexp_replace({marked}, {literal(_NEEDS_ESCAPE)}, '$1\\\\$2')"
+    escaped = rf"regexp_replace({_mark_values(source, key)}, {literal(_NEEDS_ESCAPE)}, '$1\\\\$2')"
     return rf"""translate({escaped}, '\u0001\u0002', '""')"""
+
+
+def hide_numbers(source: str) -> str:
+    """Sound JSON text with every number in a marked string, where no parser can round it."""
+    next_number = literal(rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})')
+    return f"""regexp_replace({source}, {next_number}, '$1"{_NUMBER_MARK}$2"')"""
+
+
+def restore_numbers(text: str) -> str:
+    """Undo `hide_numbers` in a part of the document, which may be a bare number."""
+    return f"""regexp_replace({text}, '"?{_NUMBER_MARK}([^"]*+)"?', '$1')"""

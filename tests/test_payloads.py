@@ -94,6 +94,11 @@ def test_text_is_unescaped_and_other_values_stay_as_written(spark):
     assert read_members(spark, payloads.text("A"), expected) == expected
 
 
+def test_text_keeps_its_spelling_at_any_depth(spark):
+    written = ["[" * 50 + '1.50, "]\\"["' + "]" * 50, '{"A": ' * 300 + "[ 2.0 ]" + "}" * 300]
+    assert read_members(spark, payloads.text("A"), written) == {value: value for value in written}
+
+
 def test_written_text_comes_from_the_right_member(spark):
     payload = '{"B":{"A":{"id":9.90}},"C":"\\"A\\":7.70","A":{"x":{"id":8.80}, "id" : 1.10}}'
     assert read_payloads(spark, payloads.text("A.id"), [payload]) == {payload: "1.10"}
