@@ -48,8 +48,11 @@ def _tombstones(store: Store, args: Namespace) -> DataFrame:
 
 def _land(store: Store, args: Namespace) -> DataFrame:
     """Unpack raw API responses into a new folder, and count the records per module."""
-    land = partial(landing.extract_pages, store) if args.merge else landing.land_pages
-    landed = land(_feeds(store, args).responses, args.target)
+    feeds = _feeds(store, args)
+    if args.merge:
+        landed = landing.extract_pages(store, feeds, args.target)
+    else:
+        landed = landing.land_pages(feeds.responses, args.target)
     return landed.records.groupBy("module").count()
 
 
@@ -74,6 +77,12 @@ def _refresh(store: Store, args: Namespace) -> None:
     refresh.daily_refresh(store, _feeds(store, args), args.date)
 
 
+def _republish(store: Store, args: Namespace) -> None:
+    """Refresh, then export all CSV and JSON data sets again at their fixed addresses."""
+    targets = (exports.ExportFolder(store.spark, folder) for folder in (args.csv, args.json))
+    refresh.refresh_and_publish(store, _feeds(store, args), *targets, args.date)
+
+
 def _backlog(store: Store, args: Namespace) -> None:
     """Merge a backlog of runs, leaving a snapshot for each day with a complete run."""
     dates = refresh.work_off_backlog(store, _feeds(store, args))
@@ -98,7 +107,7 @@ def _rows(store: Store, args: Namespace) -> DataFrame:
 
 
 def _sql(store: Store, args: Namespace) -> DataFrame:
-    """Run one read-only SELECT over the views."""
+    """Run one read-only SELECT over the views and the stored tables."""
     return adhoc.run_select(store, args.statement)
 
 
@@ -119,13 +128,14 @@ def _stream(store: Store, args: Namespace) -> DataFrame | None:
     elif args.job == "stage-changes":
         job = StageChangeStream(records, feed("change_feed"), folder)
     else:
-        job = SnapshotTotalsStream(feed("deal_snapshots"), folder)
-    job.start(args.every, args.partitions).awaitTermination()
+        job = SnapshotTotalsStream(store, folder, args.files)
+    job.start(args.every).awaitTermination()
     return job.result() if args.show else None
 
 
 def _compact(store: Store, _args: Namespace) -> None:
-    """Fold the patches that extracts have left into the records table."""
+    """Rewrite the records in few files, and in as many buckets as are now configured."""
+    store.require_records()
     store.records.compact()
 
 
@@ -170,6 +180,11 @@ def _parser() -> ArgumentParser:
         command(handler)
     command(_export_json).add_argument("target", help="the folder to write to")
 
+    sub = command(_republish)
+    sub.add_argument("csv", help="the folder of the CSV exports")
+    sub.add_argument("json", help="the folder of the JSON bundle")
+    sub.add_argument("date", nargs="?", help="YYYY-MM-DD (default: today)")
+
     sub = command(_land)
     sub.add_argument("target", help="the folder to write to")
     sub.add_argument("--merge", action="store_true", help="also merge the records into the store")
@@ -191,7 +206,6 @@ def _parser() -> ArgumentParser:
     sub.add_argument("job", choices=STREAMS)
     sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     sub.add_argument("--files", type=int, help="the most files per feed in one batch")
-    sub.add_argument("--partitions", type=int, help="of the state; fixed by the first start")
     sub.add_argument("--show", action="store_true", help="return the job's table when it ends")
     return parser
 

@@ -7,6 +7,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# How Spark names the partition of the empty text.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark.sparkContext._jvm, name)
@@ -17,12 +20,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """A path made absolute and with its scheme, so that it means the same everywhere."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
@@ -44,10 +41,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def partitions(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
-    """The paths of a folder's partitions `<column>=<value>`, by value."""
+    """The names of a folder's partitions `<column>=<value>`, by value."""
     prefix = f"{column}="
     names = (name for name in list_names(spark, folder) if name.startswith(prefix))
-    return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}
+    return {unquote(name.removeprefix(prefix).removeprefix(_NO_VALUE)): name for name in names}
 
 
 def read_line(spark: SparkSession, path: str) -> str | None:

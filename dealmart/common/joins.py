@@ -29,12 +29,20 @@ class Size:
         """Whether every executor may be sent a copy."""
         return self.bytes <= BROADCAST_LIMIT_BYTES
 
+    def hinted(self, rows: DataFrame) -> DataFrame:
+        """Rows of at most this size, marked for a broadcast if they fit one."""
+        return F.broadcast(rows) if self.fits_broadcast else rows
 
-def size_measures(*text_columns: str) -> list[Column]:
-    """The aggregates `size_rows` and `size_bytes`, from which a `Size` is made."""
+
+def row_bytes(*text_columns: str) -> Column:
+    """The memory that a row with these texts takes in a broadcast."""
     texts = ", ".join(["''", *text_columns])
-    row_bytes = f"2L * octet_length(concat_ws({texts})) + {_BYTES_PER_ROW}"
-    return [F.expr("count(*) AS size_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size_bytes")]
+    return F.expr(f"2L * octet_length(concat_ws({texts})) + {_BYTES_PER_ROW}")
+
+
+def size_measures(*text_columns: str) -> list[Column]:
+    """The two aggregates from which a `Size` is made."""
+    return [F.expr("count(*)"), F.coalesce(F.sum(row_bytes(*text_columns)), F.lit(0))]
 
 
 def measure(rows: DataFrame) -> Size:
@@ -46,7 +54,7 @@ def measure(rows: DataFrame) -> Size:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Broadcast rows that prove to be small; others join by shuffle."""
-    return F.broadcast(rows) if measure(rows).fits_broadcast else rows
+    return measure(rows).hinted(rows)
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:

@@ -12,16 +12,28 @@ OPEN_VALUE = "IF(is_open = 1, amount_inr, NULL)"
 _STEPS_PER_RUPEE = "1e7"
 
 
-def stable_sum(amount: str) -> Column:
+def exact_parts(amount: str) -> tuple[str, str]:
+    """An amount as whole rupees and ten-millionths. Doubles add whole numbers exactly."""
+    return f"rint({amount})", f"rint((({amount}) - rint({amount})) * {_STEPS_PER_RUPEE})"
+
+
+def from_parts(rupees: str, steps: str) -> str:
+    """The amount that sums of `exact_parts` stand for."""
+    return f"({rupees} + nanvl({steps}, 0) / {_STEPS_PER_RUPEE})"
+
+
+def stable_sum_sql(amount: str) -> str:
     """The sum of the amounts, the same in whatever order Spark adds them; null if none.
 
     A plain sum of doubles depends on the partitioning, which flips the last paisa from run to
-    run. Whole rupees and ten-millionths are summed apart here, and doubles add whole numbers
-    exactly. Unlike decimals, this costs next to nothing and cannot overflow.
+    run. Unlike decimals, summing the `exact_parts` costs next to nothing and cannot overflow.
     """
-    rupees = f"sum(rint({amount}))"
-    steps = f"sum(rint((({amount}) - rint({amount})) * {_STEPS_PER_RUPEE}))"
-    return F.expr(f"{rupees} + nanvl({steps}, 0) / {_STEPS_PER_RUPEE}")
+    return from_parts(*(f"sum({part})" for part in exact_parts(amount)))
+
+
+def stable_sum(amount: str) -> Column:
+    """`stable_sum_sql` as a column."""
+    return F.expr(stable_sum_sql(amount))
 
 
 def total(amount: str) -> Column:

@@ -1,6 +1,7 @@
 """SQLite's date and JSON functions as Spark SQL functions, for statements written against it.
 
-Times are shown in the session's time zone, which `build_session` sets to UTC.
+Times are shown in the session's time zone, which `build_session` sets to UTC. Text that is no time
+gives null.
 """
 
 from collections.abc import Iterable
@@ -18,21 +19,22 @@ _PLACEHOLDERS = {
     "%S": "ss",
 }
 _JULIAN_DAY_OF_EPOCH = 2_440_587.5
+_MOMENT = "try_cast(moment AS TIMESTAMP)"
 
 
 def _strftime() -> str:
     """A placeholder that is not supported gives null, as it does in SQLite."""
-    filled = "replace(pattern, '%w', string(dayofweek(moment) - 1))"
+    filled = f"replace(pattern, '%w', string(dayofweek({_MOMENT}) - 1))"
     for placeholder, spark_pattern in _PLACEHOLDERS.items():
-        filled = f"replace({filled}, '{placeholder}', date_format(moment, '{spark_pattern}'))"
+        filled = f"replace({filled}, '{placeholder}', date_format({_MOMENT}, '{spark_pattern}'))"
     return f"IF(contains({filled}, '%'), NULL, {filled})"
 
 
 # Each function with its parameters and its body.
 FUNCTIONS = {
-    "strftime": ("pattern STRING, moment TIMESTAMP", _strftime()),
-    "datetime": ("moment TIMESTAMP", "date_format(moment, 'yyyy-MM-dd HH:mm:ss')"),
-    "julianday": ("moment TIMESTAMP", f"unix_seconds(moment) / 86400 + {_JULIAN_DAY_OF_EPOCH}D"),
+    "strftime": ("pattern STRING, moment STRING", _strftime()),
+    "datetime": ("moment STRING", f"date_format({_MOMENT}, 'yyyy-MM-dd HH:mm:ss')"),
+    "julianday": ("moment STRING", f"unix_seconds({_MOMENT}) / 86400 + {_JULIAN_DAY_OF_EPOCH}D"),
     "json_extract": ("document STRING, path STRING", "get_json_object(document, path)"),
 }
 

@@ -41,6 +41,12 @@ def utc_day(instant: str) -> str:
     return f"date_from_unix_date(CAST({days} AS INT))"
 
 
+def utc_text(instant: str) -> str:
+    """A timestamp as `YYYY-MM-DDTHH:MM:SSZ`, whatever the session's time zone."""
+    clock = f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ '1970-01-01')"
+    return f"translate(string({clock}), ' ', 'T') || 'Z'"
+
+
 def as_date(text: str) -> str:
     """The UTC date of an ISO date or time: `2025-04-01T02:00:00+05:30` is 31 March."""
     return utc_day(as_instant(text))

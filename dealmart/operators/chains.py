@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.common import frames
-from dealmart.common.scratch import materialize
+from dealmart.common.scratch import iterate, materialize
+from dealmart.functions import values
 from dealmart.operators import pages
 
 SHORT_PULL_TOKENS = 256
@@ -73,7 +74,7 @@ def _double(walk: DataFrame, stride: int) -> DataFrame:
 
 
 def _one_row_per_token(jumps: DataFrame, *steps: DataFrame) -> DataFrame:
-    return materialize(
+    return (
         frames.stack(jumps, *steps)
         .groupBy("pull_id", "token")
         .agg(F.max("jump").alias("jump"), F.min("step").alias("step"))
@@ -91,9 +92,13 @@ def _walk_by_doubling(tokens: DataFrame, pulls: DataFrame) -> DataFrame:
         pulls.select("pull_id", F.lit(_FIRST_TOKEN).alias("token"), F.expr("0L AS step")),
     )
     stride = 1
-    while not walk.where(F.col("step") == stride - 1).isEmpty():
-        walk = _double(walk, stride)
+
+    def double(rows: DataFrame, _: object) -> DataFrame:
+        nonlocal stride
         stride *= 2
+        return _double(rows, stride // 2)
+
+    walk = iterate(walk, double, lambda rows: rows.where(F.col("step") == stride - 1).isEmpty())
     looked_up = walk.where("step IS NOT NULL").drop("jump")
     return looked_up.join(tokens, ["pull_id", "token"], "left")
 
@@ -127,17 +132,30 @@ def walk_chains(responses: DataFrame, short_pull_tokens: int = SHORT_PULL_TOKENS
     )
 
 
-def complete_pulls(responses: DataFrame) -> DataFrame:
+def complete_pulls(responses: DataFrame, requests: DataFrame, margin_seconds: int) -> DataFrame:
     """The pulls that lost no page, as the sync state that each one earns.
 
-    A pull is dated by its first and last response, and `run_id` is the last one's id.
+    The watermark is the UTC time at which the first request was sent. If that is not known, it is
+    `margin_seconds` before the first response. `run_id` is the id of the last response.
     """
     spans = responses.groupBy("pull_id").agg(
         F.min_by("module", "response_id").alias("module"),
-        F.min_by("received_at", "response_id").alias("watermark"),
+        F.min_by("received_at", "response_id").alias("received_at"),
         F.max_by("received_at", "response_id").alias("last_run_at"),
+        F.min("response_id").alias("response_id"),
         F.max("response_id").alias("run_id"),
     )
+    sent, received = (values.as_instant(name) for name in ("sent_at", "received_at"))
+    began = f"IF({sent} <= {received}, {sent}, {received} - INTERVAL {margin_seconds:d} SECONDS)"
     complete = walk_chains(responses).where("outcome = 'complete'")
-    sizes = complete.selectExpr("pull_id", "records AS records_seen")
-    return spans.join(sizes, "pull_id").drop("pull_id")
+    return (
+        spans.join(complete, "pull_id")
+        .join(requests, "response_id", "left")
+        .selectExpr(
+            "module",
+            "run_id",
+            "last_run_at",
+            f"{values.utc_text(began)} AS watermark",
+            "records AS records_seen",
+        )
+    )

@@ -73,13 +73,13 @@ def merge_by_arrival(
 
     A change brings its whole record, so `records` need only hold those that the deletions name.
     If feed rows can come late, `merged_before` holds the `last_events` that the records already
-    reflect, and a row from before them has no effect.
+    reflect, and a row from before them has no effect. The column `newly_deleted` is added.
     """
     if merged_before is None:
         merged_before = events(changes, deletions).limit(0)
     facts = frames.stack(
-        records.where("is_deleted != 1").selectExpr(
-            *RECORD_KEY, "struct(payload, modified_time, extracted_at) AS held"
+        records.selectExpr(
+            *RECORD_KEY, "struct(is_deleted, payload, modified_time, extracted_at) AS held"
         ),
         changes.selectExpr(
             *RECORD_KEY,
@@ -94,16 +94,18 @@ def merge_by_arrival(
         "deleted_run >= coalesce(earlier.arrival.run_id, deleted_run) AS is_listed",
         "greatest(deleted_run, earlier.deleted_run) >= change.arrival.run_id AS is_listed_since",
     )
-    altered = judged.where("is_replaced OR (is_listed AND held IS NOT NULL)").selectExpr(
+    altered = judged.where("is_replaced OR (is_listed AND held.is_deleted != 1)").selectExpr(
         *RECORD_KEY,
         "is_replaced",
         "IF(is_replaced, change.payload, held.payload) AS payload",
         "held.modified_time AS held_stamp",
+        "coalesce(held.is_deleted, 0) AS held_flag",
         "IF(is_replaced, change.extracted_at, held.extracted_at) AS extracted_at",
         "IF(is_replaced AND is_listed_since IS NOT TRUE, 0, 1) AS is_deleted",
     )
     stamp = F.expr("IF(is_replaced, modified_time, held_stamp)")
-    return with_stamp(altered).withColumn("modified_time", stamp).selectExpr(*RECORDS.names)
+    stamped = with_stamp(altered).withColumn("modified_time", stamp)
+    return stamped.selectExpr(*RECORDS.names, "is_deleted = 1 AND held_flag = 0 AS newly_deleted")
 
 
 def merge_by_modification(records: DataFrame, changes: DataFrame) -> DataFrame:

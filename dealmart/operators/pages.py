@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.functions import documents, values
+from dealmart.functions import documents, spelling, values
 from dealmart.functions.sql import literal
 from dealmart.operators import merge, payloads
 
@@ -84,15 +84,20 @@ def set_aside(checked: DataFrame) -> DataFrame:
 
 
 def elements(pages: DataFrame) -> DataFrame:
-    """One row per element of the pages' `data`. The `id` is null unless it is a usable record."""
-    listed = with_envelope(pages).selectExpr("*", f"explode(array({_TYPED_ELEMENTS})) AS typed")
+    """One row per element of sound pages' `data`. The `id` is null unless it is a usable record.
+
+    Numbers keep their text, however long.
+    """
+    parsed = payloads.with_document(pages, spelling.hide_numbers("body"), _ENVELOPE)
+    listed = parsed.selectExpr("*", f"explode(array({_TYPED_ELEMENTS})) AS typed")
     unpacked = listed.selectExpr("*", "posexplode_outer(document.data) AS (place, element)")
     is_string = "startswith(to_json(get(typed, place)), '\"')"
+    element = spelling.restore_numbers("element")
     rows = unpacked.where("place IS NOT NULL").selectExpr(
         "response_id",
         "place + 1 AS pos",
         "module",
-        f"IF({is_string}, to_json(get(typed, place)), element) AS payload",
+        f"IF({is_string}, to_json(get(typed, place)), {element}) AS payload",
         "received_at AS extracted_at",
     )
     identity = {"id": payloads.text("id"), "modified_time": merge.MODIFICATION_STAMP}

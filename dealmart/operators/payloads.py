@@ -1,7 +1,7 @@
 """Schema-on-read: declare typed columns over a JSON payload, and parse only what is asked for."""
 
 import re
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,16 +34,18 @@ def mentioning(rows: DataFrame, value: str) -> DataFrame:
     return rows.where(" OR ".join(spellings))
 
 
+def _document(source: str, schema: str, text_paths: Collection[str]) -> str:
+    """The parse sits in a generator, because Spark copies a projected expression into every filter
+    that uses it, and would then parse each row once per condition.
+    """
+    return f"explode({documents.parse(source, schema, text_paths)}) AS {DOCUMENT}"
+
+
 def with_document(
     rows: DataFrame, source: str, schema: str, text_paths: Collection[str] = ()
 ) -> DataFrame:
-    """Add `document`: the JSON text `source` parsed, or null unless all of it is one object.
-
-    The parse sits in a generator, because Spark copies a projected expression into every filter
-    that uses it, and would then parse each row once per condition.
-    """
-    parsed = documents.parse(source, schema, text_paths)
-    return rows.selectExpr("*", f"explode({parsed}) AS {DOCUMENT}")
+    """Add `document`: the JSON text `source` parsed, or null unless all of it is one object."""
+    return rows.selectExpr("*", _document(source, schema, text_paths))
 
 
 _READERS = {
@@ -140,17 +142,29 @@ def _schema_of(paths: Iterable[str]) -> str:
     return documents.members_schema(members)
 
 
-def project(rows: DataFrame, columns: Mapping[str, Formula], keep: Sequence[str] = ()) -> DataFrame:
-    """The `keep` columns, then `columns`. Each `payload` is parsed once at most."""
+def _steps(columns: Mapping[str, Formula], keep: Sequence[str]) -> Iterator[list[str]]:
+    """The select lists that lead from a `payload` to the columns: parse, read, compute."""
     readings = dict.fromkeys(r for formula in columns.values() for r in formula.readings)
     if readings:
         schema = _schema_of(reading.path for reading in readings)
         text_paths = [reading.path for reading in readings if reading.kind == "text"]
-        rows = with_document(rows, "payload", schema, text_paths)
-        rows = rows.selectExpr("*", *(reading.sql for reading in readings))
-    return rows.selectExpr(
-        *keep, *(f"{formula.sql} AS {identifier(name)}" for name, formula in columns.items())
-    )
+        yield ["*", _document("payload", schema, text_paths)]
+        yield ["*", *(reading.sql for reading in readings)]
+    yield [*keep, *(f"{formula.sql} AS {identifier(name)}" for name, formula in columns.items())]
+
+
+def project(rows: DataFrame, columns: Mapping[str, Formula], keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns, then `columns`. Each `payload` is parsed once at most."""
+    for step in _steps(columns, keep):
+        rows = rows.selectExpr(*step)
+    return rows
+
+
+def subquery(source: str, keep: Sequence[str], **columns: Formula) -> str:
+    """`project` as a subquery. `source` is a table, perhaps with a WHERE clause."""
+    for step in _steps(columns, keep):
+        source = f"(SELECT {', '.join(step)} FROM {source})"
+    return source
 
 
 class TypedView:

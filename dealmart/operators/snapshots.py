@@ -63,9 +63,9 @@ def freeze_after_runs(
 
 
 def depth_measures() -> list[Column]:
-    """How many days are held, and the first and last of them."""
+    """Over the distinct days: how many there are, and the first and last of them."""
     return [
-        F.count_distinct("snapshot_date").alias("days"),
+        F.count("snapshot_date").alias("days"),
         F.min("snapshot_date").alias("first_day"),
         F.max("snapshot_date").alias("last_day"),
     ]
@@ -73,17 +73,14 @@ def depth_measures() -> list[Column]:
 
 def report(snapshots: DataFrame, as_of: str) -> DataFrame:
     """One row: a day's open deals and their value in crore, and the depth of the history."""
-    days = snapshots.groupBy("snapshot_date").agg(
-        F.expr("count(*) AS deals"), money.stable_sum("amount_inr").alias("value")
+    that_day = snapshots.where(F.col("snapshot_date") == as_of).agg(
+        F.expr("count(*) AS open_deals"), money.stable_sum("amount_inr").alias("value")
     )
-
-    def on_the_day(column: str) -> Column:
-        return F.coalesce(F.max(F.when(F.col("snapshot_date") == as_of, F.col(column))), F.lit(0))
-
-    return days.agg(
+    facts = frames.stack(that_day, snapshots.select("snapshot_date").distinct())
+    return facts.agg(
         F.lit(as_of).alias("as_of"),
-        on_the_day("deals").alias("open_deals"),
-        money.in_crore(on_the_day("value")).alias("value_cr"),
+        F.max("open_deals").alias("open_deals"),
+        money.in_crore(F.coalesce(F.max("value"), F.lit(0))).alias("value_cr"),
         *depth_measures(),
     )
 
@@ -96,7 +93,7 @@ def daily_totals(snapshots: DataFrame) -> DataFrame:
 
 
 def daily_funnel(snapshots: DataFrame) -> DataFrame:
-    """The open funnel of each captured day. This works on a stream as well."""
+    """The open funnel of each captured day."""
     return snapshots.groupBy("snapshot_date", "pipeline", "stage").agg(*funnel.open_measures())
 
 

@@ -1,9 +1,9 @@
 """The bookkeeping of pulls: watermarks, and what each run did."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealmart.common import frames
+from dealmart.common import frames, joins
 from dealmart.config import MODULES, MODULES_WITHOUT_RECYCLE_BIN
 from dealmart.functions import values
 from dealmart.functions.sql import is_in
@@ -11,71 +11,113 @@ from dealmart.operators import merge
 from dealmart.sources.schemas import RECORD_KEY
 
 _PULL = ["module", "run_id"]
+PULL_COLUMNS = ["run_id", "module", "mode", "modified_since", "fetched", "watermark_after"]
 
 
 def _known(rows: DataFrame) -> DataFrame:
     return rows.where(is_in("module", MODULES))
 
 
-def _places(changes: DataFrame) -> DataFrame:
-    """Counts that add up to the rows `fetched`: a repeat counts once, an id at two places twice.
+def _usable_module(is_usable: Column) -> Column:
+    return F.when(is_usable, F.col("module")).alias("module")
 
-    Every 64 places of a page share a bit mask, which spares the shuffle a row for each place.
+
+def _change_counts(change_feed: DataFrame) -> DataFrame:
+    """Counts that add up to a pull's `changes`, the bytes of their keys, and the rows `fetched`.
+
+    A repeat is fetched once, an id at two places twice. Every 64 places of a page share a bit mask,
+    which spares the shuffle a row for each place. Unusable rows count under a null module.
     """
-    taken = F.expr("bigint(bit_count(bit_or(shiftleft(1L, int(pos & 63))))) AS fetched")
-    stretches = changes.groupBy(*_PULL, "page_no", F.shiftright("pos", 6)).agg(taken)
-    return stretches.select(*_PULL, "fetched")
+    taken = F.expr("bigint(bit_count(bit_or(shiftleft(1L, int(pos & 63)))))")
+    module = _usable_module(merge.is_usable_change())
+    return (
+        change_feed.groupBy(module, "run_id", "page_no", F.shiftright("pos", 6))
+        .agg(taken, *joins.size_measures(*RECORD_KEY))
+        .toDF(*_PULL, "page_no", "stretch", "fetched", "changes", "change_bytes")
+        .drop("page_no", "stretch")
+    )
+
 
+def _deletion_counts(deleted_feed: DataFrame) -> DataFrame:
+    module = _usable_module(merge.is_usable_deletion())
+    counts = deleted_feed.select(module, "run_id", F.lit(1), joins.row_bytes(*RECORD_KEY))
+    return counts.toDF(*_PULL, "deletions", "deletion_bytes")
 
-def finished_pulls(sync_runs: DataFrame) -> DataFrame:
-    """The pulls of known modules that ran to their end."""
-    return _known(sync_runs).where("finished_at IS NOT NULL")
 
+def _per_pull(*facts: DataFrame) -> DataFrame:
+    """One row per module and run, in which numbers are summed and other facts kept."""
+    rows = frames.stack(*facts)
+    merged = (
+        f"coalesce(sum({name}), 0) AS {name}" if "int" in kind else f"max({name}) AS {name}"
+        for name, kind in rows.dtypes
+        if name not in _PULL
+    )
+    return rows.groupBy(*_PULL).agg(*map(F.expr, merged))
 
-def advance_state(sync_state: DataFrame, sync_runs: DataFrame, change_feed: DataFrame) -> DataFrame:
-    """Move each watermark to the start of the module's last finished pull.
 
-    The start, not the end: an edit made during the pull is then caught by the next one.
+def feed_summary(change_feed: DataFrame, deleted_feed: DataFrame) -> DataFrame:
+    """Per module and run, the feed rows and the size of their keys; unusable ones have no module."""
+    return _per_pull(_change_counts(change_feed), _deletion_counts(deleted_feed))
+
+
+def pulls(
+    sync_state: DataFrame,
+    sync_runs: DataFrame,
+    change_feed: DataFrame,
+    deleted_feed: DataFrame | None = None,
+    full: bool = False,
+) -> DataFrame:
+    """The `feed_summary` with each pull's times and the `PULL_COLUMNS`.
+
+    A pull is a `delta` if a readable watermark is in force, the saved one or one that an earlier
+    pull earned. That is the start of a finished pull, not its end, so an edit made during the pull
+    is caught by the next. A module's saved state has a row too, with no run.
     """
-    changes = change_feed.where(merge.is_usable_change())
-    earned = (
-        frames.stack(finished_pulls(sync_runs), _places(changes))
-        .groupBy(*_PULL)
-        .agg(
-            F.expr("max(finished_at) AS last_run_at"),
-            F.expr("max(started_at) AS watermark"),
-            F.expr("coalesce(sum(fetched), 0) AS records_seen"),
-        )
-        .where("last_run_at IS NOT NULL")
+    facts = [
+        _change_counts(change_feed),
+        _known(sync_runs),
+        _known(sync_state).selectExpr("module", "watermark AS saved"),
+    ]
+    if deleted_feed is not None:
+        facts.append(_deletion_counts(deleted_feed))
+    earned = "IF(finished_at IS NULL, saved, started_at)"
+    in_order = "PARTITION BY module ORDER BY run_id NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    marked = _per_pull(*facts).selectExpr(
+        "*",
+        f"coalesce(last({earned}, true) OVER ({in_order} 1 PRECEDING), saved) AS in_force",
+        f"last({earned}, true) OVER ({in_order} CURRENT ROW) AS watermark_after",
+    )
+    is_delta = f"{not full} AND {values.as_instant('in_force')} IS NOT NULL"
+    return marked.selectExpr(
+        "*",
+        f"IF({is_delta}, 'delta', 'full') AS mode",
+        f"IF({is_delta}, in_force, NULL) AS modified_since",
     )
-    return latest_state(sync_state, earned)
 
 
-def latest_state(sync_state: DataFrame, earned: DataFrame) -> DataFrame:
-    """Per known module the `earned` state with the highest `run_id`, else the stored one."""
-    states = frames.stack(sync_state, _known(earned))
+def advance_state(sync_state: DataFrame, pulled: DataFrame) -> DataFrame:
+    """Move each watermark to the start of the module's last finished pull among some `pulls`."""
+    earned = pulled.where("finished_at IS NOT NULL").selectExpr(
+        *_PULL, "finished_at AS last_run_at", "started_at AS watermark", "fetched AS records_seen"
+    )
+    states = frames.stack(sync_state, earned)
     return frames.latest(states, ["module"], ["run_id"]).selectExpr(*sync_state.columns)
 
 
-def merge_summary(
-    changes: DataFrame, before: DataFrame, altered: DataFrame, after: DataFrame
-) -> DataFrame:
-    """Per module, the rows that a merge `fetched`, left `live`, and `newly_deleted`.
+def furthest_state(sync_state: DataFrame, earned: DataFrame) -> DataFrame:
+    """Per module the stored or `earned` state with the latest watermark, then the highest run."""
+    states = frames.stack(sync_state, _known(earned).where("watermark IS NOT NULL"))
+    dated = states.selectExpr("*", f"{values.as_instant('watermark')} AS reached")
+    return frames.latest(dated, ["module"], ["reached", "run_id"]).selectExpr(*sync_state.columns)
 
-    Of the records `before` the merge, only those that its deletions named are needed.
-    """
-    flagged_before, flagged_now = (rows.where("is_deleted != 0") for rows in (before, altered))
-    newly_flagged = flagged_now.join(flagged_before, RECORD_KEY, "left_anti")
+
+def merge_summary(altered: DataFrame, after: DataFrame) -> DataFrame:
+    """Per module, the records that a merge left `live` and `newly_deleted`, from flags alone."""
     facts = frames.stack(
-        _places(changes),
-        after.where("is_deleted = 0").selectExpr("module", "true AS live"),
-        newly_flagged.selectExpr("module", "true AS newly_deleted"),
-    )
-    return facts.groupBy("module").agg(
-        F.expr("coalesce(sum(fetched), 0) AS fetched"),
-        F.count("live").alias("live"),
-        F.count("newly_deleted").alias("newly_deleted"),
+        after.selectExpr("module", "is_deleted = 0 AS live"),
+        altered.select("module", "newly_deleted"),
     )
+    return facts.groupBy("module").agg(*(F.count_if(name).alias(name) for name in facts.columns[1:]))
 
 
 def delta_since_watermark(change_feed: DataFrame, sync_state: DataFrame) -> DataFrame:
@@ -107,8 +149,10 @@ def delta_since_watermark(change_feed: DataFrame, sync_state: DataFrame) -> Data
 def _effects(records: DataFrame, changes: DataFrame, deletions: DataFrame) -> DataFrame:
     """What each run did to each record. A stored row counts as a run before all others.
 
-    A record has one row per run before the window sees it, however often it was edited.
+    A record has one row per run before the window sees it, however often it was edited, and
+    records that the feeds do not name never reach it.
     """
+    named = joins.broadcast_if_small(changes.select(RECORD_KEY).union(deletions.select(RECORD_KEY)))
     pulled = (
         frames.stack(
             changes.selectExpr(*RECORD_KEY, "run_id", "true AS changed", "false AS listed"),
@@ -117,7 +161,9 @@ def _effects(records: DataFrame, changes: DataFrame, deletions: DataFrame) -> Da
         .groupBy(*RECORD_KEY, "run_id")
         .agg(F.max("changed").alias("changed"), F.max("listed").alias("listed"))
     )
-    stored = records.selectExpr(*RECORD_KEY, "true AS changed", "is_deleted != 0 AS listed")
+    stored = records.join(named, RECORD_KEY, "left_semi").selectExpr(
+        *RECORD_KEY, "true AS changed", "is_deleted != 0 AS listed"
+    )
     runs_of_record = Window.partitionBy(*RECORD_KEY).orderBy(F.asc_nulls_first("run_id"))
     steps = frames.stack(pulled, stored).withColumns(
         {
@@ -125,10 +171,10 @@ def _effects(records: DataFrame, changes: DataFrame, deletions: DataFrame) -> Da
             "was_live": ~F.lag("listed", default=True).over(runs_of_record),
         }
     )
-    return steps.selectExpr(
+    return steps.where("run_id IS NOT NULL").selectExpr(
         *_PULL,
-        "listed AND held AS matched",
-        "listed AND (changed OR was_live) AS newly_deleted",
+        "int(listed AND held) AS matched",
+        "int(listed AND (changed OR was_live)) AS newly_deleted",
         "int(NOT listed) - int(was_live) AS live_change",
     )
 
@@ -141,27 +187,17 @@ def run_report(
     `records` is the store before the runs. All runs are accounted for in one pass.
     """
     changes = change_feed.where(merge.is_usable_change())
-    facts = frames.stack(
+    counts = _per_pull(
         _effects(records, changes, deleted_feed.where(merge.is_usable_deletion())),
-        _places(changes),
-        sync_runs.selectExpr(*_PULL, "finished_at IS NOT NULL AS finished"),
-    )
-    pulls = (
-        _known(facts)
-        .groupBy("run_id", "module")
-        .agg(
-            F.max("finished").alias("finished"),
-            F.expr("coalesce(sum(fetched), 0) AS fetched"),
-            F.count_if("matched").alias("matched"),
-            F.count_if("newly_deleted").alias("newly_deleted"),
-            F.expr("coalesce(sum(live_change), 0) AS live_change"),
-        )
+        _change_counts(changes),
+        _known(records).selectExpr("module", "int(is_deleted = 0) AS live_change"),
+        _known(sync_runs).selectExpr(*_PULL, "finished_at IS NOT NULL AS finished"),
     )
     runs_of_module = Window.partitionBy("module").orderBy(F.asc_nulls_first("run_id"))
     return (
-        pulls.withColumn("live", F.sum("live_change").over(runs_of_module))
+        counts.withColumn("live", F.sum("live_change").over(runs_of_module))
         .where("finished IS NOT NULL")
-        .drop("live_change")
+        .select("run_id", "module", "finished", "fetched", "matched", "newly_deleted", "live")
     )
 
 

@@ -1,48 +1,35 @@
-"""Ad hoc questions: one read-only Spark SQL SELECT over the views."""
+"""Ad hoc questions: one read-only Spark SQL SELECT over the views and the stored tables."""
 
 import logging
-import re
-from collections.abc import Iterable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from dealmart.errors import RefusedStatementError
+from dealmart.errors import DealmartError, RefusedStatementError, choose
 from dealmart.functions import sqlite
-from dealmart.plans import views
+from dealmart.operators import typed
+from dealmart.plans import guard, views
 from dealmart.session import concurrently
 from dealmart.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Words that no statement may contain, not even inside a string.
-REFUSED_WORDS = (
-    "attach",
-    "detach",
-    "pragma",
-    "insert",
-    "update",
-    "delete",
-    "drop",
-    "create",
-    "alter",
-    "replace",
-    "vacuum",
-)
-
-# Ways in which a Spark SELECT could reach past the views. A comment may hide the next token.
-_COMMENT = r"/\*|--"
-_WAYS_OUT = {
-    "call Java methods": rf"(?:reflect|java_method)[^\w'\"]*(?:\(|{_COMMENT})",
-    "compute names": rf"identifier[^\w'\"]*(?:\(|{_COMMENT})",
-    "run scripts": rf"using[^\w(]*(?:r?['\"]|{_COMMENT})",
-    "read files by path": rf"\.\s*(?:`[^`]*[/*]|{_COMMENT})",
-    "substitute variables": r"\$\{",
+STORED_TABLES: dict[str, Callable[[Store], DataFrame]] = {
+    "records": Store.read_records,
+    "users": lambda store: store.users.read(),
+    "sync_state": lambda store: store.sync_state.read(),
+    "pipeline_snapshots": lambda store: store.snapshots.read(),
 }
 
+_SUBSTITUTION = "spark.sql.variable.substitute"
+_parsing = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Attempt:
@@ -54,54 +41,59 @@ class Attempt:
     reason: str | None = None
 
 
-def _words(statement: str) -> set[str]:
-    return set(re.findall(r"\w+", statement.lower()))
-
-
-def refusal(statement: str) -> str | None:
-    """Why a statement may not run, or None. The check errs on the side of refusing."""
-    text = statement.lower()
-    if not re.match(r"select\s", text.lstrip()):
-        return "A statement must begin with SELECT."
-    if re.search(r";[^;]", text):
-        return "Nothing may follow a semicolon."
-    if found := sorted(_words(text).intersection(REFUSED_WORDS)):
-        return f"A statement may not contain the word {found[0].upper()}."
-    for action, pattern in _WAYS_OUT.items():
-        if re.search(pattern, text):
-            return f"A statement may not {action}."
-    return None
+@contextmanager
+def _taken_literally(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from putting settings or the environment in the place of `${...}`."""
+    with _parsing:
+        usual = spark.conf.get(_SUBSTITUTION)
+        spark.conf.set(_SUBSTITUTION, False)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SUBSTITUTION, usual)
 
 
-def _register_what_they_name(store: Store, statements: Iterable[str]) -> None:
-    words = _words(" ".join(statements))
-    views.register(store, sorted(words.intersection(views.view_names())))
-    sqlite.register(store.spark, sorted(words.intersection(sqlite.FUNCTIONS)))
+def _relation(store: Store, name: str, columns: set[str] | None) -> DataFrame:
+    """A table or view. One over payloads parses only the `columns`, if these are known."""
+    choose("view or table", [name], [*views.view_names(), *STORED_TABLES])
+    if name in STORED_TABLES:
+        return STORED_TABLES[name](store)
+    if columns is None or name not in typed.RECORD_VIEWS:
+        return views.view(store, name)
+    needed = (column for column in typed.RECORD_VIEWS[name].columns if column in {"id", *columns})
+    return views.record_view(store, name, *needed)
 
 
 def run_select(store: Store, statement: str) -> DataFrame:
-    """The rows of a statement over the store's views. It is checked before anything runs."""
-    if reason := refusal(statement):
-        raise RefusedStatementError(reason)
-    _register_what_they_name(store, [statement])
-    return store.spark.sql(statement)
+    """The rows of a statement. It is checked before anything runs, and changes no session view."""
+    guard.check_text(statement)
+    spark, words = store.spark, guard.words(statement)
+    with _taken_literally(spark):
+        needs_all = guard.checked_relations(spark, statement)
+    builds = (partial(_relation, store, name, None if needs_all[name] else words) for name in needs_all)
+    relations = dict(zip(needs_all, concurrently(spark, *builds)))
+    sqlite.register(spark, sorted(words.intersection(sqlite.FUNCTIONS)))
+    if relations:
+        definitions = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in relations)
+        statement = f"WITH {definitions} {statement.replace('{', '{{').replace('}', '}}')}"
+    with _taken_literally(spark):
+        return spark.sql(statement, **relations)
 
 
 def attempt_all(store: Store, statements: Sequence[str]) -> list[Attempt]:
     """Run saved statements side by side. One that is refused or fails holds up no other."""
 
     def attempt(number: int, statement: str) -> Attempt:
-        if reason := refusal(statement):
-            return Attempt(number, "refused", reason=reason)
         try:
-            rows = store.spark.sql(statement)
+            rows = run_select(store, statement)
             # Counting alone would let Spark skip the columns, and with them their errors.
             evaluated = rows.selectExpr("count(*)", "sum(length(CAST(struct(*) AS STRING)))")
             return Attempt(number, "ok", evaluated.first()[0])
-        except (PySparkException, Py4JJavaError) as error:
+        except RefusedStatementError as error:
+            return Attempt(number, "refused", reason=str(error))
+        except (DealmartError, PySparkException, Py4JJavaError) as error:
             return Attempt(number, "error", reason=str(error).strip().splitlines()[0])
 
-    _register_what_they_name(store, (text for text in statements if not refusal(text)))
     numbered = enumerate(statements, start=1)
     attempts = concurrently(store.spark, *(partial(attempt, *entry) for entry in numbered))
     for result in attempts:

@@ -1,7 +1,6 @@
 """What a dashboard needs in order to caption its numbers honestly."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dealmart.common import frames
 from dealmart.config import CONVENTIONS
@@ -43,8 +42,7 @@ def _snapshot_depth(store: Store) -> DataFrame:
 def _deal_figures(store: Store) -> DataFrame:
     """The caveats and the sizes of the aggregate views, from one pass over the deals."""
     deals = views.record_view(store, "v_deals", "currency", *views.DEAL_COLUMNS)
-    caveats = (F.expr(f"count_if({test}) AS {name}") for name, test in _CAVEATS.items())
-    figures = deals.select(*views.aggregate_sizes(), *caveats)
+    figures = views.aggregate_sizes(deals, **_CAVEATS)
     return figures.unpivot([], figures.columns, "name", "number").selectExpr(
         f"IF({is_in('name', _CAVEATS)}, 'caveat', 'row_count') AS section", "*"
     )

@@ -1,52 +1,77 @@
-"""A set of feed rows, measured once so that a merge can choose its joins and skip modules."""
+"""Changes and deletions that are merged together, measured in one pass over the feeds."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from dealmart.common import joins
+from dealmart.common import frames, joins
 from dealmart.functions.sql import is_in
-from dealmart.operators import merge
+from dealmart.operators import merge, sync
 from dealmart.sources.keyed_table import KeyedTable
-from dealmart.sources.schemas import RECORD_KEY
+from dealmart.sources.schemas import CHANGE_FEED, DELETED_FEED, RECORD_KEY
 
 
 @dataclass(frozen=True)
-class Delivery:
-    """The usable `rows` of a feed, the `size` of their keys, and each module's highest run."""
+class FeedPart:
+    """The usable `rows` of one feed, the `size` of their keys, and the `modules` that they name."""
 
     rows: DataFrame
     size: joins.Size
+    modules: frozenset[str]
+
+    def named_in(self, table: KeyedTable) -> DataFrame:
+        """The stored rows that these rows name. The files of other modules are not opened."""
+        return table.matching(self.rows, self.size).where(is_in("module", sorted(self.modules)))
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Both feeds, each module's highest run in them, and the rows that name no record."""
+
+    changes: FeedPart
+    deletions: FeedPart
     last_runs: dict[str, int]
     unusable_rows: int
 
     @classmethod
-    def of_changes(cls, change_feed: DataFrame) -> "Delivery":
-        """Measure rows of the change feed, without reading a payload."""
-        return cls._measure(change_feed, merge.is_usable_change())
+    def of(cls, changes: DataFrame | None = None, deletions: DataFrame | None = None) -> "Delivery":
+        """Measure rows of one feed or both, without reading a payload."""
+        if changes is None:
+            changes = frames.no_rows(deletions.sparkSession, CHANGE_FEED)
+        if deletions is None:
+            deletions = frames.no_rows(changes.sparkSession, DELETED_FEED)
+        return cls.measured(changes, deletions, sync.feed_summary(changes, deletions).collect())
 
     @classmethod
-    def of_deletions(cls, deleted_feed: DataFrame) -> "Delivery":
-        """Measure rows of the recycle-bin polls."""
-        return cls._measure(deleted_feed, merge.is_usable_deletion())
+    def measured(cls, changes: DataFrame, deletions: DataFrame, summary: Sequence[Row]) -> "Delivery":
+        """The feeds with their `sync.feed_summary`, which has a row per known module and run."""
+        usable = [row for row in summary if row.module and (row.changes or row.deletions)]
+
+        def part(rows: DataFrame, count: str, size: str) -> FeedPart:
+            own = [row for row in usable if row[count]]
+            total = sum((joins.Size(row[count], row[size]) for row in own), joins.Size())
+            return FeedPart(rows, total, frozenset(row.module for row in own))
 
-    @classmethod
-    def _measure(cls, feed: DataFrame, is_usable: Column) -> "Delivery":
-        # At most one row per known module is collected, and one for all unusable rows.
-        summary = feed.groupBy(F.when(is_usable, F.col("module")).alias("module")).agg(
-            F.expr("max(run_id) AS last_run"), *joins.size_measures(*RECORD_KEY)
-        )
-        by_module = {row.module: row for row in summary.collect()}
-        unusable = by_module.pop(None, None)
-        sizes = (joins.Size(row.size_rows, row.size_bytes) for row in by_module.values())
         return cls(
-            rows=feed.where(is_usable),
-            size=sum(sizes, joins.Size()),
-            last_runs={module: row.last_run for module, row in by_module.items()},
-            unusable_rows=unusable.size_rows if unusable else 0,
+            part(changes.where(merge.is_usable_change()), "changes", "change_bytes"),
+            part(deletions.where(merge.is_usable_deletion()), "deletions", "deletion_bytes"),
+            last_runs=dict(sorted((row.module, row.run_id) for row in usable)),
+            unusable_rows=sum(row.changes + row.deletions for row in summary if not row.module),
         )
 
-    def named_in(self, records: KeyedTable) -> DataFrame:
-        """The stored records that these rows name. The files of other modules are not opened."""
-        return records.matching(self.rows, self.size).where(is_in("module", self.last_runs))
+    def events(self) -> FeedPart:
+        """Both feeds as `merge.events`."""
+        rows = merge.events(self.changes.rows, self.deletions.rows)
+        size = self.changes.size + self.deletions.size
+        return FeedPart(rows, size, self.changes.modules | self.deletions.modules)
+
+    def listed_in(self, records: KeyedTable) -> DataFrame:
+        """The stored records that the deletions name; those flagged already lack their content.
+
+        Keys and flags are read first. If the recycle bin lists nothing new, adaptive execution
+        finds no key to fetch and never opens a payload.
+        """
+        flags = self.deletions.named_in(records).select(*RECORD_KEY, "is_deleted")
+        to_flag = FeedPart(flags.where("is_deleted != 1"), self.deletions.size, self.deletions.modules)
+        return frames.stack(to_flag.named_in(records), flags.where("is_deleted = 1"))

@@ -3,7 +3,7 @@
 The data sets of an export are written side by side, and the deals are parsed once for all.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dealmart.common import frames
 from dealmart.config import CONVENTIONS
 from dealmart.errors import choose
+from dealmart.functions import documents, money
 from dealmart.operators import bookings, funnel, reps, snapshots
 from dealmart.plans import views
 from dealmart.session import concurrently
@@ -30,6 +31,8 @@ _BUNDLE_AGGREGATES: dict[str, Aggregate] = {
     "seasonality": bookings.by_calendar_month,
     "reps": reps.bookings_by_year,
 }
+# The columns that hold a data set's money, of which the first that it has counts.
+_MONEY_COLUMNS = ("amount_inr", "revenue_inr", "value_inr", "won_inr")
 
 
 def _export(
@@ -110,3 +113,33 @@ def json_contents(target: ExportFolder, names: Iterable[str]) -> DataFrame:
         .groupBy("dataset")
         .agg(F.count("members").alias("row_count"), F.min("members").alias("field_count"))
     )
+
+
+def _totals(target: ExportFolder, names: Iterable[str], *amounts: DataFrame) -> DataFrame:
+    listed = frames.constant_rows(target.spark, ({"dataset": n} for n in names), "dataset string")
+    rows = frames.stack(*amounts).toDF("dataset", "amount").withColumn("is_row", F.lit(True))
+    return (
+        frames.stack(rows, listed)
+        .groupBy("dataset")
+        .agg(F.count("is_row").alias("row_count"), money.total("double(amount)").alias("total_inr"))
+    )
+
+
+def csv_totals(target: ExportFolder, names: Collection[str]) -> DataFrame:
+    """The records and the rupees that a reader finds at each CSV data set's address."""
+
+    def amounts(name: str) -> DataFrame:
+        header = target.header(name).split(",")
+        amount = next((column for column in _MONEY_COLUMNS if column in header), "string(NULL)")
+        rows = target.read_csv([name], ", ".join(f"{column} string" for column in header))
+        return rows.selectExpr(DATASET_OF_ROW, f"{amount} AS amount")
+
+    return _totals(target, names, *map(amounts, names))
+
+
+def json_totals(target: ExportFolder, names: Collection[str]) -> DataFrame:
+    """The objects and the rupees that a reader finds at each JSON data set's address."""
+    members = f"explode(array(from_json(value, '{documents.ALL_MEMBERS}'))) AS members"
+    choices = (f"WHEN map_contains_key(members, '{c}') THEN members.{c}" for c in _MONEY_COLUMNS)
+    objects = target.read_lines(names).selectExpr(f"{DATASET_OF_ROW} AS dataset", members)
+    return _totals(target, names, objects.selectExpr("dataset", f"CASE {' '.join(choices)} END"))

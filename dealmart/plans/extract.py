@@ -8,10 +8,12 @@ again.
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from dealmart.common import frames
 from dealmart.config import MODULES
 from dealmart.errors import choose
 from dealmart.functions.sql import is_in, literal
@@ -23,10 +25,28 @@ from dealmart.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+_FINISHED_PULL = "run_id long, module string, started_at string, finished_at string, fetched long"
+
+
+@dataclass(frozen=True)
+class PullReport:
+    """One run's pull of one module: `full`, or a `delta` of what was modified since a time."""
+
+    run_id: int
+    module: str
+    mode: str
+    modified_since: str | None
+    fetched: int
+    watermark_after: str | None
+
+    def __str__(self) -> str:
+        since = f" since {self.modified_since}" if self.modified_since else ""
+        return f"Run {self.run_id}, {self.module} ({self.mode}{since}): {self.fetched} fetched"
+
 
 @dataclass(frozen=True)
 class ModuleReport:
-    """One module's part in an extract. `mode` is `full` or `delta`."""
+    """One module's part in an extract. `mode` is `delta` if it began from a saved watermark."""
 
     module: str
     mode: str
@@ -43,6 +63,7 @@ class ModuleReport:
 class ExtractReport:
     """What an extract did, and how many feed rows it had to leave out."""
 
+    pulls: list[PullReport]
     modules: list[ModuleReport]
     unusable_rows: int
 
@@ -65,37 +86,46 @@ def finished_runs(store: Store) -> dict[str, int]:
     return store.sync_state.commit.notes.get("finished_runs", {})
 
 
-def write_records(store: Store, altered: DataFrame, *merged: Delivery) -> DataFrame:
-    """Upsert the records that some deliveries altered, and return them as written."""
-    last_runs = _highest_runs(last_merged_runs(store), *(delivery.last_runs for delivery in merged))
+def _write_records(store: Store, altered: DataFrame, merged: Delivery) -> DataFrame:
+    last_runs = _highest_runs(last_merged_runs(store), merged.last_runs)
     return store.records.upsert(altered, last_runs=last_runs)
 
 
+def merge_delivery(
+    store: Store, delivery: Delivery, merged_before: DataFrame | None = None
+) -> DataFrame:
+    """Upsert the records that a delivery alters by `merge_by_arrival`; return them as written."""
+    changes, deletions = delivery.changes.rows, delivery.deletions.rows
+    listed = delivery.listed_in(store.records)
+    altered = merge.merge_by_arrival(listed, changes, deletions, merged_before)
+    return _write_records(store, altered, delivery)
+
+
 def upsert_users(store: Store, user_feed: DataFrame) -> None:
     """Store each user's latest version, never removing a user."""
     store.users.replace(merge.merge_users(store.users.read(), user_feed))
 
 
-def update_sync_state(store: Store, sync_runs: DataFrame, change_feed: DataFrame, **notes) -> None:
+def update_sync_state(store: Store, sync_runs: DataFrame, change_feed: DataFrame) -> None:
     """Store the watermarks that the finished pulls have earned."""
-    state = sync.advance_state(store.sync_state.read(), sync_runs, change_feed)
-    store.sync_state.replace(state, **notes)
+    state = store.sync_state.read()
+    store.sync_state.replace(sync.advance_state(state, sync.pulls(state, sync_runs, change_feed)))
 
 
 def apply_tombstones(store: Store, deleted_feed: DataFrame) -> DataFrame:
     """Flag what the recycle-bin polls list, without any changes; return each id's outcome."""
     store.require_records()
-    deletions = Delivery.of_deletions(deleted_feed)
-    listed = deletions.named_in(store.records)
-    write_records(store, merge.flag_deleted(listed), deletions)
+    delivery = Delivery.of(deletions=deleted_feed)
+    listed = delivery.listed_in(store.records)
+    _write_records(store, merge.flag_deleted(listed), delivery)
     return merge.tombstone_outcomes(listed, deleted_feed)
 
 
 def merge_newest_versions(store: Store, change_feed: DataFrame) -> None:
     """Merge changes by modification time, for a source that delivers versions out of order."""
-    changes = Delivery.of_changes(change_feed)
-    altered = merge.merge_by_modification(changes.named_in(store.records), changes.rows)
-    write_records(store, altered, changes)
+    delivery = Delivery.of(changes=change_feed)
+    held = delivery.changes.named_in(store.records)
+    _write_records(store, merge.merge_by_modification(held, delivery.changes.rows), delivery)
 
 
 def _pending(modules: list[str], done: Mapping[str, int], through_run: int | None) -> str:
@@ -124,6 +154,30 @@ def _extract_users(store: Store, feeds: Feeds, through_run: int | None) -> None:
         upsert_users(store, feeds.users.where(F.col("run_id") <= through_run))
 
 
+def _save_progress(store: Store, pulls: list[Row]) -> None:
+    finished = sorted((row for row in pulls if row.finished_at is not None), key=itemgetter("run_id"))
+    last = {row.module: row.asDict() for row in finished}
+    earned = frames.constant_rows(store.spark, last.values(), _FINISHED_PULL)
+    progress = _highest_runs(finished_runs(store), {row.module: row.run_id for row in finished})
+    state = sync.advance_state(store.sync_state.read(), earned)
+    store.sync_state.replace(state, finished_runs=progress)
+
+
+def _report(
+    modules: list[str], pulls: list[Row], outcomes: list[Row], unusable_rows: int
+) -> ExtractReport:
+    modes = {row.module: row.mode for row in pulls if row.run_id is None}
+    counts = {module: numbers for module, *numbers in outcomes}
+
+    def of_module(name: str) -> ModuleReport:
+        fetched = sum(row.fetched for row in pulls if row.module == name)
+        return ModuleReport(name, modes.get(name, "full"), fetched, *counts.get(name, ()))
+
+    begun = map(itemgetter(*sync.PULL_COLUMNS), (row for row in pulls if row.started_at is not None))
+    pull_reports = [PullReport(*values) for values in sorted(begun)]
+    return ExtractReport(pull_reports, list(map(of_module, modules)), unusable_rows)
+
+
 def extract(
     store: Store,
     feeds: Feeds,
@@ -133,47 +187,29 @@ def extract(
 ) -> ExtractReport:
     """Merge the landed pulls of the named modules (default: all) into the store.
 
-    A module is read from just after the pull whose watermark this store saved last. With `full`,
-    or if it has saved none, everything in the feeds is read. `through_run` stops after that run.
-    Pages of an unfinished pull are merged too, but earn no watermark.
+    Runs that this store has merged in full are not read again, unless `full` is set, which also
+    ignores the saved watermarks. `through_run` stops after that run. Pages of an unfinished pull
+    are merged too, but earn no watermark.
     """
     modules = choose("module", modules, MODULES)
-    saved = finished_runs(store)
-    done = {} if full else saved
-    pending = _pending(modules, done, through_run)
+    pending = _pending(modules, {} if full else finished_runs(store), through_run)
     # The runs are listed first, so that a pull seen as finished has all its pages in view.
     sync_runs = feeds.runs.where(pending)
     change_feed, deleted_feed = feeds.changes.where(pending), feeds.deletions.where(pending)
+    summary = sync.pulls(store.sync_state.read(), sync_runs, change_feed, deleted_feed, full)
 
-    _, changes, deletions, finished = concurrently(
-        store.spark,
-        lambda: _extract_users(store, feeds, through_run),
-        lambda: Delivery.of_changes(change_feed),
-        lambda: Delivery.of_deletions(deleted_feed),
-        lambda: dict(sync.finished_pulls(sync_runs).groupBy("module").max("run_id").collect()),
+    _, pulls = concurrently(
+        store.spark, lambda: _extract_users(store, feeds, through_run), summary.collect
     )
-
-    listed = deletions.named_in(store.records)
-    altered = merge.merge_by_arrival(listed, changes.rows, deletions.rows)
-    written = write_records(store, altered, changes, deletions)
-
-    progress = _highest_runs(saved, finished)
+    delivery = Delivery.measured(change_feed, deleted_feed, pulls)
+    written = merge_delivery(store, delivery)
     after = store.records.read().where(is_in("module", modules))
-    _, summary = concurrently(
-        store.spark,
-        lambda: update_sync_state(store, sync_runs, change_feed, finished_runs=progress),
-        lambda: sync.merge_summary(changes.rows, listed, written, after).collect(),
+    _, outcomes = concurrently(
+        store.spark, lambda: _save_progress(store, pulls), sync.merge_summary(written, after).collect
     )
 
-    counts = {module: numbers for module, *numbers in summary}
-    report = ExtractReport(
-        modules=[
-            ModuleReport(module, "delta" if module in done else "full", *counts.get(module, ()))
-            for module in modules
-        ],
-        unusable_rows=changes.unusable_rows + deletions.unusable_rows,
-    )
-    for entry in report.modules:
+    report = _report(modules, pulls, outcomes, delivery.unusable_rows)
+    for entry in (*report.pulls, *report.modules):
         log.info("%s", entry)
     log.info("Left out %d feed rows that name no usable record.", report.unusable_rows)
     return report

@@ -11,8 +11,13 @@ from dealmart.config import MODULES
 from dealmart.functions.sql import is_in
 from dealmart.operators import chains, merge, pages, sync
 from dealmart.session import concurrently
-from dealmart.sources.schemas import RECORD_KEY
+from dealmart.sources.feeds import Feeds
+from dealmart.sources.schemas import RECORD_KEY, RECORDS
 from dealmart.sources.store import Store
+from dealmart.sources.table import Table
+
+# How long a request is assumed to have taken at most, where the connector did not log its sending.
+REQUEST_MARGIN_SECONDS = 300
 
 
 @dataclass(frozen=True)
@@ -58,17 +63,36 @@ def land_pages(responses: DataFrame, folder: str) -> Landed:
     )
 
 
-def extract_pages(store: Store, responses: DataFrame, folder: str) -> Landed:
-    """Land raw responses in a new folder and merge their records into the store.
+def _after(responses: DataFrame, table: Table) -> DataFrame:
+    """The responses that are later than all those which a table reflects."""
+    merged = table.commit.notes.get("last_response")
+    return responses if merged is None else responses.where(F.col("response_id") > merged)
+
+
+def extract_pages(
+    store: Store, feeds: Feeds, folder: str, margin_seconds: int = REQUEST_MARGIN_SECONDS
+) -> Landed:
+    """Land the responses that are new to the store in a new folder, and merge their records.
 
     This is the extract for a connector that saves nothing but what the API answered. Every landed
-    page is merged, the later response winning, but only a complete pull moves a watermark.
+    page is merged once, the later response winning. Only a complete pull moves a watermark, and
+    never backwards. Each table is committed with the last response in it, so a rerun changes
+    nothing.
     """
+    responses = feeds.responses
+    newest = _after(responses, store.sync_state).agg(F.max("response_id")).first()[0]
+    growing = _after(responses, store.sync_state).select("pull_id").distinct()
+    whole_pulls = responses.join(joins.broadcast_if_small(growing), "pull_id", "left_semi")
     landed, earned = concurrently(
-        store.spark, lambda: land_pages(responses, folder), lambda: chains.complete_pulls(responses)
+        store.spark,
+        lambda: land_pages(_after(responses, store.records), folder),
+        lambda: chains.complete_pulls(whole_pulls, feeds.requests, margin_seconds),
     )
-    usable = landed.records.where(merge.is_usable_change())
-    last_arrivals = frames.latest(usable, RECORD_KEY, ["response_id", "pos"])
-    store.records.upsert(last_arrivals.withColumn("is_deleted", F.lit(0)))
-    store.sync_state.replace(sync.latest_state(store.sync_state.read(), earned))
+    if newest is not None:
+        usable = landed.records.where(merge.is_usable_change())
+        last = frames.latest(usable, RECORD_KEY, ["response_id", "pos"])
+        records = last.withColumn("is_deleted", F.lit(0)).select(RECORDS.names)
+        store.records.upsert(records, last_response=newest)
+        state = sync.furthest_state(store.sync_state.read(), earned)
+        store.sync_state.replace(state, last_response=newest)
     return landed

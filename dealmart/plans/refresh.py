@@ -2,20 +2,28 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.common import files
+from dealmart.common import files, frames
 from dealmart.operators import snapshots
+from dealmart.plans import views
+from dealmart.plans.export import export_csv, export_json_bundle
 from dealmart.plans.extract import extract, finished_runs, last_merged_runs
 from dealmart.plans.snapshot import snapshot_date, take_snapshot
-from dealmart.plans.views import build_views, register
+from dealmart.session import concurrently
+from dealmart.sources.exports import ExportFolder
 from dealmart.sources.feeds import Feeds
 from dealmart.sources.store import Store
 
+# The columns of the deals view that the views and the snapshot need; they are parsed once for both.
+_COLUMNS = tuple(dict.fromkeys([*views.DEAL_COLUMNS, *snapshots.DEAL_COLUMNS]))
+
 
 class RefreshLog:
     """The store's log of refreshes. An entry is a file, because object stores cannot append."""
@@ -43,26 +51,52 @@ def daily_refresh(store: Store, feeds: Feeds, as_of: date | str | None = None) -
     Each stage reads what the one before wrote, so the first failure ends the refresh.
     """
     day = snapshot_date(as_of)
-    stages = {
-        "extract": lambda: asdict(extract(store, feeds)),
-        "views": lambda: {row.view_name: row.row_count for row in build_views(store).collect()},
-        "snapshot": lambda: take_snapshot(store, day).asDict(),
-    }
-    refresh_log = RefreshLog(store)
-    refresh_log.append("start", {"as_of": day})
-    reports = {}
-    for name, stage in stages.items():
+    refresh_log, reports = RefreshLog(store), {}
+
+    @contextmanager
+    def stage(name: str) -> Iterator[None]:
         try:
-            reports[name] = stage()
+            yield
         except Exception as error:
             refresh_log.append("failed", {"stage": name, "error": str(error)})
             raise
         refresh_log.append(name, reports[name])
-    register(store, ["v_pipeline_snapshot"])
+
+    refresh_log.append("start", {"as_of": day})
+    with stage("extract"):
+        reports["extract"] = asdict(extract(store, feeds))
+    with ExitStack() as held:
+        with stage("views"):
+            views.refresh_materialized(store)
+            deals = held.enter_context(frames.cached(views.record_view(store, "v_deals", *_COLUMNS)))
+            sizes = views.build_views(store, deals).select("view_name", "row_count")
+            reports["views"] = dict(sizes.collect())
+        with stage("snapshot"):
+            reports["snapshot"] = take_snapshot(store, day, deals).asDict()
+    views.register(store, ["v_pipeline_snapshot"])
     refresh_log.append("end", {"as_of": day})
     return reports
 
 
+def publish(store: Store, csv: ExportFolder, bundle: ExportFolder) -> list[dict[str, str]]:
+    """Export all views as CSV, and the JSON bundle; return the addresses of both."""
+    return concurrently(
+        store.spark, lambda: export_csv(store, csv), lambda: export_json_bundle(store, bundle)
+    )
+
+
+def refresh_and_publish(
+    store: Store,
+    feeds: Feeds,
+    csv: ExportFolder,
+    bundle: ExportFolder,
+    as_of: date | str | None = None,
+) -> list[dict[str, str]]:
+    """Run the `daily_refresh` and then `publish`. A refresh that fails publishes nothing."""
+    daily_refresh(store, feeds, as_of)
+    return publish(store, csv, bundle)
+
+
 def _last_complete_run_per_day(sync_runs: DataFrame) -> list[tuple[int, str]]:
     """One (run_id, date) per day on which a run finished all the pulls that it began."""
     days = (

@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from dealmart.errors import MissingTableError, parse_date
 from dealmart.operators import snapshots
@@ -18,11 +18,13 @@ def snapshot_date(as_of: date | str | None) -> str:
     return parse_date(as_of or date.today()).isoformat()
 
 
-def take_snapshot(store: Store, as_of: date | str | None = None) -> Row:
+def take_snapshot(
+    store: Store, as_of: date | str | None = None, deals: DataFrame | None = None
+) -> Row:
     """Freeze the deals that are open now under a date, and return that day's report.
 
     The date is only a label. Its earlier rows are replaced, even by none; the files of other
-    days are not touched.
+    days are not touched. A caller that holds the deals view already can pass it in.
     """
     day = snapshot_date(as_of)
     if not store.records.exists():
@@ -30,7 +32,8 @@ def take_snapshot(store: Store, as_of: date | str | None = None) -> Row:
             f"There is no deals view to freeze, as {store.folder} holds no records; "
             "run `extract` first."
         )
-    deals = views.record_view(store, "v_deals", *snapshots.DEAL_COLUMNS)
+    if deals is None:
+        deals = views.record_view(store, "v_deals", *snapshots.DEAL_COLUMNS)
     store.snapshots.replace_partitions(snapshots.freeze(deals, day), [day])
     report = snapshots.report(store.snapshots.read(), day).first()
     log.info(

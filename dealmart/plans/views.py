@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.common import frames
@@ -94,14 +94,21 @@ def refresh_materialized(store: Store) -> dict[str, str]:
     return materialize(store, names) if names else {}
 
 
-def aggregate_sizes() -> list[Column]:
-    """Measures over the deals that count the rows of each aggregate view, all in one pass."""
-    groups = {
-        "v_bookings_monthly": f"IF({bookings.IS_BOOKED}, struct(closing_month, pipeline), NULL)",
-        "v_bookings_fiscal": f"IF({bookings.IS_BOOKED}, fiscal_year, NULL)",
-        "v_open_pipeline": "IF(is_open = 1, struct(pipeline, stage, stage_order), NULL)",
-    }
-    return [F.expr(f"count(DISTINCT {group}) AS {name}") for name, group in groups.items()]
+def aggregate_sizes(deals: DataFrame, **conditions: str) -> DataFrame:
+    """One row: the size of each aggregate view, and the number of deals that meet each condition.
+
+    A deal is booked or open, never both, so one grouping gives the rows of all three views.
+    """
+    groups = deals.groupBy(
+        F.expr(f"IF({bookings.IS_BOOKED}, (fiscal_year, closing_month, pipeline), NULL) AS booked"),
+        F.expr("IF(is_open = 1, (pipeline, stage, stage_order), NULL) AS open"),
+    ).agg(F.count("*"), *(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()))
+    return groups.selectExpr(
+        "count(booked) AS v_bookings_monthly",
+        "bigint(size(collect_set(booked.fiscal_year))) AS v_bookings_fiscal",
+        "count(open) AS v_open_pipeline",
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in conditions),
+    )
 
 
 def _as_rows(counts: DataFrame) -> DataFrame:
@@ -125,11 +132,11 @@ def row_counts(store: Store, deals: DataFrame | None = None) -> DataFrame:
     """Every view's `row_count`. A caller that holds the deals view already can pass it in."""
     if deals is None:
         deals = record_view(store, "v_deals", *DEAL_COLUMNS)
-    return frames.stack(table_sizes(store), _as_rows(deals.select(*aggregate_sizes())))
+    return frames.stack(table_sizes(store), _as_rows(aggregate_sizes(deals)))
 
 
-def build_views(store: Store) -> DataFrame:
-    """Register all views and return their `row_count` and `column_count`."""
+def build_views(store: Store, deals: DataFrame | None = None) -> DataFrame:
+    """Register all views and return their `row_counts`, with each one's `column_count`."""
     store.require_records()
     store.snapshots.create_if_missing()
     refresh_materialized(store)
@@ -141,4 +148,4 @@ def build_views(store: Store) -> DataFrame:
         ],
         "view_name string, column_count int",
     )
-    return row_counts(store).join(F.broadcast(widths), "view_name")
+    return row_counts(store, deals).join(F.broadcast(widths), "view_name")

@@ -38,6 +38,13 @@ def extract_selected_modules(
     return store.records.read()
 
 
+def extract_pull_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an extract reports of each pull: full or delta, since when, and the watermark after."""
+    feeds = Feeds(spark, data_dir)
+    pulls = sync.pulls(Store(spark, data_dir).sync_state.read(), feeds.runs, feeds.changes)
+    return pulls.where("started_at IS NOT NULL").select(sync.PULL_COLUMNS)
+
+
 def _holdings(store: Store) -> DataFrame:
     counts = inventory.module_counts(store.records.read()).where(F.col("module").isin(*MODULES))
     with_state = counts.join(store.sync_state.read(), "module", "left")
@@ -59,7 +66,7 @@ def extract_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records after an extract whose patch is then folded into the table."""
+    """The records after an extract, and after the upkeep that merges small files."""
     store = Store.trial(spark, data_dir)
     extract.extract(store, Feeds(spark, data_dir))
     store.records.compact()
@@ -123,7 +130,7 @@ def land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and watermarks per module after the raw API responses are landed and merged."""
     store = Store.trial(spark, data_dir)
-    landing.extract_pages(store, Feeds(spark, data_dir).responses, scratch_folder(spark, "landing"))
+    landing.extract_pages(store, Feeds(spark, data_dir), scratch_folder(spark, "landing"))
     return _holdings(store)
 
 

@@ -6,9 +6,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from dealmart.common import frames
-from dealmart.common.scratch import scratch_folder
-from dealmart.plans import adhoc, export, views
+from dealmart.common.scratch import materialize, scratch_folder
+from dealmart.functions.money import stable_sum_sql
+from dealmart.operators import payloads
+from dealmart.plans import adhoc, export, refresh, views
 from dealmart.sources.exports import ExportFolder
+from dealmart.sources.feeds import Feeds
 from dealmart.sources.store import Store
 
 # Statements of each kind that the guard meets: fine, refused, and accepted but failing.
@@ -24,12 +27,12 @@ EXAMPLE_STATEMENTS = (
 )
 
 # Deals are summed before the joins, so that a large account or owner is few rows in them.
-OPEN_VALUE_BY_COUNTRY_AND_ROLE = """
+OPEN_VALUE_BY_COUNTRY_AND_ROLE = f"""
     SELECT a.billing_country, u.role,
            sum(d.deals) AS open_deals,
-           round(sum(d.value), 2) AS value_inr
+           round({stable_sum_sql("d.value")}, 2) AS value_inr
     FROM (
-        SELECT account_id, owner_id, count(*) AS deals, sum(amount_inr) AS value
+        SELECT account_id, owner_id, count(*) AS deals, {stable_sum_sql("amount_inr")} AS value
         FROM v_deals
         WHERE is_open = 1
         GROUP BY account_id, owner_id
@@ -81,17 +84,47 @@ PAST_CUSTOMERS_WITHOUT_OPEN_DEAL = """
     )
 """
 
-ACCOUNTS_BUYING_IN_THREE_YEARS = """
+ACCOUNTS_BUYING_IN_THREE_YEARS = f"""
     SELECT account_id,
            count(DISTINCT fiscal_year) AS fiscal_years,
            count(*) AS deals_won,
-           round(sum(amount_inr), 2) AS revenue_inr
+           round({stable_sum_sql("amount_inr")}, 2) AS revenue_inr
     FROM v_deals
     WHERE is_won = 1 AND closing_date IS NOT NULL AND account_id IS NOT NULL
     GROUP BY account_id
     HAVING fiscal_years >= 3
 """
 
+_NOTES = payloads.subquery(
+    "records WHERE module = 'Notes' AND is_deleted = 0",
+    keep=["id"],
+    deal_id=payloads.text("Parent_Id.id"),
+    written_at=payloads.instant("Created_Time"),
+    owner_id=payloads.text("Owner.id"),
+)
+_AUTHORS = payloads.subquery("users", keep=["id"], full_name=payloads.text("full_name"))
+
+# Deals, notes and snapshots meet in one grouping, so a deal with many notes is few rows in it.
+NOTES_PER_DEAL = f"""
+    SELECT deal_id, is_deleted, notes,
+           last_note.written_at AS last_note_at, author.full_name AS last_note_by, snapshot_days,
+           (SELECT max(last_run_at) FROM sync_state WHERE module = 'Notes') AS notes_synced_at
+    FROM (
+        SELECT deal_id, max(flag) AS is_deleted, count(note) AS notes, max(note) AS last_note,
+               count(day) AS snapshot_days
+        FROM (
+            SELECT id, is_deleted, NULL, NULL FROM records WHERE module = 'Deals'
+            UNION ALL
+            SELECT deal_id, NULL, struct(written_at, id, owner_id), NULL FROM {_NOTES}
+            UNION ALL
+            SELECT deal_id, NULL, NULL, true FROM pipeline_snapshots
+        ) facts (deal_id, flag, note, day)
+        GROUP BY deal_id
+    )
+    LEFT JOIN {_AUTHORS} author ON author.id = last_note.owner_id
+    WHERE is_deleted IS NOT NULL
+"""
+
 
 def build_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register all views in the session and tell their sizes."""
@@ -139,6 +172,11 @@ def adhoc_having(spark: SparkSession, data_dir: str) -> DataFrame:
     return adhoc.run_select(Store(spark, data_dir), ACCOUNTS_BUYING_IN_THREE_YEARS)
 
 
+def adhoc_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the views hide: each deal's notes and snapshot days, flagged deals included."""
+    return adhoc.run_select(Store(spark, data_dir), NOTES_PER_DEAL)
+
+
 def export_csv_all_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every view as CSV and tell what the files hold."""
     target = ExportFolder(spark, scratch_folder(spark, "export"))
@@ -156,3 +194,22 @@ def export_json_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the static dashboard bundle and tell what the files hold."""
     target = ExportFolder(spark, scratch_folder(spark, "export"))
     return export.json_contents(target, export.export_json_bundle(Store(spark, data_dir), target))
+
+
+def refresh_and_republish(
+    spark: SparkSession, data_dir: str, as_of: str = "2026-04-13"
+) -> DataFrame:
+    """What readers find at each export's address `before` and `after` a refresh republishes it."""
+    store = Store.trial(spark, data_dir)
+    csv, bundle = (ExportFolder(spark, scratch_folder(spark, "export")) for _ in range(2))
+
+    def found(phase: str, csv_names: dict[str, str], bundle_names: dict[str, str]) -> DataFrame:
+        totals = frames.stack(
+            export.csv_totals(csv, csv_names).selectExpr("'csv' AS format", "*"),
+            export.json_totals(bundle, bundle_names).selectExpr("'json' AS format", "*"),
+        )
+        return totals.selectExpr(f"'{phase}' AS phase", "*")
+
+    before = materialize(found("before", *refresh.publish(store, csv, bundle)))
+    published = refresh.refresh_and_publish(store, Feeds(spark, data_dir), csv, bundle, as_of)
+    return before.union(found("after", *published))

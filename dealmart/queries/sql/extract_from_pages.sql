@@ -1,5 +1,6 @@
 SELECT module, count(id) AS records, count(*) FILTER (is_live) AS live,
-       coalesce(any_value(earned), any_value(sync_state.watermark)) AS watermark
+       any_value(CASE WHEN earned IS NULL OR instant > earned THEN watermark
+                      ELSE strftime(earned, '%Y-%m-%dT%H:%M:%SZ') END) AS watermark
 FROM known_modules
 LEFT JOIN (
     SELECT module, id, bool_or(is_deleted = 0) AS is_live
@@ -10,15 +11,20 @@ LEFT JOIN (
     GROUP BY module, id
 ) USING (module)
 LEFT JOIN (
-    SELECT module, arg_max(began_at, last_response) AS earned
+    SELECT module,
+           max(CASE WHEN sent <= received THEN sent ELSE received - INTERVAL 5 MINUTE END) AS earned
     FROM (
-        SELECT arg_min(module, response_id) AS module, max(response_id) AS last_response,
-               arg_min(received_at, response_id) AS began_at
-        FROM api_pages JOIN walk_page_chains USING (pull_id)
+        SELECT module, sending.instant AS sent, receipt.instant AS received
+        FROM api_pages
+        JOIN walk_page_chains USING (pull_id)
+        LEFT JOIN api_requests USING (response_id)
+        LEFT JOIN text_readings sending ON sending.content = sent_at
+        LEFT JOIN text_readings receipt ON receipt.content = received_at
         WHERE outcome = 'complete'
-        GROUP BY pull_id
+        QUALIFY response_id = min(response_id) OVER (PARTITION BY pull_id)
     )
     GROUP BY module
 ) USING (module)
 LEFT JOIN sync_state USING (module)
+LEFT JOIN text_readings ON content = watermark
 GROUP BY module

@@ -18,6 +18,8 @@ FROM (
         UNION SELECT modified_time FROM crm_records
         UNION SELECT extracted_at FROM crm_records
         UNION SELECT received_at FROM api_pages
+        UNION SELECT started_at FROM sync_runs
+        UNION SELECT sent_at FROM api_requests
         UNION SELECT watermark FROM sync_state
     )
 )

@@ -41,5 +41,5 @@ def stream_stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_snapshot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open funnel per day, built up as the days land."""
     replay = Replay(spark, deal_snapshots=inputs.snapshots(spark, data_dir))
-    job = SnapshotTotalsStream(replay.stream("deal_snapshots"), scratch_folder(spark, "stream"))
+    job = SnapshotTotalsStream(Store(spark, replay.folder), scratch_folder(spark, "stream"))
     return replay.play(job)

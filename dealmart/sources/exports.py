@@ -1,20 +1,19 @@
 """CSV and JSON data sets for tools that cannot read the store.
 
-Every export of a data set is a new, numbered edition, `<folder>/<name>/edition-000003/`. It takes
-the place of the one before as soon as Spark marks it complete. A reader thus never meets a
-half-written export, and nothing in a folder that the caller chose is ever deleted.
+A data set always lies at `<folder>/<name>/`. A new export is written out of sight and takes that
+place by two renames, so a failed one leaves the earlier export where it was. Nothing in a folder
+that the caller chose is deleted: the earlier export is kept in `<folder>/_superseded/`.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealmart.common import files
-from dealmart.errors import MissingTableError
-
-_EDITION = "edition-"
 
 _TIME_FORMATS = {
     "timeZone": "UTC",
@@ -38,7 +37,7 @@ _CSV_READING = {**_CSV_DIALECT, "multiLine": True, "charToEscapeQuoteEscaping":
 _JSON_DIALECT = {**_TIME_FORMATS, "encoding": "UTF-8", "ignoreNullFields": False}
 
 # The data set that a row was read from.
-DATASET_OF_ROW = "element_at(split(_metadata.file_path, '/'), -3)"
+DATASET_OF_ROW = "element_at(split(_metadata.file_path, '/'), -2)"
 
 
 def json_lines(rows: DataFrame, few: bool = False) -> Iterator[str]:
@@ -58,12 +57,9 @@ class ExportFolder:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    def current(self, name: str) -> str:
-        """The path of a data set's latest complete edition."""
-        for edition in reversed(self._editions(name)):
-            if files.exists(self.spark, f"{self._path(name, edition)}/_SUCCESS"):
-                return self._path(name, edition)
-        raise MissingTableError(f"{self.folder} holds no complete export of {name}.")
+    def address(self, name: str) -> str:
+        """Where readers find a data set, in every run."""
+        return f"{self.folder}/{name}"
 
     def write_csv(self, name: str, rows: DataFrame) -> str:
         """Write a data set as CSV with a header in each file; return its path."""
@@ -76,28 +72,32 @@ class ExportFolder:
     def read_csv(self, names: Iterable[str], schema: StructType | str) -> DataFrame:
         """Read CSV data sets back. Empty text returns as null, as both are an empty cell."""
         reader = self.spark.read.options(**_CSV_READING).schema(schema)
-        return reader.csv([self.current(name) for name in names])
+        return reader.csv([self.address(name) for name in names])
 
     def read_lines(self, names: Iterable[str]) -> DataFrame:
         """The lines of data sets, in the column `value`."""
-        return self.spark.read.text([self.current(name) for name in names], lineSep="\n")
+        return self.spark.read.text([self.address(name) for name in names], lineSep="\n")
 
     def header(self, name: str) -> str:
         """The first line of a data set's first file."""
-        folder = self.current(name)
+        folder = self.address(name)
         parts = [part for part in files.list_names(self.spark, folder) if part.startswith("part-")]
         return files.read_line(self.spark, f"{folder}/{parts[0]}")
 
     def _write(self, name: str, rows: DataFrame, file_format: str, dialect: dict) -> str:
-        path = self._path(name, max(self._editions(name), default=0) + 1)
-        writer = rows.write.format(file_format).options(**dialect)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
-        return path
-
-    def _editions(self, name: str) -> list[int]:
-        entries = files.list_names(self.spark, f"{self.folder}/{name}")
-        numbers = (entry.removeprefix(_EDITION) for entry in entries if entry.startswith(_EDITION))
-        return sorted(int(number) for number in numbers if number.isdecimal())
-
-    def _path(self, name: str, edition: int) -> str:
-        return f"{self.folder}/{name}/{_EDITION}{edition:06d}"
+        with files.temporary_folder(self.spark, self.folder) as staging:
+            rows.write.format(file_format).options(**dialect).save(f"{staging}/{name}")
+            self._put_in_place(f"{staging}/{name}", name)
+        return self.address(name)
+
+    def _put_in_place(self, staged: str, name: str) -> None:
+        address = self.address(name)
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        earlier = f"{self.folder}/_superseded/{name}/{stamp}"
+        if files.exists(self.spark, address):
+            files.move(self.spark, address, earlier)
+        try:
+            files.move(self.spark, staged, address)
+        finally:
+            if not files.exists(self.spark, address) and files.exists(self.spark, earlier):
+                files.move(self.spark, earlier, address)

@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmart.common import files
+from dealmart.common import files, frames
 from dealmart.errors import MissingTableError
 from dealmart.sources import schemas
 
@@ -18,8 +18,8 @@ FEED_SCHEMAS = {
     "user_feed": schemas.USER_FEED,
     "sync_runs": schemas.SYNC_RUNS,
     "api_pages": schemas.API_PAGES,
+    "api_requests": schemas.API_REQUESTS,
     "field_catalog": schemas.FIELD_CATALOG,
-    "deal_snapshots": schemas.SNAPSHOTS,
 }
 
 # A line that is no JSON stops the job: skipping it would lose a record without a trace.
@@ -58,6 +58,13 @@ class Feeds:
         """Raw API responses, one per requested page."""
         return self._read("api_pages")
 
+    @cached_property
+    def requests(self) -> DataFrame:
+        """When the requests behind the responses were sent; no rows if that is not logged."""
+        if not self.has("api_requests"):
+            return frames.no_rows(self.spark, schemas.API_REQUESTS)
+        return self._read("api_requests")
+
     @cached_property
     def catalog(self) -> DataFrame:
         """The payload fields that each module declares."""

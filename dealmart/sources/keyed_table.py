@@ -1,29 +1,52 @@
-"""A versioned table with one row per key, which takes changed rows without being shuffled.
+"""A table with one row per key, in a fixed number of buckets per partition.
 
-An upsert writes only the rows that it is given, as a patch, and a read hides the older rows of
-those keys with a broadcast anti-join. Once the keys of all patches would outgrow a broadcast, the
-patches are folded into the partitions that they touch. These are then bucketed by key, so that
-from there on even the largest upsert shuffles only its own rows.
+An upsert is an anti-join and a union: it writes the rows that it is given, and copies the other
+rows of the buckets that they touch. Buckets are copied in passes whose changed keys fit a
+broadcast, so the stored rows go from file to file without a shuffle, whatever the size of the
+upsert. A read is a plain scan.
 """
 
-from collections.abc import Collection, Iterable, Sequence
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealmart.common import files, frames, joins
-from dealmart.session import concurrently
-from dealmart.sources.buckets import Buckets
-from dealmart.sources.table import WHOLE_TABLE, WRITE, PlainTable, VersionedTable, version_of
+from dealmart.errors import InvalidRequestError
+from dealmart.sources.table import WRITE, PlainTable, Table, read_commit
 
-# More patches than this are combined into one, to keep the number of small files down.
-MAX_PATCHES = 24
+BUCKETS_SETTING = "spark.dealmart.buckets"
+_SHUFFLE_PARTITIONS_PER_BUCKET = 200
+_BUCKET = "bucket"
 
 
-class KeyedTable(VersionedTable):
-    """The `key` columns are never null, and include the partition column if there is one."""
+def configured_buckets(spark: SparkSession) -> int:
+    """The buckets of a new table: as set, or else in step with the session's shuffle partitions."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    usual = max(partitions // _SHUFFLE_PARTITIONS_PER_BUCKET, 1)
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(usual)))
+    if buckets < 1:
+        raise InvalidRequestError(f"{BUCKETS_SETTING} must be positive, but is {buckets}.")
+    return buckets
+
+
+def _passes(sizes: dict[str, joins.Size]) -> Iterator[tuple[list[str], joins.Size]]:
+    """Group buckets so that the keys of a group fit a broadcast, unless one alone does not."""
+    buckets, total = [], joins.Size()
+    for bucket, size in sorted(sizes.items()):
+        if buckets and not (total + size).fits_broadcast:
+            yield buckets, total
+            buckets, total = [], joins.Size()
+        buckets.append(bucket)
+        total += size
+    if buckets:
+        yield buckets, total
+
+
+class KeyedTable(Table):
+    """The `key` columns are never null. They include the partition column, which `initial` needs."""
 
     def __init__(
         self,
@@ -32,136 +55,100 @@ class KeyedTable(VersionedTable):
         schema: StructType,
         key: Sequence[str],
         partition_by: str | None = None,
-        initial: PlainTable | VersionedTable | None = None,
+        initial: PlainTable | Table | None = None,
     ):
         super().__init__(spark, folder, schema, partition_by, initial)
         self.key = list(key)
-        self._bucket_key = [name for name in key if name != partition_by]
+        self._layout = [partition_by, _BUCKET] if partition_by else [_BUCKET]
 
     def matching(self, keys: DataFrame, size: joins.Size) -> DataFrame:
         """The rows that `keys` names, perhaps repeatedly. `size` is what it measures at most."""
-        keys = keys.selectExpr(*self.key)
-        if size.fits_broadcast:
-            return self.read().join(F.broadcast(keys), self.key, "left_semi")
-        parts = [self._unpatched(partition) for partition in self.commit.writes]
-        if self.commit.uses_initial:
-            parts.append(self._initial_rows())
-        rows = self._with_patches(frames.stack(*parts)) if parts else self.read()
-        return rows.join(keys.distinct(), self.key, "left_semi")
+        return self.read().join(size.hinted(keys.selectExpr(*self.key)), self.key, "left_semi")
 
     def changed_since(self, version: int) -> DataFrame | None:
-        """The current rows of all keys upserted after a version, and perhaps of a few more.
+        """The current rows of the keys upserted after a version.
 
-        None if that is no longer known, because the patches have been folded in since.
+        None if the table was replaced since, or a retention job has removed one of the upserts.
         """
-        rewritten = any(version_of(write) > version for write in self.commit.writes.values())
-        if rewritten or version > self.commit.version:
+        versions = range(version + 1, self.commit.version + 1)
+        changes = [read_commit(self.spark, self.folder, number).change for number in versions]
+        writes = [write for change in changes for write in change.get("upserted", ())]
+        all_kept = all(files.exists(self.spark, f"{self.folder}/{write}") for write in writes)
+        if version > self.commit.version or not all(changes) or not all_kept:
             return None
-        patches = [write for write in self.commit.patches if version_of(write) > version]
-        return self._newest(patches) if patches else frames.no_rows(self.spark, self.schema)
+        rows = self._read(writes, StructType(list(self.schema)).add(WRITE, "string"))
+        return frames.latest(rows, self.key, [WRITE]).selectExpr(*self.schema.names)
+
+    def replace(self, rows: DataFrame, **notes) -> None:
+        """Make `rows` the whole content, in the `configured_buckets`."""
+        self._rewrite(rows, notes, change={})
+
+    def compact(self) -> None:
+        """Rewrite the table in few files and the `configured_buckets`, changing no row."""
+        self._rewrite(self.read(), {}, change={"upserted": []})
 
     def upsert(self, rows: DataFrame, **notes) -> DataFrame:
         """Insert rows, or let them replace those of their keys; return them as written."""
-        if not (self.commit.uses_initial or self.commit.writes):
-            return self._fill(rows, notes)
-        write = self._write(rows)
-        written = self._newest([write])
-        size = joins.measure(written.selectExpr(*self.key))
-        patches = self.commit.patches | ({write: size.bytes} if size.rows else {})
-        if sum(patches.values()) > joins.BROADCAST_LIMIT_BYTES:
-            earlier = self._patched_rows().join(written, self.key, "left_anti")
-            self._fold_in(written.unionByName(earlier), notes)
-        elif len(patches) > MAX_PATCHES:
-            combined = self._write(self._newest(patches))
-            self._publish(notes, patches={combined: sum(patches.values())})
-        else:
-            self._publish(notes, patches=patches)
+        buckets = self.commit.buckets or configured_buckets(self.spark)
+        write, changed = self._write(self._gathered(rows, buckets), *self._layout)
+        written = self._read([write], rows.schema)
+        folders = defaultdict(list, {bucket: [*own] for bucket, own in changed.items()})
+        if changed and (self.commit.uses_initial or self.commit.folders):
+            for touched, size in _passes(self._key_sizes(written, buckets)):
+                keys = self._read([changed[bucket][0] for bucket in touched], self.schema)
+                kept = self._kept(touched, size.hinted(keys.selectExpr(*self.key)), buckets)
+                for bucket, own in self._write(kept, *self._layout)[1].items():
+                    folders[bucket] += own
+            for bucket, own in self._adopt_untouched(changed, buckets).items():
+                folders[bucket] += own
+        self._publish(
+            notes,
+            folders=self.commit.folders | dict(folders),
+            buckets=buckets,
+            change={"upserted": [write]},
+        )
         return written
 
-    def compact(self) -> None:
-        """Fold all patches in now, at a quiet hour, rather than when they grow too large."""
-        if self.commit.patches:
-            self._fold_in(self._patched_rows(), {})
-
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> None:
-        """Make `rows` the content of the named partitions. Patches are folded in first."""
-        self.compact()
-        super().replace_partitions(rows, partitions, **notes)
-
-    def _current_rows(self) -> DataFrame:
-        return self._with_patches(super()._current_rows())
-
-    def _with_patches(self, rows: DataFrame) -> DataFrame:
-        """`upsert` commits a patch only after measuring that all keys still fit a broadcast."""
-        if not self.commit.patches:
-            return rows
-        patched_keys = self._rows_of(self.commit.patches).selectExpr(*self.key)
-        unpatched = rows.join(F.broadcast(patched_keys), self.key, "left_anti")
-        return self._patched_rows().unionByName(unpatched)
-
-    def _patched_rows(self) -> DataFrame:
-        patches = self.commit.patches
-        return self._newest(patches) if patches else frames.no_rows(self.spark, self.schema)
-
-    def _newest(self, writes: Collection[str]) -> DataFrame:
-        """The rows of some writes, without those whose key a later one holds."""
-        rows = self._rows_of(writes)
-        if len(writes) > 1:
-            later = F.broadcast(rows.selectExpr(*self.key, WRITE)).alias("later")
-            same_key = " AND ".join(f"held.{name} = later.{name}" for name in self.key)
-            is_replaced = F.expr(f"{same_key} AND held.{WRITE} < later.{WRITE}")
-            rows = rows.alias("held").join(later, is_replaced, "left_anti")
-        return rows.selectExpr(*self.schema.names)
-
-    def _only(self, rows: DataFrame, partition: str) -> DataFrame:
-        return rows.where(F.col(self.partition_by) == partition) if self.partition_by else rows
-
-    def _buckets(self, partition: str) -> Buckets | None:
-        count = self.commit.buckets.get(self.commit.writes.get(partition))
-        return Buckets(self._bucket_key, count) if count else None
-
-    def _unpatched(self, partition: str) -> DataFrame:
-        """A partition as it was last written whole, with its buckets known to Spark."""
-        buckets = self._buckets(partition)
-        if buckets is None:
-            return self._only(super()._current_rows(), partition)
-        folder = self._path(self.commit.writes[partition])
-        if not self.partition_by:
-            return buckets.read(self.spark, folder, self.schema)
-        folder = files.partitions(self.spark, folder, self.partition_by)[partition]
-        columns = StructType([column for column in self.schema if column.name != self.partition_by])
-        rows = buckets.read(self.spark, folder, columns)
-        return rows.withColumn(self.partition_by, F.lit(partition))
-
-    def _fill(self, rows: DataFrame, notes: dict) -> DataFrame:
-        """Give a table that has no rows its first ones."""
-        write = self._write(rows, self.partition_by)
-        partitions = [WHOLE_TABLE]
-        if self.partition_by:
-            partitions = files.partitions(self.spark, self._path(write), self.partition_by)
-        self._publish(notes, writes=dict.fromkeys(partitions, write))
-        return self._newest([write])
-
-    def _fold_in(self, changed: DataFrame, notes: dict) -> None:
-        """Rewrite the partitions that have changed rows, and drop all patches."""
-        partitions = [WHOLE_TABLE]
-        if self.partition_by:
-            partitions = [row[0] for row in changed.select(self.partition_by).distinct().collect()]
-        rewrites = (partial(self._rewrite, name, self._only(changed, name)) for name in partitions)
-        new_buckets = dict(concurrently(self.spark, *rewrites))
-        writes = self.commit.writes | dict(zip(partitions, new_buckets))
-        in_use = {write: n for write, n in self.commit.buckets.items() if write in writes.values()}
-        self._publish(notes, writes=writes, patches={}, buckets=in_use | new_buckets)
-
-    def _rewrite(self, partition: str, changed: DataFrame) -> tuple[str, int]:
-        """Merge rows into a partition bucket by bucket; return the write and its bucket count."""
-        held = self._unpatched(partition)
-        buckets = Buckets.for_rows(self._bucket_key, max(held.count(), changed.count()))
-        if buckets != self._buckets(partition):
-            held = buckets.distribute(held)
-        changed_keys = buckets.distribute(changed.select(self._bucket_key))
-        kept = held.join(changed_keys.hint("merge"), self._bucket_key, "left_anti")
-        merged = kept.unionByName(buckets.distribute(changed)).selectExpr(*self.schema.names)
-        write = self._new_write()
-        buckets.write(merged, self._path(write), self.partition_by)
-        return write, buckets.count
+    def _rewrite(self, rows: DataFrame, notes: dict, change: dict) -> None:
+        buckets = configured_buckets(self.spark)
+        gathered = self._gathered(rows.selectExpr(*self.schema.names), buckets)
+        _, folders = self._write(gathered, *self._layout)
+        self._publish(notes, uses_initial=False, folders=folders, buckets=buckets, change=change)
+
+    def _written_partitions(self) -> set[str]:
+        return {bucket.rpartition("/")[0] for bucket in self.commit.folders}
+
+    def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.selectExpr("*", f"pmod(xxhash64({', '.join(self.key)}), {buckets}) AS {_BUCKET}")
+
+    def _bucket_name(self) -> Column:
+        return F.concat_ws("/", *self._layout)
+
+    def _gathered(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Rows brought together by bucket, for few files. Spark splits a bucket that is large."""
+        return self._with_bucket(rows, buckets).hint("rebalance", *map(F.col, self._layout))
+
+    def _key_sizes(self, rows: DataFrame, buckets: int) -> dict[str, joins.Size]:
+        sizes = self._with_bucket(rows, buckets).groupBy(self._bucket_name())
+        measured = sizes.agg(*joins.size_measures(*self.key)).collect()
+        return {bucket: joins.Size(*size) for bucket, *size in measured}
+
+    def _still_initial(self, touched: Sequence[str], buckets: int) -> DataFrame:
+        """The initial rows of some buckets. This one time, they have to be shuffled into them."""
+        partitions = {bucket.rpartition("/")[0] for bucket in touched}
+        rows = self._initial_rows().where(F.col(self.partition_by).isin(partitions))
+        return self._gathered(rows, buckets).where(self._bucket_name().isin(touched))
+
+    def _kept(self, touched: Sequence[str], changed_keys: DataFrame, buckets: int) -> DataFrame:
+        held = self._with_bucket(self._rows_of(touched), buckets)
+        if self.commit.uses_initial and not self.commit.folders.keys() >= set(touched):
+            held = held.unionByName(self._still_initial(touched, buckets))
+        return held.join(changed_keys, self.key, "left_anti")
+
+    def _adopt_untouched(self, changed: dict[str, list[str]], buckets: int) -> dict[str, list[str]]:
+        """A partition leaves the initial data as a whole, so its other buckets are copied too."""
+        new = {bucket.rpartition("/")[0] for bucket in changed} - self._written_partitions()
+        rest = {f"{name}/{number}" for name in new for number in range(buckets)} - changed.keys()
+        if not (rest and self.commit.uses_initial):
+            return {}
+        return self._write(self._still_initial(sorted(rest), buckets), *self._layout)[1]

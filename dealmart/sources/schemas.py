@@ -55,4 +55,5 @@ API_PAGES = schema(
     body="string",
     received_at="string",
 )
+API_REQUESTS = schema(response_id="long", sent_at="string")
 FIELD_CATALOG = schema(module="string", api_name="string", field_no="integer", data_type="string")

@@ -8,7 +8,7 @@ from dealmart.errors import MissingTableError
 from dealmart.sources import schemas
 from dealmart.sources.keyed_table import KeyedTable
 from dealmart.sources.schemas import RECORD_KEY
-from dealmart.sources.table import PlainTable, VersionedTable
+from dealmart.sources.table import PlainTable, Table, VersionedTable
 
 
 class Store:
@@ -22,7 +22,7 @@ class Store:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.origin = origin
-        self.tables: dict[str, VersionedTable] = {}
+        self.tables: dict[str, Table] = {}
         self.records: KeyedTable = self._open(
             "crm_records", schemas.RECORDS, KeyedTable, key=RECORD_KEY, partition_by="module"
         )
@@ -51,7 +51,7 @@ class Store:
         self.require_records()
         return self.records.read()
 
-    def _open(self, name: str, schema: StructType, kind=VersionedTable, **layout) -> VersionedTable:
+    def _open(self, name: str, schema: StructType, kind=VersionedTable, **layout) -> Table:
         path = f"{self.folder}/{name}"
         if self.origin:
             initial = self.origin.tables[name]

@@ -2,17 +2,19 @@
 
 Spark's own overwrite deletes first and writes second: a job that stops in between loses the
 table, and a job cannot overwrite what it reads. Here each write goes to a new folder, and a
-one-line commit file then names the writes that make up the table:
+one-line commit file then names the folders that make up the table:
 
-    <table>/write=<id>/module=Deals/part-*.parquet
+    <table>/write=<id>/snapshot_date=2026-04-06/part-*.parquet
     <table>/_commits/0000000007.json
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,32 +32,39 @@ WHOLE_TABLE = "*"
 class Commit:
     """One version of a table.
 
-    `writes` maps a partition to the write that holds it; all other partitions still come from
-    the table's initial content, if it `uses_initial`. `notes` is progress that a job saved with
-    its rows. A `KeyedTable` also keeps its `patches`, each with the bytes of its keys, and the
-    number of `buckets` of each write that has them.
+    `folders` tells where each partition lies; all other partitions still come from the table's
+    initial content, if it `uses_initial`. `notes` is progress that a job saved with its rows, and
+    `change` says what made this version: the partitions `replaced`, or the writes `upserted`.
     """
 
     version: int = 0
     uses_initial: bool = False
-    writes: dict[str, str] = field(default_factory=dict)
-    patches: dict[str, int] = field(default_factory=dict)
-    buckets: dict[str, int] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    buckets: int | None = None
     notes: dict = field(default_factory=dict)
+    change: dict[str, list[str]] = field(default_factory=dict)
+
+
+def _commit_path(folder: str, version: int) -> str:
+    return f"{folder}/_commits/{version:010d}.json"
+
+
+def read_commit(spark: SparkSession, folder: str, version: int) -> Commit:
+    """One version of the table in a folder."""
+    return Commit(**json.loads(files.read_line(spark, _commit_path(folder, version))))
 
 
 def last_commit(spark: SparkSession, folder: str) -> Commit | None:
-    """The newest version of the table in a folder, if it was ever written."""
-    names = files.list_names(spark, f"{folder}/_commits")
-    newest = max((name for name in names if name.endswith(".json")), default=None)
-    if newest is None:
-        return None
-    return Commit(**json.loads(files.read_line(spark, f"{folder}/_commits/{newest}")))
+    """The newest version, if any. Versions have no gaps, so it is found without listing them."""
 
+    def is_missing(version: int) -> bool:
+        return not files.exists(spark, _commit_path(folder, version))
 
-def version_of(write: str) -> int:
-    """The version of its table that a write was made for."""
-    return int(write.removeprefix("v").partition("-")[0])
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+    return read_commit(spark, folder, newest) if newest else None
 
 
 @dataclass(frozen=True)
@@ -74,8 +83,12 @@ class PlainTable:
         """The rows, with the columns in the schema's order even if some are partitions."""
         return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
 
+    def stream(self, **options) -> DataFrame:
+        """The rows, and those of files that are added later, as a stream."""
+        return self.spark.readStream.schema(self.schema).options(**options).parquet(self.path)
 
-class VersionedTable:
+
+class Table:
     """A handle on a table. It sees the version that it first met, plus its own writes.
 
     The table starts out with the rows of `initial`, which is read in place and never changed.
@@ -87,7 +100,7 @@ class VersionedTable:
         folder: str,
         schema: StructType,
         partition_by: str | None = None,
-        initial: "PlainTable | VersionedTable | None" = None,
+        initial: "PlainTable | Table | None" = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -103,7 +116,7 @@ class VersionedTable:
             return commit
         if self._initial is None or not self._initial.exists():
             return Commit()
-        notes = self._initial.commit.notes if isinstance(self._initial, VersionedTable) else {}
+        notes = self._initial.commit.notes if isinstance(self._initial, Table) else {}
         return Commit(uses_initial=True, notes=notes)
 
     def exists(self) -> bool:
@@ -113,7 +126,10 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The rows; none if the table is missing. The frame stays valid after later writes."""
         if self._listed_rows is None:
-            self._listed_rows = self._current_rows()
+            parts = [self._initial_rows()] if self.commit.uses_initial else []
+            if self.commit.folders or not parts:
+                parts.append(self._rows_of(self.commit.folders))
+            self._listed_rows = frames.stack(*parts)
         return self._listed_rows
 
     def create_if_missing(self) -> None:
@@ -121,73 +137,54 @@ class VersionedTable:
         if not self.exists():
             self._publish({})
 
-    def replace(self, rows: DataFrame, **notes) -> None:
-        """Make `rows` the whole content of a table without partitions."""
-        if self.partition_by:
-            raise TypeError(f"{self.folder} is partitioned; name the partitions to replace.")
-        writes = {WHOLE_TABLE: self._write(rows)}
-        self._publish(notes, uses_initial=False, writes=writes, patches={}, buckets={})
-
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> None:
-        """Make `rows` the content of the named partitions; one without rows becomes empty."""
-        partitions = [str(partition) for partition in partitions]
-        writes = self.commit.writes
-        if partitions:
-            writes = writes | dict.fromkeys(partitions, self._write(rows, self.partition_by))
-        self._publish(notes, writes=writes)
-
     def superseded_folders(self) -> list[str]:
-        """Written folders that this version does not read, for a retention job to consider."""
-        in_use = {*self.commit.writes.values(), *self.commit.patches}
-        written = files.partitions(self.spark, self.folder, WRITE)
-        return [path for write, path in written.items() if write not in in_use]
-
-    def _current_rows(self) -> DataFrame:
-        parts = []
-        if self.commit.uses_initial:
-            parts.append(self._initial_rows())
-        if self.commit.writes:
-            parts.append(self._written_rows())
-        return frames.stack(*parts) if parts else frames.no_rows(self.spark, self.schema)
+        """The writes of which this version reads nothing, for a retention job to consider."""
+        in_use = {folder.partition("/")[0] for folder in chain(*self.commit.folders.values())}
+        written = files.partitions(self.spark, self.folder, WRITE).values()
+        return [f"{self.folder}/{write}" for write in written if write not in in_use]
+
+    def _written_partitions(self) -> set[str]:
+        return set(self.commit.folders)
 
     def _initial_rows(self) -> DataFrame:
         rows = self._initial.read()
-        if self.commit.writes:
-            rows = rows.where(~F.col(self.partition_by).cast("string").isin(*self.commit.writes))
+        if written := self._written_partitions():
+            rows = rows.where(~F.col(self.partition_by).cast("string").isin(written))
         return rows
 
-    def _written_rows(self) -> DataFrame:
-        writes = set(self.commit.writes.values())
-        rows = self._rows_of(writes)
-        if "" in self.commit.writes:
+    def _rows_of(self, partitions: Iterable[str]) -> DataFrame:
+        folders = [folder for name in partitions for folder in self.commit.folders.get(name, ())]
+        return self._read(folders, self.schema)
+
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return frames.no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        rows = reader.parquet(*(f"{self.folder}/{folder}" for folder in folders))
+        if "" in self.commit.folders:
             # Spark reads the partition of the empty text back as null.
             rows = rows.fillna({self.partition_by: ""})
-        if len(writes) > 1:
-            current = [f"{write}/{partition}" for partition, write in self.commit.writes.items()]
-            rows = rows.where(F.concat_ws("/", WRITE, self.partition_by).isin(current))
-        return rows.selectExpr(*self.schema.names)
-
-    def _rows_of(self, writes: Iterable[str]) -> DataFrame:
-        """All that some writes hold, with the column `WRITE`."""
-        reader = self.spark.read.schema(StructType(list(self.schema)).add(WRITE, "string"))
-        return reader.option("basePath", self.folder).parquet(*sorted(map(self._path, writes)))
-
-    def _path(self, write: str) -> str:
-        return f"{self.folder}/{WRITE}={write}"
-
-    def _new_write(self) -> str:
-        return f"v{self.commit.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        write = self._new_write()
-        columns = rows.selectExpr(*self.schema.names)
-        columns.write.parquet(self._path(write), partitionBy=partition_by)
-        return write
-
-    def _publish(self, notes: dict, **changes) -> None:
-        version = self.commit.version + 1
-        commit = replace(self.commit, version=version, notes=self.commit.notes | notes, **changes)
-        path = f"{self.folder}/_commits/{version:010d}.json"
+        return rows.selectExpr(*schema.names)
+
+    def _write(self, rows: DataFrame, *partition_by: str) -> tuple[str, dict[str, list[str]]]:
+        """Write rows to a new folder; return it, and where each partition lies, below the table."""
+        write = f"{WRITE}=v{self.commit.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.folder}/{write}", partitionBy=list(partition_by))
+        found = {(): write}
+        for column in partition_by:
+            found = {
+                (*values, value): f"{parent}/{name}"
+                for values, parent in found.items()
+                for value, name in files.partitions(
+                    self.spark, f"{self.folder}/{parent}", column
+                ).items()
+            }
+        return write, {"/".join(values): [folder] for values, folder in found.items()}
+
+    def _publish(self, notes: dict, **fields) -> None:
+        fields = {"version": self.commit.version + 1, "change": {}, **fields}
+        commit = replace(self.commit, notes=self.commit.notes | notes, **fields)
+        path = _commit_path(self.folder, commit.version)
         try:
             files.publish_line(self.spark, path, json.dumps(asdict(commit)))
         except FileExistsError as error:
@@ -195,3 +192,32 @@ class VersionedTable:
                 f"Another job wrote {self.folder} in the meantime; run this one again."
             ) from error
         self.commit, self._listed_rows = commit, None
+
+
+class VersionedTable(Table):
+    """A table that is replaced as a whole, or partition by partition."""
+
+    def replace(self, rows: DataFrame, **notes) -> None:
+        """Make `rows` the whole content of a table without partitions."""
+        if self.partition_by:
+            raise TypeError(f"{self.folder} is partitioned; name the partitions to replace.")
+        write, _ = self._write(rows.selectExpr(*self.schema.names))
+        self._publish(notes, uses_initial=False, folders={WHOLE_TABLE: [write]})
+
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> None:
+        """Make `rows` the content of the named partitions; one without rows becomes empty."""
+        names = [str(partition) for partition in partitions]
+        _, written = self._write(rows.selectExpr(*self.schema.names), self.partition_by)
+        folders = self.commit.folders | {name: written.get(name, []) for name in names}
+        self._publish(notes, folders=folders, change={"replaced": names})
+
+    def touched_partitions(self, **options) -> DataFrame:
+        """A stream that names a partition when a commit replaces it or a file adds rows to it."""
+        commits = f"{self.folder}/_commits"
+        files.make_folder(self.spark, commits)
+        reader = self.spark.readStream.schema("change struct<replaced: array<string>>")
+        replaced = reader.options(**options).json(commits)
+        touched = replaced.select(F.explode("change.replaced").alias(self.partition_by))
+        if isinstance(self._initial, PlainTable) and self.commit.uses_initial:
+            return touched.union(self._initial.stream(**options).select(self.partition_by))
+        return touched

@@ -1,13 +1,16 @@
 """Keep bookings by fiscal year current while deals are edited, reopened and deleted.
 
-Spark's state holds each deal's last event as a few numbers and passes on the deals that a batch
-touched. They are upserted into a narrow table of deals, from which the totals are added up
-afresh. No total is ever adjusted, so none can drift or count a batch twice.
+A narrow table holds each deal's last event. A batch takes the old contributions of its deals out
+of the totals and puts the new ones in. The sums are kept as whole numbers, so they cannot drift,
+and are committed with the batch's id, so no batch counts twice.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from dealmart.common import frames
+from dealmart.common import frames, joins
+from dealmart.functions import money
 from dealmart.operators import bookings, timeline
 from dealmart.sources.keyed_table import KeyedTable
 from dealmart.sources.schemas import schema
@@ -16,19 +19,61 @@ from dealmart.streaming.job import StreamJob
 
 _DEAL_COLUMNS = ("is_won", "closing_date", "fiscal_year", "amount_inr")
 _DEALS = schema(
-    id="string", is_won="integer", closing_date="date", fiscal_year="string", amount_inr="double"
+    id="string",
+    run_id="long",
+    is_deletion="boolean",
+    page_no="long",
+    pos="long",
+    is_won="integer",
+    closing_date="date",
+    fiscal_year="string",
+    amount_inr="double",
 )
+_SUMS = {"deals": "long", "priced": "long", "rupees": "double", "steps": "double"}
 _TOTALS = schema(
-    fiscal_year="string", deals_won="long", revenue_inr="double", avg_deal_inr="double"
+    fiscal_year="string",
+    deals_won="long",
+    revenue_inr="double",
+    avg_deal_inr="double",
+    sums=ArrayType(schema(outsized="double", **_SUMS)),
 )
+# An amount from here on is summed apart, as it could not be taken out again without a trace.
+_OUTSIZED = "1e12"
+
+
+def _contributions(deals: DataFrame, sign: int) -> DataFrame:
+    rupees, steps = money.exact_parts("amount_inr")
+    return deals.where(bookings.IS_BOOKED).selectExpr(
+        "fiscal_year",
+        f"IF(abs(amount_inr) < {_OUTSIZED}, NULL, amount_inr) AS outsized",
+        f"{sign}L AS deals",
+        f"IF(amount_inr IS NULL, 0L, {sign}L) AS priced",
+        f"{sign} * {rupees} AS rupees",
+        f"{sign} * {steps} AS steps",
+    )
+
+
+def _added_up(*contributions: DataFrame) -> DataFrame:
+    sums = (
+        frames.stack(*contributions)
+        .groupBy("fiscal_year", "outsized")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .where("deals > 0")
+    )
+    revenue = F.expr(f"IF(sum(priced) > 0, {money.from_parts('sum(rupees)', 'sum(steps)')}, NULL)")
+    return sums.groupBy("fiscal_year").agg(
+        F.sum("deals").alias("deals_won"),
+        F.round(revenue, 2).alias("revenue_inr"),
+        F.round(F.try_divide(revenue, F.sum("priced")), 2).alias("avg_deal_inr"),
+        F.collect_list(F.struct("outsized", *_SUMS)).alias("sums"),
+    )
 
 
 class BookingsStream(StreamJob):
     """Maintains the table `totals` in `folder`, starting from the stored `records`."""
 
     def __init__(self, records: DataFrame, changes: DataFrame, deletions: DataFrame, folder: str):
-        events = timeline.feed_events(changes, deletions, _DEAL_COLUMNS)
-        super().__init__(frames.latest(events, ["id"], timeline.ORDER), "update", folder)
+        super().__init__(timeline.feed_events(changes, deletions, _DEAL_COLUMNS), folder)
         self.records = records
         self.deals = KeyedTable(records.sparkSession, f"{folder}/deals", _DEALS, ["id"])
         self.totals = VersionedTable(records.sparkSession, f"{folder}/totals", _TOTALS)
@@ -36,18 +81,21 @@ class BookingsStream(StreamJob):
     def prepare(self) -> None:
         """On the first start, begin from the stored bookings."""
         if not self.totals.exists():
-            stored = timeline.stored_events(self.records, _DEAL_COLUMNS)
-            self.deals.replace(stored.where(bookings.IS_BOOKED))
-            self._write_totals()
+            stored = timeline.stored_events(self.records, _DEAL_COLUMNS).where(bookings.IS_BOOKED)
+            self.deals.replace(frames.stack(stored, frames.no_rows(self.deals.spark, _DEALS)))
+            self.totals.replace(_added_up(_contributions(self.deals.read(), 1)))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the touched deals by their latest state."""
-        self.deals.upsert(batch)
-        self._write_totals()
+        """Adjust the totals while the deals still show their old state, then update the deals."""
+        with frames.cached(batch):
+            old = self.deals.matching(batch, joins.measure(batch.select("id")))
+            new = frames.latest(old.unionByName(batch), ["id"], timeline.ORDER)
+            if self.totals.commit.notes.get("batch_id") != batch_id:
+                held = self.totals.read().select("fiscal_year", F.inline("sums"))
+                totals = _added_up(held, _contributions(old, -1), _contributions(new, 1))
+                self.totals.replace(totals, batch_id=batch_id)
+            self.deals.upsert(new.subtract(old.select(new.columns)))
 
     def result(self) -> DataFrame:
         """Bookings per fiscal year."""
-        return self.totals.read()
-
-    def _write_totals(self) -> None:
-        self.totals.replace(bookings.fiscal_totals(self.deals.read()))
+        return self.totals.read().drop("sums")

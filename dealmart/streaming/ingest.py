@@ -2,7 +2,7 @@
 
 A ledger remembers the latest change and deletion of each record that the streams have named,
 which settles what a late row may still do. It holds no payloads; with them, streaming state would
-grow as large as the store itself. A batch writes only the records and ledger rows that it names.
+grow as large as the store itself. A batch rewrites only the buckets in which something changes.
 """
 
 from pyspark.sql import DataFrame
@@ -33,36 +33,26 @@ class IngestStream(StreamJob):
             changes.selectExpr("*", "false AS is_deletion"),
             deletions.selectExpr("*", "true AS is_deletion"),
         )
-        super().__init__(both_feeds, "append", folder)
+        super().__init__(both_feeds, folder)
         self.store = store
-        self.ledger = KeyedTable(store.spark, f"{folder}/ledger", _LEDGER, RECORD_KEY)
+        self.ledger = KeyedTable(store.spark, f"{folder}/ledger", _LEDGER, RECORD_KEY, "module")
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the records and into the ledger."""
+        """Merge a batch into the records and into the ledger, side by side.
+
+        Either write gives the same result whether or not the other has happened, so a repeated
+        batch changes nothing.
+        """
         with frames.cached(batch):
-            changes, deletions = concurrently(
+            delivery = Delivery.of(batch.where("NOT is_deletion"), batch.where("is_deletion"))
+            events = delivery.events()
+            earlier = events.named_in(self.ledger)
+            concurrently(
                 self.store.spark,
-                lambda: Delivery.of_changes(batch.where("NOT is_deletion")),
-                lambda: Delivery.of_deletions(batch.where("is_deletion")),
+                lambda: extract.merge_delivery(self.store, delivery, earlier),
+                lambda: self.ledger.upsert(merge.last_events(earlier.unionByName(events.rows))),
             )
-            self._merge(changes, deletions)
 
     def result(self) -> DataFrame:
         """The stored records."""
         return self.store.records.read()
-
-    def _merge(self, changes: Delivery, deletions: Delivery) -> None:
-        """Write the records and the ledger side by side.
-
-        Either write gives the same result whether or not the other has happened, so a repeated
-        batch changes nothing.
-        """
-        events = merge.events(changes.rows, deletions.rows)
-        earlier = self.ledger.matching(events, changes.size + deletions.size)
-        listed = deletions.named_in(self.store.records)
-        altered = merge.merge_by_arrival(listed, changes.rows, deletions.rows, earlier)
-        concurrently(
-            self.store.spark,
-            lambda: extract.write_records(self.store, altered, changes, deletions),
-            lambda: self.ledger.upsert(merge.last_events(earlier.unionByName(events))),
-        )

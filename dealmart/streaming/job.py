@@ -1,36 +1,16 @@
 """What the streaming jobs share: starting a query from its saved progress."""
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-_starting = threading.Lock()
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need hold only that long."""
-    with _starting:
-        usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions or usual)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
-
 
 class StreamJob(ABC):
     """Hands a stream of `rows` to `on_batch`. Its tables and its progress lie in `folder`."""
 
-    def __init__(self, rows: DataFrame, output_mode: str, folder: str):
+    def __init__(self, rows: DataFrame, folder: str):
         self.rows = rows
-        self.output_mode = output_mode
         self.folder = folder
 
     def prepare(self) -> None:
@@ -44,20 +24,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The table that the job maintains, as it stands now."""
 
-    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job, or resume it from its saved progress.
 
         With an interval such as "5 minutes" the query keeps running; without one it works off
-        what has landed and ends. Every batch saves each of the state's `partitions`, however
-        empty, and the first start fixes their number. It defaults to that of the session.
+        what has landed and ends.
         """
         self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.on_batch)
-            .trigger(**trigger)
-        )
-        with _shuffle_partitions(self.rows.sparkSession, partitions):
-            return writer.start()
+        writer = self.rows.writeStream.option("checkpointLocation", f"{self.folder}/progress")
+        return writer.foreachBatch(self.on_batch).trigger(**trigger).start()

@@ -9,7 +9,7 @@ from dealmart.common import files
 from dealmart.common.scratch import scratch_folder
 from dealmart.session import concurrently
 from dealmart.sources.feeds import Feeds
-from dealmart.streaming.job import SHUFFLE_PARTITIONS, StreamJob
+from dealmart.streaming.job import StreamJob
 
 DELIVERIES = 3
 
@@ -27,34 +27,32 @@ class Replay:
     def __init__(self, spark: SparkSession, **history: DataFrame):
         self.spark = spark
         self._history = history
-        self._folder = scratch_folder(spark, "replay")
+        self.folder = scratch_folder(spark, "replay")
         for name in history:
-            files.make_folder(spark, f"{self._folder}/{name}.parquet")
+            files.make_folder(spark, f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """One of the feeds as a stream."""
-        return Feeds(self.spark, self._folder).stream(name)
+        return Feeds(self.spark, self.folder).stream(name)
 
     def play(self, job: StreamJob) -> DataFrame:
         """The result of a job over the streams. It stops and resumes between deliveries."""
         stagings = (partial(self._stage, name) for name in self._history)
         concurrently(self.spark, job.prepare, *stagings)
-        # The state ends with the replay, so it needs no room for a cluster that grows later.
-        cores = self.spark.sparkContext.defaultParallelism
-        partitions = min(cores, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
         for number in range(DELIVERIES):
             for name in self._history:
                 self._deliver(name, number)
-            job.start(partitions=partitions).awaitTermination()
+            job.start().awaitTermination()
         return job.result()
 
     def _stage(self, name: str) -> None:
         """Write all deliveries in one pass, out of the stream's sight."""
         delivery = F.pmod(F.xxhash64(*_LANDED_TOGETHER[name]), F.lit(DELIVERIES))
         rows = self._history[name].withColumn("delivery", delivery)
-        rows.write.partitionBy("delivery").parquet(f"{self._folder}/staged/{name}")
+        rows.write.partitionBy("delivery").parquet(f"{self.folder}/staged/{name}")
 
     def _deliver(self, name: str, number: int) -> None:
-        staged = f"{self._folder}/staged/{name}/delivery={number}"
-        if files.exists(self.spark, staged):
-            files.move(self.spark, staged, f"{self._folder}/{name}.parquet/{number}")
+        staged = f"{self.folder}/staged/{name}/delivery={number}"
+        for part in files.list_names(self.spark, staged):
+            landed = f"{self.folder}/{name}.parquet/{number}-{part}"
+            files.move(self.spark, f"{staged}/{part}", landed)

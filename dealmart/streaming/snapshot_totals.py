@@ -1,26 +1,34 @@
-"""Keep the daily history of the open funnel current as snapshot files land.
+"""Keep the daily history of the open funnel current as snapshots land.
 
-Spark's state holds one row per day, business line and stage, and is saved together with the list
-of files read. Each snapshot row must land once; a day that is taken again needs a new folder.
+The stream follows both ways in which a store gets snapshots: files that are dropped into its plain
+`deal_snapshots.parquet`, and the days that its own jobs commit. A batch adds up just those days
+afresh, so a day that is taken again replaces its totals.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealmart.operators import snapshots
+from dealmart.sources.store import Store
 from dealmart.sources.table import VersionedTable
 from dealmart.streaming.job import StreamJob
 
 
 class SnapshotTotalsStream(StreamJob):
-    """Maintains the table `totals` in `folder` from a stream of snapshot rows."""
+    """Maintains the table `totals` in `folder` from a store's snapshots."""
 
-    def __init__(self, positions: DataFrame, folder: str):
-        super().__init__(snapshots.daily_funnel(positions), "complete", folder)
-        self.totals = VersionedTable(positions.sparkSession, f"{folder}/totals", self.rows.schema)
+    def __init__(self, store: Store, folder: str, files_per_batch: int | None = None):
+        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        super().__init__(store.snapshots.touched_partitions(**options), folder)
+        self.store = store
+        columns = snapshots.daily_funnel(store.snapshots.read()).schema
+        self.totals = VersionedTable(store.spark, f"{folder}/totals", columns)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Publish the totals as they stand after a batch."""
-        self.totals.replace(batch)
+        """Replace the totals of the days that a batch names."""
+        is_stale = F.col("snapshot_date").isin([day for (day,) in batch.distinct().collect()])
+        fresh = snapshots.daily_funnel(self.store.reopen().snapshots.read().where(is_stale))
+        self.totals.replace(self.totals.read().where(~is_stale).unionByName(fresh))
 
     def result(self) -> DataFrame:
         """The open funnel of each day."""

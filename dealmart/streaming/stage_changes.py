@@ -1,23 +1,25 @@
 """Turn the stream of deal versions into a log of stage changes.
 
-Each batch adds its versions, reduced to deal, arrival and stage, to a table. Versions and log are
-kept by run, and the log is recomputed from the earliest run in the batch on. Normally that is just
-the newest run; a late page also corrects the changes that follow it.
+Versions, reduced to deal, arrival, stage and the stage before, are kept by run, and each deal's
+last stage in a table of its own. A batch relinks the versions from its earliest run on. Normally
+that is just the newest run; a late page also corrects the changes that follow it. Earlier runs
+are never read.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.common import frames
+from dealmart.common import frames, joins, ordering
 from dealmart.operators import merge, payloads, timeline
 from dealmart.session import concurrently
+from dealmart.sources.keyed_table import KeyedTable
 from dealmart.sources.schemas import schema
 from dealmart.sources.table import VersionedTable
 from dealmart.streaming.job import StreamJob
 
 _ARRIVAL = dict.fromkeys(merge.ARRIVAL, "long")
-_STORED = schema(deal_id="string", stage="string")
-_PULLED = schema(**_ARRIVAL, deal_id="string", stage="string")
+_LAST = schema(deal_id="string", stage="string")
+_PULLED = schema(**_ARRIVAL, deal_id="string", stage="string", previous=schema(stage="string"))
 _CHANGES = schema(**_ARRIVAL, deal_id="string", from_stage="string", to_stage="string")
 
 
@@ -26,47 +28,63 @@ def _stages(rows: DataFrame, *keep: str) -> DataFrame:
     return payloads.project(deals, {"stage": payloads.text("Stage")}, ["id AS deal_id", *keep])
 
 
+def _changes(linked: DataFrame) -> DataFrame:
+    changed = linked.where("previous IS NOT NULL AND previous.stage IS DISTINCT FROM stage")
+    return changed.selectExpr("*", "previous.stage AS from_stage", "stage AS to_stage")
+
+
 class StageChangeStream(StreamJob):
     """Maintains the table `changes` in `folder`. A stored deal is its own first version."""
 
     def __init__(self, records: DataFrame, changes: DataFrame, folder: str):
-        super().__init__(_stages(changes, *merge.ARRIVAL), "append", folder)
+        super().__init__(_stages(changes, *merge.ARRIVAL), folder)
         spark = records.sparkSession
         self.records = records
-        self.stored = VersionedTable(spark, f"{folder}/stored_versions", _STORED)
+        self.last = KeyedTable(spark, f"{folder}/last_stages", _LAST, ["deal_id"])
         self.pulled = VersionedTable(spark, f"{folder}/pulled_versions", _PULLED, "run_id")
         self.changes = VersionedTable(spark, f"{folder}/changes", _CHANGES, "run_id")
 
     def prepare(self) -> None:
         """On the first start, note the stored stages, as an extract may soon replace them."""
-        if not self.stored.exists():
-            self.stored.replace(_stages(self.records))
+        if not self.last.exists():
+            self.last.replace(_stages(self.records))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch's versions and bring the log up to date."""
+        """Link a batch's versions in. The log and the last stages then follow from the links."""
         with frames.cached(batch):
             runs = {row.run_id for row in batch.select("run_id").distinct().collect()}
-            if runs:
-                self._rewrite_from(min(runs), runs, batch)
+            if not runs:
+                return
+            is_recent = F.col("run_id") >= min(runs)
+            stale = runs | {run for run in map(int, self.pulled.commit.folders) if run > min(runs)}
+            linked = self._linked(self.pulled.read().where(is_recent), batch)
+            self.pulled.replace_partitions(linked, stale)
+
+            recent = self.pulled.read().where(is_recent)
+            latest = frames.latest(recent.drop("previous"), ["deal_id"], merge.ARRIVAL)
+            delivered = latest.join(batch, merge.ARRIVAL, "left_semi").select(*_LAST.names)
+            concurrently(
+                self.records.sparkSession,
+                lambda: self.changes.replace_partitions(_changes(recent), stale),
+                lambda: self.last.upsert(delivered),
+            )
 
     def result(self) -> DataFrame:
         """The log of stage changes."""
         return self.changes.read()
 
-    def _rewrite_from(self, first_run: int, runs: set[int], batch: DataFrame) -> None:
-        """Neither write depends on whether the other has happened, so both run side by side."""
-        known_runs = {int(run) for run in self.pulled.commit.writes}
-        stale_runs = sorted(run for run in runs | known_runs if run >= first_run)
-        pulled = self.pulled.read()
-        recent = pulled.where(F.col("run_id") >= first_run).unionByName(batch)
-        earlier = frames.stack(self.stored.read(), pulled.where(F.col("run_id") < first_run))
-        last_before = frames.latest(earlier, ["deal_id"], merge.ARRIVAL).join(
-            recent.select("deal_id").distinct(), "deal_id", "left_semi"
+    def _linked(self, recent: DataFrame, batch: DataFrame) -> DataFrame:
+        """A deal begins from what its first recent version follows, or else from its last stage."""
+        last = self.last.matching(batch, joins.measure(batch.select("deal_id")))
+        openings = frames.stack(
+            recent.selectExpr("*", "0 AS choice"),
+            last.selectExpr("deal_id", "struct(stage) AS previous", "1 AS choice"),
         )
-        changes = timeline.stage_changes(recent.unionByName(last_before))
-        grown_runs = recent.where(F.col("run_id").isin(runs)).distinct()
-        concurrently(
-            self.records.sparkSession,
-            lambda: self.changes.replace_partitions(changes, stale_runs),
-            lambda: self.pulled.replace_partitions(grown_runs, runs),
+        first = F.min_by("previous", F.struct("choice", *merge.ARRIVAL)).alias("previous")
+        before = openings.groupBy("deal_id").agg(first).where("previous IS NOT NULL")
+        versions = frames.stack(
+            recent.drop("previous").unionByName(batch).distinct(),
+            before.select("deal_id", "previous.stage"),
         )
+        linked = ordering.with_previous(versions, "deal_id", merge.ARRIVAL, ["stage"])
+        return linked.where("run_id IS NOT NULL")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dealmart.common import joins
-from dealmart.sources import buckets
+from dealmart.sources.keyed_table import BUCKETS_SETTING
 from tests import awkward, business
 from tests.tables import data_folder
 
@@ -55,10 +55,9 @@ def many_partitions(configure):
 
 @pytest.fixture
 def large_deltas(monkeypatch, configure):
-    """Lower the limits, so that small upserts take the way of those too large to broadcast."""
+    """Allow no broadcast and use several buckets, as the largest upserts would need."""
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 40)
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BUCKETS_SETTING: "2"})
 
 
 @pytest.fixture(params=["small", "large"])
@@ -69,6 +68,8 @@ def any_delta_size(request):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -23,6 +23,7 @@ SCHEMAS = {
     "user_feed": schemas.USER_FEED,
     "sync_runs": schemas.SYNC_RUNS,
     "api_pages": schemas.API_PAGES,
+    "api_requests": schemas.API_REQUESTS,
     "field_catalog": schemas.FIELD_CATALOG,
 }
 

@@ -17,14 +17,16 @@ from tests.tables import rows_of
     [
         "select 1",
         " \n SeLeCt\tid from v_deals;;",
-        "select is_deleted, created_time, updated from v_leads",
-        "select * from (with t as (select 1) select * from t)",
-        "select * from v_deals join v_leads using (id)",
-        "select d.`id` from v_deals d where deal_name in ('reflect', 'identifier', 'using it')",
+        "select is_deleted, extracted_at as updated from records",
+        "select * from (with t as (select 1), u as (select * from t) select * from u)",
+        "select stage from v_deals join v_leads using (id)",
+        "select d.`id` from v_deals d where deal_name in ('reflect(', 'identifier(', 'using ')",
+        "select id from v_accounts where industry = 'Housing' or industry like '%warehousing%'",
+        "select '{a}', 'x.`/y`' /* a.`/b` */ from users, range(2) -- done",
     ],
 )
-def test_accepted_statements(statement):
-    assert adhoc.refusal(statement) is None
+def test_accepted_statements(spark, empty_dir, statement):
+    adhoc.run_select(Store(spark, empty_dir), statement).collect()
 
 
 @pytest.mark.parametrize(
@@ -38,19 +40,75 @@ def test_accepted_statements(statement):
         "select 1; ",
         "select 'Drop'",
         "select replace(stage, 'a', 'b') from v_deals",
+    ],
+)
+def test_statements_refused_by_their_text_never_reach_spark(statement):
+    with pytest.raises(RefusedStatementError):
+        adhoc.run_select(None, statement)
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
         "select reflect('java.lang.System', 'gc')",
         "select `Java_Method` /* hidden */ ('java.lang.System', 'gc')",
-        "select try_reflect('java.lang.System', 'gc')",
+        "select case when true then try_reflect('java.lang.System', 'gc') end",
         "select identifier('ref' || 'lect')('java.lang.System', 'gc')",
         "select transform(id) using 'cat' from v_deals",
         "select transform(id) using -- hidden\n r'cat' from v_deals",
-        "select * from text.`/etc/hostname`",
-        "select '${env:HOME}'",
+        "select * from text.`/no/such/file`",
+        "select * from text.`outside.txt`",
+        "select * from text.`a``/../outside.txt`",
+        "select * from text.outside",
+        "select * from identifier('text.outside')",
+        "select * from identifier('text.' || 'outside')",
+        "select (select max(value) from text.outside)",
+        "select 1 from users where id in (select * from csv.outside)",
+        "select 1 from users, lateral (select * from json.outside)",
+        "select * from (with t as (select * from text.outside) select 1)",
+        "select rank() over w from users window w as (order by (select 1 from text.outside))",
+        "select * from explode(table(text.outside))",
     ],
 )
-def test_refused_statements_never_reach_spark(statement):
+def test_ways_out_are_refused_before_a_file_is_looked_for(spark, empty_dir, statement):
     with pytest.raises(RefusedStatementError):
-        adhoc.run_select(None, statement)
+        adhoc.run_select(Store(spark, empty_dir), statement)
+
+
+def test_a_statement_neither_sees_nor_changes_the_session(spark, empty_dir):
+    store = Store(spark, empty_dir)
+    for name in ("private", "v_deals"):
+        spark.range(7).createOrReplaceTempView(name)
+    with pytest.raises(InvalidRequestError, match="private"):
+        adhoc.run_select(store, "select * from private, (with private as (select 1) table private)")
+    statement = "select '${env:HOME}', count(*) from v_deals"
+    assert rows_of(adhoc.run_select(store, statement)) == [("${env:HOME}", 0)]
+    assert spark.table("v_deals").count() == 7
+
+
+def test_the_stored_tables_can_be_read_whole(spark, awkward_dir):
+    store = Store(spark, awkward_dir)
+    for name, table in zip(adhoc.STORED_TABLES, store.tables.values(), strict=True):
+        assert rows_of(adhoc.run_select(store, f"select * from {name}")) == rows_of(table.read())
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "select * from v_accounts",
+        "select a.* except (id) from v_accounts a",
+        "select count(distinct struct(*)), max(hash(*)) from v_accounts",
+        "select id from v_accounts where hash(*) % 2 = 0",
+        "select count(*) from v_accounts natural join (select * from v_accounts)",
+        "select b from v_accounts t (a, b, c, d, e, f, g, h, i, j, k, l)",
+        "select industry from v_accounts order by website",
+        "select count(*) from (table v_accounts except select * from v_accounts)",
+    ],
+)
+def test_columns_that_are_used_without_their_names_are_parsed(spark, awkward_dir, statement):
+    store = Store(spark, awkward_dir)
+    views.register(store, ["v_accounts"])
+    assert rows_of(adhoc.run_select(store, statement)) == rows_of(spark.sql(statement))
 
 
 def test_each_statement_gets_its_own_outcome(spark, awkward_dir):
@@ -108,6 +166,7 @@ def test_view_rows_checks_its_arguments(spark, awkward_dir, capsys):
         "strftime('day %j, weekday %w, %d at %H:%M:%S', '2024-03-03 04:05:06')",
         "strftime('%Q', '2025-04-01')",
         "strftime('%Y', NULL)",
+        "strftime('%Y-%m', '15/04/2025'), datetime(''), julianday('soon')",
         "datetime('2025-04-01T02:00:00+05:30')",
         "julianday('2025-04-01 12:00:00') - julianday('2024-02-28')",
         """json_extract('{"Owner": {"name": "Ana"}}', '$.Owner.name')""",

@@ -7,20 +7,21 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
-from dealmart import Store
-from dealmart.errors import InvalidRequestError
-from dealmart.plans import export, views
+from dealmart import Feeds, Store
+from dealmart.errors import InvalidRequestError, MissingTableError
+from dealmart.plans import export, refresh, views
 from dealmart.queries import reports, serving
 from dealmart.sources.exports import ExportFolder
-from tests.tables import data_folder, deal, files_below, frame, rows_of
+from tests.tables import change, data_folder, deal, files_below, frame, rows_of
 
 PIECES = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "NULL", "ü🚀", "\x00", "﻿", " "]
 CELLS = ["".join(parts) for n in (1, 2, 3) for parts in itertools.product(PIECES, repeat=n)]
 
 
 def parts(folder):
-    return sorted(Path(folder).glob("part-*"))
+    return sorted(Path(folder).rglob("part-*"))
 
 
 def csv_rows(folder):
@@ -79,11 +80,47 @@ def test_a_new_export_replaces_the_earlier_one_only_once_it_is_complete(spark, t
     for name in ("first", "second"):
         store = Store(spark, data_folder(tmp_path / name, crm_records=[deal(name, "Trial")]))
         export.export_csv(store, target, ["v_deals"])
-        assert [row["id"] for row in csv_rows(target.current("v_deals"))] == [name]
-    unfinished = Path(target.folder) / "v_deals" / "edition-000003"
-    unfinished.mkdir()
-    assert [row["id"] for row in csv_rows(target.current("v_deals"))] == ["second"]
-    assert export.export_csv(store, target, ["v_deals"])["v_deals"].endswith("edition-000004")
+        assert [row["id"] for row in csv_rows(f"{target.folder}/v_deals")] == [name]
+    with pytest.raises(PySparkException, match="stop"):
+        target.write_csv("v_deals", spark.range(9).selectExpr("string(assert_true(id < 8, 'stop'))"))
+    assert [row["id"] for row in csv_rows(f"{target.folder}/v_deals")] == ["second"]
+    assert [row["id"] for row in csv_rows(f"{target.folder}/_superseded")] == ["first"]
+    assert {path.name for path in Path(target.folder).iterdir()} == {"v_deals", "_superseded"}
+
+
+def test_the_earlier_export_returns_if_the_new_one_cannot_take_its_place(spark, target):
+    address = target.write_json("numbers", spark.range(1))
+    with pytest.raises(Exception, match="missing"):
+        target._put_in_place(f"{target.folder}/missing", "numbers")
+    assert json_rows(address) == [{"id": 0}]
+
+
+def test_a_refresh_republishes_every_data_set_at_its_address(spark, tmp_path):
+    won = {"Stage": "Closed Won", "Amount": 7, "Exchange_Rate": 2, "Closing_Date": "2026-04-10"}
+    folder = data_folder(
+        tmp_path,
+        crm_records=[deal("1", "Trial", 5, Pipeline="P"), deal("2", "Trial", 20, Pipeline="P")],
+        change_feed=[change("Deals", "1", 1, Pipeline="P", **won)],
+    )
+    found = {row[:3]: row[3:] for row in rows_of(serving.refresh_and_republish(spark, folder))}
+    assert len(found) == 50
+    expected = {
+        ("csv", "v_deals"): [(2, 25.0), (2, 23.5)],
+        ("csv", "v_bookings_fiscal"): [(0, None), (1, 3.5)],
+        ("csv", "v_pipeline_snapshot"): [(0, None), (1, 20.0)],
+        ("json", "v_deals"): [(2, 25.0), (2, 23.5)],
+        ("json", "open_pipeline"): [(1, 25.0), (1, 20.0)],
+        ("json", "pipelines"): [(1, None), (1, 3.5)],
+        ("json", "meta"): [(1, None), (1, None)],
+    }
+    assert {key: [found["before", *key], found["after", *key]] for key in expected} == expected
+
+
+def test_a_failed_refresh_publishes_nothing(spark, tmp_path, awkward_dir, target):
+    store, no_feeds = Store.trial(spark, awkward_dir), Feeds(spark, tmp_path)
+    with pytest.raises(MissingTableError):
+        refresh.refresh_and_publish(store, no_feeds, target, target)
+    assert not Path(target.folder).exists()
 
 
 def test_the_json_bundle_keeps_order_and_nulls(spark, awkward_dir, target, many_partitions):

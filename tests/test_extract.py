@@ -116,18 +116,35 @@ def test_report_and_written_tables(spark, small):
     ]
 
 
-def test_a_later_extract_reads_only_new_runs_and_writes_only_their_records(spark, small):
+def test_a_later_extract_reads_only_new_runs_and_rewrites_only_their_modules(spark, small):
     run(spark, small)
     first = set(Store(spark, small).records.read().inputFiles())
     land(small, change_feed=[change("Leads", "later", 2)], sync_runs=[pull("Leads", 2)])
     fetched = {entry.module: (entry.mode, entry.fetched) for entry in run(spark, small).modules}
     assert (fetched["Deals"], fetched["Leads"]) == (("delta", 0), ("delta", 1))
     second = set(Store(spark, small).records.read().inputFiles())
-    assert first < second and rows_of(spark.read.parquet(*second - first), "id") == [("later",)]
+    assert first != second and all("module=Leads" in path for path in first ^ second)
     (deals,) = run(spark, small, ["Deals"], full=True).modules
     assert (deals.mode, deals.fetched, deals.newly_deleted) == ("full", 2, 0)
 
 
+def test_the_saved_watermark_decides_the_mode_whoever_saved_it(spark, small, caplog):
+    saved, earned = "2026-04-06T01:00:00Z", pull("Deals", 1)["started_at"]
+    land(small, sync_state=[{"module": "Deals", "watermark": saved}])
+    with caplog.at_level("INFO", logger="dealmart"):
+        report = job.extract(Store.trial(spark, small), Feeds(spark, small), ["Deals", "Leads"])
+    assert report.pulls == [
+        job.PullReport(1, "Deals", "delta", saved, 2, earned),
+        job.PullReport(1, "Leads", "full", None, 1, earned),
+    ]
+    assert [entry.mode for entry in report.modules] == ["full", "delta"]
+    assert f"Run 1, Deals (delta since {saved}): 2 fetched" in caplog.messages
+
+    forced = run(spark, small, ["Deals"], full=True)
+    assert forced.pulls == [job.PullReport(1, "Deals", "full", None, 2, earned)]
+    assert rows_of(Store(spark, small).sync_state.read(), "watermark") == [(earned,)]
+
+
 def test_an_unfinished_pull_lands_its_pages_but_earns_no_watermark(spark, tmp_path):
     folder = data_folder(
         tmp_path,

@@ -1,142 +1,120 @@
-"""Upserts against a dictionary, through patching, combining and folding."""
+"""Upserts against a dictionary, and what they read, move and rewrite."""
 
 import random
 import re
+import shutil
 
 import pytest
 
-from dealmart.common import joins
-from dealmart.sources import keyed_table
-from dealmart.sources.buckets import Buckets
-from dealmart.sources.keyed_table import KeyedTable
+from dealmart.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from dealmart.sources.schemas import schema
+from dealmart.sources.table import PlainTable
 from tests.tables import assert_same_rows, frame, rows_of
 
 COLUMNS = schema(part="string", id="string", value="long")
+KEY = ["part", "id"]
 
 
 @pytest.fixture(params=["part", None], ids=["partitioned", "plain"])
-def open_table(spark, tmp_path, request):
-    return lambda: KeyedTable(spark, str(tmp_path), COLUMNS, ["part", "id"], request.param)
+def open_table(spark, tmp_path, request, configure):
+    configure({BUCKETS_SETTING: "3"})
+    return lambda: KeyedTable(spark, str(tmp_path), COLUMNS, KEY, request.param)
 
 
 def upsert(table, *rows):
     return table.upsert(frame(table.spark, rows, COLUMNS))
 
 
-def test_any_series_of_upserts_equals_a_dictionary(spark, open_table, monkeypatch):
-    one_key = joins.measure(frame(spark, [("a", "01")], "part string, id string"))
-    monkeypatch.setattr(keyed_table, "MAX_PATCHES", 2)
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 13 * one_key.bytes)
-    rng, expected, patch_counts = random.Random(3), {}, []
+def numbered(spark, start, end, value):
+    return spark.range(start, end).selectExpr(
+        "IF(pmod(id, 2) = 0, 'a', 'b/c') AS part", "string(id) AS id", f"{value}L AS value"
+    )
+
+
+def test_any_series_of_upserts_equals_a_dictionary(open_table):
+    rng, expected = random.Random(3), {}
     keys = [(part, key) for part in ("a", "A", "b/c=d") for key in ("", "1", "01")]
     for step in range(7):
         changed = dict.fromkeys(rng.sample(keys, 3), step or None)
         upsert(open_table(), *((*key, value) for key, value in changed.items()))
         expected |= changed
-        table = open_table()
-        assert_same_rows(table.read().collect(), [(*key, v) for key, v in expected.items()])
-        assert sum(table.commit.patches.values()) <= joins.BROADCAST_LIMIT_BYTES
-        patch_counts.append(len(table.commit.patches))
-    assert patch_counts == [0, 1, 2, 1, 2, 0, 1]
+        assert_same_rows(open_table().read().collect(), [(*key, v) for key, v in expected.items()])
 
 
-def test_a_patched_table_is_read_without_a_shuffle(open_table, capsys):
+def test_a_read_is_a_plain_scan(open_table, capsys):
     for value in range(3):
         upsert(open_table(), ("a", "1", value))
     open_table().read().explain()
-    plan = capsys.readouterr().out
-    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert not re.search("Join|Exchange", capsys.readouterr().out)
 
 
-def test_upserting_nothing_creates_the_table_and_leaves_no_patch(open_table):
+def test_upserting_nothing_creates_the_table_and_rewrites_nothing(open_table):
     upsert(open_table())
     assert open_table().exists() and rows_of(open_table().read()) == []
     upsert(open_table(), ("a", "1", 1))
-    patches = open_table().commit.patches
+    folders = open_table().commit.folders
     upsert(open_table())
-    assert open_table().commit.patches == patches
+    assert open_table().commit.folders == folders
     assert rows_of(open_table().read()) == [("a", "1", 1)]
 
 
-def test_compacting_rewrites_only_the_patched_partitions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["part", "id"], "part")
-    upsert(table, ("a", "1", 1), ("a", "2", 1), ("b", "1", 1))
-    before = table.commit.writes
-    upsert(table, ("a", "1", 2))
-    table.compact()
-    assert table.commit.patches == {}
-    assert table.commit.writes["b"] == before["b"] != table.commit.writes["a"]
-    assert rows_of(table.read()) == [("a", "1", 2), ("a", "2", 1), ("b", "1", 1)]
-    assert len(table.superseded_folders()) == 1
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, open_table):
+    table = open_table()
+    table.upsert(numbered(spark, 0, 200, value=1))
+    before = table.commit.folders
+    upsert(table, ("a", "0", 2))
+    assert sum(before[name] != folders for name, folders in table.commit.folders.items()) == 1
+    assert rows_of(table.read().groupBy("value").count()) == [(1, 199), (2, 1)]
 
 
-def test_replacing_a_partition_keeps_the_patches_of_the_others(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["part", "id"], "part")
-    upsert(table, ("a", "1", 1), ("b", "1", 1))
-    upsert(table, ("a", "1", 2), ("b", "1", 2))
-    table.replace_partitions(frame(spark, [("a", "9", 9)], COLUMNS), ["a"])
-    assert rows_of(table.read()) == [("a", "9", 9), ("b", "1", 2)]
+def test_a_large_upsert_takes_more_passes_and_shuffles_no_stored_row(
+    spark, open_table, monkeypatch, capsys
+):
+    table, written = open_table(), []
+    table.upsert(numbered(spark, 0, 200, value=1))
+    write = table._write
+    monkeypatch.setattr("dealmart.common.joins.BROADCAST_LIMIT_BYTES", 8000)
+    monkeypatch.setattr(table, "_write", lambda rows, *by: written.append(rows) or write(rows, *by))
+    table.upsert(numbered(spark, 100, 230, value=2))
+    _, *copies = written
+    assert len(copies) > 1
+    for copy in copies:
+        copy.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(table.read().groupBy("value").count()) == [(1, 100), (2, 130)]
+
+
+def test_initial_rows_move_into_buckets_partition_by_partition(spark, tmp_path, any_delta_size):
+    numbered(spark, 0, 60, value=1).write.parquet(f"{tmp_path}/initial")
+    initial = PlainTable(spark, f"{tmp_path}/initial", COLUMNS)
+    table = KeyedTable(spark, f"{tmp_path}/table", COLUMNS, KEY, "part", initial)
+    upsert(table, ("a", "0", 2))
+    assert all(name.startswith("a/") for name in table.commit.folders)
+    upsert(table, ("a", "2", 2), ("b/c", "1", 2), ("new", "1", 2))
+    assert rows_of(table.read().groupBy("value").count()) == [(1, 57), (2, 4)]
+
+
+def test_compacting_changes_the_layout_and_no_row(spark, open_table, configure):
+    table = open_table()
+    for start in (0, 50, 100):
+        table.upsert(numbered(spark, start, start + 100, value=start))
+    rows = rows_of(table.read())
+    configure({BUCKETS_SETTING: "5"})
+    table.compact()
+    assert table.commit.buckets == 5
+    assert len(table.read().inputFiles()) == len(table.commit.folders)
+    table.upsert(numbered(spark, 0, 50, value=0))
+    assert rows_of(table.read()) == rows
 
 
-def test_changes_are_known_until_they_are_folded_in(open_table):
+def test_changes_are_known_as_long_as_their_files_are_kept(open_table):
     table = open_table()
     upsert(table, ("a", "1", 1), ("a", "2", 1))
     upsert(table, ("a", "1", 2), ("a", "3", 2))
     upsert(table, ("a", "1", 3))
+    table.compact()
     assert rows_of(table.changed_since(1)) == [("a", "1", 3), ("a", "3", 2)]
     assert rows_of(table.changed_since(2)) == [("a", "1", 3)]
     assert rows_of(table.changed_since(3)) == []
-    table.compact()
-    assert table.changed_since(2) is None
-
-
-def numbered(spark, start, end, value):
-    return spark.range(start, end).selectExpr(
-        "IF(pmod(id, 2) = 0, 'a', 'b/c') AS part", "string(id) AS id", f"{value}L AS value"
-    )
-
-
-def shuffled_columns(rows, capsys):
-    rows.explain("formatted")
-    return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
-
-
-@pytest.fixture
-def bucketed(spark, open_table, large_deltas):
-    table = open_table()
-    table.upsert(numbered(spark, 0, 200, value=1))
-    table.upsert(numbered(spark, 190, 210, value=2))
-    assert min(table.commit.buckets.values()) > 1 and not table.commit.patches
-    return table
-
-
-def test_many_keys_are_looked_up_without_shuffling_the_stored_rows(spark, bucketed, capsys):
-    keys = numbered(spark, 185, 300, value=0).union(numbered(spark, 185, 186, value=0))
-    found = bucketed.matching(keys, joins.measure(keys))
-    assert not [columns for columns in shuffled_columns(found, capsys) if "value" in columns]
-    assert rows_of(found, *COLUMNS.names) == rows_of(bucketed.read().where("int(id) >= 185"))
-
-
-def test_a_large_upsert_shuffles_only_its_own_rows(spark, bucketed, monkeypatch, capsys):
-    merges, write = [], Buckets.write
-
-    def note_and_write(buckets, rows, *target):
-        merges.append(rows)
-        write(buckets, rows, *target)
-
-    monkeypatch.setattr(Buckets, "write", note_and_write)
-    bucketed.upsert(numbered(spark, 100, 195, value=3))
-    for merged in merges:
-        assert sum("value" in columns for columns in shuffled_columns(merged, capsys)) == 1
-    assert rows_of(bucketed.read().groupBy("value").count()) == [(1, 100), (2, 15), (3, 95)]
-    assert len(bucketed.read().inputFiles()) <= 2 * sum(bucketed.commit.buckets.values())
-
-
-def test_a_table_that_has_doubled_gets_more_buckets(spark, bucketed):
-    before = sum(bucketed.commit.buckets.values())
-    for start, end in [(200, 420), (0, 10)]:
-        bucketed.upsert(numbered(spark, start, end, value=3))
-    assert sum(bucketed.commit.buckets.values()) == 2 * before
-    assert rows_of(bucketed.read().groupBy("value").count()) == [(1, 180), (2, 10), (3, 230)]
-    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+    shutil.rmtree(table.superseded_folders()[0])
+    assert table.changed_since(0) is None

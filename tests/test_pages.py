@@ -1,16 +1,18 @@
 """Raw API responses. All bodies, the cut-off ones included, are made up for the tests."""
 
 import json
+from itertools import count
 
 import pytest
 
 from dealmart import Store
 from dealmart.operators import chains
+from dealmart.plans.extract import apply_tombstones
 from dealmart.plans.landing import extract_pages, land_pages
 from dealmart.queries import crosscheck, ingestion
 from dealmart.sources.feeds import Feeds
-from dealmart.sources.schemas import API_PAGES
-from tests.tables import assert_same_rows, connect, frame, rows_of
+from dealmart.sources.schemas import API_PAGES, DELETED_FEED
+from tests.tables import assert_same_rows, connect, frame, land, rows_of
 
 
 def body(data, next_token=None):
@@ -98,17 +100,51 @@ def test_pointer_doubling_alone_gives_the_same_outcomes(spark, awkward_dir):
     assert {row.outcome for row in walked} == {"complete", "broken", "loop"}
 
 
-def test_every_landed_page_is_merged_but_only_a_complete_pull_moves_the_watermark(spark, tmp_path):
-    rows = [
-        (1, None, 200, body([{"id": "1"}, {"id": "2"}], "next")),
-        (1, "next", 200, body([{"id": "3"}])),
-        (2, None, 200, body([{"id": "1"}], "lost")),
-    ]
-    store = Store(spark, tmp_path / "store")
-    extract_pages(store, responses(spark, rows), f"{tmp_path}/landed")
-    assert rows_of(store.reopen().records.read(), "id", "extracted_at") == [
-        ("1", "response 3"),
-        ("2", "response 1"),
-        ("3", "response 2"),
+def test_numbers_land_as_they_were_written(spark, tmp_path):
+    element = '{"id":12345678.90,"A":12345678901234567.89,"B":[1e400,-0,{"c":1.0}],"D":"\\"1.50"}'
+    page = f'{{"data": [ {element}, 2.50 ], "info": {{"count": 2}}}}'
+    landed = land_pages(responses(spark, [(1, None, 200, page)]), str(tmp_path))
+    assert rows_of(landed.records, "id", "payload") == [("12345678.90", element)]
+    assert rows_of(landed.rejected_elements, "payload") == [("2.50",)]
+
+
+def response(number, pull_id, token, text, month=5):
+    values = (number, pull_id, "Deals", token, 200, text, f"2026-0{month}-01T12:0{number}:00Z")
+    return dict(zip(API_PAGES.names, values))
+
+
+@pytest.fixture
+def merge_pages(spark, tmp_path):
+    """Land more rows, run the job, and return the records and the watermark."""
+    runs = count()
+
+    def run(**tables):
+        feeds = Feeds(spark, land(tmp_path, **tables))
+        extract_pages(Store(spark, tmp_path), feeds, f"{tmp_path}/landed/{next(runs)}")
+        store = Store(spark, tmp_path)
+        records = store.records.read().selectExpr("id", "substr(extracted_at, 16, 1)", "is_deleted")
+        return rows_of(records), rows_of(store.sync_state.read(), "watermark", "records_seen")
+
+    return run
+
+
+def test_every_landed_page_is_merged_but_only_a_complete_pull_moves_the_watermark(merge_pages):
+    first = response(1, 1, None, body([{"id": "1"}, {"id": "2"}], "next"))
+    assert merge_pages(api_pages=[first]) == ([("1", "1", 0), ("2", "1", 0)], [])
+    rest = [
+        response(2, 1, "next", body([{"id": "3"}])),
+        response(3, 2, None, body([{"id": "1"}], "lost")),
     ]
-    assert rows_of(store.reopen().sync_state.read()) == [("Deals", "response 2", "response 1", 3)]
+    records, state = merge_pages(api_pages=rest)
+    assert records == [("1", "3", 0), ("2", "1", 0), ("3", "2", 0)]
+    assert state == [("2026-05-01T11:56:00Z", 3)]
+
+
+def test_a_rerun_revives_nothing_and_no_watermark_goes_back(spark, tmp_path, merge_pages):
+    sent = [{"response_id": 1, "sent_at": "2026-05-01T17:30:58.5+05:30"}]
+    _, state = merge_pages(api_pages=[response(1, 1, None, body([{"id": "1"}]))], api_requests=sent)
+    assert state == [("2026-05-01T12:00:58Z", 1)]
+    apply_tombstones(Store(spark, tmp_path), frame(spark, [("Deals", "1", 1)], DELETED_FEED))
+    assert merge_pages() == ([("1", "1", 1)], state)
+    dated_earlier = response(2, 2, None, body([{"id": "2"}]), month=1)
+    assert merge_pages(api_pages=[dated_earlier]) == ([("1", "1", 1), ("2", "2", 0)], state)

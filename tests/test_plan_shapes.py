@@ -6,7 +6,9 @@ import pytest
 
 from dealmart import Feeds, Store
 from dealmart.operators import typed
-from dealmart.plans.extract import extract
+from dealmart.plans import adhoc, refresh
+from dealmart.plans.delivery import Delivery
+from dealmart.plans.extract import extract, merge_delivery
 from dealmart.queries import catalog
 
 QUERIES = catalog.all_queries()
@@ -58,3 +60,40 @@ def test_a_view_opens_only_its_own_modules_files(spark, sample_dir, tmp_path, ex
         extract(store, Feeds(spark, sample_dir), [module])
     plan = executed_plan(typed.LEADS.read(store.records.read(), "id"))
     assert re.search(r"PartitionFilters: .*\(module#\d+ = Leads\)", plan)
+
+
+def test_an_ad_hoc_statement_parses_only_what_it_names(spark, sample_dir, executed_plan):
+    counting = adhoc.run_select(Store(spark, sample_dir), "select count(*) from v_deals")
+    assert "payload" not in executed_plan(counting)
+    for name in ("adhoc_join", "adhoc_window_rank", "adhoc_semi_anti", "adhoc_having"):
+        plan = executed_plan(QUERIES[name](spark, sample_dir))
+        assert "Stage" in plan and not re.search("Deal_Name|Currency|Website", plan)
+
+
+def test_the_snapshot_report_reads_the_amounts_of_one_day(spark, sample_dir, executed_plan):
+    plan = executed_plan(QUERIES["snapshot_report"](spark, sample_dir))
+    (scan,) = re.findall(r"FileScan .*amount_inr.*", plan)
+    assert "EqualTo(snapshot_date,2026-04-06)" in scan
+
+
+def test_counting_the_views_multiplies_no_deal(spark, sample_dir, executed_plan):
+    plan = executed_plan(QUERIES["build_views"](spark, sample_dir))
+    assert not re.search("distinct|gid#", plan)
+
+
+def test_a_refresh_parses_the_deals_once(spark, awkward_dir, monkeypatch, capsys):
+    store = Store.trial(spark, awkward_dir)
+    write = store.snapshots.replace_partitions
+    monkeypatch.setattr(
+        store.snapshots, "replace_partitions", lambda rows, days: rows.explain() or write(rows, days)
+    )
+    refresh.daily_refresh(store, Feeds(spark, awkward_dir))
+    assert "from_json" not in capsys.readouterr().out.partition("InMemoryRelation")[0]
+
+
+def test_a_repeated_poll_reads_no_stored_payload(spark, awkward_dir, executed_plan):
+    store, feeds = Store.trial(spark, awkward_dir), Feeds(spark, awkward_dir)
+    poll = Delivery.of(deletions=feeds.deletions)
+    assert re.search(r"ReadSchema: .*payload", executed_plan(poll.listed_in(store.records)))
+    merge_delivery(store, poll)
+    assert not re.search(r"ReadSchema: .*payload", executed_plan(poll.listed_in(store.records)))

@@ -91,7 +91,7 @@ def test_a_refresh_stops_at_the_first_failure_and_a_rerun_completes_it(spark, fo
     land(folder, change_feed=[change("Deals", "5", 4, pos=2, Stage="Trial")])
     store, feeds = Store(spark, folder), Feeds(spark, folder)
     with monkeypatch.context() as patched:
-        patched.setattr(refresh, "build_views", fail)
+        patched.setattr(refresh.views, "build_views", fail)
         with pytest.raises(OSError, match="stopped"):
             refresh.daily_refresh(store, feeds, "2026-05-04")
     assert frozen(store) == [("2026-04-30", "old")]

@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dealmart import Feeds, Store
+from dealmart.plans.extract import apply_tombstones
+from dealmart.plans.snapshot import take_snapshot
 from dealmart.queries import crosscheck
 from dealmart.streaming.bookings import BookingsStream
 from dealmart.streaming.ingest import IngestStream
@@ -29,17 +31,14 @@ JOBS = ["stream_ingest", "stream_bookings_fiscal", "stream_stage_changes", "stre
 def open_job(spark, name, folder):
     """The job, built from nothing but the files in `folder`."""
     store, progress = Store(spark, folder), f"{folder}/job"
-    changes, deletions, days = (
-        Feeds(spark, folder).stream(table)
-        for table in ("change_feed", "deleted_feed", "deal_snapshots")
-    )
+    changes, deletions = map(Feeds(spark, folder).stream, ("change_feed", "deleted_feed"))
     if name == "stream_ingest":
         return IngestStream(store, changes, deletions, progress)
     if name == "stream_stage_changes":
         return StageChangeStream(store.records.read(), changes, progress)
     if name == "stream_bookings_fiscal":
         return BookingsStream(store.records.read(), changes, deletions, progress)
-    return SnapshotTotalsStream(days, progress)
+    return SnapshotTotalsStream(store, progress)
 
 
 def work_off(spark, name, folder):
@@ -99,6 +98,14 @@ def test_a_deal_leaves_its_year_when_redated_reopened_or_deleted(spark, tmp_path
     assert work_off(spark, "stream_bookings_fiscal", folder) == [("FY2025-26", 1, None, None)]
 
 
+def test_an_absurd_amount_leaves_no_trace_once_it_is_deleted(spark, tmp_path):
+    amounts = {"1": 0.07, "2": 1e300, "3": "1e999"}
+    stored = [deal(deal_id, "Closed Won", amount, "2024-05-01") for deal_id, amount in amounts.items()]
+    deletions = [deletion("Deals", deal_id, 1) for deal_id in "23"]
+    folder = data_folder(tmp_path, crm_records=stored, deleted_feed=deletions)
+    assert work_off(spark, "stream_bookings_fiscal", folder) == [("FY2024-25", 1, 0.07, 0.07)]
+
+
 def test_a_late_version_corrects_the_logged_change_after_it(spark, tmp_path):
     folder = data_folder(
         tmp_path,
@@ -118,19 +125,23 @@ def test_a_late_version_corrects_the_logged_change_after_it(spark, tmp_path):
         ("stream_ingest", "store.records"),
         ("stream_stage_changes", "pulled"),
         ("stream_stage_changes", "changes"),
+        ("stream_stage_changes", "last"),
+        ("stream_bookings_fiscal", "totals"),
+        ("stream_bookings_fiscal", "deals"),
     ],
 )
-def test_a_batch_that_wrote_only_one_of_its_two_tables_is_made_good(spark, tmp_path, name, table):
+def test_a_batch_that_wrote_only_some_of_its_tables_is_made_good(spark, tmp_path, name, table):
     def stop(*_args, **_changes):
         raise OSError("stopped")
 
     folder = data_folder(
         tmp_path,
-        crm_records=[deal("1", "Prospects"), deal("2", "Prospects")],
+        crm_records=[deal(deal_id, "Closed Won", 10, "2024-05-01") for deal_id in "123"],
         change_feed=[change("Deals", "1", 5, Stage="Trial")],
         deleted_feed=[deletion("Deals", "2", 5)],
     )
     job = open_job(spark, name, folder)
+    job.prepare()
     attrgetter(table)(job)._publish = stop
     with pytest.raises(StreamingQueryException, match="stopped"):
         job.start().awaitTermination()
@@ -151,10 +162,21 @@ def test_one_start_works_off_a_backlog_file_by_file(spark, tmp_path):
     assert rows_of(job.result(), "id", "extracted_at") == [("1", "run 2"), ("2", "run 1")]
 
 
-def test_the_state_has_its_own_number_of_partitions(spark, tmp_path):
-    position = {"snapshot_date": "2026-05-01", "deal_id": "1"}
-    folder = data_folder(tmp_path, deal_snapshots=[position])
-    query = open_job(spark, "stream_snapshot_totals", folder).start(partitions=2)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+def test_a_day_that_the_store_takes_reaches_the_totals_and_replaces_itself(spark, tmp_path):
+    folder = data_folder(
+        tmp_path,
+        crm_records=[deal("1", "Trial", 10)],
+        deal_snapshots=[{"snapshot_date": f"2026-05-0{n}", "deal_id": "old"} for n in (1, 2)],
+        deleted_feed=[deletion("Deals", "1", 1)],
+    )
+
+    def totals_after_taking(*days):
+        for day in days:
+            take_snapshot(Store(spark, folder), f"2026-05-0{day}")
+        rows = work_off(spark, "stream_snapshot_totals", folder)
+        return [(int(day[-1]), deals, value) for day, _, _, deals, value, _ in rows]
+
+    assert totals_after_taking(3) == [(1, 1, None), (2, 1, None), (3, 1, 10.0)]
+    assert totals_after_taking(2, 3) == [(1, 1, None), (2, 1, 10.0), (3, 1, 10.0)]
+    apply_tombstones(Store(spark, folder), Feeds(spark, folder).deletions)
+    assert totals_after_taking(3) == [(1, 1, None), (2, 1, 10.0)]

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from dealmart.common.scratch import scratch_folder
+from dealmart.common.scratch import iterate, scratch_folder
 from dealmart.errors import ConcurrentWriteError
 from dealmart.sources.schemas import schema
 from dealmart.sources.table import PlainTable, VersionedTable
@@ -91,3 +91,22 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(folder).parent == Path(shared)
     assert folder != scratch_folder(spark, "test")
+
+
+def test_a_loop_frees_the_passes_that_it_has_left_behind(spark):
+    shared = Path(scratch_folder(spark, "test").removeprefix("file:")).parent
+    held = []
+
+    def step(rows, _keep):
+        held.append(len(list(shared.glob("_work-*"))))
+        return rows.selectExpr("id + 1 AS id")
+
+    assert rows_of(iterate(spark.range(1), step, lambda rows: rows.first().id == 4)) == [(4,)]
+    assert held == [2] * 4 and not list(shared.glob("_work-*"))
+
+
+def test_the_newest_of_any_number_of_versions_is_found(spark, tmp_path):
+    for version in range(1, 20):
+        VersionedTable(spark, str(tmp_path), COLUMNS)._publish({"last": version})
+        commit = VersionedTable(spark, str(tmp_path), COLUMNS).commit
+        assert (commit.version, commit.notes) == (version, {"last": version})
