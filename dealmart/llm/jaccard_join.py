@@ -13,8 +13,12 @@ Three steps keep crowds from turning into pairs:
   are checked once, and yield one row per set.
 * Jaccard distance is a metric. Sets within half the allowed distance of a crowd's consensus are
   therefore all linked to each other. This *core* is counted without being compared.
+
+What remains quadratic is the looser part of a crowd, since its links have to be counted one by
+one. That work is spread over tasks as pairs of blocks.
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +29,11 @@ from dealmart.common.components import connected_components
 from dealmart.common.scratch import Keep, materialize, workspace
 from dealmart.errors import InvalidRequestError
 from dealmart.llm import shingle_sets
-from dealmart.llm.columns import one_per_id
+from dealmart.llm.columns import one_per_id, unused_name
 from dealmart.llm.tally import CHUNK_BYTES, Tally
 
+log = logging.getLogger(__name__)
+
 BLOCK_SHINGLES = 1 << 16
 # A set weighs at least so many shingles, which bounds the number of sets in a block.
 _LEAST_WEIGHT = 128
@@ -51,28 +57,35 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _crowds(sets: DataFrame, block_shingles: int, keep: Keep) -> DataFrame:
-    """The homes that fill several blocks, with the shingles that most of their sets hold."""
+def _crowded(sets: DataFrame, keys: list[str], block_shingles: int, keep: Keep) -> DataFrame:
+    """The groups of sets that fill several blocks, ready to be joined."""
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-    homes = sets.groupBy("home").agg(
+    groups = sets.groupBy(keys).agg(
         F.ceil(weight / block_shingles).alias("n_blocks"), F.count("*").alias("n_sets")
     )
-    crowded = joins.broadcast_if_small(keep(homes.where("n_blocks > 1")))
-    held = sets.join(crowded, "home").withColumn("shingle", F.explode("shared"))
-    holders = held.groupBy("home", "n_blocks", "n_sets", "shingle").count()
-    usual = holders.where("2 * count > n_sets").groupBy("home", "n_blocks")
-    return keep(usual.agg(F.collect_list("shingle").alias("consensus")))
+    return joins.broadcast_if_small(keep(groups.where("n_blocks > 1")))
+
+
+def _with_core_flag(sets: DataFrame, crowds: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """Add `in_core`. A crowd's consensus is the set of the shingles that most of its sets hold."""
+    held = sets.join(crowds, "home").withColumn("shingle", F.explode("shared"))
+    usual = held.groupBy("home", "n_sets", "shingle").count().where("2 * count > n_sets")
+    consensus = keep(usual.groupBy("home").agg(F.collect_list("shingle").alias("consensus")))
+    common = F.array_size(F.array_intersect("shared", "consensus")).cast("long")
+    union = F.col("n_shingles") + F.array_size("consensus") - common
+    is_near = F.coalesce(200 * common >= (100 + percent) * union, F.lit(False))
+    compared = sets.join(joins.broadcast_if_small(consensus), "home", "left")
+    return compared.withColumn("in_core", is_near)
 
 
-def _blocks(sets: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
+def _blocks(sets: DataFrame, percent: int, block_shingles: int, keep: Keep) -> DataFrame:
     """Rows of (unit, members). Lists name units: a whole core, or else a single block."""
-    common = F.size(F.array_intersect("shared", "consensus")).cast("long")
-    union = F.col("n_shingles") + F.size("consensus") - common
-    in_core = F.col("n_blocks").isNotNull() & (200 * common >= (100 + percent) * union)
+    flagged = _with_core_flag(sets, _crowded(sets, ["home"], block_shingles, keep), percent, keep)
+    cell = ["home", "in_core"]
+    placed = flagged.join(_crowded(flagged, cell, block_shingles, keep), cell, "left")
     part = F.pmod(F.xxhash64("set_id"), F.coalesce("n_blocks", F.lit(1)))
-    unit = F.struct("home", F.when(in_core, _CORE).otherwise(part).alias("part"))
+    unit = F.struct("home", F.when(F.col("in_core"), _CORE).otherwise(part).alias("part"))
     member = F.struct("set_id", "copies", "n_shingles", "shared", "prefix", "scan_cost")
-    placed = sets.join(joins.broadcast_if_small(crowds), "home", "left")
     blocks = placed.groupBy(unit.alias("unit"), part.alias("part"))
     return blocks.agg(F.collect_list(member).alias("members")).drop("part")
 
@@ -194,9 +207,10 @@ def similarity_groups(
     with workspace(docs.sparkSession) as keep:
         profiles = keep(counted.apply(describe, shingle_sets.PROFILE_SCHEMA))
         sets = keep(_distinct_sets(profiles))
-        blocks = keep(_blocks(sets, _crowds(sets, block_shingles, keep), percent))
+        blocks = keep(_blocks(sets, percent, block_shingles, keep))
         if boundary is None:
             boundary = cheapest_boundary(blocks, percent)
+            log.info("Sets of fewer than %d shingles enumerate their subsets.", boundary)
         checked = _checked_links(blocks, boundary, percent, keep)
         links = keep(checked.unionByName(_core_links(blocks, keep)))
         return materialize(_per_document(profiles, sets, links))
@@ -205,4 +219,6 @@ def similarity_groups(
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep the lowest document of each of the `similarity_groups`, once, with all its columns."""
     groups = similarity_groups(docs, width=width, percent=percent)
-    return one_per_id(docs).join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
+    kept = unused_name(docs, "kept_id")
+    lowest = groups.where("doc_id = component_id").select(F.col("doc_id").alias(kept))
+    return one_per_id(docs).join(lowest, F.col("doc_id") == F.col(kept), "left_semi")

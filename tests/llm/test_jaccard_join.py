@@ -77,7 +77,7 @@ def test_the_threshold_is_inclusive_and_very_long_texts_are_read_whole(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(5, "a b"), (5, "a b"), (-3, "A  b"), (-3, "A  b"), (None, "c"), (8, None), (9, None)]
-    docs = with_clashing_columns(spark.createDataFrame(rows, DOCS), "component_id", "place", "chunk")
+    docs = with_clashing_columns(spark.createDataFrame(rows, DOCS), "kept_id", "place", "chunk")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row[:3] for row in kept.collect()) == [
@@ -95,7 +95,8 @@ def test_sets_enumerate_subsets_as_long_as_that_is_cheaper_than_their_lists(spar
     def boundary(list_length):
         members = [(1, size, size // 5 + 1, list_length * (size // 5 + 1)) for size in (20, 200)]
         fields = "copies: long, n_shingles: long, prefix: int, scan_cost: long"
-        blocks = spark.createDataFrame([([m],) for m in members], f"members array<struct<{fields}>>")
+        rows = [([member],) for member in members]
+        blocks = spark.createDataFrame(rows, f"members array<struct<{fields}>>")
         return cheapest_boundary(blocks, 80)
 
     assert [boundary(1), boundary(10), boundary(1000)] == [1, 32, 256]
