@@ -30,6 +30,8 @@ _TO_SPACES = bytes.maketrans(_ASCII_NON_LETTERS, b" " * len(_ASCII_NON_LETTERS))
 # A text is read as if it had so many more n-grams that say nothing, so short ones stay unsure.
 _NEUTRAL_NGRAMS = 16
 _EPOCHS = 6
+# Few examples are gone through more often, or the margins would stay too small to decide by.
+_LEAST_STEPS = 3000
 _NGRAMS_PER_STEP = 256
 _LEARNING_RATE = 2.0
 _LARGEST_EXHAUSTIVE_CODE = 5
@@ -137,7 +139,8 @@ def _fit_classifiers(examples: list[np.ndarray], bits: np.ndarray, seed: int) ->
     random = np.random.default_rng(seed)
     weights = np.zeros((1 << _FEATURE_BITS, bits.shape[1]), np.float32)
     squares = np.full_like(weights, 1e-6)
-    for example in random.permutation(np.repeat(np.arange(len(examples)), _EPOCHS)):
+    epochs = max(_EPOCHS, _LEAST_STEPS // (len(examples) or 1))
+    for example in random.permutation(np.repeat(np.arange(len(examples)), epochs)):
         features = random.permutation(examples[example])[:_NGRAMS_PER_STEP]
         wanted = bits[example]
         miss = wanted * np.exp(-np.logaddexp(0, wanted * _margins(weights, features)))
@@ -173,5 +176,10 @@ def fit_language_model(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows, unchanged, whose `text` is clearly in one of the model's languages."""
+    """The rows, unchanged, whose `text` is clearly in one of the model's languages.
+
+    A model without languages rejects only the texts that are null or have no letter.
+    """
+    if not model.languages:
+        return docs.where(_with_letters(F.col("text")).isNotNull())
     return docs.where(~model.identify(F.col("text"))["ambiguous"])

@@ -30,7 +30,8 @@ def model(spark):
     source = random.Random(0)
     names = [*LANGUAGES] * 30 + ["l0"] * 3000
     rows = [(n, speech(source, name, 30), name) for n, name in enumerate(names)]
-    rows += [rows[0], (None, *rows[1][1:]), (-1, None, "none"), (-2, "123", "none"), (-3, "a", None)]
+    rows += [rows[0], (None, *rows[1][1:])]
+    rows += [(-1, None, "none"), (-2, "123", "none"), (-3, "a", None)]
     return fit_language_model(spark.createDataFrame(rows, LABELLED), max_examples=200)
 
 
@@ -80,6 +81,14 @@ def test_a_text_that_the_classifiers_know_nothing_of_is_ambiguous(spark):
 def test_a_model_of_no_language_or_one(spark, rows, expected):
     model = fit_language_model(spark.createDataFrame(rows, LABELLED))
     assert identified(spark, model, ["anything"])[0].lang_pred == expected
+    assert keep_identified(documents(spark, ["anything", "1"]), model).count() == 1
+
+
+def test_a_handful_of_examples_is_enough_to_keep_them(spark):
+    source = random.Random(4)
+    rows = [(n, speech(source, name, 20), name) for n, name in enumerate(LANGUAGES)]
+    docs = spark.createDataFrame(rows, LABELLED)
+    assert keep_identified(docs, fit_language_model(docs)).count() == len(rows)
 
 
 def test_the_filter_passes_rows_on_unchanged(spark, model):
