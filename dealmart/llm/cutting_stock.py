@@ -17,7 +17,7 @@ _TINY = 1e-9
 
 
 def size_classes(lengths: np.ndarray, counts: np.ndarray, max_sizes: int) -> np.ndarray:
-    """Up to `max_sizes` of the ascending lengths, chosen so that rounding up to them wastes little."""
+    """Up to `max_sizes` of the ascending lengths, such that rounding up to them wastes little."""
     sizes, counts = lengths, counts.copy()
     while len(sizes) > max_sizes:
         cheapest = np.argmin(np.diff(sizes) * counts[:-1])

@@ -127,6 +127,7 @@ def plan_mix(
 
 def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents of a plan with all their columns, repeated and ordered as in the mix."""
-    offset = unused_name(docs, "offset")
-    turns = plan.select("doc_id", F.explode("offsets").alias(offset))
-    return one_per_id(docs, _CONTENT).join(turns, "doc_id").orderBy(offset).drop(offset)
+    taken, offset = unused_name(docs, "taken_id"), unused_name(docs, "offset")
+    turns = plan.select("doc_id", F.explode("offsets")).toDF(taken, offset)
+    mixed = one_per_id(docs, _CONTENT).join(turns, F.col("doc_id") == F.col(taken))
+    return mixed.orderBy(offset).drop(taken, offset)

@@ -11,6 +11,7 @@ from dealmart.llm.columns import let
 from dealmart.llm.feistel import SpanOf, span
 
 Cipher = Callable[[Column, SpanOf], Column]
+Rewrite = Callable[[Column, Cipher], Column]
 
 _FIRST_DAY = date(1900, 1, 1)
 # The days of the years 1900 to 2099, as a product of two numbers.
@@ -23,7 +24,7 @@ class Format:
 
     kind: str
     pattern: str
-    rewrite: Callable[[Column, Cipher], Column]
+    rewrite: Rewrite
     is_valid: Callable[[Column], Column] = F.isnotnull
 
 
@@ -55,7 +56,7 @@ def _scrambled(text: Column, cipher: Cipher, span_of: SpanOf = _own_alphabet) ->
     return replace_matches(text, "[0-9A-Za-z]", change)
 
 
-def _scrambling(pattern: str, span_of: SpanOf = _own_alphabet) -> Callable[[Column, Cipher], Column]:
+def _scrambling(pattern: str, span_of: SpanOf = _own_alphabet) -> Rewrite:
     """A rewrite that scrambles the second of the pattern's three groups."""
 
     def rewrite(value: Column, cipher: Cipher) -> Column:
@@ -118,7 +119,7 @@ def _rewrite_social_security(value: Column, cipher: Cipher) -> Column:
 
 
 def _area_code_digits(code: Column, place: Column) -> Column:
-    """An area code that could be dialled, which begins with 2 to 9, stays one, and no other does."""
+    """An area code can be dialled if it begins with 2 to 9, and keeps that property."""
     first = F.when(code < ord("2"), span(ord("0"), ord("1"))).otherwise(span(ord("2"), ord("9")))
     return F.when(place == 0, first).otherwise(_own_alphabet(code, place))
 

@@ -104,6 +104,7 @@ def _frequent_lines(lines: DataFrame, limits: Limits) -> DataFrame:
     hosts = lines.groupBy("host").agg(F.count_distinct("document").alias("host_documents"))
     many = F.col("holders") > limits.max_line_documents
     several = holders.where(~many & (F.col("holders") >= limits.min_line_documents))
+    # Shuffled anew, the hosts no longer keep adaptive execution from splitting a large one.
     widespread = several.join(hosts.hint("rebalance"), "host").where(
         100 * F.col("holders") > limits.max_line_percent * F.col("host_documents")
     )

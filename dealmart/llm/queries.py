@@ -47,7 +47,7 @@ def pseudonym_secret(spark: SparkSession) -> str:
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(docs, Vocabulary(path, end_id=1, word_by_word=True), packing.CAPACITY)
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -78,8 +78,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = language_id.fit_language_model(docs.where(~held_out))
-    found = docs.select("doc_id", held_out.alias("held_out"), model.identify(docs.text).alias("as"))
-    return found.select("doc_id", "held_out", "as.*")
+    predicted = docs.withColumn("prediction", model.identify(F.col("text")))
+    return predicted.select("doc_id", held_out.alias("held_out"), "prediction.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,4 +124,5 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and whether it is kept, with its source standing for its host."""
-    return quality.judge_documents(table(spark, data_dir, "documents"), F.col("source")).drop("text")
+    docs = table(spark, data_dir, "documents")
+    return quality.judge_documents(docs, F.col("source")).drop("text")

@@ -72,7 +72,8 @@ def test_without_a_target_the_models_agree_and_repeated_rows_count_once(spark):
     repeated = docs.union(docs).union(docs.selectExpr("NULL", "text"))
     clashing = with_clashing_columns(repeated, "is_target", "score", "chunk")
     rows = cross_entropy_difference(clashing, F.lit(False)).collect()
-    assert sorted((row.doc_id, row.n_words, row.score) for row in rows) == [(0, 4, 0), (1, 200_000, 0)]
+    found = sorted((row.doc_id, row.n_words, row.score) for row in rows)
+    assert found == [(0, 4, 0), (1, 200_000, 0)]
 
 
 def test_an_empty_table_gives_no_rows(spark):

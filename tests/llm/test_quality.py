@@ -25,7 +25,7 @@ def brute_force(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(own, own[1:], own[2:]))
     times = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+    repeated = {i + step for i, run in enumerate(windows) if times[run] > 1 for step in range(3)}
     symbols = re.findall("[#*$%&|<>]", text or "")
     return len(own), sum(map(len, own)), len(symbols), len(lines) - len(set(lines)), len(repeated)
 
@@ -59,7 +59,8 @@ def test_lines_above_a_limit_of_their_host_are_removed(spark):
     result = judged(spark, rows)
     cleaned = [0, 1, 2, 3, 14, 15, 16]
     assert [row.doc_id for row in result if row.n_removed_lines] == cleaned
-    assert [row.text for row in result] == [f"{bodies[n]}\n" if n in cleaned else t for n, t, _ in rows]
+    expected = [f"{bodies[n]}\n" if n in cleaned else text for n, text, _ in rows]
+    assert [row.text for row in result] == expected
     assert all(row.kept for row in result)
 
 
@@ -80,7 +81,8 @@ def test_repeated_rows_are_one_document_and_odd_texts_stay_as_they_are(spark):
 
 
 @pytest.mark.parametrize(
-    ("fresh", "repeated", "failed"), [(49, 0, True), (50, 0, False), (30, 30, False), (29, 30, True)]
+    ("fresh", "repeated", "failed"),
+    [(49, 0, True), (50, 0, False), (30, 30, False), (29, 30, True)],
 )
 def test_the_base_rules_at_their_limits(spark, fresh, repeated, failed):
     text = " ".join(prose(random.Random(2), fresh) + ["again"] * repeated)

@@ -28,7 +28,8 @@ def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):
 
 def test_a_short_text_is_one_shingle_that_no_longer_text_has():
     source = random.Random(1)
-    texts = [" ".join(prose(source, n, 2)) for n in range(12) for _ in range(9)] + UNUSUAL + WORDLESS
+    texts = [" ".join(prose(source, n, 2)) for n in range(12) for _ in range(9)]
+    texts += UNUSUAL + WORDLESS
     hashes, offsets = shingles(pa.array(texts), 5)
     expected = [
         [tuple(own[i : i + 5]) for i in range(max(len(own) - 4, min(len(own), 1)))]

@@ -39,14 +39,14 @@ def test_many_blocks_of_skewed_and_tied_vectors_equal_brute_force(spark, many_pa
 def test_the_shortest_items_win_when_all_scores_are_negative(spark):
     items = list(enumerate((np.random.default_rng(1).integers(1, 99, (60, 3)) / 4).tolist()))
     queries = [(0, [-1.0, -2.5, -0.25])]
-    result = found(vectors(spark, queries, "double"), vectors(spark, items, "float"), 9, item_block=4)
-    assert result == brute_force(queries, items, 9)
+    sides = vectors(spark, queries, "double"), vectors(spark, items, "float")
+    assert found(*sides, 9, item_block=4) == brute_force(queries, items, 9)
 
 
 def test_odd_rows_take_no_part_and_short_vectors_are_padded(spark):
     usable = [(1, [1.0, 2.0, 3.0]), (2, [4.0]), (3, [])]
     odd = [(None, [9.0]), (4, None), (5, [1.0, None]), (6, [float("nan")]), (7, [float("-inf")])]
-    rows = with_clashing_columns(vectors(spark, usable * 2 + odd, "double"), "norm", "rank", "floor")
+    rows = with_clashing_columns(vectors(spark, usable * 2 + odd, "double"), "norm", "floor")
     assert found(rows, rows, 20, skip_own_id=True) == brute_force(usable, usable, 20, True)
 
 
@@ -58,7 +58,8 @@ def test_an_empty_side_gives_no_rows(spark):
 def test_blocks_that_are_too_short_for_every_query_are_never_sent(spark):
     items = spark.createDataFrame([(0, 9.0), (1, 6.0), (2, 4.0), (3, 1.0)], ["item_block", "norm"])
     queries = spark.createDataFrame(
-        [(0, 2.0, 8.0), (0, 1.0, 7.0), (1, 1.0, 5.0), (2, 1.0, 6.5)], ["query_block", "norm", "floor"]
+        [(0, 2.0, 8.0), (0, 1.0, 7.0), (1, 1.0, 5.0), (2, 1.0, 6.5)],
+        ["query_block", "norm", "floor"],
     )
     tiles = search._later_tiles(queries, items).collect()
     assert sorted(map(tuple, tiles)) == [(0, 1), (0, 2), (1, 1)]

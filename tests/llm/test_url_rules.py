@@ -55,7 +55,9 @@ def test_odd_urls_and_rules(spark):
     ]
     long_path = "/es/" + "x" * 300_000
     expected = {
-        "HTTP://WWW.Example.ORG/es/1?q=/#top": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "HTTP://WWW.Example.ORG/es/1?q=/#top": (
+            ("www.example.org", "/es/1", "example.org/es/", "block")
+        ),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://example.org/a/very/long/path": (
