@@ -32,7 +32,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences; a document that the mix repeats is placed each time."""
+    """Place every row's tokens in sequences; a repeated document is placed each time."""
     return queries.packing_manifest(docs)
 
 
