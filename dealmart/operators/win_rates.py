@@ -1,8 +1,12 @@
-"""How often deals are won: by kind of deal, and against the probability that reps gave them."""
+"""How often deals are won: by kind, by the work put in, and against their stated probability."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.config import ACTIVITY_MODULES
+from dealmart.functions import values
+from dealmart.functions.sql import is_in
+
 DIMENSIONS = ("pipeline", "lead_source", "opportunity_type", "trial_status")
 
 # The columns of the deals view that `by_segment` reads.
@@ -12,6 +16,19 @@ DEAL_COLUMNS = ("is_open", "is_won", "sales_cycle_days", *DIMENSIONS)
 _Z = 1.96
 
 
+def _with_win_rate(groups: DataFrame) -> DataFrame:
+    won, closed = F.col("won"), F.col("closed")
+    centre = (won + _Z**2 / 2) / (closed + _Z**2)
+    margin = _Z * F.sqrt(won / closed * (closed - won) + _Z**2 / 4) / (closed + _Z**2)
+    return groups.withColumns(
+        {
+            "win_rate": won / closed,
+            "win_rate_low": F.greatest(centre - margin, F.lit(0.0)),
+            "win_rate_high": F.least(centre + margin, F.lit(1.0)),
+        }
+    )
+
+
 def by_segment(deals: DataFrame) -> DataFrame:
     """Per value of each dimension: closed deals, their win rate, and how long the won ones took.
 
@@ -26,16 +43,35 @@ def by_segment(deals: DataFrame) -> DataFrame:
         F.sum("is_won").alias("won"),
         F.expr("avg(sales_cycle_days) FILTER (WHERE is_won = 1) AS mean_days_to_win"),
     )
-    won, closed = F.col("won"), F.col("closed")
-    centre = (won + _Z**2 / 2) / (closed + _Z**2)
-    margin = _Z * F.sqrt(won / closed * (closed - won) + _Z**2 / 4) / (closed + _Z**2)
-    return segments.withColumns(
-        {
-            "win_rate": won / closed,
-            "win_rate_low": F.greatest(centre - margin, F.lit(0.0)),
-            "win_rate_high": F.least(centre + margin, F.lit(1.0)),
-        }
+    return _with_win_rate(segments)
+
+
+def by_activity(deals: DataFrame, activity_log: DataFrame) -> DataFrame:
+    """Per type of activity and band of how many were logged on a deal: closed deals and win rate.
+
+    The bands begin at 0, 1, 2, 4, 8 and so on. Only what was logged before the closing day counts,
+    as later work follows from the outcome. Repeated log rows count once.
+    """
+    closed = deals.where("is_open = 0 AND closing_date IS NOT NULL")
+    daily = (
+        activity_log.where(is_in("activity_type", ACTIVITY_MODULES))
+        .groupBy("deal_id", "activity_type", F.expr(f"{values.as_date('logged_at')} AS day"))
+        .agg(F.count_distinct("activity_id").alias("logged"))
+    )
+    in_time = (
+        f"sum(IF(activity_type = '{name}' AND day < closing_date, logged, 0)) AS {name}"
+        for name in ACTIVITY_MODULES
+    )
+    counts = (
+        closed.withColumnRenamed("id", "deal_id")
+        .join(daily, "deal_id", "left")
+        .groupBy("deal_id", "is_won")
+        .agg(*map(F.expr, in_time))
+        .unpivot("is_won", list(ACTIVITY_MODULES), "activity_type", "logged")
     )
+    band = F.expr("IF(logged = 0, 0, shiftleft(1L, length(bin(logged)) - 1)) AS at_least")
+    bands = counts.groupBy("activity_type", band)
+    return _with_win_rate(bands.agg(F.expr("count(*) AS closed"), F.sum("is_won").alias("won")))
 
 
 def calibration(snapshots: DataFrame, deals: DataFrame) -> DataFrame:

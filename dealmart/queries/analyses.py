@@ -81,6 +81,12 @@ def win_rates_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return win_rates.by_segment(inputs.deals(spark, data_dir, *win_rates.DEAL_COLUMNS))
 
 
+def win_rates_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rates by the number of tasks, calls and events logged on a deal before it closed."""
+    deals = inputs.deals(spark, data_dir, "id", "is_open", "is_won", "closing_date")
+    return win_rates.by_activity(deals, Feeds(spark, data_dir).activities)
+
+
 def deal_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal's successive states, with the runs between which each one held."""
     feeds = Feeds(spark, data_dir)

@@ -19,6 +19,7 @@ FEED_SCHEMAS = {
     "sync_runs": schemas.SYNC_RUNS,
     "api_pages": schemas.API_PAGES,
     "api_requests": schemas.API_REQUESTS,
+    "activity_log": schemas.ACTIVITY_LOG,
     "field_catalog": schemas.FIELD_CATALOG,
 }
 
@@ -65,6 +66,11 @@ class Feeds:
             return frames.no_rows(self.spark, schemas.API_REQUESTS)
         return self._read("api_requests")
 
+    @cached_property
+    def activities(self) -> DataFrame:
+        """The tasks, calls and events that reps logged on deals."""
+        return self._read("activity_log")
+
     @cached_property
     def catalog(self) -> DataFrame:
         """The payload fields that each module declares."""

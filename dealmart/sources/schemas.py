@@ -56,4 +56,11 @@ API_PAGES = schema(
     received_at="string",
 )
 API_REQUESTS = schema(response_id="long", sent_at="string")
+ACTIVITY_LOG = schema(
+    activity_id="long",
+    activity_type="string",
+    owner_id="string",
+    deal_id="string",
+    logged_at="string",
+)
 FIELD_CATALOG = schema(module="string", api_name="string", field_no="integer", data_type="string")

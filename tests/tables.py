@@ -24,6 +24,7 @@ SCHEMAS = {
     "sync_runs": schemas.SYNC_RUNS,
     "api_pages": schemas.API_PAGES,
     "api_requests": schemas.API_REQUESTS,
+    "activity_log": schemas.ACTIVITY_LOG,
     "field_catalog": schemas.FIELD_CATALOG,
 }
 

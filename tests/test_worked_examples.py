@@ -38,6 +38,10 @@ def note(note_id, deal_id, created, **fields):
     return record("Notes", note_id, Parent_Id=link(deal_id), Created_Time=created, **fields)
 
 
+def call(number, deal_id, time, kind="Calls"):
+    return {"activity_id": number, "activity_type": kind, "deal_id": deal_id, "logged_at": time}
+
+
 def position(day, deal_id, stage, amount, probability, closing_day=None):
     return {
         "snapshot_date": f"2025-03-{day:02d}",
@@ -100,7 +104,10 @@ TABLES = {
         note("n1", "1", "2025-01-01", is_deleted=1),
         note("n2", "a", "2025-01-01"),
     ],
-    "crm_users": [{"id": "u1", "payload": '{"full_name":"Ana R"}'}, {"id": "u3", "payload": "null"}],
+    "crm_users": [
+        {"id": "u1", "payload": '{"full_name":"Ana R"}'},
+        {"id": "u3", "payload": "null"},
+    ],
     "deal_snapshots": [
         position(1, "1", "Trial", 100.0, 50.0, 2),
         position(1, "5", "Trial", 40.0, 50.0),
@@ -124,6 +131,15 @@ TABLES = {
         change("Notes", "new", 1, Modified_Time="", Change_Log_Time__s="2001-01-01"),
     ],
     "deleted_feed": [deletion("Deals", "1", 3)],
+    "activity_log": [
+        *(call(number, "1", "2025-03-30") for number in (1, 2, 3, 3)),
+        call(4, "1", "2025-03-31"),
+        call(5, "2", LATE_MARCH),
+        call(6, "5", "1999-01-01"),
+        call(7, "5", "soon"),
+        call(8, "3", "2025-01-01", kind="calls"),
+        call(9, "9", "2025-01-01"),
+    ],
     "field_catalog": [
         {"module": "Deals", "api_name": "Closing_Date", "field_no": 1, "data_type": "date"},
         {"module": "Deals", "api_name": "Stage", "field_no": 2, "data_type": "text"},
@@ -263,6 +279,13 @@ EXPECTED = {
         ("pipeline", "P", 1, 1, 10.0, 1.0, 0.2065, 1.0),
         ("pipeline", None, 4, 3, None, 0.75, 0.3006, 0.9544),
     ],
+    "win_rates_by_activity |> DROP win_rate_low, win_rate_high": [
+        ("Calls", 0, 1, 1, 1.0),
+        ("Calls", 1, 2, 1, 0.5),
+        ("Calls", 2, 1, 1, 1.0),
+        ("Tasks", 0, 4, 3, 0.75),
+        ("Events", 0, 4, 3, 0.75),
+    ],
     "deal_state_history |> WHERE deal_id IN ('1', '6', '9')"
     " |> SELECT deal_id, from_run_id, until_run_id, stage": [
         ("1", None, 1, WON),
