@@ -220,7 +220,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         if rows is not None and args.save:
             rows.write.parquet(args.save)
         elif rows is not None:
-            for line in exports.json_lines(rows, few=args.handler is _rows):
+            for line in exports.json_lines(rows, views.MAX_ROW_LIMIT):
                 print(line)
     except (DealmartError, PySparkException) as error:
         print(f"dealmart: {error}", file=sys.stderr)

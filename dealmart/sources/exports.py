@@ -6,7 +6,7 @@ that the caller chose is deleted: the earlier export is kept in `<folder>/_super
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealmart.common import files
+from dealmart.errors import InvalidRequestError
 
 _TIME_FORMATS = {
     "timeZone": "UTC",
@@ -40,14 +41,13 @@ _JSON_DIALECT = {**_TIME_FORMATS, "encoding": "UTF-8", "ignoreNullFields": False
 DATASET_OF_ROW = "element_at(split(_metadata.file_path, '/'), -2)"
 
 
-def json_lines(rows: DataFrame, few: bool = False) -> Iterator[str]:
-    """The rows as JSON text for a terminal or a pipe, fetched one partition at a time.
-
-    Rows that a limit keeps `few` are fetched at once, which lets Spark stop scanning early.
-    """
+def json_lines(rows: DataFrame, max_rows: int) -> list[str]:
+    """The rows as JSON text for a terminal or a pipe. More than `max_rows` are refused, not cut."""
     options = {name: str(value) for name, value in _JSON_DIALECT.items()}
-    lines = rows.select(F.to_json(F.struct("*"), options))
-    return (line for (line,) in (lines.collect() if few else lines.toLocalIterator()))
+    lines = rows.select(F.to_json(F.struct("*"), options)).take(max_rows + 1)
+    if len(lines) > max_rows:
+        raise InvalidRequestError(f"More than {max_rows} rows cannot be printed; use --save.")
+    return [line for (line,) in lines]
 
 
 class ExportFolder:

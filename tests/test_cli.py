@@ -65,6 +65,19 @@ def test_a_trial_run_starts_from_the_store_as_it_is_and_leaves_it_alone(dealmart
     assert files_below(tmp_path / "store") == before
 
 
+def test_a_result_that_is_too_long_to_print_must_be_saved(dealmart, monkeypatch):
+    monkeypatch.setattr("dealmart.plans.views.MAX_ROW_LIMIT", 1)
+    dealmart("extract")
+    assert "--save" in dealmart("sql", "select * from records", status=1)
+
+
+def test_a_republished_day_reaches_the_exports_and_the_streamed_totals(dealmart, tmp_path):
+    dealmart("republish", f"{tmp_path}/csv", f"{tmp_path}/json", "2026-05-01")
+    (part,) = (tmp_path / "json" / "pipeline_history").glob("part-*")
+    (totals,) = dealmart("stream", "snapshot-totals", "--show")
+    assert json.loads(part.read_text())["snapshot_date"] == totals["snapshot_date"] == "2026-05-01"
+
+
 def test_a_stream_fills_the_store(dealmart, spark, tmp_path):
     dealmart("stream", "ingest", "--files", "1")
     assert rows_of(Store(spark, tmp_path / "store").records.read(), "id") == [("1",), ("2",)]
