@@ -56,7 +56,7 @@ def _per_pull(*facts: DataFrame) -> DataFrame:
 
 
 def feed_summary(change_feed: DataFrame, deleted_feed: DataFrame) -> DataFrame:
-    """Per module and run, the feed rows and the size of their keys; unusable ones have no module."""
+    """Per module and run, the feed rows and their keys' size. Unusable ones have no module."""
     return _per_pull(_change_counts(change_feed), _deletion_counts(deleted_feed))
 
 
@@ -81,7 +81,7 @@ def pulls(
     if deleted_feed is not None:
         facts.append(_deletion_counts(deleted_feed))
     earned = "IF(finished_at IS NULL, saved, started_at)"
-    in_order = "PARTITION BY module ORDER BY run_id NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    in_order = "PARTITION BY module ORDER BY run_id ROWS BETWEEN UNBOUNDED PRECEDING AND"
     marked = _per_pull(*facts).selectExpr(
         "*",
         f"coalesce(last({earned}, true) OVER ({in_order} 1 PRECEDING), saved) AS in_force",
@@ -117,7 +117,8 @@ def merge_summary(altered: DataFrame, after: DataFrame) -> DataFrame:
         after.selectExpr("module", "is_deleted = 0 AS live"),
         altered.select("module", "newly_deleted"),
     )
-    return facts.groupBy("module").agg(*(F.count_if(name).alias(name) for name in facts.columns[1:]))
+    counts = (F.count_if(name).alias(name) for name in ("live", "newly_deleted"))
+    return facts.groupBy("module").agg(*counts)
 
 
 def delta_since_watermark(change_feed: DataFrame, sync_state: DataFrame) -> DataFrame:

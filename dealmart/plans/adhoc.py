@@ -70,8 +70,9 @@ def run_select(store: Store, statement: str) -> DataFrame:
     spark, words = store.spark, guard.words(statement)
     with _taken_literally(spark):
         needs_all = guard.checked_relations(spark, statement)
-    builds = (partial(_relation, store, name, None if needs_all[name] else words) for name in needs_all)
-    relations = dict(zip(needs_all, concurrently(spark, *builds)))
+    columns = {name: None if whole else words for name, whole in needs_all.items()}
+    builds = (partial(_relation, store, *wanted) for wanted in columns.items())
+    relations = dict(zip(columns, concurrently(spark, *builds)))
     sqlite.register(spark, sorted(words.intersection(sqlite.FUNCTIONS)))
     if relations:
         definitions = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in relations)

@@ -1,7 +1,6 @@
 """Changes and deletions that are merged together, measured in one pass over the feeds."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 
@@ -44,7 +43,7 @@ class Delivery:
         return cls.measured(changes, deletions, sync.feed_summary(changes, deletions).collect())
 
     @classmethod
-    def measured(cls, changes: DataFrame, deletions: DataFrame, summary: Sequence[Row]) -> "Delivery":
+    def measured(cls, changes: DataFrame, deletions: DataFrame, summary: list[Row]) -> "Delivery":
         """The feeds with their `sync.feed_summary`, which has a row per known module and run."""
         usable = [row for row in summary if row.module and (row.changes or row.deletions)]
 
@@ -73,5 +72,5 @@ class Delivery:
         finds no key to fetch and never opens a payload.
         """
         flags = self.deletions.named_in(records).select(*RECORD_KEY, "is_deleted")
-        to_flag = FeedPart(flags.where("is_deleted != 1"), self.deletions.size, self.deletions.modules)
+        to_flag = replace(self.deletions, rows=flags.where("is_deleted != 1"))
         return frames.stack(to_flag.named_in(records), flags.where("is_deleted = 1"))

@@ -155,10 +155,10 @@ def _extract_users(store: Store, feeds: Feeds, through_run: int | None) -> None:
 
 
 def _save_progress(store: Store, pulls: list[Row]) -> None:
-    finished = sorted((row for row in pulls if row.finished_at is not None), key=itemgetter("run_id"))
-    last = {row.module: row.asDict() for row in finished}
-    earned = frames.constant_rows(store.spark, last.values(), _FINISHED_PULL)
-    progress = _highest_runs(finished_runs(store), {row.module: row.run_id for row in finished})
+    finished = (row for row in pulls if row.finished_at is not None)
+    last = {row.module: row for row in sorted(finished, key=itemgetter("run_id"))}
+    earned = frames.constant_rows(store.spark, map(Row.asDict, last.values()), _FINISHED_PULL)
+    progress = _highest_runs(finished_runs(store), {name: row.run_id for name, row in last.items()})
     state = sync.advance_state(store.sync_state.read(), earned)
     store.sync_state.replace(state, finished_runs=progress)
 
@@ -173,8 +173,8 @@ def _report(
         fetched = sum(row.fetched for row in pulls if row.module == name)
         return ModuleReport(name, modes.get(name, "full"), fetched, *counts.get(name, ()))
 
-    begun = map(itemgetter(*sync.PULL_COLUMNS), (row for row in pulls if row.started_at is not None))
-    pull_reports = [PullReport(*values) for values in sorted(begun)]
+    begun = (row for row in pulls if row.started_at is not None)
+    pull_reports = [PullReport(*row) for row in sorted(map(itemgetter(*sync.PULL_COLUMNS), begun))]
     return ExtractReport(pull_reports, list(map(of_module, modules)), unusable_rows)
 
 
@@ -203,10 +203,8 @@ def extract(
     )
     delivery = Delivery.measured(change_feed, deleted_feed, pulls)
     written = merge_delivery(store, delivery)
-    after = store.records.read().where(is_in("module", modules))
-    _, outcomes = concurrently(
-        store.spark, lambda: _save_progress(store, pulls), sync.merge_summary(written, after).collect
-    )
+    counts = sync.merge_summary(written, store.records.read().where(is_in("module", modules)))
+    _, outcomes = concurrently(store.spark, lambda: _save_progress(store, pulls), counts.collect)
 
     report = _report(modules, pulls, outcomes, delivery.unusable_rows)
     for entry in (*report.pulls, *report.modules):

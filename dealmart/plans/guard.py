@@ -128,7 +128,7 @@ def _has_star(node: _Node, in_subquery: bool = False) -> bool:
 
 
 def _relations(node: _Node, defined: frozenset[str], whole: bool) -> Iterator[tuple[str, bool]]:
-    """Check a tree, and yield each relation with whether columns may be used without being named."""
+    """Check a tree, and yield each relation with whether unnamed columns of it may be used."""
     _check_node(node)
     if node.kind == "UnresolvedRelation" and node.name[0] not in defined:
         yield node.name[0], whole

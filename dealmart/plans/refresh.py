@@ -68,7 +68,8 @@ def daily_refresh(store: Store, feeds: Feeds, as_of: date | str | None = None) -
     with ExitStack() as held:
         with stage("views"):
             views.refresh_materialized(store)
-            deals = held.enter_context(frames.cached(views.record_view(store, "v_deals", *_COLUMNS)))
+            deals = views.record_view(store, "v_deals", *_COLUMNS)
+            held.enter_context(frames.cached(deals))
             sizes = views.build_views(store, deals).select("view_name", "row_count")
             reports["views"] = dict(sizes.collect())
         with stage("snapshot"):

@@ -99,10 +99,11 @@ def aggregate_sizes(deals: DataFrame, **conditions: str) -> DataFrame:
 
     A deal is booked or open, never both, so one grouping gives the rows of all three views.
     """
+    counts = (F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items())
     groups = deals.groupBy(
         F.expr(f"IF({bookings.IS_BOOKED}, (fiscal_year, closing_month, pipeline), NULL) AS booked"),
         F.expr("IF(is_open = 1, (pipeline, stage, stage_order), NULL) AS open"),
-    ).agg(F.count("*"), *(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()))
+    ).agg(F.count("*"), *counts)
     return groups.selectExpr(
         "count(booked) AS v_bookings_monthly",
         "bigint(size(collect_set(booked.fiscal_year))) AS v_bookings_fiscal",

@@ -139,7 +139,7 @@ def audit_stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields of the stored records an extract would fill, edit or clear."""
-    changes = Delivery.of_changes(Feeds(spark, data_dir).changes)
+    changes = Delivery.of(changes=Feeds(spark, data_dir).changes).changes
     return versions.field_changes(changes.named_in(Store(spark, data_dir).records), changes.rows)
 
 

@@ -6,8 +6,8 @@ broadcast, so the stored rows go from file to file without a shuffle, whatever t
 upsert. A read is a plain scan.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ def configured_buckets(spark: SparkSession) -> int:
     return buckets
 
 
+def _partitions_of(bucket_names: Iterable[str]) -> set[str]:
+    """A bucket is named `<partition>/<number>`."""
+    return {name.rpartition("/")[0] for name in bucket_names}
+
+
 def _passes(sizes: dict[str, joins.Size]) -> Iterator[tuple[list[str], joins.Size]]:
     """Group buckets so that the keys of a group fit a broadcast, unless one alone does not."""
     buckets, total = [], joins.Size()
@@ -46,7 +51,7 @@ def _passes(sizes: dict[str, joins.Size]) -> Iterator[tuple[list[str], joins.Siz
 
 
 class KeyedTable(Table):
-    """The `key` columns are never null. They include the partition column, which `initial` needs."""
+    """The `key` is never null and includes the partition column. `initial` data needs one."""
 
     def __init__(
         self,
@@ -92,21 +97,15 @@ class KeyedTable(Table):
         buckets = self.commit.buckets or configured_buckets(self.spark)
         write, changed = self._write(self._gathered(rows, buckets), *self._layout)
         written = self._read([write], rows.schema)
-        folders = defaultdict(list, {bucket: [*own] for bucket, own in changed.items()})
+        folders = self.commit.folders | changed
         if changed and (self.commit.uses_initial or self.commit.folders):
-            for touched, size in _passes(self._key_sizes(written, buckets)):
-                keys = self._read([changed[bucket][0] for bucket in touched], self.schema)
-                kept = self._kept(touched, size.hinted(keys.selectExpr(*self.key)), buckets)
-                for bucket, own in self._write(kept, *self._layout)[1].items():
-                    folders[bucket] += own
-            for bucket, own in self._adopt_untouched(changed, buckets).items():
-                folders[bucket] += own
-        self._publish(
-            notes,
-            folders=self.commit.folders | dict(folders),
-            buckets=buckets,
-            change={"upserted": [write]},
-        )
+            for touched, size in _passes(self._buckets_to_copy(written, buckets)):
+                own_changes = [folder for name in touched for folder in changed.get(name, ())]
+                keys = size.hinted(self._read(own_changes, self.schema).select(self.key))
+                kept = self._held(touched, buckets).join(keys, self.key, "left_anti")
+                _, copied = self._write(kept, *self._layout)
+                folders |= {name: [*changed.get(name, ()), *own] for name, own in copied.items()}
+        self._publish(notes, folders=folders, buckets=buckets, change={"upserted": [write]})
         return written
 
     def _rewrite(self, rows: DataFrame, notes: dict, change: dict) -> None:
@@ -116,10 +115,10 @@ class KeyedTable(Table):
         self._publish(notes, uses_initial=False, folders=folders, buckets=buckets, change=change)
 
     def _written_partitions(self) -> set[str]:
-        return {bucket.rpartition("/")[0] for bucket in self.commit.folders}
+        return _partitions_of(self.commit.folders)
 
     def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
-        return rows.selectExpr("*", f"pmod(xxhash64({', '.join(self.key)}), {buckets}) AS {_BUCKET}")
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(buckets)))
 
     def _bucket_name(self) -> Column:
         return F.concat_ws("/", *self._layout)
@@ -128,27 +127,24 @@ class KeyedTable(Table):
         """Rows brought together by bucket, for few files. Spark splits a bucket that is large."""
         return self._with_bucket(rows, buckets).hint("rebalance", *map(F.col, self._layout))
 
-    def _key_sizes(self, rows: DataFrame, buckets: int) -> dict[str, joins.Size]:
-        sizes = self._with_bucket(rows, buckets).groupBy(self._bucket_name())
-        measured = sizes.agg(*joins.size_measures(*self.key)).collect()
-        return {bucket: joins.Size(*size) for bucket, *size in measured}
-
-    def _still_initial(self, touched: Sequence[str], buckets: int) -> DataFrame:
-        """The initial rows of some buckets. This one time, they have to be shuffled into them."""
-        partitions = {bucket.rpartition("/")[0] for bucket in touched}
-        rows = self._initial_rows().where(F.col(self.partition_by).isin(partitions))
-        return self._gathered(rows, buckets).where(self._bucket_name().isin(touched))
-
-    def _kept(self, touched: Sequence[str], changed_keys: DataFrame, buckets: int) -> DataFrame:
-        held = self._with_bucket(self._rows_of(touched), buckets)
-        if self.commit.uses_initial and not self.commit.folders.keys() >= set(touched):
-            held = held.unionByName(self._still_initial(touched, buckets))
-        return held.join(changed_keys, self.key, "left_anti")
-
-    def _adopt_untouched(self, changed: dict[str, list[str]], buckets: int) -> dict[str, list[str]]:
-        """A partition leaves the initial data as a whole, so its other buckets are copied too."""
-        new = {bucket.rpartition("/")[0] for bucket in changed} - self._written_partitions()
-        rest = {f"{name}/{number}" for name in new for number in range(buckets)} - changed.keys()
-        if not (rest and self.commit.uses_initial):
-            return {}
-        return self._write(self._still_initial(sorted(rest), buckets), *self._layout)[1]
+    def _still_initial(self, names: Iterable[str]) -> set[str]:
+        """Those partitions of some buckets that are still read from the initial data."""
+        partitions = _partitions_of(names) - self._written_partitions()
+        return partitions if self.commit.uses_initial else set()
+
+    def _buckets_to_copy(self, changed: DataFrame, buckets: int) -> dict[str, joins.Size]:
+        """The size of each bucket's changed keys. A partition leaves the initial data whole."""
+        groups = self._with_bucket(changed, buckets).groupBy(self._bucket_name())
+        measured = groups.agg(*joins.size_measures(*self.key)).collect()
+        sizes = {name: joins.Size(*size) for name, *size in measured}
+        leaving = product(self._still_initial(sizes), range(buckets))
+        return {f"{partition}/{number}": joins.Size() for partition, number in leaving} | sizes
+
+    def _held(self, names: Sequence[str], buckets: int) -> DataFrame:
+        """The rows of some buckets. Initial rows have to be shuffled into them, this one time."""
+        held = self._with_bucket(self._rows_of(names), buckets)
+        if partitions := self._still_initial(names):
+            initial = self._initial_rows().where(F.col(self.partition_by).isin(partitions))
+            gathered = self._gathered(initial, buckets)
+            return held.union(gathered.where(self._bucket_name().isin(names)))
+        return held

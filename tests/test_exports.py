@@ -81,8 +81,9 @@ def test_a_new_export_replaces_the_earlier_one_only_once_it_is_complete(spark, t
         store = Store(spark, data_folder(tmp_path / name, crm_records=[deal(name, "Trial")]))
         export.export_csv(store, target, ["v_deals"])
         assert [row["id"] for row in csv_rows(f"{target.folder}/v_deals")] == [name]
+    stops_midway = spark.range(9).selectExpr("string(assert_true(id < 8, 'stop'))")
     with pytest.raises(PySparkException, match="stop"):
-        target.write_csv("v_deals", spark.range(9).selectExpr("string(assert_true(id < 8, 'stop'))"))
+        target.write_csv("v_deals", stops_midway)
     assert [row["id"] for row in csv_rows(f"{target.folder}/v_deals")] == ["second"]
     assert [row["id"] for row in csv_rows(f"{target.folder}/_superseded")] == ["first"]
     assert {path.name for path in Path(target.folder).iterdir()} == {"v_deals", "_superseded"}

@@ -145,7 +145,7 @@ def test_the_forecast_recovers_growth_and_season(spark, first_year):
 def test_the_forecast_ignores_later_deals_and_can_trim_a_giant_one(spark):
     history = [*steady_business(2015).items(), (date(2021, 9, 1), 1e6), (date(1999, 7, 1), 5.0)]
     history += [(None, 1e9), (date(2022, 1, 1), None)]
-    plain, with_later = (forecast_of(spark, history + later, trim=1) for later in ([], [(CUT, 1e9)]))
+    plain, with_later = (forecast_of(spark, history + more, trim=1) for more in ([], [(CUT, 1e9)]))
     assert [row.forecast_inr for row in plain] == [row.forecast_inr for row in with_later]
     assert [row.forecast_inr for row in plain] == pytest.approx([5000] + [1000] * 11, rel=0.02)
 

@@ -81,12 +81,10 @@ def test_counting_the_views_multiplies_no_deal(spark, sample_dir, executed_plan)
     assert not re.search("distinct|gid#", plan)
 
 
-def test_a_refresh_parses_the_deals_once(spark, awkward_dir, monkeypatch, capsys):
+def test_a_refresh_parses_the_deals_once(spark, awkward_dir, capsys):
     store = Store.trial(spark, awkward_dir)
     write = store.snapshots.replace_partitions
-    monkeypatch.setattr(
-        store.snapshots, "replace_partitions", lambda rows, days: rows.explain() or write(rows, days)
-    )
+    store.snapshots.replace_partitions = lambda rows, days: rows.explain() or write(rows, days)
     refresh.daily_refresh(store, Feeds(spark, awkward_dir))
     assert "from_json" not in capsys.readouterr().out.partition("InMemoryRelation")[0]
 

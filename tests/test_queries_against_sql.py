@@ -68,6 +68,7 @@ def test_the_other_queries_cope_with_empty_tables(spark, empty_dir, name):
         "adhoc_select": 8,
         "bookings_forecast": 12,
         "export_csv_all_views": 13,
+        "refresh_and_republish": 50,
         "rep_activity_indicators": 4,
     }
     assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_sizes.get(name, 0)

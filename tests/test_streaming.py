@@ -100,7 +100,7 @@ def test_a_deal_leaves_its_year_when_redated_reopened_or_deleted(spark, tmp_path
 
 def test_an_absurd_amount_leaves_no_trace_once_it_is_deleted(spark, tmp_path):
     amounts = {"1": 0.07, "2": 1e300, "3": "1e999"}
-    stored = [deal(deal_id, "Closed Won", amount, "2024-05-01") for deal_id, amount in amounts.items()]
+    stored = [deal(key, "Closed Won", amount, "2024-05-01") for key, amount in amounts.items()]
     deletions = [deletion("Deals", deal_id, 1) for deal_id in "23"]
     folder = data_folder(tmp_path, crm_records=stored, deleted_feed=deletions)
     assert work_off(spark, "stream_bookings_fiscal", folder) == [("FY2024-25", 1, 0.07, 0.07)]
