@@ -80,26 +80,26 @@ class LanguageModel:
     weights: np.ndarray
     trust: np.ndarray
 
-    def decode(self, margins: np.ndarray) -> np.ndarray:
-        """From the classifiers' margins to a chance per language, by loss-weighted distance."""
-        distances = (self.trust * np.logaddexp(0, -self.code * margins)).sum(axis=1)
-        nearness = np.exp(distances.min() - distances)
-        return nearness / nearness.sum()
-
-    def identify(self, text: Column, min_lead: float = 0.2) -> Column:
-        """A struct of lang_pred, score (its chance, 0 to 1) and ambiguous.
-
-        A text is ambiguous if its score leads the next by less than `min_lead`; ties go to the
-        language that sorts first. A text that is null or has no letter is `und` with score 0 and
-        ambiguous, as is every text if the model has learned no language.
+    def distances(self, margins: np.ndarray) -> np.ndarray:
+        """From the classifiers' margins to each codeword's weighted mean logistic loss."""
+        return (self.trust * np.logaddexp(0, -self.code * margins)).sum(axis=1)
+
+    def identify(self, text: Column, min_score: float = 0.2) -> Column:
+        """A struct of lang_pred, score and ambiguous, which means a score below `min_score`.
+
+        The score is the lead over the second nearest codeword, from 0 for a tie towards 1. It is
+        low for a text that is very short or evenly split between languages. A tie goes to the
+        language that sorts first. A text that is null or has no letter is `und` with score 0, as is
+        every text if the model has learned no language.
         """
 
         def predict(one: str | None) -> tuple[str, float, bool]:
             if one is None or not self.languages:
                 return UNDETERMINED, 0.0, True
-            chances = self.decode(_margins(self.weights, _ngrams(one)))
-            *_, second, best = sorted([0.0, *chances])
-            return self.languages[chances.argmax()], best, best - second < min_lead
+            distances = self.distances(_margins(self.weights, _ngrams(one)))
+            nearest, second, *_ = sorted([*distances, np.inf])
+            score = np.tanh((second - nearest) / 2)
+            return self.languages[distances.argmin()], score, score < min_score
 
         @F.pandas_udf(_PREDICTION)
         def predictions(texts: pd.Series) -> pd.DataFrame:
@@ -171,8 +171,7 @@ def fit_language_model(
     hits = np.ones_like(code)
     for label, features in zip(labels, examples, strict=True):
         hits[label] += code[label] * _margins(weights, features) > 0
-    trust = hits * code.shape[1] / hits.sum(axis=1, keepdims=True)
-    return LanguageModel(languages, code, weights, trust)
+    return LanguageModel(languages, code, weights, hits / hits.sum(axis=1, keepdims=True))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -5,7 +5,7 @@ an interval of the sort order. So are the paths below a rule's path. Such interv
 over rules and URLs in sorted order needs only a stack of the rules that are open. A first sweep
 finds the rule hosts around each URL, and a second the longest fitting path on each of them.
 
-Only built-in Spark functions are used. Neither side is broadcast, so the rules may be as many as
+Only built-in Spark functions are used. Neither side has to be small, so the rules may be as many as
 the URLs, and a host with a third of the URLs is spread over tasks like any other.
 """
 

@@ -46,11 +46,11 @@ def test_decoding_corrects_a_wrong_bit_and_discounts_untrusted_ones():
     code = codewords(4)
     model = LanguageModel(tuple("abcd"), code, np.empty(0), np.ones_like(code))
     for bit in np.eye(code.shape[1]):
-        assert model.decode(3 * code[2] * (1 - 2 * bit)).argmax() == 2
+        assert model.distances(3 * code[2] * (1 - 2 * bit)).argmin() == 2
     halfway = 3 * (code[0] + code[1]) / 2 + 0.1 * code[0]
-    assert model.decode(halfway).argmax() == 0
+    assert model.distances(halfway).argmin() == 0
     model.trust[1, code[0] != code[1]] = 0.5
-    assert model.decode(halfway).argmax() == 1
+    assert model.distances(halfway).argmin() == 1
 
 
 def test_unseen_texts_of_every_language_are_identified(spark, model):
@@ -66,6 +66,14 @@ def test_a_very_long_text_is_judged_by_all_of_it(spark, model):
     assert identified(spark, model, [text])[0].lang_pred == "l4"
 
 
+def test_a_text_that_is_half_in_each_of_two_languages_is_ambiguous(spark, model):
+    source = random.Random(5)
+    shares = range(0, 1001, 50)
+    mixes = [f"{speech(source, 'l1', n)} {speech(source, 'l3', 1000 - n)}" for n in shares]
+    flagged = [n for n, row in enumerate(identified(spark, model, mixes)) if row.ambiguous]
+    assert flagged and all(6 <= n <= 14 for n in flagged)
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     found = identified(spark, model, [*WORDLESS, "12 + 3 😀 ²"])
     assert set(map(tuple, found)) == {("und", 0.0, True)}
@@ -74,7 +82,7 @@ def test_texts_without_letters_are_undetermined(spark, model):
 def test_a_text_that_the_classifiers_know_nothing_of_is_ambiguous(spark):
     code = codewords(4)
     blank = LanguageModel(tuple("abcd"), code, np.zeros((1 << 16, 7)), np.ones_like(code))
-    assert tuple(identified(spark, blank, ["word"])[0]) == ("a", 0.25, True)
+    assert tuple(identified(spark, blank, ["word"])[0]) == ("a", 0.0, True)
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], "und"), ([(1, "word", "en")], "en")])
