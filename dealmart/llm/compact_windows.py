@@ -92,7 +92,8 @@ def compact_windows(texts: pa.Array | pa.ChunkedArray, matching: Matching) -> Wi
         runs = run_offsets(nodes)
         centre, first, last = nodes[runs[:-1]], starts[runs[:-1]], starts[runs[1:] - 1]
         row = np.searchsorted(offsets, first, side="right") - 1
-        found.append((row, hashes[centre], *(np.stack([centre, first, last]) - offsets[row])))
+        # Minima are small numbers; scrambled again, they spread evenly over the buckets of a tally.
+        found.append((row, mix(hashes[centre]), *(np.stack([centre, first, last]) - offsets[row])))
     return Windows(*map(np.concatenate, zip(*found, strict=True)))
 
 
