@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from dealmart.queries import catalog
+from dealmart.sources.schemas import API_PAGES
 from tests.tables import assert_same_rows, change, data_folder, deal, deletion, pull, record
 
 WON, LOST = "Closed Won", "Closed Lost"
@@ -42,6 +43,11 @@ def call(number, deal_id, time, kind="Calls"):
     return {"activity_id": number, "activity_type": kind, "deal_id": deal_id, "logged_at": time}
 
 
+def response(number, token, status, body, time=LATE_MARCH):
+    values = (number, 1, "Deals", token, status, body, time)
+    return dict(zip(API_PAGES.names, values))
+
+
 def position(day, deal_id, stage, amount, probability, closing_day=None):
     return {
         "snapshot_date": f"2025-03-{day:02d}",
@@ -131,6 +137,13 @@ TABLES = {
         change("Notes", "new", 1, Modified_Time="", Change_Log_Time__s="2001-01-01"),
     ],
     "deleted_feed": [deletion("Deals", "1", 3)],
+    "api_pages": [
+        response(1, None, 429, None),
+        response(2, None, 200, "{}", "2025-04-02"),
+        response(3, "t", 500, None),
+        response(4, "t", 200, "{"),
+        response(5, "u", 304, None, "2025-04-02"),
+    ],
     "activity_log": [
         *(call(number, "1", "2025-03-30") for number in (1, 2, 3, 3)),
         call(4, "1", "2025-03-31"),
@@ -214,6 +227,16 @@ EXPECTED = {
     ],
     "audit_snapshot_gaps": [(date(2025, 3, 3), date(2025, 3, 4), 2)],
     "audit_unusable_feed_rows": [("change_feed", "Deals", "no_id", 1, 2, 2)],
+    "audit_pull_health": [
+        ("Deals", date(2025, 3, 31), 2, 2, 1, 1, 1, 1),
+        ("Deals", date(2025, 4, 2), 1, 0, 0, 0, 0, 0),
+    ],
+    "audit_field_changes |> WHERE field IN ('Stage', 'Amount', 'Modified_Time', 'Lost_Reason')": [
+        ("Deals", "Stage", 0, 1, 0),
+        ("Deals", "Amount", 0, 0, 1),
+        ("Deals", "Modified_Time", 1, 1, 0),
+        ("Deals", "Lost_Reason", 0, 0, 1),
+    ],
     "snapshot_movement": [
         ("2025-03-02", "2025-03-01", 0, 1, 2, 1, 1, 0.0, 40.0, 40.0),
         ("2025-03-05", "2025-03-02", 1, 1, 1, 0, 0, 20.0, 10.0, 0.0),
