@@ -20,6 +20,7 @@ from dealmart.llm.arrays import (
     ranges,
     rolling_hashes,
     run_offsets,
+    sorted_distinct,
     text_slices,
 )
 from dealmart.llm.tally import Totals
@@ -97,16 +98,17 @@ def compact_windows(texts: pa.Array | pa.ChunkedArray, matching: Matching) -> Wi
     return Windows(*map(np.concatenate, zip(*found, strict=True)))
 
 
-def count_windows(chunk: pa.Table, _: Totals, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
-    """A chunk's min-hashes, each with its number of windows."""
-    keys, counts = np.unique(compact_windows(chunk["text"], matching).min_hash, return_counts=True)
-    return keys, counts[:, None]
+def count_holders(chunk: pa.Table, _: Totals, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """A chunk's min-hashes, each with the number of its documents that have such a window."""
+    windows = compact_windows(chunk["text"], matching)
+    keys, index = np.unique(windows.min_hash, return_inverse=True)
+    return keys, np.bincount(sorted_distinct(index << 32 | windows.row) >> 32)[:, None]
 
 
 def colliding_windows(chunk: pa.Table, totals: Totals, matching: Matching) -> pa.Table:
-    """The windows whose min-hash occurs more than once in the corpus."""
+    """The windows whose min-hash another document has too."""
     windows = compact_windows(chunk["text"], matching)
-    collides = totals["windows"][np.unique(windows.min_hash, return_inverse=True)[1]] > 1
+    collides = totals["holders"][np.unique(windows.min_hash, return_inverse=True)[1]] > 1
     columns = [chunk["doc_id"].take(windows.row), windows.min_hash.view(np.int64), *windows[2:]]
     return pa.table(columns, names=["doc_id", *Windows._fields[1:]]).filter(collides)
 

@@ -35,7 +35,7 @@ def _per_document(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _candidates(tally: Tally, matching: Matching, keep: Keep) -> DataFrame:
-    counted = tally.count("windows", partial(tasks.count_windows, matching=matching))
+    counted = tally.count("holders", partial(tasks.count_holders, matching=matching))
     colliding = partial(tasks.colliding_windows, matching=matching)
     windows = keep(counted.apply(colliding, tasks.WINDOW_SCHEMA))
     earliest = F.min(F.struct("doc_id", "centre", "first", "last")).alias("source")
