@@ -147,8 +147,8 @@ def join_intervals(
 
         first, last = np.maximum(first, source_first - shift), np.minimum(last, source_last - shift)
         usable = (first <= last) & (source_id != doc_id)
-        alignment = [column[usable] for column in (doc_id, source_id, shift)]
-        one, begin, end = deep_intervals(alignment, first[usable], last[usable], matching.min_hashes)
+        *alignment, first, last = (part[usable] for part in (doc_id, source_id, shift, first, last))
+        one, begin, end = deep_intervals(alignment, first, last, matching.min_hashes)
         yield pa.record_batch([*(column[one] for column in alignment), begin, end], names=names)
 
 
