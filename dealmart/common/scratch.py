@@ -7,11 +7,13 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmart.common import files
+from dealmart.common import files, settings
 from dealmart.errors import DealmartError
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,7 +35,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _through(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder, compression="zstd")
+    # Left alone, Spark keeps the shuffle files until its garbage collector happens to run.
+    with settings.temporarily(rows.sparkSession, _FREE_SHUFFLE_FILES, True):
+        rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,9 +1,8 @@
 """Ad hoc questions: one read-only Spark SQL SELECT over the views and the stored tables."""
 
 import logging
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmart.common import settings
 from dealmart.errors import DealmartError, RefusedStatementError, choose
 from dealmart.functions import sqlite
 from dealmart.operators import typed
@@ -27,9 +27,6 @@ STORED_TABLES: dict[str, Callable[[Store], DataFrame]] = {
     "pipeline_snapshots": lambda store: store.snapshots.read(),
 }
 
-_SUBSTITUTION = "spark.sql.variable.substitute"
-_parsing = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Attempt:
@@ -41,16 +38,9 @@ class Attempt:
     reason: str | None = None
 
 
-@contextmanager
-def _taken_literally(spark: SparkSession) -> Iterator[None]:
+def _taken_literally(spark: SparkSession) -> AbstractContextManager:
     """Keep Spark from putting settings or the environment in the place of `${...}`."""
-    with _parsing:
-        usual = spark.conf.get(_SUBSTITUTION)
-        spark.conf.set(_SUBSTITUTION, False)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SUBSTITUTION, usual)
+    return settings.temporarily(spark, "spark.sql.variable.substitute", False)
 
 
 def _relation(store: Store, name: str, columns: set[str] | None) -> DataFrame:
