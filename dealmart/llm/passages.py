@@ -20,6 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.common import settings
 from dealmart.common.scratch import Keep, materialize, workspace
 from dealmart.errors import InvalidRequestError
 from dealmart.llm import compact_windows as tasks
@@ -27,6 +28,9 @@ from dealmart.llm.columns import one_per_id
 from dealmart.llm.compact_windows import PAGE_TOKENS, Matching
 from dealmart.llm.tally import CHUNK_BYTES, Tally
 
+# A task's memory follows the size of the batches in which it is handed texts and collisions.
+_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 
 def _per_document(rows: DataFrame, name: str) -> DataFrame:
     """Gather each document's rows, whose number is bounded by its length."""
@@ -103,7 +107,7 @@ def cut_repeated_passages(
         raise InvalidRequestError("Between one and all of the hashes can be asked to agree.")
     given = docs.select(F.col("doc_id").cast("long"), "text")
     texts = one_per_id(given)
-    with workspace(docs.sparkSession) as keep:
+    with workspace(docs.sparkSession) as keep, settings.temporarily(docs.sparkSession, *_BATCHES):
         candidates = keep(_candidates(Tally.of(given, chunk_bytes), matching, keep))
         findings = keep(_findings(texts, candidates, matching))
         spans = materialize(_repeated_spans(findings, keep))
