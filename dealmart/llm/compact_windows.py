@@ -202,6 +202,10 @@ def _verify_document(
         content = b"".join(on_page[source_id, number] for number in numbers)
         theirs = np.frombuffer(content, np.uint64)[skipped : skipped + len(ours)]
 
+        if np.array_equal(ours, theirs):
+            proven[first : last + 1] = True
+            spans.append((first, last + matching.min_words, source_id))
+            continue
         equal, similar = _compare(ours, theirs, matching)
         proven[first : last + 1] |= equal
         for begin, end in pairwise(run_offsets(similar)):
