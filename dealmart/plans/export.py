@@ -1,6 +1,7 @@
 """Exports: views as CSV for spreadsheets and BI tools, and a JSON bundle for static dashboards.
 
-The data sets of an export are written side by side, and the deals are parsed once for all.
+The data sets of an export are written side by side. Whole views go straight from the store to
+their files; only the few deal columns that the aggregates share are held in memory.
 """
 
 from collections.abc import Callable, Collection, Iterable, Mapping
@@ -20,6 +21,7 @@ from dealmart.sources.exports import DATASET_OF_ROW, ExportFolder
 from dealmart.sources.store import Store
 
 Aggregate = Callable[[DataFrame], DataFrame]
+Reading = Callable[[Store], DataFrame]
 
 _BUNDLE_VIEWS = ("v_deals", "v_deal_history", "v_users")
 _BUNDLE_AGGREGATES: dict[str, Aggregate] = {
@@ -31,6 +33,7 @@ _BUNDLE_AGGREGATES: dict[str, Aggregate] = {
     "seasonality": bookings.by_calendar_month,
     "reps": reps.bookings_by_year,
 }
+_AGGREGATED_COLUMNS = tuple(dict.fromkeys([*views.DEAL_COLUMNS, *reps.DEAL_COLUMNS]))
 # The columns that hold a data set's money, of which the first that it has counts.
 _MONEY_COLUMNS = ("amount_inr", "revenue_inr", "value_inr", "won_inr")
 
@@ -38,23 +41,23 @@ _MONEY_COLUMNS = ("amount_inr", "revenue_inr", "value_inr", "won_inr")
 def _export(
     store: Store,
     write: Callable[[str, DataFrame], str],
-    tables: Mapping[str, DataFrame],
+    tables: Mapping[str, Reading],
     deal_aggregates: Mapping[str, Aggregate],
 ) -> dict[str, str]:
-    """Write the tables and then the aggregates, which reuse the deals that were just parsed."""
+    """Write the tables and the aggregates. Each is planned while others are being written."""
+    deals = views.record_view(store, "v_deals", *_AGGREGATED_COLUMNS)
 
-    def write_all(datasets: Mapping[str, DataFrame]) -> dict[str, str]:
-        writes = (partial(write, name, rows) for name, rows in datasets.items())
-        return dict(zip(datasets, concurrently(store.spark, *writes)))
+    def write_one(name: str) -> str:
+        return write(name, tables[name](store) if name in tables else deal_aggregates[name](deals))
 
-    if not deal_aggregates:
-        return write_all(tables)
-    deals = tables.get("v_deals")
-    if deals is None:
-        deals = views.record_view(store, "v_deals", *views.DEAL_COLUMNS)
+    names = [*tables, *deal_aggregates]
     with frames.cached(deals):
-        paths = write_all(tables)
-        return paths | write_all({name: of(deals) for name, of in deal_aggregates.items()})
+        paths = concurrently(store.spark, *(partial(write_one, name) for name in names))
+    return dict(zip(names, paths))
+
+
+def _whole_views(names: Iterable[str]) -> dict[str, Reading]:
+    return {name: partial(views.view, name=name) for name in names}
 
 
 def export_csv(
@@ -64,7 +67,7 @@ def export_csv(
     names = choose("view", names, views.view_names())
     store.require_records()
     aggregates = {name: of for name, of in views.DEAL_AGGREGATES.items() if name in names}
-    tables = {name: views.view(store, name) for name in names if name not in aggregates}
+    tables = _whole_views(name for name in names if name not in aggregates)
     return _export(store, target.write_csv, tables, aggregates)
 
 
@@ -77,11 +80,14 @@ def _bundle_meta(store: Store, deals: DataFrame) -> DataFrame:
     )
 
 
+def _pipeline_history(store: Store) -> DataFrame:
+    days = snapshots.daily_totals(store.snapshots.read())
+    return days.select("snapshot_date", "open_deals", "value_inr")
+
+
 def export_json_bundle(store: Store, target: ExportFolder) -> dict[str, str]:
     """Write seven aggregates, four whole views and a meta record; return where each one lies."""
-    tables = {name: views.view(store, name) for name in _BUNDLE_VIEWS}
-    days = snapshots.daily_totals(store.snapshots.read())
-    tables["pipeline_history"] = days.select("snapshot_date", "open_deals", "value_inr")
+    tables = {**_whole_views(_BUNDLE_VIEWS), "pipeline_history": _pipeline_history}
     aggregates = {**_BUNDLE_AGGREGATES, "meta": partial(_bundle_meta, store)}
     return _export(store, target.write_json, tables, aggregates)
 

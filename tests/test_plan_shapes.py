@@ -5,11 +5,13 @@ import re
 import pytest
 
 from dealmart import Feeds, Store
+from dealmart.common import frames
 from dealmart.operators import typed
-from dealmart.plans import adhoc, refresh
+from dealmart.plans import adhoc, export, refresh
 from dealmart.plans.delivery import Delivery
 from dealmart.plans.extract import extract, merge_delivery
 from dealmart.queries import catalog
+from dealmart.sources.exports import ExportFolder
 
 QUERIES = catalog.all_queries()
 
@@ -89,6 +91,16 @@ def test_a_refresh_parses_the_deals_once(spark, awkward_dir, capsys):
     assert "from_json" not in capsys.readouterr().out.partition("InMemoryRelation")[0]
 
 
+@pytest.mark.parametrize("run", [export.export_csv, export.export_json_bundle])
+def test_an_export_holds_only_what_its_aggregates_read(
+    spark, awkward_dir, tmp_path, monkeypatch, run
+):
+    held, cached = [], frames.cached
+    monkeypatch.setattr(frames, "cached", lambda rows: held.extend(rows.columns) or cached(rows))
+    run(Store(spark, awkward_dir), ExportFolder(spark, tmp_path))
+    assert "amount_inr" in held and not {"deal_name", "account_name", "currency"} & set(held)
+
+
 def test_a_repeated_poll_reads_no_stored_payload(spark, awkward_dir, executed_plan):
     store, feeds = Store.trial(spark, awkward_dir), Feeds(spark, awkward_dir)
     poll = Delivery.of(deletions=feeds.deletions)
