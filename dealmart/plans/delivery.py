@@ -59,11 +59,15 @@ class Delivery:
             unusable_rows=sum(row.changes + row.deletions for row in summary if not row.module),
         )
 
+    @property
+    def size(self) -> joins.Size:
+        """What the keys of both feeds measure, and so at most those of the altered records."""
+        return self.changes.size + self.deletions.size
+
     def events(self) -> FeedPart:
         """Both feeds as `merge.events`."""
         rows = merge.events(self.changes.rows, self.deletions.rows)
-        size = self.changes.size + self.deletions.size
-        return FeedPart(rows, size, self.changes.modules | self.deletions.modules)
+        return FeedPart(rows, self.size, self.changes.modules | self.deletions.modules)
 
     def listed_in(self, records: KeyedTable) -> DataFrame:
         """The stored records that the deletions name; those flagged already lack their content.

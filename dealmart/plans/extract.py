@@ -88,7 +88,7 @@ def finished_runs(store: Store) -> dict[str, int]:
 
 def _write_records(store: Store, altered: DataFrame, merged: Delivery) -> DataFrame:
     last_runs = _highest_runs(last_merged_runs(store), merged.last_runs)
-    return store.records.upsert(altered, last_runs=last_runs)
+    return store.records.upsert(altered, merged.size, last_runs=last_runs)
 
 
 def merge_delivery(

@@ -6,7 +6,7 @@ broadcast, so the stored rows go from file to file without a shuffle, whatever t
 upsert. A read is a plain scan.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,14 +92,22 @@ class KeyedTable(Table):
         """Rewrite the table in few files and the `configured_buckets`, changing no row."""
         self._rewrite(self.read(), {}, change={"upserted": []})
 
-    def upsert(self, rows: DataFrame, **notes) -> DataFrame:
-        """Insert rows, or let them replace those of their keys; return them as written."""
+    def upsert(self, rows: DataFrame, at_most: joins.Size | None = None, **notes) -> DataFrame:
+        """Insert rows, or let them replace those of their keys; return them as written.
+
+        A caller that knows what the keys measure `at_most` may spare the table measuring them.
+        """
         buckets = self.commit.buckets or configured_buckets(self.spark)
         write, changed = self._write(self._gathered(rows, buckets), *self._layout)
         written = self._read([write], rows.schema)
         folders = self.commit.folders | changed
         if changed and (self.commit.uses_initial or self.commit.folders):
-            for touched, size in _passes(self._buckets_to_copy(written, buckets)):
+            stale = self._buckets_to_copy(changed, buckets)
+            if at_most and at_most.fits_broadcast:
+                passes = [(stale, at_most)]
+            else:
+                passes = _passes(self._key_sizes(written, stale, buckets))
+            for touched, size in passes:
                 own_changes = [folder for name in touched for folder in changed.get(name, ())]
                 keys = size.hinted(self._read(own_changes, self.schema).select(self.key))
                 kept = self._held(touched, buckets).join(keys, self.key, "left_anti")
@@ -132,13 +140,19 @@ class KeyedTable(Table):
         partitions = _partitions_of(names) - self._written_partitions()
         return partitions if self.commit.uses_initial else set()
 
-    def _buckets_to_copy(self, changed: DataFrame, buckets: int) -> dict[str, joins.Size]:
-        """The size of each bucket's changed keys. A partition leaves the initial data whole."""
+    def _buckets_to_copy(self, changed: Collection[str], buckets: int) -> list[str]:
+        """The changed buckets, and all others of a partition that now leaves the initial data."""
+        leaving = product(self._still_initial(changed), range(buckets))
+        return sorted({*changed, *(f"{partition}/{number}" for partition, number in leaving)})
+
+    def _key_sizes(
+        self, changed: DataFrame, names: Iterable[str], buckets: int
+    ) -> dict[str, joins.Size]:
+        """The size of the changed keys in each of the named buckets."""
         groups = self._with_bucket(changed, buckets).groupBy(self._bucket_name())
         measured = groups.agg(*joins.size_measures(*self.key)).collect()
         sizes = {name: joins.Size(*size) for name, *size in measured}
-        leaving = product(self._still_initial(sizes), range(buckets))
-        return {f"{partition}/{number}": joins.Size() for partition, number in leaving} | sizes
+        return {name: sizes.get(name, joins.Size()) for name in names}
 
     def _held(self, names: Sequence[str], buckets: int) -> DataFrame:
         """The rows of some buckets. Initial rows have to be shuffled into them, this one time."""

@@ -47,10 +47,11 @@ class IngestStream(StreamJob):
             delivery = Delivery.of(batch.where("NOT is_deletion"), batch.where("is_deletion"))
             events = delivery.events()
             earlier = events.named_in(self.ledger)
+            latest = merge.last_events(earlier.unionByName(events.rows))
             concurrently(
                 self.store.spark,
                 lambda: extract.merge_delivery(self.store, delivery, earlier),
-                lambda: self.ledger.upsert(merge.last_events(earlier.unionByName(events.rows))),
+                lambda: self.ledger.upsert(latest, events.size),
             )
 
     def result(self) -> DataFrame:

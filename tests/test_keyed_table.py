@@ -6,6 +6,7 @@ import shutil
 
 import pytest
 
+from dealmart.common import joins
 from dealmart.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from dealmart.sources.schemas import schema
 from dealmart.sources.table import PlainTable
@@ -84,6 +85,14 @@ def test_a_large_upsert_takes_more_passes_and_shuffles_no_stored_row(
     assert rows_of(table.read().groupBy("value").count()) == [(1, 100), (2, 130)]
 
 
+def test_keys_of_a_known_small_size_are_not_measured_again(spark, open_table, monkeypatch):
+    table, changes = open_table(), numbered(spark, 100, 230, value=2)
+    table.upsert(numbered(spark, 0, 200, value=1))
+    monkeypatch.setattr(table, "_key_sizes", lambda *_: pytest.fail("The keys were measured."))
+    table.upsert(changes, joins.measure(changes))
+    assert rows_of(table.read().groupBy("value").count()) == [(1, 100), (2, 130)]
+
+
 def test_initial_rows_move_into_buckets_partition_by_partition(spark, tmp_path, any_delta_size):
     numbered(spark, 0, 60, value=1).write.parquet(f"{tmp_path}/initial")
     initial = PlainTable(spark, f"{tmp_path}/initial", COLUMNS)
