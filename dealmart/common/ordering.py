@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from dealmart.common import joins
+
+LARGE_GROUP_ROWS = 1 << 20
 _SLICE = "_slice"
 
 
@@ -23,14 +26,9 @@ def _across_slices(group: str, order: Sequence[str], at_edge: Column) -> WindowS
     return Window.partitionBy(group, F.when(~at_edge, F.col(_SLICE))).orderBy(*order)
 
 
-def with_previous(
-    rows: DataFrame, group: str, order: Sequence[str], columns: Sequence[str]
+def _previous_by_slices(
+    rows: DataFrame, group: str, order: Sequence[str], current: Column
 ) -> DataFrame:
-    """Add `previous`: a struct of `columns` from the row before; null in a group's first row.
-
-    Rows of a group that are equal in `order` must be copies; they follow one another.
-    """
-    current = F.struct(*columns)
     inside = Window.partitionBy(group, _SLICE).orderBy(*order)
     linked = _sliced(rows, group, order).withColumns(
         {"_before": F.lag(current).over(inside), "_last": F.lead(_SLICE).over(inside).isNull()}
@@ -40,6 +38,31 @@ def with_previous(
     return linked.select(*rows.columns, previous.alias("previous"))
 
 
+def with_previous(
+    rows: DataFrame,
+    group: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    large_group_rows: int = LARGE_GROUP_ROWS,
+) -> DataFrame:
+    """Add `previous`: a struct of `columns` from the row before; null in a group's first row.
+
+    Rows of a group that are equal in `order` must be copies; they follow one another.
+
+    Slicing takes three shuffles, so it is kept for the groups that turn up when one row in
+    `large_group_rows` is drawn. All others take one. The draw shapes the work and never the
+    result. `rows` are read several times, and should be stored.
+    """
+    current = F.struct(*columns)
+    drawn = rows.where(F.pmod(F.xxhash64(group, *order), F.lit(large_group_rows)) == 0)
+    large_groups = joins.broadcast_if_small(drawn.select(F.col(group).alias("_large")))
+    is_large = F.col(group).eqNullSafe(F.col("_large"))
+    small, large = (rows.join(large_groups, is_large, how) for how in ("left_anti", "left_semi"))
+    whole = Window.partitionBy(group).orderBy(*order)
+    linked = small.withColumn("previous", F.lag(current).over(whole))
+    return linked.union(_previous_by_slices(large, group, order, current))
+
+
 def with_running_total(rows: DataFrame, group: str, order: Sequence[str], count: str) -> DataFrame:
     """Add `running_total`, the sum of `count` up to and including the row, and `group_total`.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.common import frames, joins, ordering
+from dealmart.common.scratch import Keep, workspace
 from dealmart.operators import merge, payloads, timeline
 from dealmart.session import concurrently
 from dealmart.sources.keyed_table import KeyedTable
@@ -51,13 +52,13 @@ class StageChangeStream(StreamJob):
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Link a batch's versions in. The log and the last stages then follow from the links."""
-        with frames.cached(batch):
+        with frames.cached(batch), workspace(self.records.sparkSession) as keep:
             runs = {row.run_id for row in batch.select("run_id").distinct().collect()}
             if not runs:
                 return
             is_recent = F.col("run_id") >= min(runs)
             stale = runs | {run for run in map(int, self.pulled.commit.folders) if run > min(runs)}
-            linked = self._linked(self.pulled.read().where(is_recent), batch)
+            linked = self._linked(self.pulled.read().where(is_recent), batch, keep)
             self.pulled.replace_partitions(linked, stale)
 
             recent = self.pulled.read().where(is_recent)
@@ -73,7 +74,7 @@ class StageChangeStream(StreamJob):
         """The log of stage changes."""
         return self.changes.read()
 
-    def _linked(self, recent: DataFrame, batch: DataFrame) -> DataFrame:
+    def _linked(self, recent: DataFrame, batch: DataFrame, keep: Keep) -> DataFrame:
         """A deal begins from what its first recent version follows, or else from its last stage."""
         last = self.last.matching(batch, joins.measure(batch.select("deal_id")))
         openings = frames.stack(
@@ -86,5 +87,5 @@ class StageChangeStream(StreamJob):
             recent.drop("previous").unionByName(batch).distinct(),
             before.select("deal_id", "previous.stage"),
         )
-        linked = ordering.with_previous(versions, "deal_id", merge.ARRIVAL, ["stage"])
+        linked = ordering.with_previous(keep(versions), "deal_id", merge.ARRIVAL, ["stage"])
         return linked.where("run_id IS NOT NULL")

@@ -26,9 +26,10 @@ def in_groups(rows):
     return [list(group) for _, group in groupby(ordered, key=lambda row: row[0])]
 
 
-def test_previous_row_across_slices(spark, rows):
+@pytest.mark.parametrize("large_group_rows", [1, 40, ordering.LARGE_GROUP_ROWS])
+def test_previous_row_whichever_groups_are_sliced(spark, rows, large_group_rows):
     table = frame(spark, rows, "key string, place int, value int")
-    linked = ordering.with_previous(table, "key", ["place"], ["place"])
+    linked = ordering.with_previous(table, "key", ["place"], ["place"], large_group_rows)
     expected = [
         (row[1], before and before[1])
         for group in in_groups(rows)
@@ -39,11 +40,20 @@ def test_previous_row_across_slices(spark, rows):
 
 def test_copies_follow_one_another_even_if_they_fill_a_slice(spark):
     table = frame(spark, [("a", place) for place in range(4)] * 50, "key string, place int")
-    linked = ordering.with_previous(table, "key", ["place"], ["place"])
+    linked = ordering.with_previous(table, "key", ["place"], ["place"], large_group_rows=1)
     moves = linked.where("previous.place IS DISTINCT FROM place").select("place", "previous.place")
     assert_same_rows(moves.collect(), [(0, None), (1, 0), (2, 1), (3, 2)])
 
 
+def test_small_groups_are_shuffled_once(spark, rows, capsys):
+    table = frame(spark, rows, "key string, place int, value int")
+    linked = ordering.with_previous(table, "key", ["place"], ["place"])
+    linked.collect()
+    linked.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final_plan.count("partitioning(") == 1
+
+
 def test_running_total_across_slices(spark, rows):
     table = frame(spark, rows, "key string, place int, value int")
     summed = ordering.with_running_total(table, "key", ["place"], "value")
