@@ -5,7 +5,8 @@ WITH rules (rule_host, rule_path, verdict) AS (
            ('com', '/fr/', 'allow'),
            ('com', '/de/', 'block')
 ), urls AS (
-    SELECT page_id,
+    SELECT row_number() OVER () AS number,
+           page_id,
            translate(
                regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
@@ -16,4 +17,4 @@ WITH rules (rule_host, rule_path, verdict) AS (
 SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
 FROM urls
 LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY number ORDER BY length(rule) DESC) = 1

@@ -108,13 +108,14 @@ def judge_urls(
 
     A URL that is null or has no `://` has an empty host and path. Of equally long rules the one
     with the longer host wins, and of equal ones `block`. A null path in a rule is empty; a rule
-    without a host or a known verdict is ignored. Rows equal in id, host and path come out once, and
-    an id may be null. Other columns are ignored, and an empty table gives no rows.
+    without a host or a known verdict is ignored. Every row is judged, also if it repeats or its id
+    is null. Other columns are ignored, and an empty table gives no rows.
     """
     choose("verdict", [default], (ALLOW, BLOCK))
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    point = F.struct("page_id", _lower_ascii(host).alias("host"), path.alias("path"))
+    number = F.monotonically_increasing_id().alias("number")
+    point = F.struct("page_id", _lower_ascii(host).alias("host"), path.alias("path"), number)
     urls = pages.select(point.alias("point")).withColumn("key", host_key(F.col("point.host")))
 
     with workspace(pages.sparkSession) as keep:
@@ -128,4 +129,4 @@ def judge_urls(
         strongest = F.max(F.try_element_at("stack.entry", F.lit(-1))).alias("entry")
         judged = fitting.groupBy("point").agg(strongest)
         verdict = F.coalesce("entry.verdict", F.lit(default)).alias("verdict")
-        return materialize(judged.select("point.*", "entry.rule", verdict))
+        return materialize(judged.select("point.*", "entry.rule", verdict).drop("number"))

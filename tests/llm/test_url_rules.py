@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -73,13 +74,22 @@ def test_odd_urls_and_rules(spark):
     assert judged(spark, expected, rules, default="block") == list(expected.values())
 
 
-def test_repeated_rows_come_out_once_and_no_rules_allow_all(spark):
+def test_every_repeated_row_is_judged(spark, many_partitions):
+    pages = spark.createDataFrame([(1, "a://c.b/x")] * 300 + [(1, "a://b/")], PAGES)
+    rules = spark.createDataFrame([("b", "/", "allow"), ("c.b", "/x", "block")], RULES)
+    assert Counter(map(tuple, judge_urls(pages, rules).collect())) == {
+        (1, "c.b", "/x", "c.b/x", "block"): 300,
+        (1, "b", "/", "b/", "allow"): 1,
+    }
+
+
+def test_no_rules_allow_all(spark):
     pages = spark.createDataFrame([(1, "a://b/"), (1, "a://b/"), (None, None)], PAGES)
-    clashing = with_clashing_columns(pages, "host", "key", "point", "verdict")
-    rows = by_id(judge_urls(clashing, spark.createDataFrame([], RULES)), "page_id")
-    assert set(map(tuple, rows.values())) == {
-        (1, "b", "/", None, "allow"),
-        (None, "", "", None, "allow"),
+    clashing = with_clashing_columns(pages, "host", "key", "number", "point", "verdict")
+    rows = judge_urls(clashing, spark.createDataFrame([], RULES)).collect()
+    assert Counter(map(tuple, rows)) == {
+        (1, "b", "/", None, "allow"): 2,
+        (None, "", "", None, "allow"): 1,
     }
 
 
