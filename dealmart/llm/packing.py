@@ -19,7 +19,7 @@ from dealmart.llm.tokenizing import ID_BYTES, Vocabulary, token_pieces
 
 CAPACITY = 2048
 MAX_SIZES = 256
-_SLOTS = "size long, first_rank long, n_pieces long, first_sequence long, per_sequence long"
+_SLOTS = "size long, first_rank long, n_pieces long, first_sequence long, n_sequences long"
 
 
 def _slots(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[dict[str, int]]:
@@ -34,7 +34,7 @@ def _slots(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[dict[st
                         "first_rank": n_placed[size],
                         "n_pieces": times * per_sequence,
                         "first_sequence": n_sequences,
-                        "per_sequence": per_sequence,
+                        "n_sequences": times,
                     }
                 )
                 n_placed[size] += times * per_sequence
@@ -65,8 +65,9 @@ def place_pieces(
     """Add `sequence_id` and `offset`, both gapless from 0, to the result of `token_pieces`.
 
     The linear program has a row for each of up to `max_sizes` sizes; other lengths are planned as
-    the next size up. Pieces of a size are ranked by `doc_id` and `start`, so reruns agree. Repeated
-    pieces each get a place, and an empty table gives no rows.
+    the next size up. Pieces of a size are ranked by `doc_id` and `start`, so reruns agree. They are
+    dealt to a pattern's sequences in turn, which keeps apart the copies of a repeated document.
+    Each copy gets a place, and an empty table gives no rows.
     """
     stored = materialize(
         pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number"))
@@ -79,7 +80,7 @@ def place_pieces(
         ranked.join(F.broadcast(slots), "size")
         .withColumn("turn", F.expr("running_total - 1 - first_rank"))
         .where("turn >= 0 AND turn < n_pieces")
-        .withColumn("sequence_id", F.expr("first_sequence + turn DIV per_sequence"))
+        .withColumn("sequence_id", F.expr("first_sequence + turn % n_sequences"))
     )
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(*order))
     places = assigned.select("number", "sequence_id", (filled - F.col("length")).alias("offset"))

@@ -104,6 +104,14 @@ def test_the_manifest_of_the_sample_is_gapless_tight_and_repeatable(spark, sampl
     assert sorted(queries.packing_manifest(docs.repartition(3)).collect()) == sorted(pieces)
 
 
+def test_copies_of_a_document_lie_in_different_sequences(spark, many_partitions):
+    copies = [(doc_id, 0, 16) for doc_id in range(40)] * 3
+    pieces = spark.createDataFrame(copies, ["doc_id", "start", "length"])
+    placed = packing.place_pieces(pieces, capacity=64).collect()
+    assert len({(piece.doc_id, piece.sequence_id) for piece in placed}) == len(copies)
+    assert Counter(piece.sequence_id for piece in placed) == dict.fromkeys(range(30), 4)
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert queries.packing_manifest(documents(spark, [])).collect() == []
 
