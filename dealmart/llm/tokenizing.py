@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,14 @@ from tokenizers import Tokenizer
 
 from dealmart.errors import InvalidRequestError
 from dealmart.llm.arrays import offsets_of, ranges, text_slices
-from dealmart.llm.words import Words, split_words, word_hashes
+from dealmart.llm.words import split_words, word_hashes
 
 ID_BYTES = 4
 _ID_TYPE = "<u4"
 # About 40 bytes each. A worker that has met more words starts afresh.
 _REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
+_PUNCTUATION = ".,;:!?"
 
 
 @dataclass(frozen=True)
@@ -50,45 +52,84 @@ class _TextEncoder:
         return np.fromiter(chain.from_iterable(ids), _ID_TYPE), offsets_of(list(map(len, ids)))
 
 
+def _least_parts(words: pa.Array) -> np.ndarray:
+    """1 for a word of letters, 2 if punctuation follows them, and 0 for any other word."""
+    stems = pc.ascii_rtrim(words, _PUNCTUATION)
+    parts = pc.if_else(pc.equal(stems, words), 1, 2)
+    return pc.if_else(pc.utf8_is_alpha(stems), parts, 0).to_numpy()
+
+
 class _WordEncoder(_TextEncoder):
     """Keeps the ids of the words that it has met, sorted by the words' hashes."""
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_part = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_part[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        ids, _ = super().encode(pa.array([f"a{mark}" for mark in _PUNCTUATION]))
+        self._marks_parts = self._ends_part[ids].sum() == 2 * len(_PUNCTUATION)
         self._forget()
 
     def _forget(self) -> None:
         self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, _ID_TYPE)
         self._starts, self._counts = np.empty((2, 0), np.uint32)
 
-    def _learn(self, words: Words, new: np.ndarray, hashes: np.ndarray) -> None:
-        edges = zip(words.starts[new].tolist(), words.ends[new].tolist(), strict=True)
-        spelled = [words.data[start:end].decode() for start, end in edges]
-        ids, counts = [self._ids], np.zeros(len(spelled), np.int64)
-        for first in range(0, len(spelled), _WORDS_PER_CALL):
-            some = spelled[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, _ID_TYPE))
-            np.add.at(counts, first + np.array(encoding.word_ids, np.int64), 1)
+    def _encode_words(self, words: list[str], parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and their offsets.
+
+        The tokenizer is much faster if it need not trace ids to words. Where the ids mark the end
+        of each part, and no word proves to have more than its least `parts`, counting does that.
+        """
+        if self._marks_parts and parts.all():
+            text = " ".join(words)
+            (joined,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(joined.ids, _ID_TYPE)
+            edges = np.flatnonzero(np.append(True, self._ends_part[ids]))
+            if len(edges) == parts.sum() + 1:
+                return ids, edges[offsets_of(parts)]
+        traced = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(traced.word_ids, np.arange(len(words) + 1))
+        return np.array(traced.ids, _ID_TYPE), offsets
+
+    def _learn(self, words: pa.Array, hashes: np.ndarray) -> None:
+        spelled, parts = words.to_numpy(zero_copy_only=False), _least_parts(words)
+        ids, n_ids = [self._ids], len(self._ids)
+        starts, counts = np.empty((2, len(words)), np.uint32)
+        for alike in (np.flatnonzero(parts), np.flatnonzero(parts == 0)):
+            for first in range(0, len(alike), _WORDS_PER_CALL):
+                some = alike[first : first + _WORDS_PER_CALL]
+                own, offsets = self._encode_words(spelled[some].tolist(), parts[some])
+                starts[some], counts[some] = n_ids + offsets[:-1], np.diff(offsets)
+                ids.append(own)
+                n_ids += len(own)
         places = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, places, hashes)
-        self._starts = np.insert(self._starts, places, len(self._ids) + offsets_of(counts)[:-1])
+        self._starts = np.insert(self._starts, places, starts)
         self._counts = np.insert(self._counts, places, counts)
         self._ids = np.concatenate(ids)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is kept, once the new ones are learned."""
         if len(self._hashes) > _REMEMBERED_WORDS:
             self._forget()
-        words = split_words(texts, fold_case=False)
-        hashes, index = np.unique(word_hashes(words), return_inverse=True)
-        an_occurrence = np.empty(len(hashes), np.int64)
-        an_occurrence[index] = np.arange(len(index))
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")
+        hashes, first, index = np.unique(
+            word_hashes(split_words(text, fold_case=False)), return_index=True, return_inverse=True
+        )
         is_new = self._hashes.searchsorted(hashes) == self._hashes.searchsorted(hashes, "right")
-        self._learn(words, an_occurrence[is_new], hashes[is_new])
+        self._learn(words.take(first[is_new]), hashes[is_new])
+        return self._hashes.searchsorted(hashes)[index]
 
-        known = self._hashes.searchsorted(hashes)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        trimmed = pc.ascii_trim_whitespace(texts.cast(pa.string()))
+        lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+        words = lists.flatten().dictionary_encode()
+        known, index = self._places(words.dictionary), words.indices.to_numpy()
         starts, counts = self._starts[known][index], self._counts[known][index]
-        return self._ids[ranges(starts, counts)], offsets_of(counts)[words.offsets]
+        first_words = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        return self._ids[ranges(starts, counts)], offsets_of(counts)[first_words]
 
 
 def _pieces(

@@ -7,7 +7,7 @@ from itertools import accumulate, product
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from dealmart.errors import InvalidRequestError
 from dealmart.llm import cutting_stock, packing, queries, tokenizing
@@ -61,6 +61,20 @@ def test_encoding_word_by_word_equals_the_tokenizer_also_after_forgetting(monkey
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("splits_off_punctuation", [True, False])
+def test_plain_words_and_their_lookalikes_equal_the_tokenizer(splits_off_punctuation):
+    tokenizer = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json"))
+    if not splits_off_punctuation:
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    encoder = tokenizing._WordEncoder(tokenizer.to_str())
+    plain = ["Plain words, ÜBER alles. Straße?! 漢字; " + "x" * 3000, None, " été:\n"]
+    # In lower case, the dotted capital is a letter and a mark, which makes more parts.
+    for texts in (WORDLESS, plain, ["Near İstanbul. ... it's 42nd"], plain, UNUSUAL):
+        ids, offsets = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
 @pytest.mark.parametrize(
     ("name", "word_by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
