@@ -66,8 +66,8 @@ def place_pieces(
 
     The linear program has a row for each of up to `max_sizes` sizes; other lengths are planned as
     the next size up. Pieces of a size are ranked by `doc_id` and `start`, so reruns agree. They are
-    dealt to a pattern's sequences in turn, which keeps apart the copies of a repeated document.
-    Each copy gets a place, and an empty table gives no rows.
+    dealt to a pattern's sequences in turn, so the copies of a piece meet only if they outnumber
+    those sequences. Each copy gets a place, and an empty table gives no rows.
     """
     stored = materialize(
         pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number"))

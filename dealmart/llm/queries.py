@@ -46,10 +46,15 @@ def pseudonym_secret(spark: SparkSession) -> str:
     return secret or _PUBLIC_SECRET
 
 
+def usual_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The vocabulary of packed sequences, from a folder that defaults to `TOKENIZER_DIR`."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return Vocabulary(path, end_id=1, word_by_word=True)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(docs, Vocabulary(path, end_id=1, word_by_word=True), packing.CAPACITY)
+    pieces = token_pieces(docs, usual_vocabulary(tokenizer_dir), packing.CAPACITY)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
@@ -110,7 +115,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like those labelled good and harmless than like all."""
     good = table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
-    targets = joins.broadcast_if_small(good.selectExpr("doc_id", "true AS is_target"))
+    targets = joins.broadcast_if_small(good.selectExpr("doc_id", "true AS is_target").distinct())
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     marked = docs.join(targets, "doc_id", "left")
     return cross_entropy.cross_entropy_difference(marked, F.col("is_target"))

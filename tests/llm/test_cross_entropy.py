@@ -76,6 +76,15 @@ def test_without_a_target_the_models_agree_and_repeated_rows_count_once(spark):
     assert found == [(0, 4, 0), (1, 200_000, 0)]
 
 
+def test_a_document_that_is_labelled_many_times_is_scored_once(spark, tmp_path):
+    documents(spark, ["a b a b", "c d", "a b"]).write.parquet(str(tmp_path / "documents.parquet"))
+    marks = [(0, 1, None)] * 500 + [(1, 1, 1), (None, 1, 0)]
+    labels = spark.createDataFrame(marks, "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    rows = by_id(queries.quality_likeness(spark, str(tmp_path)))
+    assert {n: row.is_target for n, row in rows.items()} == {0: True, 1: False, 2: False}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert cross_entropy_difference(documents(spark, []), F.lit(True)).collect() == []
 
