@@ -2,12 +2,20 @@
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
 last return the columns that they were given. An empty table stays empty throughout.
+
+    spark-submit --properties-file secret.conf corpus_pipeline.py DATA_DIR TARGET
 """
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmart.common import files
 from dealmart.common.scratch import materialize, workspace
-from dealmart.llm import jaccard_join, language_id, mixing, pseudonyms, queries
+from dealmart.errors import InvalidRequestError
+from dealmart.llm import jaccard_join, language_id, mixing, packing, pseudonyms, queries
+from dealmart.session import build_session
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,3 +60,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(docs)
+
+
+def _token_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return packing.pack(docs, queries.usual_vocabulary())
+
+
+def build_training_set(spark: SparkSession, data_dir: str, target: str) -> dict[str, int]:
+    """Write each stage's documents to `<target>/<stage>`, and the ids to `<target>/sequences`.
+
+    Returns the number of rows in each. A folder appears only once it is whole, and is never
+    written again: a stopped run resumes at the stage that it was in, and new input needs a new
+    target. The folders before `pii` still hold personal data. Unlike `run`, this needs a secret.
+    """
+    if not spark.conf.get(queries.SECRET_SETTING, None):
+        raise InvalidRequestError(f"Set {queries.SECRET_SETTING} to build a training set.")
+    rows, counts = queries.table(spark, data_dir, "documents"), {}
+    for name, stage in [*STAGES[:-1], ("sequences", _token_sequences)]:
+        folder = f"{target}/{name}"
+        if not files.exists(spark, folder):
+            with files.temporary_folder(spark, target) as staging:
+                stage(spark, rows, data_dir).write.parquet(f"{staging}/{name}")
+                files.move(spark, f"{staging}/{name}", folder)
+        rows = spark.read.parquet(folder)
+        counts[name] = rows.count()
+    return counts
+
+
+def main() -> None:
+    """Build the training set that the command line names, and print its counts."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="the folder to write to, or to resume in")
+    args = parser.parse_args()
+    print(json.dumps(build_training_set(build_session(), args.data_dir, args.target)))
+
+
+if __name__ == "__main__":
+    main()
