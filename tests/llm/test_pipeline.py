@@ -4,8 +4,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from dealmart.errors import InvalidRequestError
 from dealmart.llm import queries
-from tests.llm.texts import WORDLESS, prose, with_clashing_columns
+from tests.llm.texts import WORDLESS, documents, prose, with_clashing_columns
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 # A card number and a secret that are made up for the tests.
@@ -45,3 +46,35 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.collect() == [] and "sequence_id" in packed.columns
+
+
+def test_a_stopped_build_resumes_at_its_stage(spark, tmp_path, monkeypatch):
+    documents(spark, ["one", "two", "three"]).write.parquet(str(tmp_path / "documents.parquet"))
+    target, calls = tmp_path / "built", Counter()
+
+    def drop_first(spark, docs, sf_dir):
+        calls["first"] += 1
+        return docs.where("doc_id > 0")
+
+    def fail_once(spark, docs, sf_dir):
+        calls["second"] += 1
+        return docs.where(f"assert_true(doc_id <= {calls['second']}, 'stopped') IS NULL")
+
+    stages = [("first", drop_first), ("second", fail_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.build_training_set(spark, str(tmp_path), str(target))
+    assert [path.name for path in target.iterdir()] == ["first"]
+
+    counts = corpus_pipeline.build_training_set(spark, str(tmp_path), str(target))
+    assert counts == {"first": 2, "second": 2, "sequences": 1}
+    assert calls == {"first": 1, "second": 2}
+    (sequence,) = spark.read.parquet(str(target / "sequences")).collect()
+    assert sequence.n_tokens == 4 and [piece.doc_id for piece in sequence.pieces] == [1, 2]
+
+
+def test_a_build_without_a_secret_is_refused_before_it_writes(spark, tmp_path, configure):
+    configure({queries.SECRET_SETTING: ""})
+    with pytest.raises(InvalidRequestError):
+        corpus_pipeline.build_training_set(spark, str(tmp_path), str(tmp_path / "built"))
+    assert list(tmp_path.iterdir()) == []
