@@ -26,6 +26,10 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One merge generates more than the usual 100 classes, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a restarted stream use those classes too. No job adds code to a session of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
