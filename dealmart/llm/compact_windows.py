@@ -27,7 +27,9 @@ from dealmart.llm.tally import Totals
 from dealmart.llm.words import shingles, split_words
 
 PAGE_TOKENS = 128
-WINDOW_SCHEMA = "doc_id long, min_hash long, centre long, first long, last long"
+WINDOW_SCHEMA = (
+    "doc_id long, min_hash long, centre long, first long, last long, start long, end long"
+)
 CANDIDATE_SCHEMA = "doc_id long, source_id long, shift long, first long, last long"
 PAGE_SCHEMA = "source_id long, page long, tokens binary"
 FINDING_SCHEMA = "doc_id long, start long, end long, source_id long, digest long"
@@ -44,7 +46,9 @@ _STRETCHES_PER_STEP = 4096
 class Matching:
     """What counts as a repeated passage, and how hard to look for one.
 
-    Two stretches of similarity `s` get the same min-hash from each function with chance `s`.
+    Two stretches of similarity `s` get the same min-hash from each function with chance `s` or
+    more, and one such agreement gets them compared. Where `min_hashes` agree on the earliest
+    holder, that is done in a cheaper first pass.
     """
 
     min_words: int = 50
@@ -60,13 +64,18 @@ class Matching:
 
 
 class Windows(NamedTuple):
-    """In text `row`, the stretches from `first` to `last` all have their minimum at `centre`."""
+    """In text `row`, the stretches from `first` to `last` all have their minimum at `centre`.
+
+    What they share with other documents lies in the words from `start` up to `end`.
+    """
 
     row: np.ndarray
     min_hash: np.ndarray
     centre: np.ndarray
     first: np.ndarray
     last: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
 
 
 def lowest_common_ancestors(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -82,35 +91,68 @@ def lowest_common_ancestors(hashes: np.ndarray, length: int) -> np.ndarray:
     return (lowest & _PLACE_BITS).view(np.int64)
 
 
-def compact_windows(texts: pa.Array | pa.ChunkedArray, matching: Matching) -> Windows:
-    """One window for each hash function and each node of its Cartesian tree that is wide enough."""
-    tokens, offsets = shingles(texts, matching.width)
-    starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - matching.stretch + 1, 0))
-    found = []
+def counted_from(ids: np.ndarray, length: int) -> np.ndarray:
+    """For each numbered token, the first run of `length` in which no equal one precedes it."""
+    places = np.arange(len(ids))
+    ordered = np.sort(ids << 32 | places)
+    repeats = np.flatnonzero(np.diff(ordered >> 32) == 0)
+    after_previous = np.zeros(len(ids), np.int64)
+    after_previous[ordered[repeats + 1] & _PLACE_BITS] = (ordered[repeats] & _PLACE_BITS) + 1
+    return np.maximum(after_previous, places - length + 1)
+
+
+def set_sizes(first_runs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """How many distinct `chosen` tokens each run has, given where they are `counted_from`."""
+    return np.cumsum(np.bincount(first_runs[chosen], minlength=len(chosen)) - chosen) + chosen
+
+
+def compact_windows(
+    tokens: np.ndarray,
+    offsets: np.ndarray,
+    shared: np.ndarray,
+    starts: np.ndarray,
+    matching: Matching,
+) -> Windows:
+    """One window for each hash function and each node of its Cartesian tree over some `starts`.
+
+    Only a `shared` token can lead to another document, so no other becomes a minimum.
+    """
+    found, places = [], np.flatnonzero(shared)
+    hashes = np.full(len(tokens), np.iinfo(np.uint64).max)
     for function in range(matching.n_hashes):
-        hashes = mix(tokens + function)
+        hashes[places] = mix(tokens[places] + function)
         nodes = lowest_common_ancestors(hashes, matching.stretch)[starts]
         runs = run_offsets(nodes)
         centre, first, last = nodes[runs[:-1]], starts[runs[:-1]], starts[runs[1:] - 1]
+        start = places[np.searchsorted(places, first)]
+        end = places[np.searchsorted(places, last + matching.stretch) - 1] + matching.width
         row = np.searchsorted(offsets, first, side="right") - 1
-        # Minima are small numbers; scrambled again, they spread evenly over the buckets of a tally.
-        found.append((row, mix(hashes[centre]), *(np.stack([centre, first, last]) - offsets[row])))
+        in_text = np.stack([centre, first, last, start, end]) - offsets[row]
+        found.append((row, hashes[centre], *in_text))
     return Windows(*map(np.concatenate, zip(*found, strict=True)))
 
 
 def count_holders(chunk: pa.Table, _: Totals, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
-    """A chunk's min-hashes, each with the number of its documents that have such a window."""
-    windows = compact_windows(chunk["text"], matching)
-    keys, index = np.unique(windows.min_hash, return_inverse=True)
-    return keys, np.bincount(sorted_distinct(index << 32 | windows.row) >> 32)[:, None]
+    """A chunk's tokens, each with the number of its documents that hold it."""
+    tokens, offsets = shingles(chunk["text"], matching.width)
+    keys, ids = np.unique(tokens, return_inverse=True)
+    return keys, np.bincount(sorted_distinct(ids << 32 | owners(offsets)) >> 32)[:, None]
 
 
 def colliding_windows(chunk: pa.Table, totals: Totals, matching: Matching) -> pa.Table:
-    """The windows whose min-hash another document has too."""
-    windows = compact_windows(chunk["text"], matching)
-    collides = totals["holders"][np.unique(windows.min_hash, return_inverse=True)[1]] > 1
+    """The windows of the stretches that could be similar to one in another document.
+
+    Two stretches of similarity `s` each have at least that share of their tokens in common.
+    """
+    tokens, offsets = shingles(chunk["text"], matching.width)
+    _, ids = np.unique(tokens, return_inverse=True)
+    shared, first_runs = totals["holders"][ids] > 1, counted_from(ids, matching.stretch)
+    common, own = set_sizes(first_runs, shared), set_sizes(first_runs, ~shared)
+    possible = 100 * common >= matching.percent * (common + own)
+    starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - matching.stretch + 1, 0))
+    windows = compact_windows(tokens, offsets, shared, starts[possible[starts]], matching)
     columns = [chunk["doc_id"].take(windows.row), windows.min_hash.view(np.int64), *windows[2:]]
-    return pa.table(columns, names=["doc_id", *Windows._fields[1:]]).filter(collides)
+    return pa.table(columns, names=["doc_id", *Windows._fields[1:]])
 
 
 def deep_intervals(

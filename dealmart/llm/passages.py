@@ -4,7 +4,8 @@ See Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale for Large Lang
 Memorization Evaluation" (2023).
 
 1. For each hash function, a text's Cartesian tree groups the stretches that share a min-hash into
-   compact windows, about one for every 24 words.
+   compact windows, about one for every 24 words. Stretches that share too few shingles with
+   the rest of the corpus to be similar to any other need none.
 2. Each window is joined to the earliest window with its min-hash, so a passage that a third of the
    corpus shares costs one row per copy.
 3. An interval join finds the stretches on which enough hashes point to the same earlier stretch.
@@ -12,7 +13,10 @@ Memorization Evaluation" (2023).
 
 The earliest window may lie in an unrelated text, for a passage made of common phrases. Stretches
 for which that can happen, and which step 4 did not prove equal, are grouped by a digest of all
-their words. So no word-for-word repeat is ever missed; near repeats are found with high chance.
+their words. So no word-for-word repeat is ever missed.
+
+Windows that still have words to lose are then compared with all distinct earlier windows of their
+min-hash, at every shift. So a near repeat is missed only if none of its min-hashes agree.
 """
 
 from functools import partial
@@ -20,16 +24,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.common import settings
+from dealmart.common import frames, settings
 from dealmart.common.scratch import Keep, materialize, workspace
 from dealmart.errors import InvalidRequestError
 from dealmart.llm import compact_windows as tasks
+from dealmart.llm import window_search
 from dealmart.llm.columns import one_per_id
 from dealmart.llm.compact_windows import PAGE_TOKENS, Matching
 from dealmart.llm.tally import CHUNK_BYTES, Tally
 
 # A task's memory follows the size of the batches in which it is handed texts and collisions.
 _BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+_WINDOWS_PER_BLOCK = 2048
 
 
 def _per_document(rows: DataFrame, name: str) -> DataFrame:
@@ -38,24 +44,26 @@ def _per_document(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias(name))
 
 
-def _candidates(tally: Tally, matching: Matching, keep: Keep) -> DataFrame:
+def _windows(tally: Tally, matching: Matching) -> DataFrame:
     counted = tally.count("holders", partial(tasks.count_holders, matching=matching))
-    colliding = partial(tasks.colliding_windows, matching=matching)
-    windows = keep(counted.apply(colliding, tasks.WINDOW_SCHEMA))
+    return counted.apply(partial(tasks.colliding_windows, matching=matching), tasks.WINDOW_SCHEMA)
+
+
+def _with_earliest(windows: DataFrame, keep: Keep) -> DataFrame:
     earliest = F.min(F.struct("doc_id", "centre", "first", "last")).alias("source")
     # With both sides stored, adaptive execution can split the join on a frequent min-hash.
-    collisions = (
-        windows.join(keep(windows.groupBy("min_hash").agg(earliest)), "min_hash")
-        .where("doc_id != source.doc_id OR centre != source.centre")
-        .selectExpr(
-            "doc_id",
-            "source.doc_id AS source_id",
-            "source.centre - centre AS shift",
-            "first",
-            "last",
-            "source.first AS source_first",
-            "source.last AS source_last",
-        )
+    return windows.join(keep(windows.groupBy("min_hash").agg(earliest)), "min_hash")
+
+
+def _candidates(paired: DataFrame, matching: Matching) -> DataFrame:
+    collisions = paired.where("doc_id != source.doc_id OR centre != source.centre").selectExpr(
+        "doc_id",
+        "source.doc_id AS source_id",
+        "source.centre - centre AS shift",
+        "first",
+        "last",
+        "source.first AS source_first",
+        "source.last AS source_last",
     )
     join = partial(tasks.join_intervals, matching=matching)
     return _per_document(collisions, "collisions").mapInArrow(join, tasks.CANDIDATE_SCHEMA)
@@ -88,6 +96,44 @@ def _repeated_spans(findings: DataFrame, keep: Keep) -> DataFrame:
     return verified.union(copies.where("source_id < doc_id").select(verified.columns))
 
 
+def _unsettled(paired: DataFrame, spans: DataFrame) -> DataFrame:
+    later = _per_document(paired.where("source.doc_id < doc_id").drop("source"), "windows")
+    marked = later.join(_per_document(spans, "spans"), "doc_id", "left")
+    return marked.mapInArrow(window_search.unsettled_windows, tasks.WINDOW_SCHEMA)
+
+
+def _in_blocks(windows: DataFrame, name: str, keep: Keep) -> DataFrame:
+    """Each min-hash's windows in ordered lists; a frequent one gets as many lists as it needs."""
+    n_blocks = F.ceil(F.count("*") / _WINDOWS_PER_BLOCK).alias("n_blocks")
+    frequent = keep(windows.groupBy("min_hash").agg(n_blocks).where("n_blocks > 1"))
+    block = F.expr(f"pmod(xxhash64(doc_id, tokens), coalesce(n_blocks, 1)) AS {name}_block")
+    members = F.sort_array(F.collect_list(F.struct(*windows.drop("min_hash").columns)))
+    salted = windows.join(frequent, "min_hash", "left")
+    return salted.groupBy("min_hash", block).agg(members.alias(name))
+
+
+def _remaining_spans(
+    texts: DataFrame, windows: DataFrame, unsettled: DataFrame, matching: Matching, keep: Keep
+) -> DataFrame:
+    latest = keep(unsettled.groupBy("min_hash").agg(F.max("doc_id").alias("latest")))
+    earlier = windows.join(latest, "min_hash").where("doc_id < latest")
+    # A source is told from an unsettled window by having no words to lose.
+    wanted = frames.stack(unsettled, earlier.drop("latest", "start", "end"))
+    read = partial(window_search.read_windows, matching=matching)
+    marked = texts.join(_per_document(wanted, "windows"), "doc_id")
+    both = keep(marked.mapInArrow(read, window_search.TOKENS_SCHEMA))
+    equal = both.where("start IS NULL").groupBy("min_hash", "tokens")
+    sources = equal.agg(F.min("doc_id").alias("doc_id")).select("min_hash", "doc_id", "tokens")
+    return (
+        _in_blocks(keep(sources), "sources", keep)
+        .join(_in_blocks(both.where("start IS NOT NULL"), "unsettled", keep), "min_hash")
+        .repartition("min_hash", "sources_block", "unsettled_block")
+        .mapInArrow(partial(window_search.search, matching=matching), window_search.SPAN_SCHEMA)
+        .groupBy("doc_id", "start", "end")
+        .agg(F.min("source_id").alias("source_id"))
+    )
+
+
 def cut_repeated_passages(
     docs: DataFrame, matching: Matching = Matching(), *, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -108,8 +154,12 @@ def cut_repeated_passages(
     given = docs.select(F.col("doc_id").cast("long"), "text")
     texts = one_per_id(given)
     with workspace(docs.sparkSession) as keep, settings.temporarily(docs.sparkSession, *_BATCHES):
-        candidates = keep(_candidates(Tally.of(given, chunk_bytes), matching, keep))
-        findings = keep(_findings(texts, candidates, matching))
-        spans = materialize(_repeated_spans(findings, keep))
+        windows = keep(_windows(Tally.of(given, chunk_bytes), matching))
+        paired = _with_earliest(windows, keep)
+        findings = keep(_findings(texts, keep(_candidates(paired, matching)), matching))
+        found = keep(_repeated_spans(findings, keep))
+        unsettled = keep(_unsettled(paired, found))
+        remaining = _remaining_spans(texts, windows, unsettled, matching, keep)
+        spans = materialize(found.union(remaining))
     marked = texts.join(_per_document(spans, "spans"), "doc_id", "left")
     return marked.mapInArrow(partial(tasks.cut, matching=matching), tasks.CUT_SCHEMA)

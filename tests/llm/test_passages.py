@@ -1,4 +1,5 @@
 import random
+from itertools import chain, product
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from tests.llm.texts import (
     WORDLESS,
     by_id,
     documents,
+    edited,
     folded_words,
     prose,
     with_clashing_columns,
@@ -32,6 +34,38 @@ def exact_repeats(texts, length):
     return repeats
 
 
+def near_repeats(texts, matching=Matching()):
+    """For each list of words, those to cut, by comparing each stretch with every earlier one."""
+    earlier, repeats = [], []
+    for own in texts:
+        tokens = list(zip(*(own[step:] for step in range(matching.width))))
+        stretches = list(zip(*(tokens[step:] for step in range(matching.stretch))))
+        sets, found = list(map(set, stretches)), set()
+        for (start, ours), theirs in product(enumerate(sets), earlier):
+            if 100 * len(ours & theirs) >= matching.percent * len(ours | theirs):
+                same = [n for n, token in enumerate(stretches[start], start) if token in theirs]
+                found.update(range(same[0], same[-1] + matching.width))
+        runs = (range(start, start + matching.min_words) for start in found)
+        repeats.append({place for run in runs if found.issuperset(run) for place in run})
+        earlier += sets
+    return repeats
+
+
+def family(source, dropped, added, older_variants):
+    """Made-up variants of a passage, each twice, then the passage, then a copy with one edit."""
+    passage, variants = prose(source, 60), []
+    for _ in range(older_variants):
+        changed = range(source.randrange(12), 60, 12)
+        variants.append([prose(source, 1)[0] if n in changed else passage[n] for n in range(60)])
+    copy = [*passage[:30], *prose(source, added), *passage[30 + dropped :]]
+    return [*variants * 2, passage, copy]
+
+
+def cut_and_expected(spark, families):
+    rows = by_id(cut_repeated_passages(documents(spark, chain(*families))))
+    return [removed(rows[n]) for n in range(len(rows))], [*chain(*map(near_repeats, families))]
+
+
 def test_windows_are_the_wide_nodes_of_the_cartesian_tree():
     hashes, length = np.random.default_rng(0).integers(0, 40, 300, np.uint64) << 32, 11
     expected = {}
@@ -125,5 +159,21 @@ def test_no_exact_repeat_is_missed_among_texts_made_of_common_phrases(spark):
     assert all(expected[n] <= removed(rows[n]) <= possible[n] for n in range(len(texts)))
 
 
+def test_a_near_copy_is_cut_although_older_variants_hold_its_shingles(spark):
+    source = random.Random(3)
+    cut, expected = cut_and_expected(spark, [family(source, 1, 1, 3) for _ in range(60)])
+    assert expected[7::8] == [set(range(60))] * 60
+    assert cut == expected
+
+
+def test_a_crowd_of_variants_is_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr("dealmart.llm.passages._WINDOWS_PER_BLOCK", 20)
+    source = random.Random(4)
+    template = prose(source, 40) + prose(source, 7) * 3 + prose(source, 30)
+    cut, expected = cut_and_expected(spark, [[edited(source, template, 3) for _ in range(60)]])
+    assert sum(map(bool, expected)) > 20
+    assert cut == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert cut_repeated_passages(documents(spark, [])).collect() == []
