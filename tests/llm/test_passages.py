@@ -175,5 +175,13 @@ def test_a_crowd_of_variants_is_compared_across_blocks(spark, monkeypatch):
     assert cut == expected
 
 
+def test_a_short_copy_with_a_word_inserted_or_deleted_is_cut(spark):
+    source = random.Random(5)
+    families = [family(source, *edit, older_variants=0) for edit in [(0, 1), (1, 0)] * 60]
+    cut, expected = cut_and_expected(spark, families)
+    assert expected[1::2] == [set(range(61)), set(range(59))] * 60
+    assert cut == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert cut_repeated_passages(documents(spark, [])).collect() == []
