@@ -9,18 +9,24 @@ Inside a task, both sides are rotated onto the items' right singular vectors, wh
 each inner product into the leading components. Their partial sum plus the product of the residual
 lengths bounds the score, and only pairs whose bound reaches the floor are scored, on the vectors
 as given. The rotation therefore never touches a result.
+
+A block of queries and a block of items make a tile, and a square of tiles makes a patch, which is
+what a task holds at a time. Where lengths prune little, the tiles grow with queries times items.
+Patches are therefore of bounded size, and are shuffled in passes of a few copies of the input.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from dealmart.common import frames
 from dealmart.common.ordering import with_running_total
 from dealmart.common.scratch import materialize, workspace
 from dealmart.errors import InvalidRequestError
@@ -30,8 +36,14 @@ from dealmart.llm.arrays import flattened, owners, ranges, run_offsets
 _SLACK = 1e-9
 # The partial sum runs over the components that hold this share of the items' energy.
 _HEAD_ENERGY = 0.9
+_QUERIES_PER_STEP = 1024
 _ITEMS_PER_STEP = 256
 _PAIRS_PER_STEP = 8192
+# A patch holds no more components than this, unless a single tile does.
+_PATCH_COMPONENTS = 1 << 22
+_PATCHES_PER_CORE = 4
+# A pass shuffles about this many rows for each row of the input.
+_COPIES_PER_PASS = 4
 _LONG_LIMIT = 2.0**63 * (1 - _SLACK)
 
 
@@ -49,8 +61,16 @@ class _Block(NamedTuple):
     bounding: np.ndarray
 
 
+class _Hits(NamedTuple):
+    rows: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     values, offsets = flattened(vectors)
+    if len(values) == len(vectors) * width:
+        return values.reshape(-1, width)
     matrix = np.zeros((len(vectors), width), values.dtype)
     matrix[owners(offsets), ranges(0, np.diff(offsets))] = values
     return matrix
@@ -75,14 +95,13 @@ def _principal_axes(items: DataFrame, width: int) -> tuple[np.ndarray, int]:
     return axes, int(np.searchsorted(np.cumsum(energy), _HEAD_ENERGY * energy.sum())) + 1
 
 
-def _unpacked(members: pa.StructArray, search: _Search) -> _Block:
-    """Longest first. The inner product of two `bounding` rows is at least that of the vectors."""
-    members = members.sort("descending", by="norm")
-    vectors = _matrix(members.field("vector"), len(search.rotation))
-    norms = members.field("norm").to_numpy()
+def _unpacked(members: pa.Table, search: _Search) -> _Block:
+    """The inner product of two `bounding` rows is at least that of the vectors."""
+    vectors = _matrix(members["vector"].combine_chunks(), len(search.rotation))
+    norms = members["norm"].to_numpy()
     head, rest = np.hsplit(vectors @ search.rotation, [search.head])
     bounding = np.column_stack([head, np.linalg.norm(rest, axis=1), _SLACK**0.5 * norms])
-    return _Block(members.field("id").to_numpy(), vectors, norms, bounding)
+    return _Block(members["id"].to_numpy(), vectors, norms, bounding)
 
 
 def _exact_scores(
@@ -97,37 +116,52 @@ def _exact_scores(
         yield (ours * theirs).sum(axis=1)
 
 
-def _scan(queries: _Block, floors: np.ndarray, items: _Block, search: _Search) -> pa.RecordBatch:
-    """Each query's best items of one block that reach its floor, which rises on the way."""
-    best_rows, best_ids, scores = np.empty(0, np.int64), items.ids[:0], items.vectors[:0, 0]
+def _best(found: list[_Hits], floors: np.ndarray, k: int) -> _Hits:
+    """Each query's `k` best hits. Its floor is raised to the last of them."""
+    rows, ids, scores = map(np.concatenate, zip(*found))
+    order = np.lexsort([ids, -scores, rows])
+    place = ranges(1, np.diff(run_offsets(rows[order])))
+    kth, kept = order[place == k], order[place <= k]
+    np.maximum.at(floors, rows[kth], scores[kth])
+    return _Hits(rows[kept], ids[kept], scores[kept])
+
+
+def _scan(queries: _Block, floors: np.ndarray, items: _Block, search: _Search) -> pa.Table:
+    """Each query's best items that reach its floor, which rises on the way."""
+    none = _Hits(np.empty(0, np.int64), items.ids[:0], items.vectors[:0, 0])
+    found, unsorted = [none], 0
     for start in range(0, len(items.ids), _ITEMS_PER_STEP):
         hopeful = np.flatnonzero(queries.norms * items.norms[start] * (1 + _SLACK) >= floors)
         if not len(hopeful):
             break
         bounds = queries.bounding[hopeful] @ items.bounding[start : start + _ITEMS_PER_STEP].T
-        rows, columns = np.nonzero(bounds >= floors[hopeful, None])
+        rows, columns = np.divmod(np.flatnonzero(bounds >= floors[hopeful, None]), bounds.shape[1])
         rows, columns = hopeful[rows], start + columns
         if search.skip_own_id:
             foreign = queries.ids[rows] != items.ids[columns]
             rows, columns = rows[foreign], columns[foreign]
 
-        scores = np.concatenate([scores, *_exact_scores(queries, items, rows, columns)])
-        best_rows, best_ids = np.append(best_rows, rows), np.append(best_ids, items.ids[columns])
-        order = np.lexsort([best_ids, -scores, best_rows])
-        place = ranges(1, np.diff(run_offsets(best_rows[order])))
-        kth, kept = order[place == search.k], order[place <= search.k]
-        np.maximum.at(floors, best_rows[kth], scores[kth])
-        best_rows, best_ids, scores = best_rows[kept], best_ids[kept], scores[kept]
-    hits = {"query_id": queries.ids[best_rows], "item_id": best_ids, "score": scores}
-    return pa.record_batch(hits).filter(scores >= floors[best_rows])
-
-
-def _scan_tiles(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for queries, items in zip(batch["queries"], batch["items"], strict=True):
-            asking = queries.values.sort("descending", by="norm")
-            floors = asking.field("floor").to_numpy().copy()
-            yield _scan(_unpacked(asking, search), floors, _unpacked(items.values, search), search)
+        scores = np.concatenate([none.scores, *_exact_scores(queries, items, rows, columns)])
+        good = scores >= floors[rows]
+        found.append(_Hits(rows[good], items.ids[columns[good]], scores[good]))
+        unsorted += good.sum()
+        if 4 * unsorted >= search.k * len(floors):
+            found, unsorted = [_best(found, floors, search.k)], 0
+    rows, ids, scores = _best(found, floors, search.k)
+    return pa.table({"query_id": queries.ids[rows], "item_id": ids, "score": scores})
+
+
+def _scan_patch(queries: pa.Table, items: pa.Table, search: _Search) -> pa.Table:
+    """At most `k` hits for each query. Both sides are scanned longest first."""
+    longest_first = [("norm", "descending")]
+    queries = queries.sort_by(longest_first)
+    offered = _unpacked(items.sort_by(longest_first), search)
+    hits = []
+    for start in range(0, len(queries), _QUERIES_PER_STEP):
+        asking = queries.slice(start, _QUERIES_PER_STEP)
+        floors = asking["floor"].to_numpy().copy()
+        hits.append(_scan(_unpacked(asking, search), floors, offered, search))
+    return pa.concat_tables(hits)
 
 
 def _usable(vectors: DataFrame, number_type: str) -> DataFrame:
@@ -151,21 +185,36 @@ def _in_blocks(rows: DataFrame, order: Column, size: int, name: str) -> DataFram
     return ranked.selectExpr(*rows.columns, f"(running_total - 1) DIV {size} AS {name}")
 
 
-def _packed(rows: DataFrame, block: str, name: str) -> DataFrame:
-    members = F.struct(*(column for column in rows.columns if column != block))
-    return rows.groupBy(block).agg(F.collect_list(members).alias(name))
+def _by_patch(rows: DataFrame, block: str, tiles: DataFrame, span: int) -> GroupedData:
+    """A copy of each row for every patch that needs its block.
+
+    Only block numbers are broadcast. The planner underrates vectors, and copies of them most of
+    all, so a join left to its choice would gather them on the driver.
+    """
+    bands = f"query_block DIV {span} AS query_band", f"item_block DIV {span} AS item_band"
+    routes = tiles.selectExpr(block, *bands).distinct()
+    return rows.join(F.broadcast(routes), block).drop(block).groupBy("query_band", "item_band")
 
 
-def _hits(queries: DataFrame, items: DataFrame, tiles: DataFrame, search: _Search) -> DataFrame:
-    """Scan the tiles, each a (query_block, item_block). They are spread over tasks by both."""
-    asking = tiles.join(_packed(queries, "query_block", "queries"), "query_block")
-    offered = tiles.join(_packed(items, "item_block", "items"), "item_block")
+def _hits(
+    queries: DataFrame, items: DataFrame, tiles: DataFrame, span: int, search: _Search
+) -> DataFrame:
+    """Scan the tiles, each a (query_block, item_block), in patches of `span` by `span`."""
+    asking = _by_patch(queries, "query_block", tiles, span)
+    offered = _by_patch(items, "item_block", tiles, span)
     number_type = items.schema["vector"].dataType.elementType.simpleString()
-    return asking.join(offered, tiles.columns).mapInArrow(
-        partial(_scan_tiles, search=search), f"query_id long, item_id long, score {number_type}"
+    return asking.cogroup(offered).applyInArrow(
+        lambda ours, theirs: _scan_patch(ours, theirs, search),
+        f"query_id long, item_id long, score {number_type}",
     )
 
 
+def _span(n_tiles: int, tile_components: int, cores: int) -> int:
+    """The side of the largest patches that fit a task and still leave work for every core."""
+    spread = math.isqrt(n_tiles // (_PATCHES_PER_CORE * cores))
+    return max(min(spread, _PATCH_COMPONENTS // tile_components), 1)
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "item_id"))
     return hits.select("query_id", rank.alias("rank"), "item_id", "score").where(F.col("rank") <= k)
@@ -183,7 +232,7 @@ def _later_tiles(queries: DataFrame, items: DataFrame) -> DataFrame:
     needs = queries.groupBy("query_block").agg(F.min(_least_useful_norm()).alias("needed"))
     return (
         needs.withColumn("item_block", F.explode(F.sequence(F.lit(0), F.lit(last_block))))
-        .join(offers, "item_block")
+        .join(F.broadcast(offers), "item_block")
         .where("item_block > 0 AND longest >= needed")
         .select("query_block", "item_block")
     )
@@ -219,7 +268,7 @@ def top_k(
         items = keep(_in_blocks(contenders, -F.col("norm"), item_block, "item_block"))
         extent = (F.count("*"), F.max(F.size("vector")))
         n_queries, query_width = queries.agg(*extent).first()
-        _, item_width = items.agg(*extent).first()
+        n_items, item_width = items.agg(*extent).first()
         width = max(query_width or 1, item_width or 1)
         search = _Search(k, skip_own_id, *_principal_axes(items, width))
 
@@ -227,10 +276,19 @@ def top_k(
         any_block = F.pmod(F.xxhash64("id"), F.lit(n_queries // query_block + 1))
         fresh = queries.withColumns({"floor": no_floor, "query_block": any_block})
         first_tiles = fresh.selectExpr("query_block", "0L AS item_block").distinct()
-        first = keep(_ranked(_hits(fresh, items, keep(first_tiles), search), k))
+        first = keep(_ranked(_hits(fresh, items, keep(first_tiles), 1, search), k))
 
         floors = first.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
         primed = queries.join(floors, "id", "left").withColumn("floor", F.nvl("floor", no_floor))
         primed = keep(_in_blocks(primed, _least_useful_norm(), query_block, "query_block"))
-        later = _hits(primed, items, keep(_later_tiles(primed, items)), search)
-        return materialize(_ranked(first.drop("rank").union(later), k))
+        tiles = keep(_later_tiles(primed, items))
+
+        n_tiles, tile_rows = tiles.count(), query_block + item_block
+        span = _span(n_tiles, tile_rows * width, items.sparkSession.sparkContext.defaultParallelism)
+        rows_per_pass = _COPIES_PER_PASS * max(n_queries + n_items, tile_rows)
+        passes = math.ceil(n_tiles * tile_rows / span / rows_per_pass)
+        found = [first]
+        for turn in range(passes):
+            own = tiles.where(f"(query_block DIV {span}) % {passes} = {turn}")
+            found.append(keep(_ranked(_hits(primed, items, own, span, search), k)))
+        return materialize(_ranked(frames.stack(*found).drop("rank"), k))

@@ -1,7 +1,10 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
+from dealmart.common import scratch
 from dealmart.llm import top_k as search
 from dealmart.llm.top_k import top_k
 from tests.llm.texts import with_clashing_columns
@@ -36,6 +39,49 @@ def test_many_blocks_of_skewed_and_tied_vectors_equal_brute_force(spark, many_pa
     assert result == brute_force(queries, items, 6, skip_own_id=True)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    plans, write = [], scratch._through
+
+    def explain_and_write(rows, folder):
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_through", explain_and_write)
+    return plans
+
+
+def of_equal_length(count):
+    return list(enumerate(np.random.default_rng(2).choice([-1, 1], (count, 16)).tolist()))
+
+
+def test_no_vector_is_broadcast_through_the_driver(spark, written_plans):
+    items = of_equal_length(400)
+    sides = vectors(spark, items[::10]), vectors(spark, items)
+    assert found(*sides, 3, query_block=20, item_block=100) == brute_force(items[::10], items, 3)
+    inputs = re.findall(r"\) BroadcastExchange\nInput.*", "".join(written_plans))
+    broadcast = set(re.findall(r"(\w+)#", "".join(inputs)))
+    assert broadcast and not broadcast & {"vector", "queries", "items"}
+
+
+def test_patches_of_many_tiles_in_several_passes_equal_brute_force(
+    spark, written_plans, monkeypatch
+):
+    monkeypatch.setattr(search, "_span", lambda *_: 3)
+    items = of_equal_length(900)
+    sides = vectors(spark, items[::10]), vectors(spark, items)
+    result = found(*sides, 5, skip_own_id=True, query_block=4, item_block=110)
+    assert result == brute_force(items[::10], items, 5, skip_own_id=True)
+    assert sum("FlatMapCoGroupsInArrow" in plan for plan in written_plans) == 3
+
+
+def test_a_patch_is_bounded_and_leaves_work_for_every_core():
+    tile = search._PATCH_COMPONENTS // 7
+    assert [search._span(n, tile, cores=4) for n in (0, 16, 144, 10**9)] == [1, 1, 3, 7]
+    assert search._span(10**9, 2 * search._PATCH_COMPONENTS, cores=4) == 1
+
+
 def test_the_shortest_items_win_when_all_scores_are_negative(spark):
     items = list(enumerate((np.random.default_rng(1).integers(1, 99, (60, 3)) / 4).tolist()))
     queries = [(0, [-1.0, -2.5, -0.25])]
