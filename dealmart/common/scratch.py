@@ -50,9 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Keep]:
-    """Give a function like `materialize` whose files are freed when the block ends."""
-    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+def workspace(spark: SparkSession, parent: str | None = None) -> Iterator[Keep]:
+    """Give a function like `materialize` whose files are freed when the block ends.
+
+    They lie in a new folder inside `parent`, which defaults to the shared scratch space.
+    """
+    with files.temporary_folder(spark, parent or _shared_folder(spark)) as folder:
         yield lambda rows: _through(rows, f"{folder}/{uuid.uuid4().hex}")
 
 

@@ -1,29 +1,36 @@
 """Exports: views as CSV for spreadsheets and BI tools, and a JSON bundle for static dashboards.
 
 The data sets of an export are written side by side. Whole views go straight from the store to
-their files; only the few deal columns that the aggregates share are held in memory.
+their files; only the few deal columns that the aggregates share are held in memory. When both
+exports are made together, the views that both contain are parsed once, into temporary Parquet.
 """
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.common import frames
+from dealmart.common import frames, settings
+from dealmart.common.scratch import workspace
 from dealmart.config import CONVENTIONS
 from dealmart.errors import choose
-from dealmart.functions import documents, money
+from dealmart.functions import money
+from dealmart.functions.sql import literal
 from dealmart.operators import bookings, funnel, reps, snapshots
 from dealmart.plans import views
-from dealmart.session import concurrently
+from dealmart.plans.materialized import MaterializedView
+from dealmart.session import SQL_DEFAULTS, concurrently
 from dealmart.sources.exports import DATASET_OF_ROW, ExportFolder
 from dealmart.sources.store import Store
 
 Aggregate = Callable[[DataFrame], DataFrame]
 Reading = Callable[[Store], DataFrame]
+Parsed = Mapping[str, DataFrame]
 
-_BUNDLE_VIEWS = ("v_deals", "v_deal_history", "v_users")
+_SHARED_VIEWS = ("v_deals", "v_deal_history")
+_BUNDLE_VIEWS = (*_SHARED_VIEWS, "v_users")
 _BUNDLE_AGGREGATES: dict[str, Aggregate] = {
     "bookings_fiscal": bookings.by_fiscal_year,
     "bookings_monthly": bookings.monthly_series,
@@ -38,37 +45,73 @@ _AGGREGATED_COLUMNS = tuple(dict.fromkeys([*views.DEAL_COLUMNS, *reps.DEAL_COLUM
 _MONEY_COLUMNS = ("amount_inr", "revenue_inr", "value_inr", "won_inr")
 
 
+def _compilable_code(store: Store) -> AbstractContextManager[None]:
+    """Keep the code of whole views small enough for the JVM to compile, in any session."""
+    key = "spark.sql.codegen.hugeMethodLimit"
+    return settings.temporarily(store.spark, key, SQL_DEFAULTS[key])
+
+
+@contextmanager
+def shared_views(store: Store, target: ExportFolder) -> Iterator[Parsed]:
+    """The record views that both exports contain, read from Parquet while the block lasts.
+
+    A view that is not materialized is parsed into a working folder inside the target.
+    """
+    store.require_records()
+    with workspace(store.spark, target.folder) as keep, _compilable_code(store):
+
+        def parse(name: str) -> DataFrame:
+            copy = MaterializedView(store, name)
+            return copy.read() if copy.is_current() else keep(views.view(store, name))
+
+        parsed = concurrently(store.spark, *(partial(parse, name) for name in _SHARED_VIEWS))
+        yield dict(zip(_SHARED_VIEWS, parsed))
+
+
 def _export(
     store: Store,
     write: Callable[[str, DataFrame], str],
     tables: Mapping[str, Reading],
     deal_aggregates: Mapping[str, Aggregate],
+    parsed: Parsed | None,
 ) -> dict[str, str]:
     """Write the tables and the aggregates. Each is planned while others are being written."""
-    deals = views.record_view(store, "v_deals", *_AGGREGATED_COLUMNS)
+    if parsed:
+        held = nullcontext(parsed["v_deals"].select(*_AGGREGATED_COLUMNS))
+    else:
+        held = frames.cached(views.record_view(store, "v_deals", *_AGGREGATED_COLUMNS))
 
     def write_one(name: str) -> str:
         return write(name, tables[name](store) if name in tables else deal_aggregates[name](deals))
 
     names = [*tables, *deal_aggregates]
-    with frames.cached(deals):
+    with held as deals, _compilable_code(store):
         paths = concurrently(store.spark, *(partial(write_one, name) for name in names))
     return dict(zip(names, paths))
 
 
-def _whole_views(names: Iterable[str]) -> dict[str, Reading]:
-    return {name: partial(views.view, name=name) for name in names}
+def _whole_views(names: Iterable[str], parsed: Parsed | None) -> dict[str, Reading]:
+    def read(store: Store, name: str) -> DataFrame:
+        return parsed[name] if parsed and name in parsed else views.view(store, name)
+
+    return {name: partial(read, name=name) for name in names}
 
 
 def export_csv(
-    store: Store, target: ExportFolder, names: Iterable[str] | None = None
+    store: Store,
+    target: ExportFolder,
+    names: Iterable[str] | None = None,
+    parsed: Parsed | None = None,
 ) -> dict[str, str]:
-    """Write the named views (default: all) as CSV; return where each one lies."""
+    """Write the named views (default: all) as CSV; return where each one lies.
+
+    A caller that holds the `shared_views` can pass them in as `parsed`.
+    """
     names = choose("view", names, views.view_names())
     store.require_records()
     aggregates = {name: of for name, of in views.DEAL_AGGREGATES.items() if name in names}
-    tables = _whole_views(name for name in names if name not in aggregates)
-    return _export(store, target.write_csv, tables, aggregates)
+    tables = _whole_views((name for name in names if name not in aggregates), parsed)
+    return _export(store, target.write_csv, tables, aggregates, parsed)
 
 
 def _bundle_meta(store: Store, deals: DataFrame) -> DataFrame:
@@ -85,11 +128,16 @@ def _pipeline_history(store: Store) -> DataFrame:
     return days.select("snapshot_date", "open_deals", "value_inr")
 
 
-def export_json_bundle(store: Store, target: ExportFolder) -> dict[str, str]:
-    """Write seven aggregates, four whole views and a meta record; return where each one lies."""
-    tables = {**_whole_views(_BUNDLE_VIEWS), "pipeline_history": _pipeline_history}
+def export_json_bundle(
+    store: Store, target: ExportFolder, parsed: Parsed | None = None
+) -> dict[str, str]:
+    """Write seven aggregates, four whole views and a meta record; return where each one lies.
+
+    A caller that holds the `shared_views` can pass them in as `parsed`.
+    """
+    tables = {**_whole_views(_BUNDLE_VIEWS, parsed), "pipeline_history": _pipeline_history}
     aggregates = {**_BUNDLE_AGGREGATES, "meta": partial(_bundle_meta, store)}
-    return _export(store, target.write_json, tables, aggregates)
+    return _export(store, target.write_json, tables, aggregates, parsed)
 
 
 def csv_contents(target: ExportFolder, names: Iterable[str]) -> DataFrame:
@@ -138,14 +186,18 @@ def csv_totals(target: ExportFolder, names: Collection[str]) -> DataFrame:
         header = target.header(name).split(",")
         amount = next((column for column in _MONEY_COLUMNS if column in header), "string(NULL)")
         rows = target.read_csv([name], ", ".join(f"{column} string" for column in header))
-        return rows.selectExpr(DATASET_OF_ROW, f"{amount} AS amount")
+        return rows.selectExpr(f"{literal(name)} AS dataset", f"{amount} AS amount")
 
     return _totals(target, names, *map(amounts, names))
 
 
 def json_totals(target: ExportFolder, names: Collection[str]) -> DataFrame:
     """The objects and the rupees that a reader finds at each JSON data set's address."""
-    members = f"explode(array(from_json(value, '{documents.ALL_MEMBERS}'))) AS members"
-    choices = (f"WHEN map_contains_key(members, '{c}') THEN members.{c}" for c in _MONEY_COLUMNS)
-    objects = target.read_lines(names).selectExpr(f"{DATASET_OF_ROW} AS dataset", members)
-    return _totals(target, names, objects.selectExpr("dataset", f"CASE {' '.join(choices)} END"))
+
+    def amounts(name: str) -> DataFrame:
+        members = target.members(name)
+        amount = next((column for column in _MONEY_COLUMNS if column in members), _MONEY_COLUMNS[0])
+        rows = target.read_json([name], f"{amount} string")
+        return rows.selectExpr(f"{literal(name)} AS dataset", f"{amount} AS amount")
+
+    return _totals(target, names, *map(amounts, names))

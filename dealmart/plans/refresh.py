@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dealmart.common import files, frames
 from dealmart.operators import snapshots
 from dealmart.plans import views
-from dealmart.plans.export import export_csv, export_json_bundle
+from dealmart.plans.export import export_csv, export_json_bundle, shared_views
 from dealmart.plans.extract import extract, finished_runs, last_merged_runs
 from dealmart.plans.snapshot import snapshot_date, take_snapshot
 from dealmart.session import concurrently
@@ -81,9 +81,12 @@ def daily_refresh(store: Store, feeds: Feeds, as_of: date | str | None = None) -
 
 def publish(store: Store, csv: ExportFolder, bundle: ExportFolder) -> list[dict[str, str]]:
     """Export all views as CSV, and the JSON bundle; return the addresses of both."""
-    return concurrently(
-        store.spark, lambda: export_csv(store, csv), lambda: export_json_bundle(store, bundle)
-    )
+    with shared_views(store, csv) as parsed:
+        return concurrently(
+            store.spark,
+            lambda: export_csv(store, csv, parsed=parsed),
+            lambda: export_json_bundle(store, bundle, parsed),
+        )
 
 
 def refresh_and_publish(

@@ -48,7 +48,7 @@ def record_view(
     if materialized.is_current():
         return materialized.read(*columns)
     definition = typed.RECORD_VIEWS[name]
-    records = payloads.live(store.read_records(), *definition.modules)
+    records = payloads.live(store.read_records(*definition.modules))
     for value in mentioning:
         records = payloads.mentioning(records, value)
     return definition.project(records, *columns)

@@ -5,6 +5,7 @@ place by two renames, so a failed one leaves the earlier export where it was. No
 that the caller chose is deleted: the earlier export is kept in `<folder>/_superseded/`.
 """
 
+import json
 import uuid
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -74,15 +75,27 @@ class ExportFolder:
         reader = self.spark.read.options(**_CSV_READING).schema(schema)
         return reader.csv([self.address(name) for name in names])
 
+    def read_json(self, names: Iterable[str], schema: StructType | str) -> DataFrame:
+        """Read JSON data sets back. The parser passes over members that are not in the schema."""
+        return self.spark.read.json([self.address(name) for name in names], schema, lineSep="\n")
+
     def read_lines(self, names: Iterable[str]) -> DataFrame:
         """The lines of data sets, in the column `value`."""
         return self.spark.read.text([self.address(name) for name in names], lineSep="\n")
 
     def header(self, name: str) -> str:
         """The first line of a data set's first file."""
+        return files.read_line(self.spark, self._parts(name)[0])
+
+    def members(self, name: str) -> list[str]:
+        """The members that each object of a JSON data set has; none if it has no object."""
+        first_lines = (files.read_line(self.spark, part) for part in self._parts(name))
+        return list(json.loads(next(filter(None, first_lines), "{}")))
+
+    def _parts(self, name: str) -> list[str]:
         folder = self.address(name)
-        parts = [part for part in files.list_names(self.spark, folder) if part.startswith("part-")]
-        return files.read_line(self.spark, f"{folder}/{parts[0]}")
+        entries = files.list_names(self.spark, folder)
+        return [f"{folder}/{entry}" for entry in entries if entry.startswith("part-")]
 
     def _write(self, name: str, rows: DataFrame, file_format: str, dialect: dict) -> str:
         with files.temporary_folder(self.spark, self.folder) as staging:

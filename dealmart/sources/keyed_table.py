@@ -66,6 +66,13 @@ class KeyedTable(Table):
         self.key = list(key)
         self._layout = [partition_by, _BUCKET] if partition_by else [_BUCKET]
 
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of some partitions. Once all have left the initial data, that is not opened."""
+        if self.commit.uses_initial and self._written_partitions().issuperset(partitions):
+            buckets = self.commit.folders
+            return self._rows_of(name for name in buckets if name.rpartition("/")[0] in partitions)
+        return self.read().where(F.col(self.partition_by).isin(*partitions))
+
     def matching(self, keys: DataFrame, size: joins.Size) -> DataFrame:
         """The rows that `keys` names, perhaps repeatedly. `size` is what it measures at most."""
         return self.read().join(size.hinted(keys.selectExpr(*self.key)), self.key, "left_semi")

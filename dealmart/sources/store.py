@@ -46,10 +46,10 @@ class Store:
         if not self.records.exists():
             raise MissingTableError(f"{self.folder} holds no records table; run `extract` first.")
 
-    def read_records(self) -> DataFrame:
-        """The records, which must exist."""
+    def read_records(self, *modules: str) -> DataFrame:
+        """The records of the given modules (default: all). Their table must exist."""
         self.require_records()
-        return self.records.read()
+        return self.records.read_partitions(modules) if modules else self.records.read()
 
     def _open(self, name: str, schema: StructType, kind=VersionedTable, **layout) -> Table:
         path = f"{self.folder}/{name}"

@@ -26,6 +26,8 @@ from dealmart.errors import ConcurrentWriteError
 # The partition column that tells which write a row comes from. Later writes sort higher.
 WRITE = "write"
 WHOLE_TABLE = "*"
+# Tasks cannot share a row group, and one of Parquet's usual size leaves too much to parse to one.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -169,7 +171,8 @@ class Table:
     def _write(self, rows: DataFrame, *partition_by: str) -> tuple[str, dict[str, list[str]]]:
         """Write rows to a new folder; return it, and where each partition lies, below the table."""
         write = f"{WRITE}=v{self.commit.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.folder}/{write}", partitionBy=list(partition_by))
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(f"{self.folder}/{write}", partitionBy=list(partition_by))
         found = {(): write}
         for column in partition_by:
             found = {

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from dealmart import Feeds, Store
 from dealmart.errors import InvalidRequestError, MissingTableError
+from dealmart.operators import typed
 from dealmart.plans import export, refresh, views
 from dealmart.queries import reports, serving
 from dealmart.sources.exports import ExportFolder
@@ -117,6 +118,44 @@ def test_a_refresh_republishes_every_data_set_at_its_address(spark, tmp_path):
     assert {key: [found["before", *key], found["after", *key]] for key in expected} == expected
 
 
+def test_publishing_parses_no_payload_twice(spark, tmp_path, monkeypatch):
+    parsed, record_view = [], views.record_view
+
+    def noting(store, name, *columns):
+        parsed.append(name)
+        return record_view(store, name, *columns)
+
+    monkeypatch.setattr(views, "record_view", noting)
+    extremes = {"Closing_Date": "0001-01-01", "Last_Activity_Time": "9999-12-31T23:59:59Z"}
+    records = [deal("1", "Trial", 5, **extremes)]
+    store = Store(spark, data_folder(tmp_path / "store", crm_records=records))
+    targets = [ExportFolder(spark, tmp_path / name) for name in ("csv", "bundle")]
+    as_csv, as_json = refresh.publish(store, *targets)
+    assert sorted(parsed) == sorted(typed.RECORD_VIEWS)
+    for (row,) in (csv_rows(as_csv["v_deals"]), json_rows(as_json["v_deals"])):
+        assert row["closing_date"] == "0001-01-01"
+        assert row["last_activity_time"] == "9999-12-31 23:59:59"
+    assert sorted(path.name for path in (tmp_path / "csv").iterdir()) == views.view_names()
+
+
+def test_json_totals_sum_the_first_money_column_that_a_data_set_has(spark, target):
+    first_file_empty = spark.range(0, 4, 1, 4).where("id > 1")
+    data_sets = {
+        "late": first_file_empty.selectExpr("9 AS won_inr", "id / 2 AS value_inr"),
+        "nulls": first_file_empty.selectExpr("double(NULL) AS revenue_inr", "9 AS won_inr"),
+        "moneyless": first_file_empty,
+        "empty": spark.range(0),
+    }
+    for name, rows in data_sets.items():
+        target.write_json(name, rows)
+    assert rows_of(export.json_totals(target, data_sets)) == [
+        ("empty", 0, None),
+        ("late", 2, 2.5),
+        ("moneyless", 2, None),
+        ("nulls", 2, None),
+    ]
+
+
 def test_a_failed_refresh_publishes_nothing(spark, tmp_path, awkward_dir, target):
     store, no_feeds = Store.trial(spark, awkward_dir), Feeds(spark, tmp_path)
     with pytest.raises(MissingTableError):

@@ -7,11 +7,13 @@ import pytest
 from dealmart import Feeds, Store
 from dealmart.common import frames
 from dealmart.operators import typed
-from dealmart.plans import adhoc, export, refresh
+from dealmart.plans import adhoc, export, refresh, views
 from dealmart.plans.delivery import Delivery
 from dealmart.plans.extract import extract, merge_delivery
 from dealmart.queries import catalog
 from dealmart.sources.exports import ExportFolder
+from dealmart.sources.table import VersionedTable
+from tests.tables import rows_of
 
 QUERIES = catalog.all_queries()
 
@@ -64,6 +66,27 @@ def test_a_view_opens_only_its_own_modules_files(spark, sample_dir, tmp_path, ex
     assert re.search(r"PartitionFilters: .*\(module#\d+ = Leads\)", plan)
 
 
+def test_a_view_of_a_rewritten_module_leaves_the_initial_data_closed(spark, awkward_dir):
+    store = Store.trial(spark, awkward_dir)
+    initial = set(store.records.read().inputFiles())
+    extract(store, Feeds(spark, awkward_dir), ["Deals"])
+    assert initial.isdisjoint(views.view(store, "v_deals").inputFiles())
+    for name in ("v_deals", "v_leads"):
+        expected = rows_of(typed.RECORD_VIEWS[name].read(store.records.read(), "id"))
+        assert expected and rows_of(views.record_view(store, name, "id")) == expected
+
+
+def test_several_tasks_share_the_payloads_of_one_large_file(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    # Made-up payloads that hardly compress.
+    noise = "concat_ws('', transform(sequence(1, 8), n -> sha2(concat(id, '/', n), 512)))"
+    rows = spark.range(0, 30_000, 1, 1).selectExpr(f"{noise} AS payload")
+    table = VersionedTable(spark, str(tmp_path), rows.schema)
+    table.replace(rows)
+    assert len(table.read().inputFiles()) == 1
+    assert table.read().selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_an_ad_hoc_statement_parses_only_what_it_names(spark, sample_dir, executed_plan):
     counting = adhoc.run_select(Store(spark, sample_dir), "select count(*) from v_deals")
     assert "payload" not in executed_plan(counting)
