@@ -73,8 +73,11 @@ class Delivery:
         """The stored records that the deletions name; those flagged already lack their content.
 
         Keys and flags are read first. If the recycle bin lists nothing new, adaptive execution
-        finds no key to fetch and never opens a payload.
+        finds no key to fetch and never opens a payload. Polls list the same ids again and again,
+        so the keys left to flag may fit a broadcast even if the feed does not.
         """
         flags = self.deletions.named_in(records).select(*RECORD_KEY, "is_deleted")
         to_flag = replace(self.deletions, rows=flags.where("is_deleted != 1"))
+        if not to_flag.size.fits_broadcast:
+            to_flag = replace(to_flag, size=joins.measure(to_flag.rows))
         return frames.stack(to_flag.named_in(records), flags.where("is_deleted = 1"))

@@ -52,13 +52,13 @@ def _compilable_code(store: Store) -> AbstractContextManager[None]:
 
 
 @contextmanager
-def shared_views(store: Store, target: ExportFolder) -> Iterator[Parsed]:
+def shared_views(store: Store, folder: str) -> Iterator[Parsed]:
     """The record views that both exports contain, read from Parquet while the block lasts.
 
-    A view that is not materialized is parsed into a working folder inside the target.
+    A view that is not materialized is parsed into a working folder inside `folder`.
     """
     store.require_records()
-    with workspace(store.spark, target.folder) as keep, _compilable_code(store):
+    with workspace(store.spark, folder) as keep, _compilable_code(store):
 
         def parse(name: str) -> DataFrame:
             copy = MaterializedView(store, name)

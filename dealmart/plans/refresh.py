@@ -2,10 +2,11 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict
 from datetime import UTC, date, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from dealmart.common import files, frames
 from dealmart.operators import snapshots
 from dealmart.plans import views
-from dealmart.plans.export import export_csv, export_json_bundle, shared_views
+from dealmart.plans.export import Parsed, export_csv, export_json_bundle, shared_views
 from dealmart.plans.extract import extract, finished_runs, last_merged_runs
 from dealmart.plans.snapshot import snapshot_date, take_snapshot
 from dealmart.session import concurrently
@@ -45,10 +46,16 @@ class RefreshLog:
         return entries.json(self.folder).orderBy("logged_at")
 
 
-def daily_refresh(store: Store, feeds: Feeds, as_of: date | str | None = None) -> dict:
+def daily_refresh(
+    store: Store,
+    feeds: Feeds,
+    as_of: date | str | None = None,
+    read_deals: Callable[[], DataFrame] | None = None,
+) -> dict:
     """Extract, rebuild the views and take the snapshot; return each stage's report.
 
-    Each stage reads what the one before wrote, so the first failure ends the refresh.
+    Each stage reads what the one before wrote, so the first failure ends the refresh. A caller
+    that needs the deals view too can supply it by `read_deals`, which is called after the extract.
     """
     day = snapshot_date(as_of)
     refresh_log, reports = RefreshLog(store), {}
@@ -68,8 +75,11 @@ def daily_refresh(store: Store, feeds: Feeds, as_of: date | str | None = None) -
     with ExitStack() as held:
         with stage("views"):
             views.refresh_materialized(store)
-            deals = views.record_view(store, "v_deals", *_COLUMNS)
-            held.enter_context(frames.cached(deals))
+            if read_deals:
+                deals = read_deals()
+            else:
+                deals = views.record_view(store, "v_deals", *_COLUMNS)
+                held.enter_context(frames.cached(deals))
             sizes = views.build_views(store, deals).select("view_name", "row_count")
             reports["views"] = dict(sizes.collect())
         with stage("snapshot"):
@@ -79,14 +89,20 @@ def daily_refresh(store: Store, feeds: Feeds, as_of: date | str | None = None) -
     return reports
 
 
+def _export_both(
+    store: Store, csv: ExportFolder, bundle: ExportFolder, parsed: Parsed
+) -> list[dict[str, str]]:
+    return concurrently(
+        store.spark,
+        lambda: export_csv(store, csv, parsed=parsed),
+        lambda: export_json_bundle(store, bundle, parsed),
+    )
+
+
 def publish(store: Store, csv: ExportFolder, bundle: ExportFolder) -> list[dict[str, str]]:
     """Export all views as CSV, and the JSON bundle; return the addresses of both."""
-    with shared_views(store, csv) as parsed:
-        return concurrently(
-            store.spark,
-            lambda: export_csv(store, csv, parsed=parsed),
-            lambda: export_json_bundle(store, bundle, parsed),
-        )
+    with shared_views(store, csv.folder) as parsed:
+        return _export_both(store, csv, bundle, parsed)
 
 
 def refresh_and_publish(
@@ -96,9 +112,15 @@ def refresh_and_publish(
     bundle: ExportFolder,
     as_of: date | str | None = None,
 ) -> list[dict[str, str]]:
-    """Run the `daily_refresh` and then `publish`. A refresh that fails publishes nothing."""
-    daily_refresh(store, feeds, as_of)
-    return publish(store, csv, bundle)
+    """Run the `daily_refresh` and then `publish`. A refresh that fails publishes nothing.
+
+    Both share one parse of the deals. It is kept in the store's folder, so that a target which
+    cannot be written does not cost the day's snapshot.
+    """
+    with ExitStack() as held:
+        parsed = cache(lambda: held.enter_context(shared_views(store, store.folder)))
+        daily_refresh(store, feeds, as_of, lambda: parsed()["v_deals"])
+        return _export_both(store, csv, bundle, parsed())
 
 
 def _last_complete_run_per_day(sync_runs: DataFrame) -> list[tuple[int, str]]:

@@ -7,14 +7,16 @@ upsert. A read is a plain scan.
 """
 
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealmart.common import files, frames, joins
+from dealmart.common import files, frames, joins, settings
 from dealmart.errors import InvalidRequestError
+from dealmart.session import SQL_DEFAULTS
 from dealmart.sources.table import WRITE, PlainTable, Table, read_commit
 
 BUCKETS_SETTING = "spark.dealmart.buckets"
@@ -32,6 +34,13 @@ def configured_buckets(spark: SparkSession) -> int:
     return buckets
 
 
+def _files_side_by_side(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task fill the files of several buckets at once, rather than sort its rows first."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    writers = int(spark.conf.get(key)) or SQL_DEFAULTS[key]
+    return settings.temporarily(spark, key, str(writers))
+
+
 def _partitions_of(bucket_names: Iterable[str]) -> set[str]:
     """A bucket is named `<partition>/<number>`."""
     return {name.rpartition("/")[0] for name in bucket_names}
@@ -118,7 +127,8 @@ class KeyedTable(Table):
                 own_changes = [folder for name in touched for folder in changed.get(name, ())]
                 keys = size.hinted(self._read(own_changes, self.schema).select(self.key))
                 kept = self._held(touched, buckets).join(keys, self.key, "left_anti")
-                _, copied = self._write(kept, *self._layout)
+                with _files_side_by_side(self.spark):
+                    _, copied = self._write(kept, *self._layout)
                 folders |= {name: [*changed.get(name, ()), *own] for name, own in copied.items()}
         self._publish(notes, folders=folders, buckets=buckets, change={"upserted": [write]})
         return written
@@ -162,10 +172,13 @@ class KeyedTable(Table):
         return {name: sizes.get(name, joins.Size()) for name in names}
 
     def _held(self, names: Sequence[str], buckets: int) -> DataFrame:
-        """The rows of some buckets. Initial rows have to be shuffled into them, this one time."""
+        """The rows of some buckets.
+
+        Initial rows are shuffled into them, this one time, unless a partition is a single bucket.
+        """
         held = self._with_bucket(self._rows_of(names), buckets)
         if partitions := self._still_initial(names):
             initial = self._initial_rows().where(F.col(self.partition_by).isin(partitions))
-            gathered = self._gathered(initial, buckets)
-            return held.union(gathered.where(self._bucket_name().isin(names)))
+            place = self._gathered if buckets > 1 else self._with_bucket
+            return held.union(place(initial, buckets).where(self._bucket_name().isin(names)))
         return held

@@ -7,9 +7,11 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from dealmart import Feeds, Store
+from dealmart.common import files
 from dealmart.errors import InvalidRequestError, MissingTableError
 from dealmart.operators import typed
 from dealmart.plans import export, refresh, views
@@ -138,6 +140,37 @@ def test_publishing_parses_no_payload_twice(spark, tmp_path, monkeypatch):
     assert sorted(path.name for path in (tmp_path / "csv").iterdir()) == views.view_names()
 
 
+def test_a_refresh_and_its_exports_share_one_parse(spark, tmp_path, awkward_dir, monkeypatch):
+    frozen_from, exported_from = [], []
+    take_snapshot, write_csv = refresh.take_snapshot, ExportFolder.write_csv
+
+    def freezing(store, day, deals):
+        frozen_from.extend(deals.inputFiles())
+        return take_snapshot(store, day, deals)
+
+    def writing(target, name, rows):
+        if name == "v_deals":
+            exported_from.extend(rows.inputFiles())
+        return write_csv(target, name, rows)
+
+    monkeypatch.setattr(refresh, "take_snapshot", freezing)
+    monkeypatch.setattr(ExportFolder, "write_csv", writing)
+    store, feeds = Store.trial(spark, awkward_dir), Feeds(spark, awkward_dir)
+    targets = [ExportFolder(spark, tmp_path / name) for name in ("csv", "bundle")]
+    refresh.refresh_and_publish(store, feeds, *targets, "2026-04-13")
+    assert exported_from and sorted(frozen_from) == sorted(exported_from)
+    assert not any(files.exists(spark, path) for path in exported_from)
+
+
+def test_an_unusable_target_does_not_cost_the_snapshot(spark, awkward_dir):
+    store, nowhere = Store.trial(spark, awkward_dir), ExportFolder(spark, "nowhere:/exports")
+    with pytest.raises(Py4JJavaError, match="No FileSystem for scheme"):
+        refresh.refresh_and_publish(
+            store, Feeds(spark, awkward_dir), nowhere, nowhere, "2031-01-01"
+        )
+    assert store.snapshots.read().where("snapshot_date = '2031-01-01'").count() > 0
+
+
 def test_json_totals_sum_the_first_money_column_that_a_data_set_has(spark, target):
     first_file_empty = spark.range(0, 4, 1, 4).where("id > 1")
     data_sets = {

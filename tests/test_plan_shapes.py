@@ -5,13 +5,14 @@ import re
 import pytest
 
 from dealmart import Feeds, Store
-from dealmart.common import frames
+from dealmart.common import frames, joins
 from dealmart.operators import typed
 from dealmart.plans import adhoc, export, refresh, views
 from dealmart.plans.delivery import Delivery
 from dealmart.plans.extract import extract, merge_delivery
 from dealmart.queries import catalog
 from dealmart.sources.exports import ExportFolder
+from dealmart.sources.keyed_table import KeyedTable
 from dealmart.sources.table import VersionedTable
 from tests.tables import rows_of
 
@@ -76,6 +77,43 @@ def test_a_view_of_a_rewritten_module_leaves_the_initial_data_closed(spark, awkw
         assert expected and rows_of(views.record_view(store, name, "id")) == expected
 
 
+def test_initial_rows_enter_single_buckets_without_a_shuffle_or_sort(
+    spark, awkward_dir, monkeypatch, capsys
+):
+    plans, writers, write = [], [], KeyedTable._write
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def noting(table, rows, *layout):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        writers.append(int(spark.conf.get(setting)))
+        return write(table, rows, *layout)
+
+    monkeypatch.setattr(KeyedTable, "_write", noting)
+    records = Store.trial(spark, awkward_dir).records
+    expected = rows_of(records.read())
+    records.upsert(records.read().dropDuplicates(["module"]))
+    assert "LeftAnti" in plans[-1] and "hashpartitioning" not in plans[-1]
+    assert writers[-1] > 1 and spark.conf.get(setting) == "0"
+    assert rows_of(records.read()) == expected
+
+
+def test_repeated_polls_of_the_recycle_bin_shuffle_no_payload(
+    spark, awkward_dir, monkeypatch, configure, capsys
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    records = Store.trial(spark, awkward_dir).records
+    listed = records.read().where("module = 'Deals' AND is_deleted = 0").first()
+    polls = spark.createDataFrame(
+        [("Deals", listed.id, run) for run in range(100)], "module string, id string, run_id long"
+    )
+    found = Delivery.of(deletions=polls).listed_in(records)
+    found.explain()
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", capsys.readouterr().out)
+    assert found.select(*records.schema.names).collect() == [listed]
+
+
 def test_several_tasks_share_the_payloads_of_one_large_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "4m"})
     # Made-up payloads that hardly compress.
